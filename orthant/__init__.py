@@ -1,0 +1,30 @@
+"""Dominance analytics on Spark: which rows are at least as good on every axis, and how many.
+
+The most used operators are importable from here; the rest live in ``orthant.operators``.
+"""
+
+from orthant.axes import Axis
+from orthant.operators.counting import dominance_count, location_counts
+from orthant.operators.dominance import aggregate_dominators, max_of, min_of, sum_of
+from orthant.operators.layers import pareto_layers
+from orthant.operators.ordering import global_rank, running_total
+from orthant.operators.ranges import box_totals
+from orthant.operators.skyline import skyband, skyline
+from orthant.session import build_session
+
+__all__ = [
+    "Axis",
+    "aggregate_dominators",
+    "box_totals",
+    "build_session",
+    "dominance_count",
+    "global_rank",
+    "location_counts",
+    "max_of",
+    "min_of",
+    "pareto_layers",
+    "running_total",
+    "skyband",
+    "skyline",
+    "sum_of",
+]

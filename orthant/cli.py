@@ -1,0 +1,130 @@
+"""Dominance counting from the command line. Paths may be local or on cluster storage."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from orthant.functions.lines import check_line
+from orthant.jobs.answering import answer_queries, audit_probes
+from orthant.jobs.csv_counts import count_csv, count_each_csv
+from orthant.jobs.loading import load_lines
+from orthant.operators.csv_lines import infer_column_types, validate_files
+from orthant.plans.workspace import checkpoint
+from orthant.session import build_session
+from orthant.sources.csv_files import read_lines, read_points_csv, watch_text, write_points_csv
+from orthant.sources.generate import COARSE_SPACE, PLANE, generate_points
+from orthant.sources.tables import write_table
+from orthant.streaming.counts import ingest_csv
+
+SUCCESS, CHECK_FAILED = 0, 1
+
+
+def generate(spark: SparkSession, args: Namespace) -> int:
+    """Write random points as CSV input, unless the target exists."""
+    standard = COARSE_SPACE if len(args.axes) == 3 else PLANE
+    bounds = dict.fromkeys(args.axes, args.range or standard["x"])
+    points = generate_points(spark, args.records, bounds, args.seed)
+    written = write_points_csv(points, args.target, args.axes)
+    print(f"Wrote {args.records} points to {args.target}" if written else f"{args.target} exists")
+    return SUCCESS
+
+
+def count(spark: SparkSession, args: Namespace) -> int:
+    """Count the greater points of every point in CSV input, and write a text report."""
+    print(count_csv(spark, args.source, args.target, args.axes).summary)
+    return SUCCESS
+
+
+def count_each(spark: SparkSession, args: Namespace) -> int:
+    """Count within each CSV file of a folder. Run it again to carry on after a stop."""
+    count_each_csv(spark, args.source, args.target, args.axes)
+    return SUCCESS
+
+
+def answer(spark: SparkSession, args: Namespace) -> int:
+    """Count, for each row of a Parquet table of queries, the greater rows of another table."""
+    answer_queries(spark, args.queries, args.data, args.target, args.axes)
+    return SUCCESS
+
+
+def audit(spark: SparkSession, args: Namespace) -> int:
+    """Recount a short CSV list of probes by brute force, and fail if the fast count differs."""
+    probes, data = (checkpoint(read_points_csv(spark, p, args.axes)) for p in (args.probes, args.data))
+    result = audit_probes(probes, data, args.axes, "point_id")
+    result.recounts.select(check_line("point_id", args.axes)).write.text(args.target)
+    print(f"Probes that differ: {result.n_differences}")
+    return CHECK_FAILED if result.n_differences else SUCCESS
+
+
+def validate(spark: SparkSession, args: Namespace) -> int:
+    """Write a verdict and the column types of each CSV file, and fail if a file is flawed."""
+    lines = read_lines(spark, args.source)
+    write_table(infer_column_types(lines), f"{args.target}/columns")
+    verdicts = write_table(validate_files(lines, args.axes), f"{args.target}/files")
+    n_flawed = verdicts.where("NOT file_ok").count()
+    print(f"Flawed files: {n_flawed}")
+    return CHECK_FAILED if n_flawed else SUCCESS
+
+
+def load(spark: SparkSession, args: Namespace) -> int:
+    """Load CSV files into a Parquet table, and quarantine the lines that can't be used."""
+    result = load_lines(read_lines(spark, args.source), args.target, args.axes)
+    print(f"Points: {result.points.count()}, quarantined lines: {result.quarantine.count()}")
+    return SUCCESS
+
+
+def watch(spark: SparkSession, args: Namespace) -> int:
+    """Keep a table of the points per location as CSV files arrive in a folder."""
+    job = ingest_csv(watch_text(spark, args.source, args.files_per_batch), args.target, args.axes)
+    job.start(**({"availableNow": True} if args.once else {})).awaitTermination()
+    return SUCCESS
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all commands; the chosen one is left in ``run``."""
+    parser = ArgumentParser(prog="orthant", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable[[SparkSession, Namespace], int], *paths: str) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for path in paths:
+            options.add_argument(path)
+        options.add_argument(
+            "--axes",
+            type=lambda text: text.split(","),
+            default="x,y",
+            help="the columns to compare, such as x,y,z (default: %(default)s)",
+        )
+        options.set_defaults(run=run)
+        return options
+
+    generating = command(generate, "target")
+    generating.add_argument("--records", type=int, required=True)
+    generating.add_argument("--seed", type=int, default=1)
+    generating.add_argument(
+        "--range",
+        type=int,
+        nargs=2,
+        metavar=("LOW", "HIGH"),
+        help=f"HIGH is excluded (default: {PLANE['x']}, and {COARSE_SPACE['x']} for three axes)",
+    )
+    command(count, "source", "target")
+    command(count_each, "source", "target")
+    command(answer, "queries", "data", "target")
+    command(audit, "probes", "data", "target")
+    command(validate, "source", "target")
+    command(load, "source", "target")
+    watching = command(watch, "source", "target")
+    watching.add_argument("--files-per-batch", type=int, default=1000)
+    watching.add_argument("--once", action="store_true", help="stop when no new file is left")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    return args.run(SparkSession.getActiveSession() or build_session(), args)
