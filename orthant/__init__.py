@@ -5,7 +5,14 @@ The most used operators are importable from here; the rest live in ``orthant.ope
 
 from orthant.axes import Axis
 from orthant.operators.counting import dominance_count, location_counts
-from orthant.operators.dominance import aggregate_dominators, max_of, min_of, sum_of
+from orthant.operators.dominance import (
+    aggregate_dominators,
+    aggregate_locations,
+    count_of,
+    max_of,
+    min_of,
+    sum_of,
+)
 from orthant.operators.layers import pareto_layers
 from orthant.operators.ordering import global_rank, running_total
 from orthant.operators.ranges import box_totals
@@ -15,8 +22,10 @@ from orthant.session import build_session
 __all__ = [
     "Axis",
     "aggregate_dominators",
+    "aggregate_locations",
     "box_totals",
     "build_session",
+    "count_of",
     "dominance_count",
     "global_rank",
     "location_counts",

@@ -1,17 +1,22 @@
-"""Dominance counting from the command line. Paths may be local or on cluster storage."""
+"""Dominance analytics from the command line. Paths may be local or on cluster storage."""
 
+import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from orthant.axes import Axis
 from orthant.functions.lines import check_line
 from orthant.jobs.answering import answer_queries, audit_probes
 from orthant.jobs.csv_counts import count_csv, count_each_csv
+from orthant.jobs.index import DominanceIndex
 from orthant.jobs.loading import load_lines
 from orthant.operators.csv_lines import infer_column_types, validate_files
+from orthant.operators.skyline import skyband
 from orthant.plans.workspace import checkpoint
+from orthant.queries import all_queries
 from orthant.session import build_session
 from orthant.sources.csv_files import read_lines, read_points_csv, watch_text, write_points_csv
 from orthant.sources.generate import COARSE_SPACE, PLANE, generate_points
@@ -20,6 +25,8 @@ from orthant.streaming.counts import ingest_csv
 
 SUCCESS, CHECK_FAILED = 0, 1
 
+Command = Callable[[SparkSession, Namespace], int]
+
 
 def generate(spark: SparkSession, args: Namespace) -> int:
     """Write random points as CSV input, unless the target exists."""
@@ -43,15 +50,10 @@ def count_each(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
-def answer(spark: SparkSession, args: Namespace) -> int:
-    """Count, for each row of a Parquet table of queries, the greater rows of another table."""
-    answer_queries(spark, args.queries, args.data, args.target, args.axes)
-    return SUCCESS
-
-
 def audit(spark: SparkSession, args: Namespace) -> int:
     """Recount a short CSV list of probes by brute force, and fail if the fast count differs."""
-    probes, data = (checkpoint(read_points_csv(spark, p, args.axes)) for p in (args.probes, args.data))
+    probes = checkpoint(read_points_csv(spark, args.probes, args.axes))
+    data = checkpoint(read_points_csv(spark, args.data, args.axes).select(*args.axes))
     result = audit_probes(probes, data, args.axes, "point_id")
     result.recounts.select(check_line("point_id", args.axes)).write.text(args.target)
     print(f"Probes that differ: {result.n_differences}")
@@ -78,53 +80,132 @@ def load(spark: SparkSession, args: Namespace) -> int:
 def watch(spark: SparkSession, args: Namespace) -> int:
     """Keep a table of the points per location as CSV files arrive in a folder."""
     job = ingest_csv(watch_text(spark, args.source, args.files_per_batch), args.target, args.axes)
-    job.start(**({"availableNow": True} if args.once else {})).awaitTermination()
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    job.start(**trigger).awaitTermination()
+    return SUCCESS
+
+
+def answer(spark: SparkSession, args: Namespace) -> int:
+    """Count, for each row of a Parquet table of queries, the greater rows of a data table."""
+    answer_queries(spark, args.queries, args.data, args.target, _directed_axes(args), args.by)
+    return SUCCESS
+
+
+def index(spark: SparkSession, args: Namespace) -> int:
+    """Lay out a Parquet table once, so that 'look-up' need not shuffle it again."""
+    DominanceIndex.build(args.target, spark.read.parquet(args.data), _directed_axes(args), args.by)
+    return SUCCESS
+
+
+def look_up(spark: SparkSession, args: Namespace) -> int:
+    """Like 'answer', but against what 'index' has written."""
+    answers = DominanceIndex.open(spark, args.index).count(spark.read.parquet(args.queries))
+    write_table(answers, args.target)
     return SUCCESS
 
 
+def shortlist(spark: SparkSession, args: Namespace) -> int:
+    """Keep the rows of a Parquet table that no other row, or only a few, dominate."""
+    best = skyband(spark.read.parquet(args.source), _directed_axes(args), args.below, args.by)
+    print(f"Rows kept: {write_table(best, args.target).count()}")
+    return SUCCESS
+
+
+def query(spark: SparkSession, args: Namespace) -> int:
+    """Run a ready-made query over a data folder, and write its result as Parquet."""
+    result = write_table(all_queries()[args.name](spark, args.folder), args.target)
+    print(f"Rows written: {result.count()}")
+    return SUCCESS
+
+
+def _directed_axes(args: Namespace) -> list[Axis]:
+    if unknown := sorted(set(args.minimize) - set(args.axes)):
+        raise ValueError(f"--minimize names {unknown}, which are not among the axes {args.axes}")
+    return [Axis(name, minimize=name in args.minimize) for name in args.axes]
+
+
 def build_parser() -> ArgumentParser:
     """The parser for all commands; the chosen one is left in ``run``."""
     parser = ArgumentParser(prog="orthant", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log the progress of the job")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[SparkSession, Namespace], int], *paths: str) -> ArgumentParser:
+    def command(run: Command, *positional: str, like: Sequence[ArgumentParser] = ()):
         name = run.__name__.replace("_", "-")
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for path in paths:
-            options.add_argument(path)
-        options.add_argument(
-            "--axes",
-            type=lambda text: text.split(","),
-            default="x,y",
-            help="the columns to compare, such as x,y,z (default: %(default)s)",
-        )
+        options = commands.add_parser(name, parents=like, help=run.__doc__, description=run.__doc__)
+        for argument in positional:
+            options.add_argument(argument)
         options.set_defaults(run=run)
         return options
 
-    generating = command(generate, "target")
-    generating.add_argument("--records", type=int, required=True)
-    generating.add_argument("--seed", type=int, default=1)
-    generating.add_argument(
+    csv = [_axes_options()]
+    parquet = [*csv, _comparison_options()]
+    _add_generate_options(command(generate, "target", like=csv))
+    command(count, "source", "target", like=csv)
+    command(count_each, "source", "target", like=csv)
+    command(audit, "probes", "data", "target", like=csv)
+    command(validate, "source", "target", like=csv)
+    command(load, "source", "target", like=csv)
+    _add_watch_options(command(watch, "source", "target", like=csv))
+    command(answer, "queries", "data", "target", like=parquet)
+    command(index, "data", "target", like=parquet)
+    command(look_up, "queries", "index", "target")
+    command(shortlist, "source", "target", like=parquet).add_argument(
+        "--below", type=int, default=1, help="keep rows with fewer dominators (default: 1)"
+    )
+    _add_query_options(command(query))
+    return parser
+
+
+def _columns(text: str) -> list[str]:
+    return text.split(",")
+
+
+def _axes_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument(
+        "--axes", type=_columns, default="x,y", help="the columns to compare (default: x,y)"
+    )
+    return options
+
+
+def _comparison_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--minimize", type=_columns, default=[], help="axes where less is better")
+    options.add_argument("--by", type=_columns, default=[], help="compare within these groups")
+    return options
+
+
+def _add_generate_options(options: ArgumentParser) -> None:
+    options.add_argument("--records", type=int, required=True)
+    options.add_argument("--seed", type=int, default=1)
+    options.add_argument(
         "--range",
         type=int,
         nargs=2,
         metavar=("LOW", "HIGH"),
         help=f"HIGH is excluded (default: {PLANE['x']}, and {COARSE_SPACE['x']} for three axes)",
     )
-    command(count, "source", "target")
-    command(count_each, "source", "target")
-    command(answer, "queries", "data", "target")
-    command(audit, "probes", "data", "target")
-    command(validate, "source", "target")
-    command(load, "source", "target")
-    watching = command(watch, "source", "target")
-    watching.add_argument("--files-per-batch", type=int, default=1000)
-    watching.add_argument("--once", action="store_true", help="stop when no new file is left")
-    return parser
+
+
+def _add_watch_options(options: ArgumentParser) -> None:
+    options.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    options.add_argument("--every", default="1 minute", help="the pace (default: 1 minute)")
+    options.add_argument("--once", action="store_true", help="stop when no new file is left")
+
+
+def _add_query_options(options: ArgumentParser) -> None:
+    purposes = {name: inspect.getdoc(run).splitlines()[0] for name, run in all_queries().items()}
+    options.add_argument("name", choices=sorted(purposes), metavar="name")
+    options.add_argument("folder")
+    options.add_argument("target")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {purposes[name]}" for name in sorted(purposes))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orthant").setLevel(logging.DEBUG if args.verbose else logging.WARNING)
     return args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -1,56 +1,42 @@
-"""Order-preserving keys: numbers that compare the way the columns behind them do."""
+"""Expressions on key columns: naming them, matching them and turning them into numbers."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class KeyPart(NamedTuple):
-    """A numeric SQL expression and its type."""
-
-    sql: str
-    sql_type: str
-
-
-SortKey = Sequence[KeyPart]
-
-
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def ordered_part(field: T.StructField, descending: bool = False) -> KeyPart:
+def is_one_of(name: str, integers: Iterable[int]) -> Column:
+    """Like ``Column.isin``, but built in one call however long the list is."""
+    listed = ", ".join(map(str, integers))
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
+
+
+def as_number(field: T.StructField, descending: bool = False) -> Column:
     """A number that rises with a numeric or temporal column, or falls if ``descending``."""
     column = quoted(field.name)
-    sign = "-" if descending else "+"
-    # The bitwise complement reverses the order of integers and, unlike negation, never overflows.
-    complement = "~" if descending else ""
     match field.dataType:
-        case T.FloatType() | T.DoubleType():
-            # Starting from zero also turns -0.0 into 0.0.
-            return KeyPart(f"0.0D {sign} {column}", "double")
-        case T.DecimalType():
-            return KeyPart(f"{sign}{column}", field.dataType.simpleString())
+        case T.FractionalType():
+            return F.expr(f"-{column}" if descending else column)
         case T.TimestampNTZType():
             # A cast to a zoned timestamp would fold the hour skipped by daylight saving time.
-            seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18,6))"
-            return KeyPart(f"{sign}{seconds}", "decimal(18,6)")
+            integer = f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND"
         case T.TimestampType():
-            return KeyPart(f"{complement}unix_micros({column})", "bigint")
+            integer = f"unix_micros({column})"
         case T.DateType():
-            return KeyPart(f"{complement}unix_date({column})", "int")
+            integer = f"unix_date({column})"
         case T.IntegralType():
-            return KeyPart(f"{complement}CAST({column} AS bigint)", "bigint")
-    raise TypeError(f"column {field.name!r} is neither numeric nor temporal")
-
-
-def group_parts(by: Sequence[str]) -> list[KeyPart]:
-    """The start of a sort key that keeps the rows of each group together."""
-    return [KeyPart(f"xxhash64({', '.join(map(quoted, by))})", "bigint")] if by else []
+            integer = column
+        case _:
+            raise TypeError(f"column {field.name!r} is neither numeric nor temporal")
+    # The bitwise complement reverses the order of integers and, unlike negation, never overflows.
+    return F.expr(f"~({integer})" if descending else integer)
 
 
 def pack(major: str, minor: str) -> Column:

@@ -1,6 +1,7 @@
 """Answering a table of query points against a separate table of data points."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,16 @@ _DIFFERENCES_LOGGED = 20
 
 
 def answer_queries(
-    spark: SparkSession, queries_path: str, data_path: str, target: str, axes: Axes
+    spark: SparkSession,
+    queries_path: str,
+    data_path: str,
+    target: str,
+    axes: Axes,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write each query, with its ``greater_count`` among the data, to ``target``. All is Parquet."""
+    """Write each query, with its ``greater_count`` among the data, to a new Parquet table."""
     queries, data = spark.read.parquet(queries_path), spark.read.parquet(data_path)
-    return write_table(dominance_count(queries, axes, data=data), target)
+    return write_table(dominance_count(queries, axes, data=data, by=by), target)
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,7 @@ class Audit:
 
 
 def audit_probes(probes: DataFrame, data: DataFrame, axes: Axes, id_column: str) -> Audit:
-    """Recount a short list of probes from the definition and hold ``dominance_count`` against it."""
+    """Recount a few probes from the definition, and hold ``dominance_count`` against that."""
     recounts = checkpoint(pairwise_count(probes, axes, data))
     compared = compare_counts(dominance_count(probes, axes, data=data), recounts, id_column)
     differences, n_differences = checkpoint_counted(compared.where("status != 'match'"))

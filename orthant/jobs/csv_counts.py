@@ -7,14 +7,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orthant.functions.lines import SIZE_FORMAT, report_line
-from orthant.operators.counting import dominance_count
-from orthant.operators.points import count_points
-from orthant.plans.joins import join_lookup
+from orthant.operators.counting import dominance_count, dominance_count_and_size
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 from orthant.sources import filesystem
 from orthant.sources.csv_files import list_files, read_points_csv
@@ -70,27 +69,34 @@ def count_each_csv(
     results = PartitionedTable(spark, target, schema, "file_name")
 
     pending = list_files(spark, source)
-    if finished := results.partitions():
-        logger.info("Skipping %d finished files", len(finished))
-        names = spark.createDataFrame([(name,) for name in finished], "file_name string")
-        pending = pending.join(names, "file_name", "anti")
-    for paths in _in_lots(checkpoint(pending), files_per_commit, bytes_per_commit):
-        results.commit(uuid.uuid4().hex, partial(_count_files, spark, paths, axes))
+    if labels := results.labels():
+        lists = [filesystem.literal(_file_list(target, label)) for label in labels]
+        pending = pending.join(spark.read.parquet(*lists), "file_name", "anti")
+    for lot in _in_lots(checkpoint(pending), files_per_commit, bytes_per_commit):
+        # The list goes first and counts only once results are committed under the same label.
+        label = uuid.uuid4().hex
+        spark.createDataFrame(lot).coalesce(1).write.parquet(_file_list(target, label))
+        paths = [filesystem.literal(path) for path in lot["path"].to_pylist()]
+        results.commit(label, partial(_count_files, spark, paths, axes))
     return results.read()
 
 
-def _in_lots(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[list[str]]:
-    """The paths of ``files`` in lots of about the given size; the parts of a file stay together."""
+def _file_list(target: str, label: str) -> str:
+    """Where the files behind one commit are listed, including those that had no points."""
+    return f"{target}/_files/{label}"
+
+
+def _in_lots(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[pa.Table]:
+    """``files`` in lots of about the given size; the parts of a file stay together."""
     n_files, n_bytes = files.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    logger.info("%d files with %d bytes have no result yet", n_files, n_bytes)
     n_lots = math.ceil(max(n_files / max_files, n_bytes / max_bytes))
-    for lot in range(n_lots):
-        members = files.where(F.pmod(F.xxhash64("file_name"), F.lit(n_lots)) == lot)
-        if paths := [filesystem.literal(row.path) for row in members.select("path").collect()]:
-            yield paths
+    for number in range(n_lots):
+        lot = files.where(F.pmod(F.xxhash64("file_name"), F.lit(n_lots)) == number).toArrow()
+        if lot.num_rows:
+            yield lot
 
 
 def _count_files(spark: SparkSession, paths: list[str], axes: Sequence[str]) -> DataFrame:
     points = checkpoint(read_points_csv(spark, paths, axes))
-    by_file = ["file_name"]
-    counts = dominance_count(points, axes, by=by_file)
-    return join_lookup(counts, count_points(points, axes, by_file), by_file)
+    return dominance_count_and_size(points, axes, ["file_name"])

@@ -1,40 +1,59 @@
 """Stored points and stored counts that are kept up to date batch by batch."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from orthant.axes import Axes, axis_names
-from orthant.operators.changes import live_points, merge_changes, tracked, update_counts
+from orthant.operators.changes import (
+    latest_changes,
+    live_points,
+    resolve_changes,
+    tracked,
+    update_counts,
+)
 from orthant.operators.counting import location_counts
-from orthant.sources.versioned import SnapshotTable
-
-_FIRST_LOAD = "initial"
+from orthant.plans.workspace import checkpoint
+from orthant.sources.versioned import FIRST_LOAD, SnapshotTable, UpsertTable
 
 
+@dataclass(frozen=True)
 class PointStore:
-    """A table of points into which logs of corrections are merged."""
+    """A table of points into which logs of corrections are merged.
+
+    A log whose label is known is skipped, and changes that were seen before have no effect.
+    """
 
-    def __init__(self, table: SnapshotTable):
-        self.table = table
+    table: UpsertTable
 
     @classmethod
     def open(cls, path: str, points: DataFrame, changes: DataFrame) -> "PointStore":
-        """The store at ``path``, filled with ``points`` if it is new. ``changes`` lends its types."""
+        """The store at ``path``, filled with ``points`` if it is new. ``changes`` lends types."""
         initial = tracked(points, changes)
-        table = SnapshotTable(points.sparkSession, path, initial.schema)
-        table.commit(_FIRST_LOAD, lambda: initial)
+        table = UpsertTable(points.sparkSession, path, initial.schema, resolve_changes)
+        table.fill(initial)
         return cls(table)
 
     def merge(self, label: str, changes: DataFrame) -> bool:
-        """Merge a log, unless ``label`` is known. Changes that were seen before have no effect."""
-        return self.table.commit(label, lambda: merge_changes(self.table.read(), changes))
+        """Rewrite the table with a log merged into it. Returns False for a known ``label``."""
+        return self.table.rewrite(label, lambda: changes)
+
+    def record(self, label: str, changes: DataFrame) -> bool:
+        """Like ``merge``, but for frequent small logs: the rewrite is put off until it pays."""
+        return self.table.commit(label, lambda: changes)
 
     def read(self) -> DataFrame:
         """The current points, each with the ``change_id`` that made it, if any."""
         return live_points(self.table.read())
 
+    def read_changed(self) -> DataFrame:
+        """Just the points that a change has made, which is much cheaper than reading all."""
+        return live_points(latest_changes(self.table.read_unmerged()))
+
 
+@dataclass(frozen=True)
 class CountStore:
     """Dominance counts per location, updated without reading the stored points again.
 
@@ -42,9 +61,8 @@ class CountStore:
     ``old_count`` (null at a new location) and ``added_count``.
     """
 
-    def __init__(self, table: SnapshotTable, axes: Axes):
-        self.table = table
-        self.axes = axes
+    table: SnapshotTable
+    axes: Axes
 
     @classmethod
     def open(cls, path: str, points: DataFrame, axes: Axes) -> "CountStore":
@@ -54,12 +72,17 @@ class CountStore:
         schema = StructType([*place, *[StructField(name, LongType()) for name in counts]])
         table = SnapshotTable(points.sparkSession, path, schema)
         all_new = {"old_count": F.lit(None).cast("bigint"), "added_count": F.col("greater_count")}
-        table.commit(_FIRST_LOAD, lambda: location_counts(points, axes).withColumns(all_new))
+        table.commit(FIRST_LOAD, lambda: location_counts(points, axes).withColumns(all_new))
         return cls(table, axes)
 
     def update(self, label: str, moved: DataFrame) -> bool:
         """Apply rows that were added (``delta`` 1) or removed (-1), unless ``label`` is known."""
-        return self.table.commit(label, lambda: update_counts(self.read(), moved, self.axes))
+
+        def updated() -> DataFrame:
+            net = moved.groupBy(*axis_names(self.axes)).agg(F.sum("delta").alias("delta"))
+            return update_counts(self.read(), checkpoint(net), self.axes)
+
+        return self.table.commit(label, updated)
 
     def add(self, label: str, points: DataFrame) -> bool:
         """Add a batch of points, unless ``label`` is known."""

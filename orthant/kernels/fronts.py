@@ -4,7 +4,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from orthant.kernels.sweep import Amounts, Ranked, fold_dominators, lexicographic
+from orthant.kernels.ranks import Ranked, lexicographic, without_gaps
+from orthant.kernels.sweep import Amounts, fold_dominators
 
 _COARSE_STEPS = 32
 
@@ -50,14 +51,14 @@ def closest_matches(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndar
             for order, column, centre, width in zip(orders, sorted_columns, target, widths)
         ]
         rows = np.unique(np.concatenate(strips))
-        closeness = [Ranked(_dense(-gaps)) for gaps in np.abs(points[rows] - target).T]
+        closeness = [Ranked(without_gaps(-gaps)) for gaps in np.abs(points[rows] - target).T]
         yield rows[in_band(np.zeros_like(rows), closeness, 1)]
 
 
 def _unbeaten(groups: np.ndarray, axes: Sequence[Ranked]) -> np.ndarray:
-    """Saves a dimension: among the rows as good on the other axes, is a row the best on the last?"""
+    """Saves a dimension: of the rows as good on the other axes, is a row best on the last?"""
     *others, last = sorted(axes, key=lambda axis: axis.ranks.max())
-    merit = _dense(lexicographic([last.ranks, *[axis.ranks for axis in others]])) + 1
+    merit = without_gaps(lexicographic([last.ranks, *[axis.ranks for axis in others]])) + 1
     (best,) = fold_dominators(groups, others, [Amounts(merit, np.maximum)], include_equal=True)
     return best == merit
 
@@ -67,8 +68,4 @@ def _count(groups: np.ndarray, axes: Sequence[Ranked]) -> np.ndarray:
 
 
 def _subset(axes: Sequence[Ranked], rows: np.ndarray) -> list[Ranked]:
-    return [Ranked(axis.ranks[rows], axis.strict) for axis in axes]
-
-
-def _dense(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+    return [axis.take(rows) for axis in axes]

@@ -1,25 +1,25 @@
-"""Dominance totals among the rows of one slab, without comparing pairs.
+"""Dominance totals among the rows of one task, by multidimensional divide and conquer.
 
-Rows are sorted best first on one axis. Every other axis is settled bit by bit: among the rows that
-agree on the higher bits, those with a 1 beat those with a 0. What is left is a running total, so
-``n`` rows on ``d`` axes cost ``n * log(n) ** (d - 1)`` vectorised steps.
+The distinct locations are sorted best first on one axis and split in half, again and again. Between
+an earlier and a later half that axis is settled, which leaves the same problem with one axis fewer.
+With no axis left it is a running total. All blocks of one size are handled by the same array
+operations, so ``n`` rows on ``d`` axes cost ``n * log(n) ** (d - 1)`` vectorised steps.
+
+See J. L. Bentley, "Multidimensional divide-and-conquer", CACM 23(4), 1980.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from orthant.axes import Axis
+from orthant.kernels.ranks import Ranked, dense_ranks, lexicographic, rank_table, reversed_order
 
-
-class Ranked(NamedTuple):
-    """An axis as small non-negative integers, where larger is better."""
-
-    ranks: np.ndarray
-    strict: bool = False
+# Up to this many rows, comparing them directly is cheaper than splitting them further.
+_LEAF_ROWS = 16
 
 
 class Amounts(NamedTuple):
@@ -29,33 +29,6 @@ class Amounts(NamedTuple):
     fold: np.ufunc
 
 
-def dense_ranks(column: pa.ChunkedArray, descending: bool = False) -> np.ndarray:
-    """Ranks from 0 without gaps. Equal values share a rank, and nulls come first."""
-    order = "descending" if descending else "ascending"
-    ranks = pc.rank(column.combine_chunks(), order, null_placement="at_start", tiebreaker="dense")
-    return ranks.to_numpy().astype(np.int64) - 1
-
-
-def rank_table(
-    table: pa.Table, axes: Sequence[Axis], by: Sequence[str]
-) -> tuple[np.ndarray, list[Ranked]]:
-    """Number the groups of ``table`` and rank its axes."""
-    no_group = np.zeros(table.num_rows, np.int64)
-    groups = lexicographic([no_group, *[dense_ranks(table[name]) for name in by]])
-    return groups, [Ranked(dense_ranks(table[a.name], a.minimize), a.strict) for a in axes]
-
-
-def lexicographic(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One integer per row that sorts like the tuple of its non-negative ``columns``."""
-    key = columns[0]
-    for column in columns[1:]:
-        span = int(column.max()) + 1
-        if (int(key.max()) + 1) * span >= 2**63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * span + column
-    return key
-
-
 def dominator_columns(
     table: pa.Table,
     axes: Sequence[Axis],
@@ -74,10 +47,10 @@ def dominator_columns(
 
 
 def _encode(column: pa.ChunkedArray, kind: str) -> Amounts:
+    """Sums work on the values; the minimum or maximum of any type is a maximum of ranks."""
     if kind == "sum":
         return Amounts(column.fill_null(0).to_numpy().astype(np.int64), np.add)
-    ranks = dense_ranks(column, descending=kind == "min") + 1
-    return Amounts(ranks * column.is_valid().to_numpy(), np.maximum)
+    return Amounts(dense_ranks(column, descending=kind == "min"), np.maximum)
 
 
 def _decode(column: pa.ChunkedArray, amounts: Amounts, totals: np.ndarray) -> pa.Array:
@@ -95,68 +68,84 @@ def fold_dominators(
     include_equal: bool = False,
 ) -> list[np.ndarray]:
     """For each row, fold each of ``amounts`` over the rows of its group that dominate it."""
-    # The swept axis costs nothing per bit, so the one with the most values is swept.
-    *others, swept = sorted(axes, key=lambda axis: axis.ranks.max())
+    first, *others = axes
     # Ties on a strict axis go worst first, so that no tied row can dominate a later one.
-    ties = [a.ranks if swept.strict else a.ranks.max() - a.ranks for a in others]
-    key = lexicographic([groups, swept.ranks.max() - swept.ranks, *ties])
-
-    order = np.argsort(key)
-    opens = _run_starts(key[order])
-    starts = np.flatnonzero(opens)
-    first = order[starts]
-    own = [Amounts(fold.reduceat(values[order], starts), fold) for values, fold in amounts]
-    totals = _split(groups[first], [Ranked(a.ranks[first], a.strict) for a in others], own)
+    ties = [axis.ranks if first.strict else reversed_order(axis.ranks) for axis in others]
+    keys, location = np.unique(
+        lexicographic([groups, reversed_order(first.ranks), *ties]), return_inverse=True
+    )
+    row_at = np.empty(len(keys), np.int64)
+    row_at[location] = np.arange(len(location))
+
+    # Blocks must halve evenly down to the leaves, so neutral rows are added at the end.
+    n_leaves = 2 ** ((len(keys) - 1) // _LEAF_ROWS).bit_length()
+    leaf = math.ceil(len(keys) / n_leaves)
+    width = n_leaves * leaf
+    own = [Amounts(np.zeros(width, np.int64), fold) for _, fold in amounts]
+    for at_location, (values, fold) in zip(own, amounts):
+        fold.at(at_location.values, location, values)
+
+    # A lone axis still needs a second order to keep the groups apart.
+    others = others or [Ranked(np.zeros_like(groups))]
+    places = [_places(groups[row_at], axis.take(row_at), width) for axis in others]
+    totals = _fold_preceding(places, own, width, leaf)
     if include_equal:
         totals = [fold(total, values) for total, (values, fold) in zip(totals, own)]
-
-    location = np.empty_like(order)
-    location[order] = np.cumsum(opens) - 1
     return [total[location] for total in totals]
 
 
-def _split(
-    runs: np.ndarray, axes: Sequence[Ranked], amounts: Sequence[Amounts]
-) -> list[np.ndarray]:
-    """Fold, for each row, the earlier rows of its run that are good enough on all ``axes``."""
-    if not axes:
-        opens = _run_starts(runs)
-        return [_fold_earlier(opens, amount) for amount in amounts]
-
-    (ranks, strict), *rest = axes
-    bits = int(ranks.max()).bit_length()
-    key = np.cumsum(_run_starts(runs)) << bits | ranks
-    origin = np.arange(len(key))
-    totals = [np.zeros_like(key) for _ in amounts]
-    for bit in reversed(range(bits)):
-        high = (key & 1 << bit) != 0
-        low = ~high
-        found = _split(key >> bit + 1, rest, [Amounts(a.values * high, a.fold) for a in amounts])
-        move = np.concatenate([np.flatnonzero(low), np.flatnonzero(high)])
-        totals = [a.fold(t, f * low)[move] for a, t, f in zip(amounts, totals, found)]
-        amounts = [Amounts(a.values[move], a.fold) for a in amounts]
-        rest = [Ranked(a.ranks[move], a.strict) for a in rest]
-        key, origin = key[move], origin[move]
-    if not strict:
-        totals = [a.fold(t, f) for a, t, f in zip(amounts, totals, _split(key, rest, amounts))]
-
-    back = np.empty_like(origin)
-    back[origin] = np.arange(len(origin))
-    return [total[back] for total in totals]
-
-
-def _fold_earlier(opens: np.ndarray, amounts: Amounts) -> np.ndarray:
-    """A running fold that leaves out the current row and restarts wherever ``opens`` is set."""
-    values = amounts.values
-    if amounts.fold is np.add:
-        before = np.cumsum(values) - values
-        starts = np.flatnonzero(opens)
-        return before - np.repeat(before[starts], np.diff(starts, append=len(values)))
-    # Lifting each run above all earlier ones lets a single running maximum serve them all.
-    floor = np.cumsum(opens) * (values.max() + 1)
-    best = np.maximum.accumulate(values + floor)
-    return np.maximum(np.concatenate([[0], best[:-1]]) - floor, 0)
+def _places(groups: np.ndarray, axis: Ranked, width: int) -> np.ndarray:
+    """Renumber sorted locations so that an earlier one stays ahead only if ``axis`` allows it.
 
+    Groups swap their order, which leaves no location ahead of one in another group.
+    """
+    position = np.arange(len(groups))
+    ties = reversed_order(position) if axis.strict else position
+    order = np.argsort(lexicographic([reversed_order(groups), reversed_order(axis.ranks), ties]))
+    places = np.arange(width, dtype=np.int32)
+    places[order] = position
+    return places
 
-def _run_starts(labels: np.ndarray) -> np.ndarray:
-    return np.concatenate([[True], labels[1:] != labels[:-1]])
+
+def _fold_preceding(
+    places: Sequence[np.ndarray], amounts: Sequence[Amounts], width: int, leaf: int
+) -> list[np.ndarray]:
+    """In each block of ``width`` rows, fold the earlier rows that are ahead in all ``places``."""
+    first, *rest = places
+    totals = _compare_within_leaves(places, amounts, leaf)
+    block_starts = np.arange(0, len(first), width)[:, None]
+    order = (np.argsort(first.reshape(-1, width)) + block_starts).ravel()
+    while width > leaf:
+        # ``order`` lists each block by ``first``. Its earlier half gives and its later half takes.
+        gives = (order // (width // 2)) & 1 == 0
+        given = [Amounts(values[order] * gives, fold) for values, fold in amounts]
+        if rest:
+            found = _fold_preceding([other[order] for other in rest], given, width, leaf)
+        else:
+            found = [a.fold.accumulate(a.values.reshape(-1, width), axis=1).ravel() for a in given]
+
+        takers = np.flatnonzero(~gives)
+        later = order[takers]
+        for total, part, (_, fold) in zip(totals, found, amounts):
+            total[later] = fold(total[later], part[takers])
+        order = np.concatenate([order[np.flatnonzero(gives)], later])
+        width //= 2
+    return totals
+
+
+def _compare_within_leaves(
+    places: Sequence[np.ndarray], amounts: Sequence[Amounts], leaf: int
+) -> list[np.ndarray]:
+    """``_fold_preceding`` for blocks of ``leaf`` rows, straight from the definition."""
+
+    def by_offset(values: np.ndarray) -> np.ndarray:
+        return values.reshape(-1, leaf).T.copy()
+
+    places = [by_offset(place) for place in places]
+    amounts = [Amounts(by_offset(values), fold) for values, fold in amounts]
+    totals = [np.zeros_like(values) for values, _ in amounts]
+    for offset in range(1, leaf):
+        ahead = np.logical_and.reduce([place[:offset] < place[offset] for place in places])
+        for total, (values, fold) in zip(totals, amounts):
+            total[offset] = fold.reduce(values[:offset] * ahead)
+    return [total.T.ravel() for total in totals]

@@ -8,59 +8,81 @@ coordinates nor heavy ties make the error grow.
 
 import io
 import itertools
-import json
 import math
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from orthant import settings
-from orthant.axes import Axes, Axis, axis_names, placed, resolve_axes
-from orthant.operators.dominance import axis_orders
-from orthant.plans.slabs import Slabs, cut_slabs, with_slabs
-from orthant.plans.tasks import map_tables
+from orthant.axes import Axes, axis_names, placed, resolve_axes
+from orthant.plans.layout import axis_orders
+from orthant.plans.slabs import Slabs, sample_keys, slab_numbers
+from orthant.plans.tasks import CHUNK_ROWS, map_tables
+from orthant.sources.tables import read_record, write_record
 
+# This bounds what is collected when fitting and broadcast when predicting, at 8 bytes per cell.
 MAX_CELLS = 2**21
-_SAMPLE_ROWS = 40_000
+_SAMPLE_ROWS_PER_BIN = 100
+_MIN_SAMPLE_ROWS = 40_000
 
 
-@dataclass(frozen=True)
-class Scale:
-    """One axis in fine steps: the cuts between them, and each step's bin and place within it."""
+class _Position(NamedTuple):
+    """Where rows lie on one axis: their bin, and the share of that bin which is not above them."""
 
-    cuts: list
-    bins: list[int]
-    places: list[float]
+    bins: np.ndarray
+    passed: np.ndarray
 
-    @classmethod
-    def of(cls, steps: Slabs, n_bins: int) -> "Scale":
-        """Group ``steps`` into ``n_bins`` bins by where their mass is centred."""
+
+class _Binning:
+    """Each axis in fine steps, which are grouped into ``n_bins`` bins by their centre of mass."""
+
+    def __init__(self, steps: list[Slabs], n_bins: int):
+        self.steps = steps
+        self.n_bins = n_bins
+        self._of_step = [self._positions_of(axis_steps) for axis_steps in steps]
+
+    def _positions_of(self, steps: Slabs) -> _Position:
         shares = np.array(steps.shares)
         below = np.cumsum(shares) - shares
-        bins = np.maximum.accumulate(((below + shares / 2) * n_bins).astype(int).clip(0, n_bins - 1))
+        centres = np.maximum.accumulate(below + shares / 2)
+        bins = (centres * self.n_bins).astype(np.int32).clip(0, self.n_bins - 1)
         # Equal points don't dominate each other, so a crowded step counts from its upper end.
-        passed = np.where(np.isin(np.arange(steps.count), steps.crowded), 1.0, 0.5)
-        inside = below + passed * shares - below[np.searchsorted(bins, bins)]
+        own = np.where(np.isin(np.arange(steps.count), steps.crowded), shares, shares / 2)
+        inside = below + own - below[np.searchsorted(bins, bins)]
         mass = np.bincount(bins, shares)[bins]
-        places = np.divide(inside, mass, out=np.full(steps.count, 0.5), where=mass > 0)
-        return cls(list(steps.cuts), bins.tolist(), places.clip(0, 1).round(4).tolist())
-
-    def coarse(self, steps: Slabs) -> tuple[Slabs, np.ndarray]:
-        """Slabs that are whole bins, and the bin that each of them is."""
-        used, first_step = np.unique(self.bins, return_index=True)
-        return Slabs(steps.key, [self.cuts[step - 1] for step in first_step[1:]]), used
+        passed = np.divide(inside, mass, out=np.full(steps.count, 0.5), where=mass > 0)
+        return _Position(bins, passed.clip(0, 1))
+
+    def add_columns(
+        self,
+        rows: DataFrame,
+        columns: Mapping[str, T.DataType],
+        compute: Callable[[list[_Position]], list[np.ndarray]],
+    ) -> DataFrame:
+        """Add ``columns``, which ``compute`` derives from the rows' positions on all axes."""
+
+        def extend(table: pa.Table) -> pa.Table:
+            positions = [
+                _Position(of_step.bins[steps], of_step.passed[steps])
+                for of_step, steps in zip(self._of_step, slab_numbers(table, self.steps))
+            ]
+            for name, values in zip(columns, compute(positions)):
+                table = table.append_column(name, pa.array(values))
+            return table
+
+        schema = T.StructType([*rows.schema, *itertools.starmap(T.StructField, columns.items())])
+        return map_tables(placed(rows, self.steps[0].key), extend, schema, CHUNK_ROWS)
 
 
 @dataclass(frozen=True)
 class CountGrid:
     """A fitted grid. ``above[i, j, ...]`` is the number of points in bins ``>= i, >= j, ...``."""
 
-    axes: list[Axis]
-    scales: list[Scale]
+    binning: _Binning
     n_points: int
     above: np.ndarray
 
@@ -72,33 +94,34 @@ class CountGrid:
             raise ValueError(f"{n_bins} bins on {len(axes)} axes exceed {MAX_CELLS} cells")
         points = placed(rows, axes).select(*axis_names(axes))
         n_points = points.count()
-        n_steps = n_bins * steps_per_bin
-        keys = axis_orders(points, axes)
-        steps = cut_slabs(points, keys, n_points, n_steps, math.ceil(_SAMPLE_ROWS / n_steps))
-        scales = [Scale.of(axis_steps, n_bins) for axis_steps in steps]
-        slabs, bins = zip(*[scale.coarse(axis_steps) for scale, axis_steps in zip(scales, steps)])
-
-        cell = [f"_bin_{i}" for i in range(len(axes))]
-        cells = with_slabs(points, dict(zip(cell, slabs))).groupBy(*cell).count().toArrow()
+        keys = axis_orders(axes)
+        sample_rows = max(_MIN_SAMPLE_ROWS, n_bins * _SAMPLE_ROWS_PER_BIN)
+        sample = sample_keys(points, keys, n_points, sample_rows)
+        steps = [Slabs.from_sample(sample, key, n_bins * steps_per_bin) for key in keys]
+        binning = _Binning(steps, n_bins)
+
+        cell = {f"_bin_{i}": T.IntegerType() for i in range(len(axes))}
+        binned = binning.add_columns(points, cell, lambda positions: [p.bins for p in positions])
+        cells = binned.groupBy(*cell).count().toArrow()
         above = np.zeros((n_bins + 1,) * len(axes), np.int64)
-        index = tuple(used[cells[name].to_numpy()] for used, name in zip(bins, cell))
-        above[index] = cells["count"].to_numpy()
+        above[tuple(cells[name].to_numpy() for name in cell)] = cells["count"].to_numpy()
         for axis in range(len(axes)):
             above = np.flip(np.flip(above, axis).cumsum(axis), axis)
-        return cls(axes, scales, n_points, above)
+        return cls(binning, n_points, above)
 
     def predict(self, rows: DataFrame, name: str = "predicted_count") -> DataFrame:
         """Add the estimated number of fitted points that dominate each row."""
-        n_points = self.n_points
-
-        def interpolate(above: np.ndarray, bins: list, places: list) -> list[np.ndarray]:
-            estimate = np.zeros(len(bins[0]))
-            for corner in itertools.product((0, 1), repeat=len(bins)):
-                weight = math.prod(p if side else 1 - p for p, side in zip(places, corner))
-                estimate += weight * above[tuple(b + side for b, side in zip(bins, corner))]
+        above, n_points = rows.sparkSession.sparkContext.broadcast(self.above), self.n_points
+
+        def interpolate(positions: list[_Position]) -> list[np.ndarray]:
+            estimate = 0
+            for corner in itertools.product((0, 1), repeat=len(positions)):
+                sides = list(zip(positions, corner))
+                weight = math.prod(p.passed if upper else 1 - p.passed for p, upper in sides)
+                estimate += weight * above.value[tuple(p.bins + upper for p, upper in sides)]
             return [estimate.clip(0, n_points)]
 
-        return self._look_up(rows, [T.StructField(name, T.DoubleType())], interpolate)
+        return self.binning.add_columns(rows, {name: T.DoubleType()}, interpolate)
 
     def bounds(self, rows: DataFrame) -> DataFrame:
         """Add ``surely_above``, points that dominate the row, and ``possibly_above``.
@@ -106,51 +129,25 @@ class CountGrid:
         The second includes every point that dominates or equals the row. Both are exact for a
         fitted grid; a loaded one has them to seven digits.
         """
+        above = rows.sparkSession.sparkContext.broadcast(self.above)
 
-        def corners(above: np.ndarray, bins: list, _: list) -> list[np.ndarray]:
-            return [above[tuple(b + 1 for b in bins)], above[tuple(bins)]]
-
-        names = ("surely_above", "possibly_above")
-        return self._look_up(rows, [T.StructField(n, T.LongType()) for n in names], corners)
-
-    def _look_up(self, rows: DataFrame, added: list[T.StructField], read: Callable) -> DataFrame:
-        spark = rows.sparkSession
-        keys = axis_orders(rows, resolve_axes(rows, self.axes))
-        steps = {f"_step_{i}": Slabs(k, s.cuts) for i, (k, s) in enumerate(zip(keys, self.scales))}
-        tables = {name: (np.array(s.bins), np.array(s.places)) for name, s in zip(steps, self.scales)}
-        above = spark.sparkContext.broadcast(self.above)
-
-        def look_up(table: pa.Table) -> pa.Table:
-            bins = [bin_of[table[name].to_numpy()] for name, (bin_of, _) in tables.items()]
-            places = [place_of[table[name].to_numpy()] for name, (_, place_of) in tables.items()]
-            for field, values in zip(added, read(above.value, bins, places)):
-                table = table.append_column(field.name, pa.array(values))
-            return table.drop_columns(list(tables))
+        def corners(positions: list[_Position]) -> list[np.ndarray]:
+            return [above.value[tuple(p.bins + upper for p in positions)] for upper in (1, 0)]
 
-        located = with_slabs(placed(rows, self.axes), steps)
-        schema = T.StructType([*rows.schema, *added])
-        return map_tables(located, look_up, schema, settings.task_rows(spark))
+        columns = dict.fromkeys(["surely_above", "possibly_above"], T.LongType())
+        return self.binning.add_columns(rows, columns, corners)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the grid as a one-row Parquet table, at four bytes per cell or less."""
         grid = io.BytesIO()
         np.savez_compressed(grid, above=self.above.astype(np.float32))
-        layout = {
-            "axes": [asdict(axis) for axis in self.axes],
-            "scales": [asdict(scale) for scale in self.scales],
-            "n_points": self.n_points,
-        }
-        stored = pa.table({"layout": [json.dumps(layout, default=str)], "grid": [grid.getvalue()]})
-        spark.createDataFrame(stored).coalesce(1).write.parquet(path)
+        steps = [axis_steps.to_bytes() for axis_steps in self.binning.steps]
+        write_record(spark, path, steps=steps, n_points=self.n_points, grid=grid.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CountGrid":
         """Read a grid that ``save`` wrote."""
-        stored = spark.read.schema("layout string, grid binary").parquet(path).first()
-        layout = json.loads(stored.layout)
-        return cls(
-            [Axis(**axis) for axis in layout["axes"]],
-            [Scale(**scale) for scale in layout["scales"]],
-            layout["n_points"],
-            np.load(io.BytesIO(stored.grid))["above"].astype(np.int64),
-        )
+        record = read_record(spark, path)
+        above = np.load(io.BytesIO(record.grid))["above"].astype(np.int64)
+        binning = _Binning([Slabs.from_bytes(steps) for steps in record.steps], len(above) - 1)
+        return cls(binning, record.n_points, above)

@@ -11,15 +11,17 @@ from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orthant.axes import placed, require_columns, require_int_axes
-from orthant.functions.keys import KeyPart, quoted
 from orthant.operators.ordering import running_total
-from orthant.plans.slabs import Slabs, with_slabs
+from orthant.plans.tasks import CHUNK_ROWS, map_tables
 from orthant.plans.workspace import checkpoint
+from orthant.sources.tables import read_record, write_record
 
 _QUANTILES = 128
 
@@ -62,24 +64,23 @@ class MonotoneClassifier:
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add each row's score, between 0 and 1."""
-        steps = Slabs([KeyPart(_sum_sql(self.terms), "bigint")], [(t, 1) for t in self.thresholds])
-        scores = F.from_json(F.lit(json.dumps(self.scores)), "array<double>")
-        located = with_slabs(placed(rows, self.terms), {"_step": steps})
-        return located.withColumn(name, scores[F.col("_step")]).drop("_step")
+        terms, thresholds, scores = self.terms, np.array(self.thresholds), np.array(self.scores)
+
+        def add_score(table: pa.Table) -> pa.Table:
+            feature = sum(table[term].to_numpy().astype(np.int64) for term in terms)
+            return table.append_column(name, pa.array(scores[np.searchsorted(thresholds, feature)]))
+
+        schema = T.StructType([*rows.schema, T.StructField(name, T.DoubleType())])
+        return map_tables(placed(rows, terms), add_score, schema, CHUNK_ROWS)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one line of JSON."""
-        line = pa.table({"value": [json.dumps(asdict(self))]})
-        spark.createDataFrame(line).coalesce(1).write.text(path)
+        """Write the model as a one-row Parquet table."""
+        write_record(spark, path, model=json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MonotoneClassifier":
         """Read a model that ``save`` wrote."""
-        return cls(**json.loads(spark.read.text(path).first().value))
-
-
-def _sum_sql(terms: Sequence[str]) -> str:
-    return " + ".join(f"CAST({quoted(term)} AS bigint)" for term in terms)
+        return cls(**json.loads(read_record(spark, path).model))
 
 
 def _candidate_knots(
@@ -89,7 +90,7 @@ def _candidate_knots(
 
     Spark rates every distinct value as a threshold; only these few knots are collected.
     """
-    all_features = F.array(*[F.expr(_sum_sql(terms)) for terms in features])
+    all_features = F.array(*[sum(F.col(t).cast("bigint") for t in terms) for terms in features])
     values = (
         labelled.select(F.posexplode(all_features).alias("feature", "value"), label)
         .groupBy("feature", "value")

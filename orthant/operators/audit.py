@@ -1,85 +1,72 @@
 """Checking counts: a recount straight from the definition, and a reconciliation by id."""
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orthant import settings
-from orthant.axes import Axes, Axis, axis_names, placed, resolve_axes
+from orthant.axes import Axes, axis_names, placed, resolve_axes
+from orthant.kernels.pairs import count_for_probes
+from orthant.kernels.ranks import rank_table
 from orthant.plans.joins import join_lookup, union_all
-from orthant.plans.portions import map_portions
-from orthant.plans.tasks import map_tables
+from orthant.plans.portions import Portions
+from orthant.plans.tasks import CHUNK_ROWS, map_tables
 
 PROBES_PER_PASS = 1000
 
 
-def pairwise_count(probes: DataFrame, axes: Axes, data: DataFrame) -> DataFrame:
-    """Add ``greater_count`` to each probe by comparing it with every row of ``data``.
+class Probes:
+    """A short list of locations that is compared with every row of a table.
 
-    This shares no logic with ``dominance_count``, which makes it a check on it. The cost is probes
-    times rows, so it is meant for short lists.
+    This shares no counting logic with ``dominance_count``, which makes it a check on it. The table
+    is not shuffled and no pair leaves a task, but the work is probes times rows.
     """
-    found = pairwise_totals(probes, axes, data)
-    counted = join_lookup(placed(probes, axes), found, axis_names(axes))
-    return counted.fillna(0, ["greater_count"])
-
 
-def pairwise_totals(
-    probes: DataFrame,
-    axes: Axes,
-    data: DataFrame,
-    split_by: Sequence[str] = (),
-    weight: str | None = None,
-) -> DataFrame:
-    """``greater_count`` per probe location and ``split_by`` of ``data``, where there is any.
+    def __init__(self, probes: DataFrame, axes: Axes):
+        self.axes = resolve_axes(probes, axes)
+        places = placed(probes, axes).select(*axis_names(axes)).distinct()
+        self._schema = places.schema
+        self._places = Portions(places, PROBES_PER_PASS)
+
+    def __len__(self) -> int:
+        return self._places.n_rows
+
+    def count_in(
+        self, data: DataFrame, split_by: Sequence[str] = (), weight: str | None = None
+    ) -> DataFrame:
+        """``greater_count`` per probe location and ``split_by`` of ``data``, where it isn't 0."""
+        axes, names = self.axes, axis_names(self.axes)
+        amount = (F.lit(1) if weight is None else F.col(weight)).cast("bigint").alias("_weight")
+        points = placed(data, axes).select(*names, *split_by, amount)
+        labels = [points.schema[name] for name in split_by]
+        schema = T.StructType([*self._schema, *labels]).add("_count", "long")
+
+        def scan(probes: pa.Table) -> DataFrame:
+            def count(table: pa.Table) -> pa.Table:
+                groups, _ = rank_table(table, [], split_by)
+                table = table.take(np.argsort(groups))
+                starts = np.unique(np.sort(groups), return_index=True)[1]
+                counts = count_for_probes(table, probes, axes, "_weight", starts)
+                probe, run = np.nonzero(counts)
+                splits = [table[name].take(starts[run]) for name in split_by]
+                columns = [*probes.take(probe).columns, *splits, counts[probe, run]]
+                return pa.table(columns, names=schema.names)
+
+            return map_tables(points, count, schema, CHUNK_ROWS)
+
+        partial_counts = self._places.map(scan)
+        return partial_counts.groupBy(*names, *split_by).agg(F.sum("_count").alias("greater_count"))
 
-    Probes are sent to the data in bounded portions. No pair leaves a task, only the totals do.
-    """
-    axes = resolve_axes(probes, axes)
-    names = axis_names(axes)
-    places = placed(probes, axes).select(*names).distinct()
-    amount = F.lit(1) if weight is None else F.col(weight)
-    points = placed(data, axes).select(*names, *split_by, amount.cast("bigint").alias("_amount"))
-    labels = [points.schema[name] for name in split_by]
-    schema = T.StructType([*places.schema, *labels, T.StructField("_amount_sum", T.LongType())])
-
-    def count_portion(portion: pa.Table) -> DataFrame:
-        def count(table: pa.Table) -> pa.Table:
-            amounts = table.select([*split_by, "_amount"])
-            found = []
-            for i in range(portion.num_rows):
-                dominators = amounts.filter(_dominates(table, portion.slice(i, 1), axes))
-                totals = dominators.group_by(split_by, use_threads=False)
-                totals = totals.aggregate([("_amount", "sum")])
-                place = [pa.repeat(portion[name][i], totals.num_rows) for name in names]
-                found.append(pa.table([*place, *totals.columns], names=schema.names))
-            return pa.concat_tables(found)
-
-        scanned = points if portion.num_rows else points.limit(0)
-        return map_tables(scanned, count, schema, settings.task_rows(data.sparkSession))
 
-    return (
-        map_portions(places, PROBES_PER_PASS, count_portion)
-        .where("_amount_sum IS NOT NULL")
-        .groupBy(*names, *split_by)
-        .agg(F.sum("_amount_sum").alias("greater_count"))
-    )
-
-
-def _dominates(table: pa.Table, probe: pa.Table, axes: Sequence[Axis]) -> pa.ChunkedArray:
-    """The definition: at least as good on every axis, and better on one."""
-    enough, better = [], []
-    for axis in axes:
-        pair = table[axis.name], probe[axis.name][0]
-        upper, lower = reversed(pair) if axis.minimize else pair
-        better.append(pc.greater(upper, lower))
-        enough.append(better[-1] if axis.strict else pc.greater_equal(upper, lower))
-    return pc.and_(reduce(pc.and_, enough), reduce(pc.or_, better))
+def pairwise_count(probes: DataFrame, axes: Axes, data: DataFrame) -> DataFrame:
+    """Add ``greater_count`` to each probe by comparing it with every row of ``data``."""
+    places = Probes(probes, axes)
+    found = places.count_in(data)
+    counted = join_lookup(placed(probes, axes), found, axis_names(axes), at_most=len(places))
+    return counted.fillna(0, ["greater_count"])
 
 
 def compare_counts(

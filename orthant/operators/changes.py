@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthant.axes import Axes, axis_names, placed, require_columns
+from orthant.axes import Axes, axis_names, require_columns
 from orthant.operators.audit import compare_counts
-from orthant.operators.dominance import aggregate_dominators, sum_of
+from orthant.operators.dominance import aggregate_dominators, aggregate_locations, max_of, sum_of
 from orthant.plans.joins import join_lookup, union_all
 from orthant.plans.workspace import checkpoint
 
@@ -36,33 +36,36 @@ def _effective(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("change_kind").isin(UPSERT, DELETE) & F.col("point_id").isNotNull())
 
 
+def changed_ids(changes: DataFrame) -> DataFrame:
+    """Each ``point_id`` that ``changes`` touch, once."""
+    return _effective(changes).select("point_id").distinct()
+
+
 def tracked(points: DataFrame, changes: DataFrame) -> DataFrame:
-    """``points`` in the form that ``merge_changes`` maintains, as yet with no change applied."""
+    """``points`` with an empty stamp, so that they can share a table with ``changes``."""
     stamp = {name: F.lit(None).cast(changes.schema[name].dataType) for name in STAMP}
     return points.withColumns(stamp)
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge ``changes`` into ``tracked`` points.
+def resolve_changes(rows: DataFrame) -> DataFrame:
+    """Of a table of ``tracked`` points and changes, keep the rows that nothing supersedes.
 
     A changed row keeps the stamp of its change, and a deleted one stays as a tombstone. So a late,
-    older change never undoes a newer one, and merging the same changes again does nothing.
+    older change never undoes a newer one, and a change that comes again does nothing.
     """
-    earlier = stored.where("change_id IS NOT NULL")
-    winners = latest_changes(earlier.unionByName(changes.select(*stored.columns)))
-    touched = _effective(changes).select("point_id").distinct()
-    untouched = join_lookup(stored.where("change_id IS NULL"), touched, ["point_id"], "anti")
-    return untouched.unionByName(winners)
+    originals = rows.where("change_id IS NULL")
+    untouched = join_lookup(originals, changed_ids(rows), ["point_id"], "anti")
+    return untouched.unionByName(latest_changes(rows))
 
 
 def live_points(stored: DataFrame) -> DataFrame:
-    """Tracked points without the tombstones. ``change_id`` names the upsert behind a row, if any."""
+    """Resolved rows without the tombstones. ``change_id`` names the upsert behind a row, if any."""
     return stored.where(~F.col("change_kind").eqNullSafe(DELETE)).drop("changed_at", "change_kind")
 
 
 def before_and_after(points: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every row that exists before or after the changes, with 0/1 flags ``before`` and ``after``."""
-    touched = _effective(changes).select("point_id", F.lit(0).alias("after")).distinct()
+    """Every row that exists before or after the changes, with 0/1 flags of those names."""
+    touched = changed_ids(changes).withColumn("after", F.lit(0))
     old = join_lookup(points, touched, ["point_id"]).fillna(1, ["after"])
     new = latest_changes(changes).where(F.col("change_kind") == UPSERT).select(*points.columns)
     return old.withColumn("before", F.lit(1)).unionByName(
@@ -84,7 +87,8 @@ def change_impact(
     Most rows exist on both sides, so both counts are taken in the same pass.
     """
     totals = {"_old": sum_of("before"), "_new": sum_of("after")}
-    counted = aggregate_dominators(checkpoint(before_and_after(points, changes)), axes, totals, by=by)
+    both_sides = checkpoint(before_and_after(points, changes))
+    counted = aggregate_dominators(both_sides, axes, totals, by=by)
     counted = checkpoint(counted.select("point_id", "before", "after", *totals))
     return compare_counts(
         counted.where("after = 1").withColumnRenamed("_new", "greater_count"),
@@ -104,20 +108,18 @@ def update_counts(counts: DataFrame, moved: DataFrame, axes: Axes) -> DataFrame:
     stored = counts.select(
         *names, F.col("n_points").alias("_stored"), F.col("greater_count").alias("old_count")
     )
-    merged = (
-        union_all([stored, placed(moved, axes).select(*names, "delta")])
-        .groupBy(*names)
-        .agg(*[F.sum(name).alias(name) for name in ("_stored", "old_count", "delta")])
-    )
-    totals = {"added_count": sum_of("delta"), "_stored_above": sum_of("_stored")}
-    return (
-        aggregate_dominators(checkpoint(merged), axes, totals)
-        .select(
-            *names,
-            F.expr("coalesce(_stored, 0) + coalesce(delta, 0)").alias("n_points"),
-            F.expr("coalesce(old_count, _stored_above) + added_count").alias("greater_count"),
-            "old_count",
-            "added_count",
-        )
-        .where("n_points > 0")
+    old_points, new_points = sum_of("_stored"), sum_of("delta")
+    merged = aggregate_locations(
+        union_all([stored, moved.select(*names, "delta")]),
+        axes,
+        own={"_stored": old_points, "delta": new_points, "old_count": max_of("old_count")},
+        # A new location has no stored count to start from.
+        totals={"added_count": new_points, "_stored_above": old_points},
     )
+    return merged.select(
+        *names,
+        F.expr("coalesce(_stored, 0) + coalesce(delta, 0)").alias("n_points"),
+        F.expr("coalesce(old_count, _stored_above) + added_count").alias("greater_count"),
+        "old_count",
+        "added_count",
+    ).where("n_points > 0")

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthant.axes import Axes, axis_names, placed, strictly
-from orthant.operators.counting import dominance_count
+from orthant.operators.counting import location_counts
 from orthant.operators.dominance import aggregate_dominators, sum_of
 from orthant.operators.ordering import mean_rank_axes
-from orthant.operators.points import locations
+from orthant.operators.points import count_points
 from orthant.plans.joins import join_lookup, union_all
-from orthant.plans.workspace import checkpoint
 
 
 def kendall_tau(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -21,12 +20,11 @@ def kendall_tau(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Data
     The concordant pairs are the strictly dominating ones, and ties follow from value counts. The
     discordant pairs are those that remain.
     """
-    spots = checkpoint(locations(rows, [x, y], by))
-    counted = dominance_count(spots, strictly([x, y]), by=by, weight="n_points")
+    counted = location_counts(rows, strictly([x, y]), by)
     size = F.col("n_points")
 
     def ties(axis: str, name: str) -> DataFrame:
-        return spots.groupBy(*by, axis).agg(_pairs(F.sum(size)).alias(name)).drop(axis)
+        return count_points(rows, [x, y], [*by, axis]).select(*by, _pairs(size).alias(name))
 
     shares = counted.select(
         *by,
@@ -100,7 +98,7 @@ def distribution_drift(
     counted = aggregate_dominators(both, axes, totals, by=by, include_equal=True)
     gap = F.expr("abs(_points_above / n_points - _queries_above / n_queries)")
     return (
-        join_lookup(counted, sizes, by, "inner")
+        join_lookup(counted, sizes, by, "inner", sample_from=both)
         .groupBy(*sizes.columns)
         .agg(F.max(gap).alias("distance"))
     )

@@ -5,10 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orthant.axes import Axes, as_axes, mirrored, require_int_axes, strictly
-from orthant.operators.dominance import aggregate_dominators, max_of, min_of, sum_of
+from orthant.axes import Axes, as_axes, axis_names, mirrored, require_int_axes, strictly
+from orthant.operators.dominance import (
+    aggregate_dominators,
+    aggregate_locations,
+    count_of,
+    max_of,
+    min_of,
+    sum_of,
+)
 from orthant.operators.ordering import running_total
-from orthant.operators.points import count_points, locations
+from orthant.operators.points import count_points
 from orthant.plans.joins import join_lookup
 from orthant.plans.workspace import checkpoint
 
@@ -29,29 +36,39 @@ def dominance_count(
     ``weight`` names an integer column that says how many points a row stands for. For ``data`` and
     ``by``, see ``aggregate_dominators``.
     """
-    totals = {name: sum_of(F.lit(1) if weight is None else weight)}
+    totals = {name: count_of(weight)}
     return aggregate_dominators(rows, axes, totals, data=data, by=by, include_equal=include_equal)
 
 
-def location_counts(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
-    """One row per location, with its ``n_points`` and ``greater_count``."""
-    return dominance_count(checkpoint(locations(rows, axes, by)), axes, by=by, weight="n_points")
+def location_counts(
+    rows: DataFrame,
+    axes: Axes,
+    by: Sequence[str] = (),
+    *,
+    weight: str | None = None,
+    name: str = "greater_count",
+) -> DataFrame:
+    """One row per group and location, with its ``n_points`` and the points that dominate it."""
+    points = count_of(weight)
+    return aggregate_locations(rows, axes, own={"n_points": points}, totals={name: points}, by=by)
+
+
+def dominance_count_and_size(rows: DataFrame, axes: Axes, by: Sequence[str]) -> DataFrame:
+    """Add ``greater_count`` within each group, and ``n_points``, the size of the group."""
+    counted = dominance_count(rows, axes, by=by)
+    return join_lookup(counted, count_points(rows, axes, by), by, sample_from=rows)
 
 
 def dominance_share(rows: DataFrame, axes: Axes, by: Sequence[str]) -> DataFrame:
     """Add ``greater_count`` within each group, and ``greater_share``, its share of the group."""
-    sizes = count_points(rows, axes, by).withColumnRenamed("n_points", "_size")
-    counted = join_lookup(dominance_count(rows, axes, by=by), sizes, by)
-    return counted.withColumn("greater_share", F.expr("greater_count / _size")).drop("_size")
+    counted = dominance_count_and_size(rows, axes, by)
+    return counted.withColumn("greater_share", F.expr("greater_count / n_points")).drop("n_points")
 
 
 def strict_and_weak_counts(rows: DataFrame, axes: Axes) -> DataFrame:
     """Per location, the points better on all axes and the points at least as good on all."""
-    spots = checkpoint(locations(rows, axes))
-    strict = dominance_count(spots, strictly(axes), weight="n_points", name="strict_count")
-    return dominance_count(
-        checkpoint(strict), axes, weight="n_points", include_equal=True, name="weak_count"
-    )
+    spots = checkpoint(location_counts(rows, strictly(axes), name="strict_count"))
+    return dominance_count(spots, axes, weight="n_points", include_equal=True, name="weak_count")
 
 
 def dominance_profile(rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -60,13 +77,12 @@ def dominance_profile(rows: DataFrame, x: str, y: str) -> DataFrame:
     One dominance count is enough: the points that follow a location in the order of (x, y) are the
     greater and the lower right ones, and in the order of (y, x) the greater and the upper left.
     """
-    spots = checkpoint(locations(rows, [x, y]))
-    n_points = spots.agg(F.sum("n_points")).first()[0] or 0
+    spots = location_counts(rows, [x, y])
     for name, order in (("_up_to_xy", [x, y]), ("_up_to_yx", [y, x])):
-        spots = checkpoint(running_total(spots, order, {name: F.col("n_points")}))
-    not_greater = n_points - F.col("greater_count")
+        spots = running_total(checkpoint(spots), order, {name: F.col("n_points")})
+    not_greater = count_points(rows, [x, y]).first().n_points - F.col("greater_count")
     upper_left = not_greater - F.col("_up_to_yx")
-    return dominance_count(spots, [x, y], weight="n_points").select(
+    return spots.select(
         x,
         y,
         "greater_count",
@@ -79,22 +95,13 @@ def dominance_profile(rows: DataFrame, x: str, y: str) -> DataFrame:
 
 def dominator_weights(rows: DataFrame, axes: Axes, weight: str) -> DataFrame:
     """Per location, the number of its dominators and the sum and extremes of their ``weight``."""
-    own = {
-        "_count": F.count("*"),
-        "_sum": F.sum(weight),
-        "_min": F.min(weight),
-        "_max": F.max(weight),
-    }
-    spots = rows.groupBy(*[axis.name for axis in as_axes(axes)]).agg(
-        *[value.alias(name) for name, value in own.items()]
-    )
     totals = {
-        "greater_count": sum_of("_count"),
-        f"{weight}_sum": sum_of("_sum"),
-        f"{weight}_min": min_of("_min"),
-        f"{weight}_max": max_of("_max"),
+        "greater_count": count_of(),
+        f"{weight}_sum": sum_of(weight),
+        f"{weight}_min": min_of(weight),
+        f"{weight}_max": max_of(weight),
     }
-    return aggregate_dominators(checkpoint(spots), axes, totals).drop(*own)
+    return aggregate_locations(rows, axes, own={}, totals=totals)
 
 
 def nearest_dominator(rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -107,8 +114,7 @@ def nearest_dominator(rows: DataFrame, x: str, y: str) -> DataFrame:
     wide_x, wide_y = F.col(x).cast("bigint"), F.col(y).cast("bigint")
     # x + y, then x, as one number; together they take 65 bits.
     code = (wide_x + wide_y).cast("decimal(10,0)") * 2**32 + (wide_x + 2**31)
-    spots = checkpoint(locations(rows, [x, y]).select(x, y))
-    found = aggregate_dominators(spots, [x, y], {"_code": min_of(code)})
+    found = aggregate_locations(rows, [x, y], own={}, totals={"_code": min_of(code)})
 
     low_bits = F.pmod("_code", F.lit(2**32)).cast("bigint")
     next_sum = F.call_function("div", F.col("_code") - low_bits, F.lit(2**32))
@@ -137,8 +143,8 @@ def count_histogram(counts: DataFrame, weight: str | None = None) -> DataFrame:
 
 def top_dominating(rows: DataFrame, axes: Axes, k: int) -> DataFrame:
     """The ``k`` locations that dominate the most points, ties going to the better coordinates."""
-    spots = checkpoint(locations(rows, axes))
-    counted = dominance_count(spots, mirrored(axes), weight="n_points", name="smaller_count")
+    counted = location_counts(rows, mirrored(axes), name="smaller_count")
     order = [F.desc("smaller_count"), *[axis.best_first() for axis in as_axes(axes)]]
-    place = F.row_number().over(Window.orderBy(*order))
-    return counted.orderBy(*order).limit(k).select(place.alias("place"), "*")
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    best = counted.orderBy(*order).limit(k)
+    return best.select(place, *axis_names(axes), "n_points", "smaller_count")

@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 
 from orthant.functions.csv_fields import FIELD_TYPES, narrowest_type, split_fields, to_integer
 from orthant.plans.joins import join_lookup
+from orthant.plans.workspace import checkpoint_counted
 
 ID_HEADER = "index"
 OK = "ok"
 
 
-def first_lines(lines: DataFrame, file: str = "file_name") -> DataFrame:
+def first_lines(lines: DataFrame) -> DataFrame:
     """Per file, its ``header`` and the ``header_no`` of that line."""
-    return lines.groupBy(file).agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
+    # This is 1 unless a file has lost its first lines, so hardly any text has to be compared.
+    latest_start = starts.agg(F.max("start")).first()[0]
+    return (
+        lines.where(F.col("line_no") <= F.lit(latest_start))
+        .groupBy("file_name")
+        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
     )
 
 
@@ -109,19 +115,16 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Only lines with as many fields as the header count. The result has ``position`` (from 1),
     ``column_name``, ``inferred_type``, ``n_values`` and ``n_empty``.
     """
-    headers = first_lines(lines).select(
-        "file_name", "header_no", F.size(split_fields(F.col("header"))).alias("_width")
-    )
-    fields = (
-        join_lookup(lines, headers, ["file_name"])
-        .withColumn("_fields", _evaluated_once(split_fields(F.col("line_text"))))
-        .where(F.size("_fields") == F.col("_width"))
-        .select("file_name", "line_no", "header_no", F.posexplode("_fields").alias("_at", "_field"))
-    )
+    headers, n_files = checkpoint_counted(first_lines(lines))
+    header_fields = split_fields(F.col("header"))
+    names = headers.select("file_name", F.posexplode(header_fields).alias("_at", "column_name"))
+    widths = headers.select("file_name", "header_no", F.size(header_fields).alias("_width"))
     column = ["file_name", "_at"]
-    names = fields.where("line_no = header_no").select(*column, "_field")
     contents = (
-        fields.where("line_no > header_no")
+        join_lookup(lines, widths, ["file_name"], at_most=n_files)
+        .withColumn("_fields", _evaluated_once(split_fields(F.col("line_text"))))
+        .where("line_no > header_no AND size(_fields) = _width")
+        .select("file_name", F.posexplode("_fields").alias("_at", "_field"))
         .groupBy(*column)
         .agg(
             F.max(narrowest_type(F.col("_field"))).alias("_type"),
@@ -133,7 +136,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return names.join(contents, column, "left").select(
         "file_name",
         (F.col("_at") + 1).alias("position"),
-        F.col("_field").alias("column_name"),
+        "column_name",
         type_name.alias("inferred_type"),
         *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_values", "n_empty")],
     )

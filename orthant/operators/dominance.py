@@ -1,48 +1,39 @@
-"""Exact sums, minima and maxima over the rows that dominate each row, without forming pairs.
+"""Exact sums, minima and maxima over the rows that dominate each row or each location.
 
-Every axis is cut into slabs of similar size. A dominator never lies in a lower slab than the row
-it dominates, so each dominating pair falls under exactly one of these cases:
-
-* There is a first axis on which the two share a slab. The rows are shuffled once per axis, and the
-  task that holds a slab settles these pairs.
-* The dominator lies in a higher slab on all axes. Then its slab numbers, its *cell*, say all there
-  is to know, and the pair is settled on a pre-aggregated grid of cell totals.
-
-Rows are never multiplied: ``d`` axes cost ``d`` shuffles, however large the table is.
+A row dominates another if it is at least as good on every axis and better on one. Nearly all other
+operators are built on the two in this module; ``orthant.plans.passes`` explains how they run.
 """
 
-import itertools
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orthant import settings
-from orthant.axes import Axes, Axis, axis_names, placed, require_columns, resolve_axes, strictly
-from orthant.functions.keys import SortKey, group_parts, ordered_part, quoted
-from orthant.kernels.sweep import dominator_columns
-from orthant.plans.joins import join_on, union_all
-from orthant.plans.slabs import Slabs, cut_slabs, slab_count, with_slabs
-from orthant.plans.tasks import map_tables
-from orthant.plans.workspace import checkpoint
+from orthant.axes import Axes, axis_names, placed, require_columns, resolve_axes
+from orthant.functions.keys import quoted
+from orthant.plans.joins import union_all
+from orthant.plans.passes import solve
+from orthant.plans.question import Kind, Measure, Question
 
 _ASKS = "_asks"
 
 
 class Total(NamedTuple):
-    """What to aggregate over a row's dominators; see ``sum_of``, ``min_of`` and ``max_of``."""
+    """An aggregate over a set of rows; see ``count_of``, ``sum_of``, ``min_of`` and ``max_of``."""
 
-    kind: str
+    kind: Kind
     value: Column
 
 
+def count_of(weight: Column | str | None = None) -> Total:
+    """The number of points. ``weight`` says how many points a row stands for, if not one."""
+    return sum_of(F.lit(1) if weight is None else weight)
+
+
 def sum_of(value: Column | str) -> Total:
-    """The exact sum of an integer column. Nulls are skipped, and an empty sum is 0."""
+    """The exact sum of an integer column, as a ``bigint``. Nulls are skipped."""
     return Total("sum", _column(value))
 
 
@@ -71,8 +62,8 @@ def aggregate_dominators(
 ) -> DataFrame:
     """Add a column per entry of ``totals``, aggregated over the rows that dominate each row.
 
-    A row dominates another if it is at least as good on every axis and better on one. Rows with a
-    null or NaN on an axis are dropped; all others come back once, with all their columns.
+    Rows with a null or NaN on an axis are dropped; all others come back once, with all their
+    columns. A sum over no dominators is 0.
 
     The inputs are counted and sampled right away and scanned again when the result is used, so
     they must be deterministic. Checkpoint an input that is costly to compute.
@@ -82,220 +73,71 @@ def aggregate_dominators(
     :param include_equal: also aggregate over the rows at the very same location.
     """
     axes = resolve_axes(rows, axes)
+    require_columns(rows, by)
     if include_equal and any(axis.strict for axis in axes):
         raise ValueError("include_equal contradicts a strict axis")
     if taken := sorted(set(totals) & set(rows.columns)):
         raise ValueError(f"the table already has columns {taken}")
 
-    measures = [_Measure(i, total.kind) for i, total in enumerate(totals.values())]
-    values = {m.value: total.value for m, total in zip(measures, totals.values())}
-    points = _stack_roles(rows, data, axes, by, values)
-    for measure, name in zip(measures, totals):
-        value_type = points.schema[measure.value].dataType
-        if measure.kind == "sum" and not isinstance(value_type, T.IntegralType):
-            raise TypeError(f"{name!r} sums {value_type.simpleString()}; exact sums need integers")
-
-    solved = _solve(points, _Question(axes, list(by), measures, include_equal))
+    points, measures = _with_values(rows if data is None else data, axes, by, totals)
+    question = Question(axes, by, sorted(set(measures.values())), include_equal)
+    if data is None:
+        solved = solve(points, question)
+    else:
+        counted = points.select(*by, *axis_names(axes), *[m.value for m in question.measures])
+        asking = placed(rows, axes).withColumn(_ASKS, F.lit(True))
+        solved = solve(union_all([asking, counted]), question).where(_ASKS)
     return solved.select(
-        *[F.col(quoted(f.name)).cast(f.dataType) for f in rows.schema],
-        *[m.combined(solved.columns).alias(name) for m, name in zip(measures, totals)],
+        # The cast undoes any widening of an axis to match ``data``.
+        *[F.col(quoted(field.name)).cast(field.dataType) for field in rows.schema],
+        *[F.col(measure.total).alias(name) for name, measure in measures.items()],
     )
 
 
-def axis_orders(rows: DataFrame, axes: Sequence[Axis], by: Sequence[str] = ()) -> list[SortKey]:
-    """A total order per axis, such that a row dominates just the rows it follows in all of them.
-
-    Ties on an axis are broken by the other axes: in favour of the better row if a tie allows
-    dominance, and against it if the axis is strict.
-    """
-    schema = rows.schema
-    return [
-        [
-            *group_parts(by),
-            ordered_part(schema[axis.name], axis.minimize),
-            *[ordered_part(schema[a.name], a.minimize != axis.strict) for a in axes if a != axis],
-        ]
-        for axis in axes
-    ]
-
-
-class _Measure(NamedTuple):
-    """The working columns of one total: its input value and the parts found so far."""
-
-    number: int
-    kind: str
-
-    @property
-    def value(self) -> str:
-        return f"_value_{self.number}"
-
-    def part(self, source: int | str) -> str:
-        return f"_part_{self.number}_{source}"
-
-    def aggregated(self, column: str) -> Column:
-        return F.expr(f"{self.kind}({column}) AS {column}")
-
-    def merged(self, parts: Sequence[str]) -> str:
-        if self.kind == "sum":
-            return " + ".join(f"coalesce({part}, 0L)" for part in parts)
-        return f"{'least' if self.kind == 'min' else 'greatest'}({', '.join(parts)}, NULL)"
-
-    def combined(self, columns: Sequence[str]) -> Column:
-        return F.expr(self.merged([name for name in columns if name.startswith(self.part(""))]))
-
-
-@dataclass(frozen=True)
-class _Question:
-    axes: list[Axis]
-    by: list[str]
-    measures: list[_Measure]
-    include_equal: bool
-
-    @property
-    def cell(self) -> list[str]:
-        """The columns that hold a row's slab number on each axis."""
-        return [f"_slab_{i}" for i in range(len(self.axes))]
-
-
-def _stack_roles(
+def aggregate_locations(
     rows: DataFrame,
-    data: DataFrame | None,
-    axes: list[Axis],
-    by: Sequence[str],
-    values: dict[str, Column],
-) -> DataFrame:
-    """One table of the rows that ask for totals and the rows that contribute values to them."""
-    require_columns(rows, by)
-    if data is None:
-        return placed(rows, axes).withColumns(values)
-    require_columns(data, by)
-    counted = placed(data, axes).withColumns(values).select(*by, *axis_names(axes), *values)
-    return union_all([placed(rows, axes).withColumn(_ASKS, F.lit(True)), counted])
-
-
-def _solve(points: DataFrame, question: _Question) -> DataFrame:
-    """The asking rows of ``points``, with a part of each total per axis and one from the grid."""
-    spark = points.sparkSession
-    n_rows = points.count()
-    radix = max(2, round(settings.task_rows(spark) ** (1 / len(question.axes))))
-    keys = axis_orders(points, question.axes, question.by)
-    orders = cut_slabs(points, keys, n_rows, slab_count(spark, n_rows, radix // 2))
-    if all(slabs.count == 1 for slabs in orders):
-        return _settle_slab(points.repartition(1), question, 0, last=True)
-
-    located = with_slabs(points, dict(zip(question.cell, orders)))
-    is_crowded = orders[0].is_crowded(question.cell[0])
-    spread = located.where(~is_crowded)
-    for i, slabs in enumerate(orders):
-        spread = spread.repartitionById(slabs.count, question.cell[i])
-        spread = _settle_slab(spread, question, i, last=i == len(orders) - 1)
-    # A crowded location is alone in its slabs, so its rows need the grid only and never move.
-    crowded = located.where(is_crowded & F.col(_ASKS) if _ASKS in points.columns else is_crowded)
-
-    grid = _grid_totals(located, question, orders, n_rows, radix)
-    cell = [*question.by, *question.cell]
-    if math.prod(slabs.count for slabs in orders) <= settings.broadcast_rows(spark):
-        return join_on(union_all([spread, crowded]), F.broadcast(grid), cell, "left")
-    grid = checkpoint(grid)
-    crowded = join_on(crowded, F.broadcast(grid.where(is_crowded)), cell, "left")
-    return union_all([join_on(spread, grid, cell, "left"), crowded])
-
-
-def _settle_slab(rows: DataFrame, question: _Question, i: int, last: bool) -> DataFrame:
-    """Add the dominators that share a slab with a row on axis ``i`` and on no earlier axis."""
-    axes = [*strictly(question.cell[:i]), *question.axes[i:]]
-    include_equal = question.include_equal and i == 0
-    keep = _ASKS if last and _ASKS in rows.columns else None
-    return _sweep(rows, _Question(axes, question.by, question.measures, include_equal), i, keep)
-
-
-def _sweep(
-    rows: DataFrame, question: _Question, source: int | str, keep: str | None = None
-) -> DataFrame:
-    """Answer ``question`` inside each partition, keeping the rows flagged in column ``keep``."""
-    axes, by, include_equal = question.axes, question.by, question.include_equal
-    folds = [(measure.value, measure.kind) for measure in question.measures]
-    parts = [measure.part(source) for measure in question.measures]
-
-    def add_parts(table: pa.Table) -> pa.Table:
-        for part, column in zip(parts, dominator_columns(table, axes, by, folds, include_equal)):
-            table = table.append_column(part, column)
-        return table if keep is None else table.filter(table[keep])
-
-    schema = rows.schema
-    added = [
-        T.StructField(part, T.LongType() if kind == "sum" else schema[value].dataType)
-        for part, (value, kind) in zip(parts, folds)
-    ]
-    return map_tables(rows, add_parts, T.StructType([*schema, *added]))
-
-
-def _grid_totals(
-    located: DataFrame, question: _Question, orders: list[Slabs], n_rows: int, radix: int
-) -> DataFrame:
-    """Per cell, the totals of the cells that are higher on all axes; cells with none are left out.
-
-    Only a group that spans several slabs can have such cells, so the result is no larger than the
-    grid itself, however many groups there are.
-    """
-    measures = question.measures
-    cell = [*question.by, *question.cell]
-    cells = located.groupBy(*cell).agg(*[m.aggregated(m.value) for m in measures])
-    n_cells = n_rows if question.by else min(n_rows, math.prod(s.count for s in orders))
-    tasks = math.ceil(n_cells / settings.task_rows(located.sparkSession))
-    side = max(slabs.count for slabs in orders)
-    if side <= radix:
-        spread = cells.repartition(tasks, *question.by) if question.by else cells.repartition(1)
-        within = _Question(strictly(question.cell), question.by, measures, False)
-        grid = _sweep(spread, within, "grid")
-    else:
-        grid = _sweep_in_blocks(checkpoint(cells), question, side, radix, tasks)
-
-    parts = {m: [m.part("grid")] for m in measures}
-    if question.include_equal:
-        grid = grid.withColumn("_crowded", orders[0].is_crowded(question.cell[0]))
-        parts = {m: [m.part("grid"), f"if(_crowded, {m.value}, NULL)"] for m in measures}
-    found = [f"{m.part('grid')} {'!= 0' if m.kind == 'sum' else 'IS NOT NULL'}" for m in measures]
-    return grid.selectExpr(
-        *map(quoted, cell), *[f"{m.merged(parts[m])} AS {m.part('grid')}" for m in measures]
-    ).where(" OR ".join(found))
-
-
-def _sweep_in_blocks(
-    cells: DataFrame, question: _Question, side: int, radix: int, tasks: int
+    axes: Axes,
+    *,
+    own: Mapping[str, Total],
+    totals: Mapping[str, Total],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Sweep a grid that is too large for one task, in blocks of ``radix`` steps per axis.
+    """One row per group and distinct position, with two sets of aggregates.
 
-    Written in base ``radix``, a higher slab number agrees with a lower one up to some digit and
-    is larger there. Each choice of such a digit per axis gives a coarser or finer grid, whose
-    blocks (the cells that agree on the leading digits) are independent of each other.
+    Those in ``own`` are taken over the rows at the location, where a sum of only nulls is null.
+    Those in ``totals`` are taken over the rows that dominate it, as in ``aggregate_dominators``.
+    Copies are merged on the way, so this costs no more shuffles than answering every row.
     """
-    measures = question.measures
-    cell = [*question.by, *question.cell]
-    units = list(itertools.takewhile(lambda unit: unit < side, (radix**k for k in range(side))))
-    choices = list(itertools.product(units, repeat=len(question.cell)))
-    blocks = [f"{slab}_block" for slab in question.cell]
-    digits = [f"{slab}_digit" for slab in question.cell]
+    axes = resolve_axes(rows, axes)
+    location = [*by, *axis_names(axes)]
+    names = [*location, *own, *totals]
+    if len(set(names)) < len(names):
+        raise ValueError(f"the result's columns must have different names, got {names}")
+
+    points, measures = _with_values(rows, axes, by, {**own, **totals})
+    carried = sorted(set(measures.values()))
+    points = points.select(*location, *[measure.value for measure in carried])
+    question = Question(axes, by, sorted({measures[name] for name in totals}), per_location=carried)
+    return solve(points, question).selectExpr(
+        *map(quoted, location),
+        *[f"{measures[name].value} AS {quoted(name)}" for name in own],
+        *[f"{measures[name].total} AS {quoted(name)}" for name in totals],
+    )
 
-    def view(number: int, choice: tuple[int, ...]) -> str:
-        fields = [
-            f"{slab} DIV {unit * radix} AS {block}, {slab} DIV {unit} % {radix} AS {digit}"
-            for slab, unit, block, digit in zip(question.cell, choice, blocks, digits)
-        ]
-        return f"struct({number} AS _view, {', '.join(fields)})"
 
-    views = ", ".join(view(number, choice) for number, choice in enumerate(choices))
-    seen = cells.selectExpr("*", f"inline(array({views}))")
-    block = [*question.by, "_view", *blocks]
-    coarse = seen.groupBy(*block, *digits).agg(*[m.aggregated(m.value) for m in measures])
-    swept = _sweep(
-        coarse.repartition(tasks * len(choices), *block),
-        _Question(strictly(digits), block, measures, False),
-        "grid",
-    )
-    values = [m.value for m in measures]
-    return (
-        join_on(seen, swept.drop(*values), [*block, *digits], "inner")
-        .groupBy(*cell, *values)
-        .agg(*[m.aggregated(m.part("grid")) for m in measures])
-    )
+def _with_values(
+    rows: DataFrame, axes: Axes, by: Sequence[str], totals: Mapping[str, Total]
+) -> tuple[DataFrame, dict[str, Measure]]:
+    """The rows that have a position, with the ``value`` column of a new measure for each total."""
+    require_columns(rows, by)
+    if not totals:
+        raise ValueError("need at least one total")
+    # A total that is given under several names is carried through the shuffles only once.
+    numbers = {id(total): i for i, total in enumerate(totals.values())}
+    measures = {name: Measure(numbers[id(total)], total.kind) for name, total in totals.items()}
+    points = placed(rows, axes).withColumns({m.value: totals[n].value for n, m in measures.items()})
+    for name, measure in measures.items():
+        value_type = points.schema[measure.value].dataType
+        if measure.kind == "sum" and not isinstance(value_type, T.IntegralType):
+            raise TypeError(f"{name!r} sums {value_type.simpleString()}; exact sums need integers")
+    return points, measures

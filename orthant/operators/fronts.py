@@ -1,25 +1,27 @@
 """Measuring, comparing and summarising Pareto fronts, of any size."""
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orthant import settings
-from orthant.axes import mirrored, require_int_axes, strictly
+from orthant.axes import mirrored, placed, require_int_axes, strictly
 from orthant.functions.keys import major_of, pack
-from orthant.operators.audit import PROBES_PER_PASS, pairwise_totals
+from orthant.kernels.sweep import dominator_columns
 from orthant.operators.counting import dominance_count
 from orthant.operators.dominance import aggregate_dominators, max_of
 from orthant.operators.points import count_points, locations
-from orthant.operators.skyline import skyline, skyline_locations
-from orthant.plans.joins import join_lookup, join_on, union_all
-from orthant.plans.portions import map_portions
+from orthant.operators.skyline import skyline_locations
+from orthant.plans.joins import join_lookup, union_all
+from orthant.plans.portions import Portions
+from orthant.plans.tasks import map_tables
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 _RIVALS_PER_PASS = 256
@@ -119,7 +121,7 @@ def front_coverage(rows: DataFrame, x: str, y: str, key: str) -> DataFrame:
             F.count("*").alias("n_front"), F.count_if(F.col("_best") >= F.col(y)).alias("n_beaten")
         )
 
-    pairs = map_portions(fronts.select(key).distinct(), _RIVALS_PER_PASS, against)
+    pairs = Portions(fronts.select(key).distinct(), _RIVALS_PER_PASS).map(against)
     return pairs.withColumn("coverage", F.col("n_beaten") / F.col("n_front"))
 
 
@@ -151,33 +153,58 @@ def representative_skyline(rows: DataFrame, axes: Sequence[str], k: int) -> Data
     The result has ``pick``, the location, its ``gain`` and the running total ``covered``. Ties go
     to the larger coordinates. Only the winner of each step is collected.
     """
-    uncovered = checkpoint(locations(rows, axes))
-    front, size = checkpoint_counted(skyline(uncovered.select(*axes), axes))
-    schema = T.StructType([T.StructField("pick", T.IntegerType()), *front.schema])
-    schema.add("gain", "long").add("covered", "long")
-
-    picks, covered = [], 0
-    for pick in range(1, min(k, size) + 1):
-        gains = _gains(front, size, uncovered, axes)
-        *place, gain = gains.orderBy(*map(F.desc, ["gain", *axes])).first()
-        covered += gain
-        picks.append((pick, *place, gain, covered))
-        front = front.where(_escapes(axes, place))
-        uncovered = uncovered.where(_escapes(axes, place))
-        if pick == 1:
+    require_int_axes(rows, axes)
+    front, size = checkpoint_counted(skyline_locations(rows, axes).select(*axes))
+    gains_among = _gain_counter(front, size, axes)
+    uncovered = placed(rows, axes).select(*axes, F.lit(1).alias("n_points"))
+
+    picks = []
+    while len(picks) < min(k, size):
+        gains = gains_among(uncovered).where("gain > 0")
+        best = gains.orderBy(*map(F.desc, ["gain", *axes])).first()
+        if best is None:
+            # With nothing left to gain, all further picks are decided by their coordinates.
+            rest = front.withColumn("gain", F.lit(0)).orderBy(*map(F.desc, axes))
+            picks += rest.take(k - len(picks))
+            break
+        picks.append(best)
+        escapes = reduce(or_, [F.col(axis) > best[axis] for axis in axes])
+        front, uncovered = front.where(escapes), uncovered.where(escapes)
+        if len(picks) == 1:
             # The first pick takes the most points away, which makes all later scans small.
-            uncovered = checkpoint(uncovered)
-    return rows.sparkSession.createDataFrame(picks, schema)
+            uncovered = checkpoint(locations(uncovered, axes))
+
+    covered = itertools.accumulate(pick.gain for pick in picks)
+    columns = {name: [pick[name] for pick in picks] for name in (*axes, "gain")}
+    result = pa.table({"pick": range(1, len(picks) + 1), **columns, "covered": list(covered)})
+    schema = T.StructType([T.StructField("pick", T.IntegerType()), *front.schema])
+    return rows.sparkSession.createDataFrame(
+        result, schema.add("gain", "long").add("covered", "long")
+    )
 
 
-def _gains(front: DataFrame, size: int, spots: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """The points each candidate dominates: in one scan for a short front, by shuffle otherwise."""
-    if size > min(PROBES_PER_PASS, settings.broadcast_rows(front.sparkSession)):
-        return dominance_count(front, mirrored(axes), data=spots, weight="n_points", name="gain")
-    found = pairwise_totals(front, mirrored(axes), spots, weight="n_points")
-    gains = join_on(front, F.broadcast(found), axes, "left")
-    return gains.select(*axes, F.coalesce("greater_count", F.lit(0)).alias("gain"))
+def _gain_counter(
+    front: DataFrame, size: int, axes: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each front location its ``gain``, the ``n_points`` that it dominates.
+
+    A front of bounded size is sent to the points, which then need no shuffle.
+    """
+    spark, below = front.sparkSession, mirrored(axes)
+    if size > settings.broadcast_rows(spark):
+        return lambda spots: dominance_count(
+            front, below, data=spots, weight="n_points", name="gain"
+        )
+    candidates = front.toArrow()
+    schema = T.StructType([*front.schema, T.StructField("gain", T.LongType())])
+
+    def gains_in_chunk(spots: pa.Table) -> pa.Table:
+        both = pa.concat_tables([candidates, spots], promote_options="default")
+        (gains,) = dominator_columns(both, below, [], [("n_points", "sum")])
+        return candidates.append_column("gain", gains[:size])
 
+    def gains_among(spots: DataFrame) -> DataFrame:
+        partial_gains = map_tables(spots, gains_in_chunk, schema, settings.task_rows(spark))
+        return partial_gains.groupBy(*axes).agg(F.sum("gain").alias("gain"))
 
-def _escapes(axes: Sequence[str], place: Sequence) -> Column:
-    return reduce(or_, [F.col(axis) > value for axis, value in zip(axes, place)])
+    return gains_among

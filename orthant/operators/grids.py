@@ -17,7 +17,8 @@ def cumulative_grid(rows: DataFrame, x: str, y: str, nodes: range) -> DataFrame:
         raise ValueError(f"nodes must be a rising, non-empty range, got {nodes}")
     require_int_axes(rows, [x, y])
     last = len(nodes) - 1
-    steps = {i: (F.col(axis).cast("bigint") - nodes.start) / nodes.step for i, axis in zip("ij", (x, y))}
+    axis_of = {"i": x, "j": y}
+    steps = {i: (F.col(a).cast("bigint") - nodes.start) / nodes.step for i, a in axis_of.items()}
 
     def tally(indexes: dict[str, Column], at_least: int) -> Column:
         marks = F.lit(at_least).alias("n_at_least"), F.lit(1 - at_least).alias("n_at_most")
@@ -44,6 +45,6 @@ def cumulative_grid(rows: DataFrame, x: str, y: str, nodes: range) -> DataFrame:
         )
     coordinates = [
         (F.col(i) * nodes.step + nodes.start).cast("int").alias(f"grid_{axis}")
-        for i, axis in zip("ij", (x, y))
+        for i, axis in axis_of.items()
     ]
     return grid.select(*coordinates, "n_at_least", "n_at_most")

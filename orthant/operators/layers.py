@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from orthant import settings
 from orthant.axes import Axes, as_axes, axis_names, resolve_axes
-from orthant.functions.keys import ordered_part
+from orthant.functions.keys import as_number
 from orthant.kernels.layers import OUTSIDE, POINT, RIGHT_EDGE, TOP_EDGE, climb, layer_block
-from orthant.kernels.sweep import dense_ranks
-from orthant.operators.dominance import axis_orders
+from orthant.kernels.ranks import dense_ranks
 from orthant.operators.points import locations
 from orthant.plans.joins import join_lookup, union_all
+from orthant.plans.layout import axis_orders
 from orthant.plans.slabs import MAX_SLABS, cut_slabs, with_slabs
 from orthant.plans.tasks import map_groups
 from orthant.plans.workspace import checkpoint, scratch_path
@@ -67,11 +67,12 @@ def _keep_best_climb(
     climbs: DataFrame, tips: DataFrame, group: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Several blocks of a wave may continue a chain; keep one, and move the chain's tip there."""
-    best = climbs.groupBy(*group).agg(F.min(F.struct("layer", "_column"))["_column"].alias("_column"))
+    highest = F.min(F.struct("layer", "_column"))
+    best = climbs.groupBy(*group).agg(highest["_column"].alias("_column"))
     kept = join_lookup(climbs, best, [*group, "_column"], "semi")
     reached = kept.select(*group, "chain_length", F.struct("layer", "_x", "_y").alias("_tip"))
-    tips = tips.unionByName(reached).groupBy(*group, "chain_length").agg(F.min("_tip").alias("_tip"))
-    return kept, checkpoint(tips)
+    old_and_new = tips.unionByName(reached).groupBy(*group, "chain_length")
+    return kept, checkpoint(old_and_new.agg(F.min("_tip").alias("_tip")))
 
 
 def _climb_block(table: pa.Table) -> pa.Table:
@@ -86,7 +87,7 @@ def _layered(rows: DataFrame, axes: Axes, by: Sequence[str]) -> tuple[DataFrame,
     if len(axes) != 2 or any(axis.strict for axis in axes):
         raise ValueError("layers need exactly two axes, neither of them strict")
     spark = rows.sparkSession
-    x, y = (F.expr(ordered_part(rows.schema[a.name], a.minimize).sql) for a in axes)
+    x, y = (as_number(rows.schema[a.name], a.minimize) for a in axes)
     group = list(by) or ["_everything"]
     start = {"_x": x, "_y": y, "_kind": F.lit(POINT), "layer": F.lit(0).cast("bigint")}
     spots = checkpoint(locations(rows if by else rows.withColumn(group[0], F.lit(0)), axes, group))
@@ -120,7 +121,7 @@ def _assign_blocks(spots: DataFrame, group: list[str]) -> tuple[DataFrame, int]:
     sized = join_lookup(spots, oversized, group)
     small = sized.where("_size IS NULL").drop("_size").withColumns(single_block)
     large = sized.where("_size IS NOT NULL").drop("_size")
-    keys = axis_orders(large, as_axes(["_x", "_y"]), group)
+    keys = axis_orders(as_axes(["_x", "_y"]), group)
     n_slabs = math.ceil(math.sqrt(2 * n_groups * n_rows / limit))
     while True:
         n_slabs = min(n_slabs, MAX_SLABS)

@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orthant.axes import Axes, axis_names, placed, require_columns, resolve_axes
-from orthant.functions.keys import group_parts, ordered_part, quoted
+from orthant.axes import Axes, as_axes, axis_names, placed, require_columns, resolve_axes
+from orthant.functions.keys import quoted
 from orthant.plans.joins import join_lookup, join_on, union_all
-from orthant.plans.slabs import cut_slabs, slab_count, with_slabs
-from orthant.plans.workspace import checkpoint
+from orthant.plans.slabs import Slabs, crowded_rows, cut_slabs, slab_count, with_slabs
+from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -42,7 +42,8 @@ def rank_and_count(rows: DataFrame, order_by: Order, name: str = "rank") -> tupl
     in_order = [sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]
     offsets = list(itertools.accumulate(in_order, initial=0))
     offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[part]
-    return ranged.withColumn(name, offset + F.col("_row") % 2**_PLACE_BITS).drop("_row"), offsets[-1]
+    ranked = ranged.withColumn(name, offset + F.col("_row") % 2**_PLACE_BITS).drop("_row")
+    return ranked, offsets[-1]
 
 
 def rank_axes(rows: DataFrame, orders: Mapping[str, Order]) -> DataFrame:
@@ -64,16 +65,17 @@ def mean_rank_axes(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
 
 def _with_value_ranks(rows: DataFrame, axes: Sequence[str], rank: Column) -> DataFrame:
     """Rank the distinct values of all axes in one go, and look each row's values up in them."""
-    rows = placed(rows, axes)
-    values = rows.groupingSets([[axis] for axis in axes], *axes).agg(
+    points = placed(rows, axes)
+    values = points.groupingSets([[axis] for axis in axes], *axes).agg(
         F.grouping_id().alias("_axis"), F.count("*").alias("_rows")
     )
     sums = {"_values_so_far": F.lit(1), "_rows_so_far": F.col("_rows")}
-    ranks = checkpoint(running_total(checkpoint(values), axes, sums, by=["_axis"]))
+    ranks, n_values = checkpoint_counted(running_total(checkpoint(values), axes, sums, ["_axis"]))
+    ranked = points
     for axis in axes:
         lookup = ranks.where(F.col(axis).isNotNull()).select(axis, rank.alias(f"{axis}_rank"))
-        rows = join_lookup(rows, lookup, [axis])
-    return rows
+        ranked = join_lookup(ranked, lookup, [axis], at_most=n_values, sample_from=points)
+    return ranked
 
 
 def running_total(
@@ -84,48 +86,59 @@ def running_total(
     ``order_by`` holds numeric or temporal columns, each ascending unless it is an ``Axis`` with
     ``minimize``; nulls come first. Null amounts count as 0. ``rows`` are scanned several times.
     """
-    order = [ordered_part(rows.schema[a.name], a.minimize) for a in resolve_axes(rows, order_by)]
+    order = resolve_axes(rows, order_by)
     require_columns(rows, by)
     n_rows = rows.count()
-    key = [*group_parts(by), *order]
+    key = [*as_axes(by), *order]
     (slabs,) = cut_slabs(rows, [key], n_rows, slab_count(rows.sparkSession, n_rows))
-    amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in sums.items()}
-    located = with_slabs(rows, {"_slab": slabs}).withColumns(amounts)
-    is_crowded = slabs.is_crowded("_slab")
+    amounts = rows.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in sums.items()})
 
-    in_slab = Window.partitionBy("_slab", *by).orderBy(*[F.expr(part.sql) for part in order])
+    sort = [F.desc_nulls_first(a.name) if a.minimize else F.asc(a.name) for a in order]
+    in_slab = Window.partitionBy("_slab", *by).orderBy(*sort)
     spread = (
-        located.where(~is_crowded)
+        with_slabs(amounts, {"_slab": slabs})
+        .where(~slabs.is_crowded("_slab"))
         .repartitionById(slabs.count, "_slab")
         .withColumns({name: F.sum(name).over(in_slab) for name in sums})
     )
     # The rows of a crowded slab are all tied, so their total is part of the slab's offset.
-    crowded = located.where(is_crowded).drop(*sums)
-
-    # Only a group that reaches into a slab from an earlier one has an offset there, which leaves
-    # about one row per slab to broadcast.
-    slab_order = Window.partitionBy(*by).orderBy("_slab")
-    offset = {
-        f"_before_{i}": F.sum(name).over(slab_order) - F.when(is_crowded, 0).otherwise(F.col(name))
-        for i, name in enumerate(sums)
-    }
-    offsets = (
-        located.groupBy(*by, "_slab")
-        .agg(*[F.sum(name).alias(name) for name in sums])
-        .withColumns(offset)
-        .where(" OR ".join(f"{before} != 0" for before in offset))
-        .drop(*sums)
-    )
+    crowded = crowded_rows(rows, {"_slab": slabs})
+
+    offset_of = {name: f"_offset_{i}" for i, name in enumerate(sums)}
+    offsets = _slab_offsets(amounts.select(*axis_names(key), *sums), slabs, by, offset_of)
     joined = join_on(union_all([spread, crowded]), F.broadcast(offsets), [*by, "_slab"], "left")
     return joined.selectExpr(
         *map(quoted, rows.columns),
         *[
-            f"coalesce({quoted(name)}, 0) + coalesce({before}, 0) AS {quoted(name)}"
-            for name, before in zip(sums, offset)
+            f"coalesce({quoted(name)}, 0) + coalesce({offset}, 0) AS {quoted(name)}"
+            for name, offset in offset_of.items()
         ],
     )
 
 
+def _slab_offsets(
+    amounts: DataFrame, slabs: Slabs, by: Sequence[str], offset_of: Mapping[str, str]
+) -> DataFrame:
+    """Per group and slab, the totals of the earlier slabs, and of the slab itself if crowded.
+
+    Only the one group that reaches into a slab from an earlier one has an offset there, so the
+    result has at most a row per slab.
+    """
+    in_group = Window.partitionBy(*by).orderBy("_slab")
+    is_crowded = slabs.is_crowded("_slab")
+    offsets = [
+        (F.sum(name).over(in_group) - F.when(is_crowded, 0).otherwise(F.col(name))).alias(offset)
+        for name, offset in offset_of.items()
+    ]
+    return (
+        with_slabs(amounts, {"_slab": slabs})
+        .groupBy(*by, "_slab")
+        .agg(*[F.sum(name).alias(name) for name in offset_of])
+        .select(*by, "_slab", *offsets)
+        .where(" OR ".join(f"{offset} != 0" for offset in offset_of.values()))
+    )
+
+
 def running_count(
     queries: DataFrame, data: DataFrame, order_by: Axes, weight: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,14 +5,14 @@ limit. By inclusion and exclusion, a box is a signed sum of the orthants at its
 depends on the number of boxes and points, never on how many points a box holds.
 """
 
-import itertools
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthant.axes import mirrored, placed, require_columns, require_int_axes
-from orthant.functions.keys import quoted
 from orthant.operators.counting import dominance_count
 from orthant.operators.dominance import aggregate_dominators, sum_of
 
@@ -67,12 +67,13 @@ def _corners(boxes: DataFrame, axes: Sequence[str], keep: Sequence[str] = ()) ->
     like any row without a position. The lowest corner always stays, so no box is lost.
     """
     require_columns(boxes, [*keep, *[f"{axis}_{end}" for axis in axes for end in ("lo", "hi")]])
-    ends = [(f"coalesce({quoted(f'{a}_lo')}, {_LOWEST_INT})", quoted(f"{a}_hi")) for a in axes]
-    is_empty = " OR ".join(f"{low} >= {high}" for low, high in ends)
-
-    def corner(sides: tuple[int, ...]) -> str:
-        place = [f"{end[side]} AS {quoted(axis)}" for axis, end, side in zip(axes, ends, sides)]
-        return f"struct({', '.join(place)}, if({is_empty}, 0, {(-1) ** sum(sides)}) AS _sign)"
-
-    corners = ", ".join(map(corner, itertools.product((0, 1), repeat=len(axes))))
-    return boxes.selectExpr(*map(quoted, keep), f"inline(array({corners}))")
+    low = {axis: F.coalesce(f"{axis}_lo", F.lit(_LOWEST_INT)) for axis in axes}
+    is_empty = reduce(or_, [low[axis] >= F.col(f"{axis}_hi") for axis in axes])
+    # Bit i of a corner's number says whether it lies at the upper end of axis i.
+    numbered = boxes.withColumn("_corner", F.explode(F.lit(list(range(2 ** len(axes))))))
+    place = [
+        F.when(F.getbit("_corner", F.lit(i)) == 0, low[axis]).otherwise(F.col(f"{axis}_hi"))
+        for i, axis in enumerate(axes)
+    ]
+    sign = F.when(is_empty, 0).when(F.bit_count("_corner") % 2 == 0, 1).otherwise(-1)
+    return numbered.select(*keep, *place, sign).toDF(*keep, *axes, "_sign")

@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 
 from orthant import settings
 from orthant.axes import Axes, Axis, axis_names, placed, require_int_axes, resolve_axes, strictly
-from orthant.functions.keys import ordered_part
+from orthant.functions.keys import as_number
 from orthant.kernels.fronts import closest_matches, front_numbers, in_band
-from orthant.kernels.sweep import rank_table
-from orthant.operators.counting import dominance_count, location_counts
+from orthant.kernels.ranks import rank_table
+from orthant.operators.counting import dominance_count
 from orthant.operators.ordering import running_total
 from orthant.operators.points import locations
 from orthant.plans.joins import join_lookup, join_on, union_all
-from orthant.plans.portions import map_portions
+from orthant.plans.portions import Portions
 from orthant.plans.tasks import map_tables
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
@@ -59,9 +59,10 @@ def skyline(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
 
 
 def skyband_locations(rows: DataFrame, axes: Axes, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The locations that fewer than ``k`` rows dominate, with ``n_points`` and ``greater_count``."""
+    """The locations that fewer than ``k`` rows dominate, with ``n_points`` and their count."""
     candidates = prune_beaten(rows.select(*by, *axis_names(axes)), axes, k, by)
-    return location_counts(candidates, axes, by).where(F.col("greater_count") < k)
+    spots = checkpoint(locations(candidates, axes, by))
+    return dominance_count(spots, axes, by=by, weight="n_points").where(F.col("greater_count") < k)
 
 
 def skyline_locations(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +83,7 @@ def subspace_skylines(rows: DataFrame, axes: Axes) -> DataFrame:
         for size in range(2, len(axes) + 1)
         for subset in itertools.combinations(axes, size)
     }
-    merit = {a: F.expr(ordered_part(rows.schema[a.name], a.minimize).sql) for a in axes}
+    merit = {a: as_number(rows.schema[a.name], a.minimize) for a in axes}
     seen = [f"_seen_{i}" for i in range(len(axes))]
     views = [
         F.struct(
@@ -134,7 +135,8 @@ def dynamic_skyline(
 
     wanted_places = placed(targets, axes).select(target_id, *axes)
     candidates = (
-        map_portions(wanted_places, _TARGETS_PER_PASS, match_portion)
+        Portions(wanted_places, _TARGETS_PER_PASS)
+        .map(match_portion)
         .groupBy(target_id, *axes, *gaps)
         .agg(F.sum("n_points").alias("n_points"))
     )

@@ -70,5 +70,6 @@ def skyline_history(rows: DataFrame, axes: Axes, time: str, by: Sequence[str] =
         rows.select(*by, *axis_names(axes), time), [*axes, Axis(time, minimize=True)], by=by
     )
     arrivals = candidates.groupBy(*by, *axis_names(axes)).agg(F.min(time).alias("joined_at"))
-    spans = aggregate_dominators(checkpoint(arrivals), axes, {"left_at": min_of("joined_at")}, by=by)
+    first_beaten = {"left_at": min_of("joined_at")}
+    spans = aggregate_dominators(checkpoint(arrivals), axes, first_beaten, by=by)
     return spans.where("left_at IS NULL OR left_at > joined_at")

@@ -11,6 +11,8 @@ from orthant import settings
 from orthant.functions.keys import quoted
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
+# Salting takes care of the hottest keys. Any others are joined plainly, and split by Spark's
+# adaptive skew handling if need be.
 _MAX_HOT_KEYS = 1000
 _HOT_KEY_SAMPLE_ROWS = 200_000
 
@@ -23,19 +25,30 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    at_most: int | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` table that has one row per key. Null keys match.
 
-    The lookup is counted first. A small one is broadcast, so ``rows`` are not shuffled at all.
-    A large one is joined by shuffle, with the frequent keys of ``rows`` salted. ``how`` is
-    ``"left"``, ``"inner"``, ``"semi"`` or ``"anti"``.
+    A small lookup is broadcast, so ``rows`` are not shuffled at all. A large one is joined by
+    shuffle, with the frequent keys of ``rows`` salted.
+
+    :param how: ``"left"``, ``"inner"``, ``"semi"`` or ``"anti"``.
+    :param at_most: a proven bound on the rows of ``lookup``. Unless it is small, they are counted.
+    :param sample_from: where to look for frequent keys, if ``rows`` are costly to compute.
     """
-    lookup, size = checkpoint_counted(lookup)
-    if size <= settings.broadcast_rows(rows.sparkSession):
+    limit = settings.broadcast_rows(rows.sparkSession)
+    if at_most is None or at_most > limit:
+        lookup, at_most = checkpoint_counted(lookup)
+    if at_most <= limit:
         return join_on(rows, F.broadcast(lookup), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, keys))
     salts = F.coalesce("_salts", F.lit(1))
     # Salting by source partition spreads even exact copies, and gives the same salt on a retry.
     salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
@@ -51,16 +64,16 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     n_rows = max(rows.count(), 1)
     fair_share = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
-    per_task = min(fair_share, settings.task_rows(spark))
     fraction = min(1.0, _HOT_KEY_SAMPLE_ROWS / n_rows)
+    seen_per_task = min(fair_share, settings.task_rows(spark)) * fraction
     return checkpoint(
         rows.sample(fraction, seed=0)
         .groupBy(*keys)
         .agg(F.count("*").alias("_seen"))
-        .where(F.col("_seen") > max(1.0, per_task * fraction))
+        .where(F.col("_seen") > max(1.0, seen_per_task))
         .orderBy(F.desc("_seen"))
         .limit(_MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("_seen") / (per_task * fraction)).cast("int").alias("_salts"))
+        .select(*keys, F.ceil(F.col("_seen") / seen_per_task).cast("int").alias("_salts"))
     )
 
 

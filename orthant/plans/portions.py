@@ -10,20 +10,25 @@ from orthant.plans.joins import union_all
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 
-def map_portions(
-    distinct_rows: DataFrame, portion_rows: int, compute: Callable[[pa.Table], DataFrame]
-) -> DataFrame:
-    """Stack the results of ``compute`` over portions of about ``portion_rows`` rows or fewer.
+class Portions:
+    """Distinct rows in portions of about ``portion_rows`` or fewer.
 
-    A list within the limit is a single portion. A longer one is split by hash and worked through
-    portion by portion, so that only one portion is in memory at a time.
+    A list within the limit is a single portion, which is fetched once. A longer one is split by
+    hash and worked through portion by portion, so that only one portion is in memory at a time.
     """
-    head = distinct_rows.limit(portion_rows + 1).toArrow()
-    if head.num_rows <= portion_rows:
-        return compute(head)
-    stored, size = checkpoint_counted(distinct_rows)
-    n_portions = size // portion_rows + 1
-    portion = F.pmod(F.xxhash64(*stored.columns), F.lit(n_portions))
-    return union_all(
-        [checkpoint(compute(stored.where(portion == i).toArrow())) for i in range(n_portions)]
-    )
+
+    def __init__(self, distinct_rows: DataFrame, portion_rows: int):
+        self._head = distinct_rows.limit(portion_rows + 1).toArrow()
+        self._stored, self.n_rows = None, self._head.num_rows
+        if self.n_rows > portion_rows:
+            self._stored, self.n_rows = checkpoint_counted(distinct_rows)
+        self._n_portions = self.n_rows // portion_rows + 1
+
+    def map(self, compute: Callable[[pa.Table], DataFrame]) -> DataFrame:
+        """Stack the results of ``compute`` for all portions."""
+        stored = self._stored
+        if stored is None:
+            return compute(self._head)
+        number = F.pmod(F.xxhash64(*stored.columns), F.lit(self._n_portions))
+        portions = (stored.where(number == i).toArrow() for i in range(self._n_portions))
+        return union_all([checkpoint(compute(portion)) for portion in portions])

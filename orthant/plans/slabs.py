@@ -1,140 +1,185 @@
 """Slabs: consecutive ranges of a sort order that hold similar numbers of rows.
 
-The cuts between slabs come from a bounded sample and are frozen into the plan as literals. Every
-branch of a plan, and every retry of a task, therefore puts a row in the same slab. The sample only
-decides the balance; no result depends on it.
+The cuts between slabs come from a bounded sample and are fixed before the plan runs. Unlike with
+``repartitionByRange``, every branch of a plan and every retry of a task therefore puts a row in the
+same slab. The sample only decides the balance; no result depends on it.
 
-A sort key is a tuple, so a value shared by a third of all rows is cut apart by the next part of
-the key. A whole key that is frequent gets a *crowded* slab that holds nothing else. Its rows are
-all equal, so operators have no need to bring them together.
+A sort key has several columns, so a value shared by a third of all rows is cut apart by the next
+column. A whole key that is frequent gets a *crowded* slab that holds nothing else. Its rows are all
+equal, so operators have no need to bring them together.
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orthant import settings
-from orthant.functions.keys import SortKey, quoted
+from orthant.axes import Axis, axis_names
+from orthant.functions.keys import is_one_of, quoted
+from orthant.kernels.ranks import sort_codes
+from orthant.plans.tasks import CHUNK_ROWS, map_tables
 
+# These two bound the cuts that go to every task and the sample that is collected.
 MAX_SLABS = 2**18
 MAX_SAMPLE_ROWS = 4_000_000
+
+SAMPLE_ROWS_PER_SLAB = 256
 _SMALLEST_USEFUL_SLAB = 4096
+# Beyond this size, a sweep slows down as its arrays outgrow the processor's cache.
 _PREFERRED_SLAB = 150_000
+# Beyond this number, small slabs cost more in the shuffle than they save in the sweep.
+_MAX_PREFERRED_SLABS_PER_CORE = 8
+
+# A sort order: each column ascending, or descending if it is minimized, with nulls first.
+SortKey = Sequence[Axis]
 
 
 @dataclass(frozen=True)
 class Slabs:
     """One sort order, cut into slabs that are numbered upwards from 0.
 
-    Each cut is a key followed by 0 if the next slab starts at that key, or 1 if it starts just
-    above it. ``shares`` is the part of the sample that fell in each slab.
+    ``cuts`` has a row with the first key of each slab after slab 0. A key that is listed twice has
+    a crowded slab, and the next slab starts just above it. ``shares`` is the part of the sample
+    that fell in each slab.
     """
 
     key: SortKey
-    cuts: Sequence[Sequence]
+    cuts: pa.Table
     crowded: Sequence[int] = ()
     shares: Sequence[float] = ()
 
+    @classmethod
+    def single(cls, key: SortKey) -> "Slabs":
+        """The whole order as one slab."""
+        return cls(key, pa.table({}), shares=[1.0])
+
+    @classmethod
+    def from_sample(cls, sample: pa.Table, key: SortKey, n_slabs: int) -> "Slabs":
+        """About ``n_slabs`` slabs that hold equal parts of ``sample``."""
+        total = sample.num_rows
+        if total == 0:
+            return cls.single(key)
+        (codes,) = sort_codes(sample, [key])
+        _, rows, copies = np.unique(codes, return_index=True, return_counts=True)
+        below = np.cumsum(copies) - copies
+        frequent = (copies > 1) & (copies >= total / n_slabs / 2)
+        opens_slab = np.diff(below * n_slabs // total, prepend=0) > 0
+        opens_slab[1:] &= ~frequent[:-1]
+
+        cuts, crowded, edges = [], [], [0]
+        for i in np.flatnonzero(opens_slab | frequent):
+            cuts.append(rows[i])
+            edges.append(below[i])
+            if frequent[i]:
+                crowded.append(len(cuts))
+                cuts.append(rows[i])
+                edges.append(below[i] + copies[i])
+        keys = sample.select(axis_names(key)).take(np.array(cuts, np.int64))
+        return cls(key, keys, crowded, (np.diff([*edges, total]) / total).tolist())
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "Slabs":
+        """The reverse of ``to_bytes``."""
+        cuts = pa.ipc.open_stream(stored).read_all()
+        key, crowded, shares = json.loads(cuts.schema.metadata[b"slabs"])
+        return cls([Axis(**axis) for axis in key], cuts, crowded, shares)
+
+    def to_bytes(self) -> bytes:
+        """The slabs as an Arrow stream, for storing."""
+        details = json.dumps([[asdict(axis) for axis in self.key], self.crowded, self.shares])
+        stored = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stored, self.cuts.schema.with_metadata({"slabs": details})) as out:
+            out.write_table(self.cuts)
+        return stored.getvalue().to_pybytes()
+
     @property
     def count(self) -> int:
-        return len(self.cuts) + 1
+        return self.cuts.num_rows + 1
 
     def is_crowded(self, slab_column: str) -> Column:
         """Whether the slab number in ``slab_column`` is that of a crowded slab."""
-        if not self.crowded:
-            return F.lit(False)
-        return F.expr(f"{quoted(slab_column)} IN ({', '.join(map(str, self.crowded))})")
+        return is_one_of(slab_column, self.crowded)
+
 
+def slabs_needed(spark: SparkSession, n_rows: int) -> int:
+    """The fewest slabs with which each one fits in a task."""
+    return min(max(math.ceil(n_rows / settings.task_rows(spark)), 1), MAX_SLABS)
 
-def slab_count(spark: SparkSession, n_rows: int, prefer_at_most: int = MAX_SLABS) -> int:
+
+def slab_count(spark: SparkSession, n_rows: int) -> int:
     """Enough slabs to keep all cores busy, and always enough for each to fit in a task."""
     cores = spark.sparkContext.defaultParallelism
-    busy = cores * math.ceil(n_rows / (cores * _PREFERRED_SLAB))
-    wanted = min(busy, math.ceil(n_rows / _SMALLEST_USEFUL_SLAB), prefer_at_most)
-    needed = math.ceil(n_rows / settings.task_rows(spark))
-    return min(max(wanted, needed, 1), MAX_SLABS)
+    per_core = min(math.ceil(n_rows / (cores * _PREFERRED_SLAB)), _MAX_PREFERRED_SLABS_PER_CORE)
+    useful = min(cores * per_core, math.ceil(n_rows / _SMALLEST_USEFUL_SLAB), MAX_SLABS)
+    return max(useful, slabs_needed(spark, n_rows))
+
+
+def sample_keys(rows: DataFrame, keys: Sequence[SortKey], n_rows: int, size: int) -> pa.Table:
+    """The key columns of about ``size`` random rows out of the ``n_rows`` of ``rows``."""
+    fraction = min(size, MAX_SAMPLE_ROWS, n_rows) / max(n_rows, 1)
+    return rows.selectExpr(*map(quoted, _key_columns(keys))).sample(fraction, seed=0).toArrow()
 
 
-def cut_slabs(
-    rows: DataFrame, keys: Sequence[SortKey], n_rows: int, n_slabs: int, sample_per_slab: int = 256
-) -> list[Slabs]:
+def cut_slabs(rows: DataFrame, keys: Sequence[SortKey], n_rows: int, n_slabs: int) -> list[Slabs]:
     """Cut each of the given orders of ``rows`` into about ``n_slabs`` slabs. Runs one job."""
-    if n_slabs == 1 or n_rows == 0:
-        return [Slabs(key, [], shares=[1.0]) for key in keys]
-    parts = list(dict.fromkeys(part for key in keys for part in key))
-    names = {part: f"part_{i}" for i, part in enumerate(parts)}
-    size = min(n_slabs * sample_per_slab, MAX_SAMPLE_ROWS)
-    sample = (
-        rows.sample(min(1.0, size / n_rows), seed=0)
-        .selectExpr(*[f"{part.sql} AS {name}" for part, name in names.items()])
-        .toArrow()
-        .group_by(list(names.values()))
-        .aggregate([([], "count_all")])
-    )
-    return [_cut_sample(sample, key, [names[part] for part in key], n_slabs) for key in keys]
-
-
-def _cut_sample(sample: pa.Table, key: SortKey, columns: list[str], n_slabs: int) -> Slabs:
-    ordered = sample.sort_by([(name, "ascending") for name in columns], null_placement="at_start")
-    copies = ordered["count_all"].to_numpy()
-    total = int(copies.sum())
-    below = np.cumsum(copies) - copies
-    frequent = 2 * copies * n_slabs >= total
-    opens_slab = np.diff(below * n_slabs // total, prepend=0) > 0
-    opens_slab[1:] &= ~frequent[:-1]
-
-    chosen = np.flatnonzero(opens_slab | frequent)
-    values = zip(*[ordered[name].take(chosen).to_pylist() for name in columns])
-    cuts, crowded, edges = [], [], [0]
-    for position, value in zip(chosen, values):
-        cuts.append((*value, 0))
-        edges.append(below[position])
-        if frequent[position]:
-            crowded.append(len(cuts))
-            cuts.append((*value, 1))
-            edges.append(below[position] + copies[position])
-    return Slabs(key, cuts, crowded, (np.diff([*edges, total]) / total).tolist())
+    if n_slabs == 1:
+        return [Slabs.single(key) for key in keys]
+    sample = sample_keys(rows, keys, n_rows, n_slabs * SAMPLE_ROWS_PER_SLAB)
+    return [Slabs.from_sample(sample, key, n_slabs) for key in keys]
 
 
 def with_slabs(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     """Add one column per order, named by its dictionary key, with each row's slab number.
 
-    This is a binary search unrolled into one projection per step, so that it stays in generated
-    code. Each step holds only the cuts it can reach, and the plan holds every cut once.
+    Spark can't prune columns through this step, so pass only those that are needed.
     """
-    kept = [quoted(name) for name in rows.columns]
-    keys = [f"{name}_key" for name in orders]
-    searching = rows.selectExpr(
-        "*",
-        *[f"{_key_struct(slabs.key)} AS {name}_key" for name, slabs in orders.items()],
-        *[f"0 AS {name}" for name in orders],
-    )
-    depth = max(len(slabs.cuts) for slabs in orders.values()).bit_length()
-    for height in reversed(range(depth)):
-        steps = [_search_step(name, slabs, 2**height) for name, slabs in orders.items()]
-        searching = searching.selectExpr(*kept, *keys, *steps)
-    # Behind a generator, a filter on a slab number is not rewritten in terms of all the steps,
-    # which would double its size with each of them.
-    return searching.selectExpr(*kept, f"inline(array(struct({', '.join(orders)})))")
-
-
-def _key_struct(key: SortKey) -> str:
-    return f"CAST(struct({', '.join(part.sql for part in key)}, 0) AS {_cut_type(key)})"
-
-
-def _cut_type(key: SortKey) -> str:
-    types = [part.sql_type for part in key] + ["int"]
-    return f"struct<{', '.join(f'k{i}: {sql_type}' for i, sql_type in enumerate(types))}>"
-
-
-def _search_step(name: str, slabs: Slabs, stride: int) -> str:
-    reachable = slabs.cuts[stride - 1 :: 2 * stride]
-    text = json.dumps([{f"k{i}": v for i, v in enumerate(cut)} for cut in reachable], default=str)
-    cut = f"get(from_json('{text}', 'array<{_cut_type(slabs.key)}>'), {name})"
-    return f"2 * {name} + if({cut} <= {name}_key, 1, 0) AS {name}"
+    if all(slabs.count == 1 for slabs in orders.values()):
+        return rows.withColumns(dict.fromkeys(orders, F.lit(0)))
+
+    def locate(table: pa.Table) -> pa.Table:
+        for name, numbers in zip(orders, slab_numbers(table, list(orders.values()))):
+            table = table.append_column(name, pa.array(numbers, pa.int32()))
+        return table
+
+    schema = T.StructType([*rows.schema, *[T.StructField(n, T.IntegerType()) for n in orders]])
+    n_cuts = sum(slabs.count for slabs in orders.values())
+    return map_tables(rows, locate, schema, chunk_rows=max(CHUNK_ROWS, 2 * n_cuts))
+
+
+def crowded_rows(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
+    """``with_slabs`` for just the rows in crowded slabs."""
+    column, slabs = next(iter(orders.items()))
+    if slabs.crowded:
+        # A rough filter on the integer columns lets the scan skip most other rows.
+        keys = slabs.cuts.take([slab - 1 for slab in slabs.crowded])
+        for name, values in zip(keys.column_names, keys.columns):
+            if pa.types.is_integer(values.type) and not values.null_count:
+                rows = rows.where(is_one_of(name, values.unique().to_pylist()))
+    return with_slabs(rows, orders).where(slabs.is_crowded(column))
+
+
+def slab_numbers(table: pa.Table, orders: Sequence[Slabs]) -> list[np.ndarray]:
+    """The slab of each row in each of ``orders``, which must all sort by the same columns."""
+    keys = [slabs.key for slabs in orders]
+    columns = pa.schema([(name, table[name].type) for name in _key_columns(keys)])
+    parts = [table, *[slabs.cuts for slabs in orders if slabs.count > 1]]
+    # Rows and cuts are numbered together, which makes keys of any type comparable as integers.
+    together = pa.concat_tables([part.select(columns.names).cast(columns) for part in parts])
+    starts = np.cumsum([table.num_rows, *[slabs.count - 1 for slabs in orders]])
+    numbers = []
+    for codes, start, end in zip(sort_codes(together, keys), starts, starts[1:]):
+        cut_codes = codes[start:end]
+        is_repeat = np.diff(cut_codes, prepend=-1) == 0
+        numbers.append(np.searchsorted(cut_codes + is_repeat, codes[: table.num_rows], "right"))
+    return numbers
+
+
+def _key_columns(keys: Sequence[SortKey]) -> list[str]:
+    return list(dict.fromkeys(axis.name for key in keys for axis in key))

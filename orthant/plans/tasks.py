@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 # Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
+# For kernels that work row by row: enough to vectorise, yet within the processor's cache.
+CHUNK_ROWS = 50_000
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OUTPUT_BATCH_ROWS = 10_000
 
@@ -42,6 +45,19 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(kernel, schema.toNullable())
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """``map_groups`` for the matching groups of two tables, either of which may be empty."""
+    _size_batches_by_rows(left.sparkSession)
+    pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return pairs.applyInArrow(kernel, schema.toNullable())
+
+
 def _gather(batches: Iterator[pa.RecordBatch], chunk_rows: int | None) -> Iterator[pa.Table]:
     pending, size = [], 0
     for batch in batches:

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -20,10 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
         root = spark.conf.get(CHECKPOINT_DIR, None)
         if root is None and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="orthant-"))
+        context.setCheckpointDir(root or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    """A new local folder that lasts until this process ends."""
+    folder = tempfile.mkdtemp(prefix="orthant-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -4,3 +4,24 @@ Where SQL can state a query's result, a constant ``<NAME>_SQL`` beside it does s
 dialect and straight from the definition. It serves as the specification that the tests check the
 query against, and is far too slow for real data.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by its name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes_folder = list(inspect.signature(function).parameters) == ["spark", "folder"]
+            if takes_folder and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -94,7 +94,9 @@ DYNAMIC_SKYLINE_SQL = f"""
 WITH {LOCATIONS_2D}
 SELECT probe_id, l.x, l.y, abs(l.x::BIGINT - t.x) AS dx, abs(l.y::BIGINT - t.y) AS dy, n_points
 FROM probe_points t, l WHERE t.x IS NOT NULL AND t.y IS NOT NULL
-WINDOW closer AS (PARTITION BY probe_id ORDER BY dx RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW closer AS (
+    PARTITION BY probe_id ORDER BY dx RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
 QUALIFY dy = min(dy) OVER (PARTITION BY probe_id, dx) AND coalesce(dy < min(dy) OVER closer, true)
 """
 

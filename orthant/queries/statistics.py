@@ -33,7 +33,8 @@ pairs AS (
         count(*) FILTER (a.i < b.i)::DOUBLE AS n
     FROM numbered a JOIN numbered b USING (dataset_id) GROUP BY dataset_id
 )
-SELECT * EXCLUDE n, (concordant - discordant) / nullif(sqrt((n - tied_x) * (n - tied_y)), 0) AS tau_b
+SELECT * EXCLUDE n,
+    (concordant - discordant) / nullif(sqrt((n - tied_x) * (n - tied_y)), 0) AS tau_b
 FROM pairs
 """
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orthant.jobs.index import DominanceIndex
+from orthant.operators.points import locations
 from orthant.plans.workspace import scratch_path
 from orthant.queries.counts import DOMINANCE_COUNT_AGAINST_SQL
 from orthant.queries.definitions import (
@@ -14,17 +16,21 @@ from orthant.queries.definitions import (
     XYZ,
     parsed_lines,
 )
-from orthant.sources.tables import read_table
+from orthant.sources.csv_files import watch_text
+from orthant.sources.tables import read_table, table_path
 from orthant.streaming import counts, fronts
-from orthant.streaming.replay import replay_files, replay_table
+from orthant.streaming.replay import deliver_files, replay_stored
 
 _BATCHES = 3
 
 
 def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Watch a folder for 3D CSV files, and keep the points and files per location."""
-    files = replay_files(read_table(spark, folder, "csv_lines_3d"), _BATCHES)
-    return counts.ingest_csv(files, scratch_path(spark, "locations"), XYZ).catch_up()
+    inbox = scratch_path(spark, "inbox")
+    job = counts.ingest_csv(watch_text(spark, inbox), scratch_path(spark, "locations"), XYZ)
+    for _ in deliver_files(read_table(spark, folder, "csv_lines_3d"), inbox, _BATCHES):
+        job.catch_up()
+    return job.table.read()
 
 
 STREAM_INGEST_CSV_SQL = f"""
@@ -37,8 +43,8 @@ def stream_answer_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Answer 2D queries against their data sets as they arrive."""
     queries = _replayed(spark, folder, "queries_2d", "query_id", "dataset_id", *XY)
     points = read_table(spark, folder, "points_2d")
-    target = scratch_path(spark, "answers")
-    return counts.answer_queries(queries, points, target, XY, ["dataset_id"]).catch_up()
+    index = DominanceIndex.build(scratch_path(spark, "index"), points, XY, ["dataset_id"])
+    return counts.answer_queries(queries, index, scratch_path(spark, "answers")).catch_up()
 
 
 STREAM_ANSWER_QUERIES_SQL = DOMINANCE_COUNT_AGAINST_SQL
@@ -92,7 +98,8 @@ def stream_skyband_with_changes(spark: SparkSession, folder: str) -> DataFrame:
     points = read_table(spark, folder, "points_2d", "point_id", *XY)
     changes = _replayed(spark, folder, "point_changes")
     target = scratch_path(spark, "shortlist")
-    return fronts.current_skyband(changes, points, target, XY, 10).catch_up()
+    shortlist = fronts.current_skyband(changes, points, target, XY, 10).catch_up()
+    return locations(shortlist, XY, ["greater_count"]).select(*XY, "n_points", "greater_count")
 
 
 STREAM_SKYBAND_WITH_CHANGES_SQL = f"""
@@ -106,4 +113,5 @@ WHERE greater_count < 10
 
 
 def _replayed(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
-    return replay_table(read_table(spark, folder, table, *columns), _BATCHES)
+    rows = read_table(spark, folder, table, *columns)
+    return replay_stored(rows, table_path(folder, table), _BATCHES)

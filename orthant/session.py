@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and nested passes repeat the same plans, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -5,21 +5,24 @@ each start with the header. Large files are read in splits, like any text.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orthant.operators.csv_lines import ID_HEADER, OK, first_lines, with_layout, with_points
 from orthant.plans.joins import join_lookup
 from orthant.plans.slabs import slab_count
-from orthant.plans.workspace import checkpoint
+from orthant.plans.workspace import checkpoint, checkpoint_counted
 from orthant.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
 _FOLDER_PREFIX = "file_name="
+_PART_SUFFIX = r"/part-\d{5}[^/]*\z"
+_BYTE_ORDER_MARK = "﻿"
 
 
 def scan_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -28,10 +31,15 @@ def scan_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _with_origin(spark.read.text(listed, recursiveFileLookup=True))
 
 
-def watch_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``scan_text`` as a stream of the files that appear in ``folder``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder, recursiveFileLookup=True))
+def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``scan_text`` as a stream of the files that appear in ``folder``, which is created if new.
+
+    By default a batch takes all that has arrived. ``files_per_batch`` is for plain files only, as
+    it could put the parts of one file into different batches.
+    """
+    filesystem.make_folder(spark, folder)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return _with_origin(spark.readStream.options(**limit).text(folder, recursiveFileLookup=True))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -46,10 +54,9 @@ def points_of(text: DataFrame, axes: Sequence[str]) -> DataFrame:
     Each file is read under its own header. Lines need no numbers here: under a valid header, the
     header line itself is not a point.
     """
-    beginnings = text.where("split = 0").withColumn("line_no", F.monotonically_increasing_id())
-    layouts = with_layout(first_lines(beginnings, "path"), axes)
-    lines = join_lookup(text, layouts.withColumn("file_name", file_name_of("path")), ["path"])
-    parsed = with_points(lines, axes)
+    openings = _splits(_in_reading_order(text.where("split = 0")))
+    headers = openings.select("path", "header", _file_name(F.col("path")).alias("file_name"))
+    parsed = with_points(join_lookup(text, with_layout(headers, axes), ["path"]), axes)
     return parsed.where(F.col("status") == OK).select("file_name", "point_id", *axes)
 
 
@@ -61,30 +68,65 @@ def read_points_csv(
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """All files at or below ``paths`` as a table of lines, numbered from 1 and named by path."""
-    text = checkpoint(scan_text(spark, paths).withColumn("_row", F.monotonically_increasing_id()))
-    through_split = F.sum("_size").over(Window.partitionBy("path").orderBy("split"))
-    shifts = (
-        text.groupBy("path", "split")
-        .agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
-        .select("path", "split", (through_split - F.col("_last")).alias("_shift"))
-        .withColumn("file_name", _unescaped(F.col("path")))
+    """All files at or below ``paths`` as a table of lines, numbered from 1 and named by path.
+
+    The parts of a file are numbered through, and the header that they repeat is left out.
+    """
+    text = checkpoint(_in_reading_order(scan_text(spark, paths)))
+    in_file = Window.partitionBy("file_name").orderBy("path", "split")
+    repeats_header = (
+        (F.row_number().over(in_file) > 1)
+        & F.expr("split = 0 AND header != ''")
+        & (F.col("header") == F.first("header").over(in_file))
+    )
+    lines_so_far = F.sum(F.expr("_size - _skipped")).over(in_file)
+    splits = (
+        _splits(text)
+        .withColumn("file_name", _file_path(F.col("path")))
+        .withColumn("_skipped", repeats_header.cast("int"))
+        .withColumn("_shift", lines_so_far - F.expr("_first + _size - 1"))
+        .drop("header")
+    )
+    kept = join_lookup(text, splits, ["path", "split"]).where("_row >= _first + _skipped")
+    return kept.selectExpr("file_name", "_row + _shift AS line_no", "line_text")
+
+
+def _in_reading_order(text: DataFrame) -> DataFrame:
+    """Add ``_row``, which counts up by one along each split."""
+    return text.withColumn("_row", F.monotonically_increasing_id())
+
+
+def _splits(text: DataFrame) -> DataFrame:
+    """Per split: its ``_size``, its ``_first`` row, and that row's text if it may be a ``header``.
+
+    Lines that don't mention the id column are blanked, so nearly all merge before the shuffle.
+    """
+    line = F.col("line_text")
+    header = F.when(line.contains(ID_HEADER), line).otherwise("").alias("header")
+    alike = text.groupBy("path", "split", header).agg(
+        F.count("*").alias("_lines"), F.min("_row").alias("_row")
+    )
+    return alike.groupBy("path", "split").agg(
+        F.sum("_lines").alias("_size"),
+        F.min("_row").alias("_first"),
+        F.min_by("header", "_row").alias("header"),
     )
-    numbered = join_lookup(text, shifts, ["path", "split"])
-    return numbered.selectExpr("file_name", "_row + _shift AS line_no", "line_text")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``path`` and ``size`` of everything below ``folder``, without reading it."""
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return listing.select(
-        file_name_of("_metadata.file_path").alias("file_name"), "path", F.col("length").alias("size")
-    )
+    name = _file_name(F.col("_metadata.file_path"))
+    return listing.select(name.alias("file_name"), "path", F.col("length").alias("size"))
+
 
+def _file_path(uri: Column) -> Column:
+    """The path of the file that a physical file is, or is a part of."""
+    return _unescaped(F.regexp_replace(uri, _PART_SUFFIX, ""))
 
-def file_name_of(uri_column: str) -> Column:
-    """The name of the file that a physical file is, or is a part of."""
-    name = _unescaped(F.regexp_extract(uri_column, r"([^/]*)(/part-\d{5}[^/]*)?\z", 1))
+
+def _file_name(uri: Column) -> Column:
+    name = F.substring_index(_file_path(uri), "/", -1)
     from_folder = _unescaped(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
     return F.when(name.startswith(_FOLDER_PREFIX), from_folder).otherwise(name)
 
@@ -93,32 +135,40 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def write_line_files(lines: DataFrame, folder: str, whole: bool = False) -> None:
-    """Restore a table of lines as CSV files, one sub-folder per ``file_name``.
+def write_line_files(
+    lines: DataFrame, folder: str, subfolders: Mapping[str, Column] | None = None
+) -> None:
+    """Restore a table of lines as CSV files, one folder per ``file_name``.
 
-    A long file is written by several tasks, as parts that each start with its header. With
-    ``whole``, each file is a single part instead, which takes one (spilling) task per file.
+    A long file is written by several tasks, as parts that each start with its header.
+    ``subfolders`` sorts the files into folders, by expressions on ``file_name``.
     """
     n_lines = lines.count()
     n_tasks = slab_count(lines.sparkSession, n_lines)
-    part = F.lit(0) if whole else F.floor(F.col("line_no") / (n_lines // (2 * n_tasks) + 1))
+    part = F.floor(F.col("line_no") / (n_lines // (2 * n_tasks) + 1))
     task = F.pmod(F.hash("file_name") + part, F.lit(n_tasks)).cast("int")
     assigned = lines.select("file_name", "line_no", "line_text", task.alias("_task"))
 
-    first = F.struct("line_no", "line_text")
-    repeated_headers = (
-        assigned.groupBy("file_name", "_task")
-        .agg(F.min(first).alias("_own"))
-        .withColumn("_header", F.min("_own").over(Window.partitionBy("file_name")))
-        .where("_header != _own")
-        .select("file_name", "_header.*", "_task")
+    headers, n_files = checkpoint_counted(first_lines(lines))
+    header_lines = headers.selectExpr("file_name", "header_no AS line_no")
+    body = join_lookup(assigned, header_lines, ["file_name", "line_no"], "anti", at_most=n_files)
+    # Readers skip a byte order mark at the start of a file, so one that is text needs another.
+    mark = F.when(F.col("header").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    openings = headers.join(assigned.select("file_name", "_task").distinct(), "file_name").select(
+        "file_name",
+        F.col("header_no").alias("line_no"),
+        F.concat_ws("", mark, "header").alias("line_text"),
+        "_task",
     )
+
+    levels = [*(subfolders or {}), "file_name"]
     (
-        (assigned if whole else assigned.unionByName(repeated_headers))
+        body.unionByName(openings)
         .repartitionById(n_tasks, "_task")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        .withColumns(dict(subfolders or {}))
+        .sortWithinPartitions(*levels, "line_no")
+        .select(*levels, "line_text")
+        .write.partitionBy(*levels)
         .text(folder)
     )
 
@@ -140,12 +190,13 @@ def publish_datasets(
     Returns the values that were there. A large data set is split over several tasks and files.
     """
     spark = points.sparkSession
-    present = [unquote(n.partition("=")[2]) for n in filesystem.matching(spark, folder, f"{key}=*")]
+    folders = filesystem.matching(spark, folder, f"{key}=*")
+    present = [unquote(name.partition("=")[2]) for name in folders]
     if present:
         logger.warning("%d data sets exist in %s and are left untouched", len(present), folder)
-        published = spark.createDataFrame([(value,) for value in present], "_name string")
+        published = spark.createDataFrame(pa.table({"_name": present}))
         named = points.withColumn("_name", F.col(key).cast("string"))
-        points = join_lookup(named, published, ["_name"], "anti")
+        points = join_lookup(named, published, ["_name"], "anti", at_most=len(present))
     rows = points.select(key, F.col("point_id").alias(ID_HEADER), *axes).hint("rebalance", key)
     rows.write.partitionBy(key).csv(folder, mode="append", header=True)
     return present
@@ -154,7 +205,10 @@ def publish_datasets(
 def read_written(
     spark: SparkSession, path: str, axes: Sequence[str], key: str | None = None
 ) -> DataFrame:
-    """Read back, nulls and all, what ``write_points_csv`` or (with ``key``) ``publish_datasets`` wrote."""
+    """Read back, nulls and all, what ``write_points_csv`` or ``publish_datasets`` wrote.
+
+    For the latter, ``key`` names the column that tells the data sets apart.
+    """
     columns = [f"{ID_HEADER} bigint", *[f"{axis} int" for axis in axes]]
     schema = ", ".join(columns if key is None else [*columns, f"{key} bigint"])
     rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below ``path``."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob ``pattern``, relative to ``folder``."""
     system, location = _open(spark, f"{literal(folder)}/{pattern}")
@@ -19,6 +25,20 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path``, unless it exists."""
+    system, location = _open(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder the new path ``target``, which must be free."""
+    system, location = _open(spark, source)
+    if exists(spark, target) or not system.rename(location, _open(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def literal(path: str) -> str:
     """``path`` with its glob characters escaped, so that a reader takes it as it is."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

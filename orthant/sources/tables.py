@@ -1,9 +1,13 @@
-"""The Parquet tables of a data folder, one ``<name>.parquet`` each."""
+"""Plain Parquet tables, and the data folder that has one ``<name>.parquet`` per table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from orthant.sources.filesystem import literal
 
+# Write options that leave a _SUCCESS marker, even where a cluster has turned markers off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _BOUNDS = "x_lo int, x_hi int, y_lo int, y_hi int, z_lo int, z_hi int"
 _LINES = "file_name string, line_no bigint, line_text string"
 
@@ -40,3 +44,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet table at a ``path`` that is still free, and return that table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+
+
+def write_record(spark: SparkSession, path: str, **fields) -> None:
+    """Write a few small values, such as a model's parameters, as a table of one row."""
+    record = spark.createDataFrame(pa.Table.from_pylist([fields]))
+    record.coalesce(1).write.options(**MARK_SUCCESS).parquet(path)
+
+
+def read_record(spark: SparkSession, path: str) -> Row:
+    """The values that ``write_record`` wrote."""
+    return spark.read.parquet(literal(path)).first()

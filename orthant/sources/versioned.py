@@ -2,54 +2,102 @@
 
 Each write goes to a new sub-folder and counts only once Spark has put its ``_SUCCESS`` marker
 there. Nothing is overwritten, renamed or deleted, so this holds on object stores too. The folder's
-name carries a *label* for the piece of work, which lets a job skip what it has already done. A table
-has one writer at a time.
+name carries a *label* for the piece of work, which lets a job skip what it has already done. A
+table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Callable
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orthant.sources import filesystem
+from orthant.sources.tables import MARK_SUCCESS
+
+logger = logging.getLogger(__name__)
+
+FIRST_LOAD = "initial"
+
+# Unmerged commits of an upsert table are merged into it at this share of its size, or this number.
+_MAX_UNMERGED_SHARE = 0.25
+_MAX_UNMERGED_COMMITS = 30
+
+
+class _Commit(NamedTuple):
+    """One write. If it is ``complete``, it holds the whole table and supersedes all before it."""
+
+    number: int
+    attempt: str
+    complete: bool
+    label: str
+
+    @classmethod
+    def parse(cls, folder: str) -> "_Commit":
+        number, attempt, extent, label = folder.removeprefix("commit=").split(".")
+        return cls(int(number), attempt, extent == "all", label)
+
+    @property
+    def folder(self) -> str:
+        extent = "all" if self.complete else "part"
+        return f"commit={self.number:09d}.{self.attempt}.{extent}.{self.label}"
 
 
 class AppendTable:
     """A table that holds the rows of all its commits."""
 
+    partition_by: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
 
     def commit(self, label: str, compute: Callable[[], DataFrame]) -> bool:
-        """Store the result of ``compute``, unless ``label`` is committed. Returns whether it did."""
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-            raise ValueError(f"a label consists of letters, digits, '_' and '-', got {label!r}")
-        labels = self.labels()
-        if label in labels:
-            return False
-        rows = compute().select(*self.schema.names).to(self.schema)
-        self._write(rows, f"{self.path}/commit={len(labels):09d}.{uuid.uuid4().hex[:8]}.{label}")
-        return True
+        """Store the result of ``compute``, unless ``label`` is known. Returns whether it did."""
+        return self._commit(label, compute, complete=False)
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
-        return [commit.rpartition(".")[2] for commit in self._commits()]
+        return [commit.label for commit in self._commits()]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits don't change the returned DataFrame."""
         return self._read(self._live_folders())
 
-    def _commits(self) -> list[str]:
+    def superseded(self) -> list[str]:
+        """The folders whose data files may be deleted once no reader of an old version is left."""
+        stored, live = self._folders(self._commits()), set(self._live_folders())
+        return [f"{self.path}/{folder}" for folder in stored if folder not in live]
+
+    def _commit(self, label: str, compute: Callable[[], DataFrame], complete: bool) -> bool:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+            raise ValueError(f"a label consists of letters, digits, '_' and '-', got {label!r}")
+        earlier = self._commits()
+        if any(commit.label == label for commit in earlier):
+            logger.info("Skipping %s, which %s has already", label, self.path)
+            return False
+        number = earlier[-1].number + 1 if earlier else 0
+        folder = _Commit(number, uuid.uuid4().hex[:8], complete, label).folder
+        writer = compute().select(*self.schema.names).to(self.schema).write.options(**MARK_SUCCESS)
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        logger.info("Committed %s to %s", label, self.path)
+        return True
+
+    def _commits(self) -> list[_Commit]:
         markers = filesystem.matching(self.spark, self.path, "commit=*/_SUCCESS")
-        return [marker.partition("/")[0] for marker in markers]
+        return [_Commit.parse(marker.partition("/")[0]) for marker in markers]
+
+    def _folders(self, commits: list[_Commit]) -> list[str]:
+        return [commit.folder for commit in commits]
 
     def _live_folders(self) -> list[str]:
-        return self._commits()
+        commits = self._commits()
+        last_complete = max((i for i, commit in enumerate(commits) if commit.complete), default=0)
+        return self._folders(commits[last_complete:])
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -58,16 +106,12 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
-
 
 class SnapshotTable(AppendTable):
     """A table that each commit replaces as a whole."""
 
-    def _live_folders(self) -> list[str]:
-        return self._commits()[-1:]
+    def commit(self, label: str, compute: Callable[[], DataFrame]) -> bool:
+        return self._commit(label, compute, complete=True)
 
 
 class PartitionedTable(AppendTable):
@@ -75,20 +119,64 @@ class PartitionedTable(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
         super().__init__(spark, path, schema)
-        self.column = column
+        self.partition_by = [column]
 
-    def partitions(self) -> list[str]:
-        """The values of the partition column that the table has rows for, as text."""
-        return [unquote(folder.rpartition("=")[2]) for folder in self._live_folders()]
+    def _folders(self, commits: list[_Commit]) -> list[str]:
+        finished = {commit.folder for commit in commits}
+        partitions = filesystem.matching(self.spark, self.path, "commit=*/*=*")
+        return [folder for folder in partitions if folder.partition("/")[0] in finished]
 
     def _live_folders(self) -> list[str]:
-        finished = set(self._commits())
-        newest = {}
-        for folder in filesystem.matching(self.spark, self.path, f"commit=*/{self.column}=*"):
-            commit, _, partition = folder.partition("/")
-            if commit in finished:
-                newest[partition] = folder
+        newest = {folder.partition("/")[2]: folder for folder in super()._live_folders()}
         return list(newest.values())
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        super()._write(rows.hint("rebalance", self.column), folder, self.column)
+
+class UpsertTable(AppendTable):
+    """A table into which each commit is merged, by a function from all rows to those that stay.
+
+    Rewriting a large table for each small batch would cost far more than the batch. So batches are
+    stored as they are and merged on reading, until they have grown large enough to pay for a
+    rewrite. ``merge`` must give the same result however its work is split into steps.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema)
+        self.merge = merge
+
+    def commit(self, label: str, compute: Callable[[], DataFrame]) -> bool:
+        if self._is_rewrite_due():
+            return self.rewrite(label, compute)
+        return super().commit(label, compute)
+
+    def fill(self, rows: DataFrame) -> bool:
+        """Start a new table with ``rows`` that need no merging. Returns whether it was new."""
+        return not self.labels() and self._commit(FIRST_LOAD, lambda: rows, complete=True)
+
+    def rewrite(self, label: str, compute: Callable[[], DataFrame]) -> bool:
+        """Like ``commit``, but store the merged table right away."""
+        stored = self.read_unmerged()
+
+        def merged() -> DataFrame:
+            return self.merge(stored.unionByName(compute().select(*stored.columns)))
+
+        return self._commit(label, merged, complete=True)
+
+    def read(self) -> DataFrame:
+        folders = self._live_folders()
+        stored = self._read(folders)
+        return self.merge(stored) if len(folders) > 1 else stored
+
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows, including those that a merge would replace."""
+        return super().read()
+
+    def _is_rewrite_due(self) -> bool:
+        sizes = [filesystem.size(self.spark, f"{self.path}/{f}") for f in self._live_folders()]
+        merged, unmerged = sum(sizes[:1]), sum(sizes[1:])
+        return unmerged >= _MAX_UNMERGED_SHARE * merged or len(sizes) > _MAX_UNMERGED_COMMITS

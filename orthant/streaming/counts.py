@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orthant.axes import Axes, axis_names, placed
-from orthant.operators.audit import pairwise_totals
-from orthant.operators.counting import dominance_count
+from orthant.jobs.index import DominanceIndex
+from orthant.operators.audit import Probes
+from orthant.operators.counting import location_counts
 from orthant.operators.points import locations
-from orthant.plans.joins import join_lookup
-from orthant.plans.workspace import checkpoint
 from orthant.sources.csv_files import points_of
-from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTable
+from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
 from orthant.streaming.job import StreamJob
 
 
@@ -24,30 +23,19 @@ def ingest_csv(text: DataFrame, path: str, axes: Sequence[str]) -> StreamJob:
     """
     place = ", ".join(f"{axis} int" for axis in axes)
     schema = StructType.fromDDL(f"{place}, n_points bigint, n_files bigint")
-    table = SnapshotTable(text.sparkSession, path, schema)
+    table = UpsertTable(text.sparkSession, path, schema, merge=lambda rows: _add_up(rows, axes))
 
     def update(batch: DataFrame, _: str) -> DataFrame:
-        per_file = locations(points_of(batch, axes), axes, ["file_name"]).drop("file_name")
-        return _add_up(table.read(), per_file.withColumn("n_files", F.lit(1)), axes)
+        per_file = locations(points_of(batch, axes), axes, ["file_name"])
+        return per_file.withColumn("n_files", F.lit(1))
 
     return StreamJob(text, table, update)
 
 
-def answer_queries(
-    queries: DataFrame, data: DataFrame, path: str, axes: Axes, by: Sequence[str] = ()
-) -> StreamJob:
-    """Append each streamed query, with its ``greater_count`` among the static ``data``, to a table.
-
-    The data is reduced to weighted locations once. A batch involves only the groups it asks about.
-    """
-    spots = checkpoint(locations(data, axes, by))
+def answer_queries(queries: DataFrame, index: DominanceIndex, path: str) -> StreamJob:
+    """Append each streamed query, with its ``greater_count`` among the indexed data, to a table."""
     table = AppendTable(queries.sparkSession, path, _with_count(queries.schema))
-
-    def update(batch: DataFrame, _: str) -> DataFrame:
-        relevant = join_lookup(spots, batch.select(*by).distinct(), by, "semi") if by else spots
-        return dominance_count(batch, axes, data=relevant, by=by, weight="n_points")
-
-    return StreamJob(queries, table, update)
+    return StreamJob(queries, table, lambda batch, _: index.count(batch))
 
 
 def daily_dominance(points: DataFrame, path: str, axes: Axes, time: str) -> StreamJob:
@@ -62,8 +50,8 @@ def daily_dominance(points: DataFrame, path: str, axes: Axes, time: str) -> Stre
     def update(batch: DataFrame, _: str) -> DataFrame:
         days = [row.day for row in batch.select("day").distinct().collect()]
         stored = table.read().where(F.col("day").isin(days)).drop("greater_count")
-        spots = _add_up(stored, batch.withColumn("n_points", F.lit(1)), ["day", *axis_names(axes)])
-        return dominance_count(checkpoint(spots), axes, by=["day"], weight="n_points")
+        both = stored.unionByName(batch.withColumn("n_points", F.lit(1)))
+        return location_counts(both, axes, ["day"], weight="n_points")
 
     return StreamJob(dated, table, update)
 
@@ -78,13 +66,14 @@ def probe_counts(
     """
     dated = _with_day(points, axes, time)
     standing = placed(probes, axes).select(probe_id, *axis_names(axes))
+    places = Probes(standing, axes)
     schema = StructType([probes.schema[probe_id]]).add("day", "date").add("day_count", "long")
     table = SnapshotTable(points.sparkSession, path, _with_count(schema))
 
     def update(batch: DataFrame, _: str) -> DataFrame:
-        found = pairwise_totals(standing, axes, batch, split_by=["day"])
-        added = standing.join(found, axis_names(axes)).withColumnRenamed("greater_count", "day_count")
-        daily = _add_up(table.read().drop("greater_count"), added, [probe_id, "day"])
+        found = places.count_in(batch, split_by=["day"]).join(standing, axis_names(axes))
+        added = found.select(probe_id, "day", F.col("greater_count").alias("day_count"))
+        daily = _add_up(added.unionByName(table.read().drop("greater_count")), [probe_id, "day"])
         so_far = Window.partitionBy(probe_id).orderBy("day")
         return daily.withColumn("greater_count", F.sum("day_count").over(so_far))
 
@@ -99,7 +88,7 @@ def _with_count(schema: StructType) -> StructType:
     return StructType(list(schema)).add("greater_count", "long")
 
 
-def _add_up(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert: per key, the sum of every other column of ``stored`` over both tables."""
-    amounts = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-    return stored.unionByName(added.select(*stored.columns)).groupBy(*keys).agg(*amounts)
+def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum of every other column."""
+    amounts = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*amounts)

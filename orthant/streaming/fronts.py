@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 
 from orthant.axes import Axes, axis_names
 from orthant.jobs.stores import PointStore
+from orthant.operators.changes import changed_ids
 from orthant.operators.counting import dominance_count
-from orthant.operators.skyline import prune_beaten, skyband_locations
-from orthant.plans.workspace import checkpoint
-from orthant.sources.versioned import SnapshotTable
+from orthant.operators.skyline import prune_beaten, skyband
+from orthant.plans.joins import join_lookup, union_all
+from orthant.plans.workspace import checkpoint, checkpoint_counted
+from orthant.sources.versioned import FIRST_LOAD, SnapshotTable
 from orthant.streaming.job import StreamJob
 
 
@@ -43,17 +45,29 @@ def current_skyline(
 def current_skyband(
     changes: DataFrame, points: DataFrame, path: str, axes: Axes, k: int
 ) -> StreamJob:
-    """Keep the locations that fewer than ``k`` points dominate, under a stream of corrections.
+    """Keep the points that fewer than ``k`` others dominate, under a stream of corrections.
 
-    A deletion can uncover any point, so all points are kept in ``path/points``, starting from
-    ``points``. The shortlist in ``path/shortlist`` is drawn from them after each batch.
+    The shortlist, with each point's ``greater_count``, lies in ``path/shortlist``. As long as none
+    of its points moves or goes, only changed points can join it. Otherwise any point may have been
+    uncovered, which is why all of them are kept in ``path/points``, starting from ``points``.
     """
     store = PointStore.open(f"{path}/points", points, changes)
-    schema = StructType([points.schema[name] for name in axis_names(axes)])
-    schema.add("n_points", "long").add("greater_count", "long")
+    schema = StructType(list(points.schema)).add("greater_count", "long")
+    shortlist = SnapshotTable(points.sparkSession, f"{path}/shortlist", schema)
+    shortlist.commit(FIRST_LOAD, lambda: skyband(points, axes, k))
 
     def update(batch: DataFrame, label: str) -> DataFrame:
-        store.merge(label, batch)
-        return skyband_locations(store.read(), axes, k)
+        store.record(label, batch)
+        members = shortlist.read().drop("greater_count")
+        touched, n_touched = checkpoint_counted(changed_ids(batch))
 
-    return StreamJob(changes, SnapshotTable(points.sparkSession, f"{path}/shortlist", schema), update)
+        def among_touched(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, touched, ["point_id"], "semi", at_most=n_touched)
+
+        if among_touched(members).isEmpty():
+            contenders = union_all([members, among_touched(store.read_changed())])
+        else:
+            contenders = store.read()
+        return skyband(contenders.select(*points.columns), axes, k)
+
+    return StreamJob(changes, shortlist, update)

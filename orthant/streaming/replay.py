@@ -1,32 +1,47 @@
 """Replaying stored data as a stream, to backfill a streaming job."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orthant.plans.workspace import scratch_path
 from orthant.sources import filesystem
-from orthant.sources.csv_files import watch_text, write_line_files
+from orthant.sources.csv_files import write_line_files
 
 
 def replay_table(rows: DataFrame, n_batches: int) -> DataFrame:
     """``rows`` as a file stream with their schema, arriving in about ``n_batches`` batches."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
+    folder = scratch_path(rows.sparkSession, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
-    n_files = len(filesystem.matching(spark, folder, "part-*"))
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", _per_batch(n_files, n_batches)).parquet(folder)
+    n_files = len(filesystem.matching(rows.sparkSession, folder, "part-*"))
+    return _file_stream(rows, folder, n_files, n_batches)
 
 
-def replay_files(lines: DataFrame, n_batches: int) -> DataFrame:
-    """A table of lines as a stream of whole CSV files, in about ``n_batches`` batches."""
-    spark = lines.sparkSession
-    folder = scratch_path(spark, "uploads")
-    write_line_files(lines, folder, whole=True)
-    n_files = len(filesystem.matching(spark, folder, "file_name=*"))
-    return watch_text(spark, folder, _per_batch(n_files, n_batches))
+def replay_stored(table: DataFrame, path: str, n_batches: int) -> DataFrame:
+    """``replay_table`` for columns of the Parquet table at ``path``, if possible without a copy."""
+    n_files = len(table.inputFiles())
+    if n_files < max(n_batches, 2):
+        return replay_table(table, n_batches)
+    return _file_stream(table, path, n_files, n_batches)
+
+
+def _file_stream(like: DataFrame, folder: str, n_files: int, n_batches: int) -> DataFrame:
+    reader = like.sparkSession.readStream.schema(like.schema)
+    files_per_batch = max(1, math.ceil(n_files / n_batches))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _per_batch(n_files: int, n_batches: int) -> int:
-    return max(1, math.ceil(n_files / n_batches))
+def deliver_files(lines: DataFrame, inbox: str, n_deliveries: int) -> Iterator[str]:
+    """Restore a table of lines as CSV files, and put one share of them into ``inbox`` per step.
+
+    Yields the folder of each delivery once it is there. All parts of a file arrive together.
+    """
+    spark = lines.sparkSession
+    staging = scratch_path(spark, "outbox")
+    delivery = F.pmod(F.xxhash64("file_name"), F.lit(n_deliveries))
+    write_line_files(lines, staging, {"delivery": delivery})
+    for folder in filesystem.matching(spark, staging, "delivery=*"):
+        filesystem.move(spark, f"{staging}/{folder}", f"{inbox}/{folder}")
+        yield f"{inbox}/{folder}"

@@ -67,6 +67,9 @@ def awkward_tables(n: int = 400, seed: int = 0) -> dict[str, list[tuple]]:
     def dataset():
         return hot_or(rng.randrange(2, 7))
 
+    def point(n_axes):
+        return maybe(some_id()), *place(n_axes), dataset()
+
     def time():
         return datetime(2025, 3, 25) + timedelta(hours=12 * rng.randrange(24))
 
@@ -91,12 +94,10 @@ def awkward_tables(n: int = 400, seed: int = 0) -> dict[str, list[tuple]]:
     changes = [(i, some_id(), kind(), *place(2), dataset(), time()) for i in range(n // 2)]
     return {
         "points_2d": with_copies(
-            [(maybe(some_id()), *place(2), dataset(), weight(), maybe(time()), maybe("")) for _ in each]
+            [(*point(2), weight(), maybe(time()), maybe("")) for _ in each]
             + [(None, None, None, 90, None, None, None), (5, 5, 5, 91, 5, time(), "null")]
         ),
-        "points_3d": with_copies(
-            [(maybe(some_id()), *place(3), dataset(), maybe(time()), maybe(i % 3 == 0)) for i in each]
-        ),
+        "points_3d": with_copies([(*point(3), maybe(time()), maybe(i % 3 == 0)) for i in each]),
         "queries_2d": with_copies(
             [(maybe(some_id()), *place(2), dataset() + 1, maybe(time())) for _ in each]
         ),

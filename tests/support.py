@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from orthant import settings
@@ -52,6 +53,14 @@ def greater_count(q, points) -> int:
     return sum(dominates(d, q) for d in points)
 
 
+def true_counts(queries, points) -> np.ndarray:
+    """``greater_count`` of each query, fast enough for tens of thousands of points."""
+    columns = np.array(points).T.copy()
+    copies = Counter(points)
+    at_least = [np.count_nonzero((columns >= np.array(q)[:, None]).all(axis=0)) for q in queries]
+    return np.array(at_least) - [copies[q] for q in queries]
+
+
 def front(points) -> set:
     return {q for q in set(points) if not any(dominates(d, q) for d in points)}
 

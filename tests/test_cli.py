@@ -25,7 +25,10 @@ def points_file(spark, tmp_path):
 def test_count_reports_the_size_and_a_line_per_point(points_file, tmp_path, capsys):
     assert run("count", points_file, tmp_path / "2d") == 0
     assert capsys.readouterr().out == "Number of elements: 2\n"
-    assert lines_in(tmp_path / "2d") == ["31(5, -7): 1 greater elements.", "32(5, 0): 0 greater elements."]
+    assert lines_in(tmp_path / "2d") == [
+        "31(5, -7): 1 greater elements.",
+        "32(5, 0): 0 greater elements.",
+    ]
 
     assert run("count", points_file.parent.as_uri(), tmp_path / "3d", "--axes", "x,y,z") == 0
     assert lines_in(tmp_path / "3d")[0] == "31(5, -7, 2): 0 greater elements."
@@ -35,7 +38,10 @@ def test_count_reports_the_size_and_a_line_per_point(points_file, tmp_path, caps
 
 def test_audit_writes_the_recount(points_file, tmp_path):
     assert run("audit", points_file, points_file, tmp_path / "out") == 0
-    assert lines_in(tmp_path / "out") == ["31, 5, -7 has 1 greater points.", "32, 5, 0 has 0 greater points."]
+    assert lines_in(tmp_path / "out") == [
+        "31, 5, -7 has 1 greater points.",
+        "32, 5, 0 has 0 greater points.",
+    ]
 
 
 def test_generated_input_passes_validation_and_can_be_counted(spark, tmp_path, capsys):
@@ -55,7 +61,8 @@ def test_validate_fails_on_a_flawed_file(points_file, tmp_path):
 
 def test_load_quarantines_unusable_lines(spark, points_file, tmp_path):
     assert run("load", points_file, tmp_path / "out") == 0
-    points, quarantine = (spark.read.parquet(f"{tmp_path}/out/{t}") for t in ("points", "quarantine"))
+    points = spark.read.parquet(f"{tmp_path}/out/points")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert bag(points.drop("file_name")) == bag([(2, 31, 5, -7), (3, 32, 5, 0)])
     assert bag(quarantine) == bag([(f"file:{points_file}", 4, "33,,1,1", "incomplete")])
 
@@ -67,6 +74,30 @@ def test_answer_counts_queries_against_other_data(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(0, 0, 3), (1, 1, 0)])
 
 
+def test_look_up_answers_from_an_index(spark, tmp_path):
+    points_table(spark, [(1, 1), (1, 2), (0, 5)]).write.parquet(str(tmp_path / "data"))
+    assert run("index", tmp_path / "data", tmp_path / "index", "--minimize", "y") == 0
+    assert run("look-up", tmp_path / "data", tmp_path / "index", tmp_path / "out") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(1, 1, 0), (1, 2, 1), (0, 5, 2)])
+
+
+def test_shortlist_keeps_the_best_of_each_group(spark, tmp_path):
+    source, target = tmp_path / "offers", tmp_path / "out"
+    points_table(spark, [(1, 1, 7), (2, 2, 7), (3, 3, 7), (0, 0, 8)]).write.parquet(str(source))
+    with pytest.raises(ValueError, match="not among the axes"):
+        run("shortlist", source, target, "--minimize", "z")
+    assert run("shortlist", source, target, "--by", "z", "--below", 2) == 0
+    assert bag(spark.read.parquet(str(target))) == bag([(2, 2, 7, 1), (3, 3, 7, 0), (0, 0, 8, 0)])
+
+
+def test_query_runs_by_name_and_its_help_lists_the_purposes(spark, data_dir, tmp_path, capsys):
+    assert run("query", "count_points", data_dir / "sf0.001", tmp_path / "out") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).columns == ["n_points", "summary"]
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "skyline_2d\n    The 2D points that no other point beats." in capsys.readouterr().out
+
+
 def test_watch_once_processes_what_is_there(points_file, tmp_path):
     assert run("watch", points_file.parent, tmp_path / "out", "--once") == 0
     assert list(tmp_path.glob("out/*batch-0/_SUCCESS"))

@@ -46,7 +46,8 @@ def test_each_line_gets_the_first_status_that_applies(spark):
     }
     lines = lines_table(spark, {"a": ["index,x,y", *cases], "b": ["index,X,y", "4,5,6"]})
     parsed = parse_lines(lines, XY).select("line_text", "status", "point_id", *XY)
-    assert {row[0]: row[1:] for row in parsed.collect()} == cases | {"4,5,6": ("bad_header", *rejected)}
+    found = {row[0]: row[1:] for row in parsed.collect()}
+    assert found == cases | {"4,5,6": ("bad_header", *rejected)}
 
 
 def test_files_are_read_in_splits_under_their_own_headers(spark, tmp_path, any_limits):
@@ -70,21 +71,30 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert all(row.file_name.endswith("/a b.csv") for row in found)
 
 
-@pytest.mark.parametrize("whole", [True, False])
-def test_restored_files_hold_the_lines_in_order(spark, tmp_path, tight_limits, whole):
-    body = [f"{i},0,0" if i % 9 else "" for i in range(200)]
+def test_a_long_file_is_restored_in_parts_that_repeat_its_header(spark, tmp_path, tight_limits):
+    body = [f"{i:03d},0,0" if i % 9 else "" for i in range(200)]
     lines = lines_table(spark, {"a.csv": ["index,x,y", *body], "b.csv": ["other"]})
-    write_line_files(lines, str(tmp_path / "out"), whole)
+    write_line_files(lines.withColumn("line_no", lines.line_no + 5), str(tmp_path / "out"))
     parts = [p.read_text().splitlines() for p in (tmp_path / "out").glob("*=a.csv/part-*")]
-    assert (len(parts) == 1) == whole
+    assert len(parts) > 1
     assert {part[0] for part in parts} == {"index,x,y"}
     assert Counter(line for part in parts for line in part[1:]) == Counter(body)
-    assert not whole or parts[0][1:] == body
+    assert all(list(filter(None, part[1:])) == sorted(filter(None, part[1:])) for part in parts)
+
+
+def test_restored_files_read_back_as_the_same_lines(spark, tmp_path, tight_limits):
+    files = {"a.csv": ["\ufeffindex,x,y", *map(str, range(200))], "b.csv": ["", "\ufeff1"]}
+    write_line_files(lines_table(spark, files), str(tmp_path / "out"))
+    found = read_lines(spark, str(tmp_path / "out")).collect()
+    for name, texts in files.items():
+        numbers, read = zip(*sorted(row[1:] for row in found if row.file_name.endswith(name)))
+        assert numbers == tuple(range(1, len(texts) + 1))
+        assert (read[0], sorted(read)) == (texts[0], sorted(texts))
 
 
 def test_published_data_sets_round_trip_and_are_never_overwritten(spark, tmp_path):
     schema = "point_id long, x int, y int, dataset_id long"
-    first = [(2**40, INT_MIN, 0, 1), (2**40, INT_MIN, 0, 1), (None, None, None, 1), (1, None, 2, -2)]
+    first = [(2**40, INT_MIN, 0, 1)] * 2 + [(None, None, None, 1), (1, None, 2, -2)]
     second = [(9, 9, 9, 1), (8, 8, 8, 3)]
     target = (tmp_path / "sets").as_uri()
     assert publish_datasets(spark.createDataFrame(first, schema), target, XY) == []

@@ -89,7 +89,7 @@ def test_four_axes(spark, tight_limits):
 @pytest.mark.parametrize("broadcast_rows", [1, 10_000])
 def test_sum_min_and_max_against_other_data_including_equal_points(spark, broadcast_rows):
     queries = cloud("hot", 150, 2, seed=1)
-    data = [(*point, None if i % 7 == 0 else i - 50) for i, point in enumerate(cloud("hot", 150, 2))]
+    data = [(*p, None if i % 7 == 0 else i - 50) for i, p in enumerate(cloud("hot", 150, 2))]
     totals = {"total": sum_of("w"), "low": min_of("w"), "high": max_of(F.col("w").cast("string"))}
     data_table = spark.createDataFrame(data, "x long, y long, w int")
     with size_limits(spark, 60, broadcast_rows):
@@ -157,7 +157,8 @@ def test_zero_equals_negative_zero(spark, any_limits):
 def test_weights_stand_for_copies(spark):
     rows = [(*point, i % 5) for i, point in enumerate(cloud("ties", 50, 2))]
     counted = dominance_count(spark.createDataFrame(rows, "x int, y int, w int"), XY, weight="w")
-    assert bag(counted) == bag((*q, sum(d[2] for d in rows if dominates(d[:2], q[:2]))) for q in rows)
+    expected = [(*q, sum(d[2] for d in rows if dominates(d[:2], q[:2]))) for q in rows]
+    assert bag(counted) == bag(expected)
 
 
 def test_payload_of_any_type_is_carried_along(spark, tight_limits):

@@ -41,7 +41,8 @@ def test_skyband_keeps_exact_counts(spark, any_limits, k):
 
 
 def test_skyline_follows_the_direction_of_each_axis(spark):
-    offers = spark.createDataFrame([(1, 5.0), (2, 5.0), (2, 5.0), (3, 9.0), (3, 9.5)], "x int, y double")
+    rows = [(1, 5.0), (2, 5.0), (2, 5.0), (3, 9.0), (3, 9.5)]
+    offers = spark.createDataFrame(rows, "x int, y double")
     found = skyline(offers, ["x", Axis("y", minimize=True)])
     assert bag(found) == bag([(2, 5.0), (2, 5.0), (3, 9.0)])
 
@@ -86,8 +87,9 @@ def test_layers_of_a_whole_lattice_with_a_minimized_axis(spark, tight_limits):
 def test_longest_chain_is_a_chain_and_as_long_as_there_are_layers(spark, any_limits):
     lattice = list(itertools.product(range(9), repeat=2))
     clouds = all_shapes(90, 2) | {None: cloud("uniform", 300, 2, seed=1), "lattice": lattice}
+    table = with_unplaced_rows(clouds_table(spark, clouds))
     chains = defaultdict(list)
-    for row in longest_chain(with_unplaced_rows(clouds_table(spark, clouds)), XY, ["shape"]).collect():
+    for row in longest_chain(table, XY, ["shape"]).collect():
         chains[row.shape].append((row.step, row.chain_length, (row.x, row.y)))
 
     assert chains.keys() == clouds.keys()
@@ -103,8 +105,12 @@ def test_longest_chain_is_a_chain_and_as_long_as_there_are_layers(spark, any_lim
 def _union_volume(points, origin) -> int:
     """Add up, cell by cell, the part of the plane's grid that each height covers."""
     xs, ys = (sorted({origin[i], *[point[i] for point in points]}) for i in (0, 1))
+
+    def height(x, y):
+        return max((p[2] - origin[2] for p in points if p[0] >= x and p[1] >= y), default=0)
+
     return sum(
-        (x - left) * (y - low) * max((p[2] - origin[2] for p in points if p[0] >= x and p[1] >= y), default=0)
+        (x - left) * (y - low) * height(x, y)
         for left, x in itertools.pairwise(xs)
         for low, y in itertools.pairwise(ys)
     )
@@ -112,7 +118,8 @@ def _union_volume(points, origin) -> int:
 
 def test_hypervolume_is_the_volume_of_the_union_of_boxes(spark, any_limits):
     plane = [(x, y, 9 - x - y) for x in range(8) for y in range(8)]
-    clouds = all_shapes(50, 3) | {"plane": plane, "undeclared": [(1, 1, 1)], "inverted": [(1, 1, 1)]}
+    clouds = all_shapes(50, 3) | {"plane": plane}
+    clouds |= {"undeclared": [(1, 1, 1)], "inverted": [(1, 1, 1)]}
     declared = dict.fromkeys([*all_shapes(0, 3), "no points"], (-900, 900, -1000, 800, -2000, 950))
     declared |= {"extremes": (INT_MIN, INT_MAX) * 3, "plane": (0, 7, -1, 9, 0, 9)}
     register = spark.createDataFrame(

@@ -1,6 +1,8 @@
 """Batch jobs and their tables: what they write, and what happens when they stop half way."""
 
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +12,7 @@ from orthant import location_counts
 from orthant.jobs import answering, csv_counts
 from orthant.jobs.stores import CountStore, PointStore
 from orthant.sources.tables import SCHEMAS
-from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTable
+from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
 from tests.support import bag, cloud, greater_count, points_table
 
 XY = ["x", "y"]
@@ -21,16 +23,21 @@ def failing(rows, condition):
     return rows.where(F.assert_true(~F.expr(condition), "stopped").isNull())
 
 
+def add_up(rows):
+    return rows.groupBy("part").agg(F.sum("n").cast("int").alias("n")).select("n", "part")
+
+
 @pytest.mark.parametrize(
-    ("open_table", "expected"),
+    ("open_table", "expected", "n_superseded"),
     [
-        (AppendTable, [(1, "a"), (2, "b [1]=%"), (3, "a")]),
-        (SnapshotTable, [(3, "a")]),
-        (lambda *where: PartitionedTable(*where, "part"), [(2, "b [1]=%"), (3, "a")]),
+        (AppendTable, [(1, "a"), (2, "b [1]=%"), (3, "a")], 0),
+        (SnapshotTable, [(3, "a")], 1),
+        (lambda *where: PartitionedTable(*where, "part"), [(2, "b [1]=%"), (3, "a")], 1),
+        (lambda *where: UpsertTable(*where, add_up), [(4, "a"), (2, "b [1]=%")], 0),
     ],
-    ids=["append", "snapshot", "partitioned"],
+    ids=["append", "snapshot", "partitioned", "upsert"],
 )
-def test_a_commit_takes_effect_whole_and_once(spark, tmp_path, open_table, expected):
+def test_a_commit_takes_effect_whole_and_once(spark, tmp_path, open_table, expected, n_superseded):
     first = spark.createDataFrame([(1, "a"), (2, "b [1]=%")], "n int, part string")
     second = spark.createDataFrame([(3, "a")], first.schema)
     table = open_table(spark, str(tmp_path / "table"), first.schema)
@@ -46,13 +53,32 @@ def test_a_commit_takes_effect_whole_and_once(spark, tmp_path, open_table, expec
     assert bag(reopened.read()) == bag(expected)
     assert reopened.labels() == ["first", "second"]
 
+    assert len(reopened.superseded()) == n_superseded
+    for folder in reopened.superseded():
+        for file in Path(folder).glob("*.parquet"):
+            file.unlink()
+    assert bag(reopened.read()) == bag(expected)
+
+
+def test_small_upserts_leave_a_large_table_alone_until_they_add_up(spark, tmp_path):
+    def batch(n_keys):
+        return spark.range(0, n_keys, 1, 1).selectExpr("1 AS n", "md5(string(id)) AS part")
+
+    table = UpsertTable(spark, str(tmp_path), batch(0).schema, add_up)
+    rewrites = []
+    for number, n_keys in enumerate([10_000, 1, 1, 5000, 1]):
+        table.commit(f"batch-{number}", partial(batch, n_keys))
+        rewrites.append(len(list(tmp_path.glob("*.all.*"))))
+    assert rewrites == [1, 1, 1, 1, 2]
+    assert bag(table.read().select("n")) == {(5,): 1, (2,): 4999, (1,): 5000}
+
 
 def test_files_without_a_success_marker_are_not_part_of_the_table(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a")], "n int, part string")
     table = PartitionedTable(spark, str(tmp_path), rows.schema, "part")
     unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.partitionBy("part").parquet(f"{tmp_path}/commit=000000000.0.interrupted")
-    assert (table.labels(), table.partitions(), table.read().collect()) == ([], [], [])
+    unmarked.partitionBy("part").parquet(f"{tmp_path}/commit=000000000.0.part.interrupted")
+    assert (table.labels(), table.superseded(), table.read().collect()) == ([], [], [])
 
 
 def test_labels_must_be_usable_in_a_folder_name(spark, tmp_path):
@@ -62,6 +88,7 @@ def test_labels_must_be_usable_in_a_folder_name(spark, tmp_path):
 
 def test_per_file_job_carries_on_after_a_stop(spark, tmp_path, monkeypatch):
     clouds = {f"set [{i}] 5%.csv": cloud("ties", 10, 2, seed=i) for i in range(6)}
+    clouds["header only.csv"] = []
     source, target = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
     for name, points in clouds.items():
@@ -71,16 +98,17 @@ def test_per_file_job_carries_on_after_a_stop(spark, tmp_path, monkeypatch):
 
     def stop_in_second_lot(spark, paths, axes):
         lots.append(paths)
-        return failing(count_files(spark, paths, axes), f"x >= 0 AND {len(lots) == 2}")
+        counts, stop = count_files(spark, paths, axes), failing(spark.range(1), "id = 0")
+        return counts.unionByName(stop, allowMissingColumns=True) if len(lots) == 2 else counts
 
     monkeypatch.setattr(csv_counts, "_count_files", stop_in_second_lot)
     with pytest.raises(PySparkException, match="stopped"):
         csv_counts.count_each_csv(spark, str(source), target, XY, files_per_commit=2)
     results = csv_counts.count_each_csv(spark, str(source), target, XY)
 
-    assert len(lots[0]) + len(lots[2]) == len({*lots[0], *lots[2]}) == 6
+    assert len(lots[0]) + len(lots[2]) == len({*lots[0], *lots[2]}) == 7
     assert bag(results) == bag(
-        (name, 7, *q, 10, greater_count(q, points)) for name, points in clouds.items() for q in points
+        (name, 7, *q, 10, greater_count(q, pts)) for name, pts in clouds.items() for q in pts
     )
     assert bag(csv_counts.count_each_csv(spark, str(source), target, XY)) == bag(results)
     assert len(lots) == 3
@@ -95,7 +123,8 @@ def test_audit_reports_a_wrong_count(spark, monkeypatch, caplog):
         return rows.withColumn("greater_count", F.lit(0))
 
     monkeypatch.setattr(answering, "dominance_count", always_zero)
-    assert bag(answering.audit_probes(probes, data, XY, "id").differences) == {(10, 0, 2, "differs"): 1}
+    audit = answering.audit_probes(probes, data, XY, "id")
+    assert bag(audit.differences) == {(10, 0, 2, "differs"): 1}
     assert "1 probes differ" in caplog.text
 
 
@@ -107,7 +136,9 @@ def test_point_store_ignores_repeated_and_outdated_changes(spark, tmp_path):
     rows = [(1, 0, 0), (1, 9, 9), (2, 0, 0), (None, 5, 5), (3, None, 3)]
     points = spark.createDataFrame(rows, "point_id long, x int, y int")
     newer = log((10, 1, "upsert", 4, None, 5), (11, 2, "delete", None, None, 5))
-    older = log((12, 1, "delete", None, None, 4), (13, 2, "upsert", 8, 8, 4), (14, 3, "DELETE", 0, 0, 9))
+    older = log(
+        (12, 1, "delete", None, None, 4), (13, 2, "upsert", 8, 8, 4), (14, 3, "DELETE", 0, 0, 9)
+    )
     store = PointStore.open(str(tmp_path), points, newer)
     with pytest.raises(PySparkException, match="stopped"):
         store.merge("newer", failing(newer, "point_id = 2"))

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from orthant.axes import Axis
 from orthant.kernels.fronts import closest_matches, front_numbers, in_band
-from orthant.kernels.sweep import dominator_columns, lexicographic, rank_table
+from orthant.kernels.ranks import lexicographic, rank_table
+from orthant.kernels.sweep import dominator_columns
 from tests import support
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)

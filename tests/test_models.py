@@ -14,19 +14,12 @@ from orthant.models.monotone import MonotoneClassifier
 from orthant.operators.profiling import axis_percentiles, location_growth
 from orthant.queries.statistics import learned_count_estimator_3d, monotone_classifier_3d
 from orthant.sources.generate import generate_points
-from tests.support import SHAPES, cloud, points_table
+from tests.support import SHAPES, cloud, points_table, true_counts
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 SIZED_SHAPES = [*[(shape, 4000) for shape in SHAPES], ("hot", 1), ("uniform", 60), ("hot", 60_000)]
 
 
-def true_counts(queries, points) -> np.ndarray:
-    columns = np.array(points).T.copy()
-    copies = Counter(points)
-    at_least = [np.logical_and.reduce(columns >= np.array(q)[:, None]).sum() for q in queries]
-    return np.array(at_least) - [copies[q] for q in queries]
-
-
 def with_nulls(spark, points):
     return points_table(spark, [*points, (None, *points[0][1:])])
 
@@ -93,7 +86,8 @@ def _best_threshold_error(coordinates, labels) -> float:
         for threshold in np.unique(feature)[1:]:
             below, above = labels[feature < threshold], labels[feature >= threshold]
             if below.mean() <= above.mean():
-                best = min(best, (below.var() * len(below) + above.var() * len(above)) / len(labels))
+                squared_error = below.var() * len(below) + above.var() * len(above)
+                best = min(best, squared_error / len(labels))
     return best
 
 

@@ -33,7 +33,7 @@ def test_global_rank_spreads_exact_copies(spark):
 
 def test_running_total_equals_a_plain_window(spark, any_limits):
     rows = [
-        (None if i % 5 == 0 else "hot", None if i % 11 == 0 else x, y, None if i % 7 == 0 else i - 99)
+        ("hot" if i % 5 else None, x if i % 11 else None, y, i - 99 if i % 7 else None)
         for i, (x, y) in enumerate(cloud("hot", 400, 2))
     ]
     table = spark.createDataFrame(rows, "name string, x int, y int, amount int")

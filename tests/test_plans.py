@@ -7,17 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from orthant import settings
-from orthant.functions.keys import ordered_part
+from orthant.axes import Axis, as_axes
 from orthant.plans.joins import join_lookup
-from orthant.plans.portions import map_portions
-from orthant.plans.slabs import MAX_SLABS, cut_slabs, slab_count, with_slabs
+from orthant.plans.portions import Portions
+from orthant.plans.slabs import MAX_SLABS, Slabs, cut_slabs, slab_count, with_slabs
 from orthant.plans.workspace import CHECKPOINT_DIR, checkpoint_counted, scratch_path, shared_folder
 from tests.support import bag, configured, plan_of, size_limits
 
 
 def test_slabs_are_ordered_balanced_and_isolate_a_frequent_key(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 3 < 2, 0, id) x", "if(id % 3 < 1, 0, hash(id)) y")
-    (slabs,) = cut_slabs(rows, [[ordered_part(field) for field in rows.schema]], 30_000, 30)
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 < 2, 0, id) AS x", "if(id % 3 < 1, 0, hash(id)) AS y"
+    )
+    (slabs,) = cut_slabs(rows, [as_axes(["x", "y"])], 30_000, 30)
     key = F.struct("x", "y")
     found = sorted(
         with_slabs(rows, {"slab": slabs})
@@ -31,9 +33,19 @@ def test_slabs_are_ordered_balanced_and_isolate_a_frequent_key(spark):
     assert max(s.size for s in found if s.slab not in slabs.crowded) < 1500
 
 
+def test_stored_slabs_follow_sparks_order_for_text_nulls_and_nan(spark):
+    numbers = [None, float("nan"), float("inf"), 1.5, 0.0, -0.0, float("-inf")]
+    keys = [(name, x) for name in ("é", "b", "B", "", None) for x in numbers] * 4
+    rows = spark.createDataFrame(keys, "name string, x double")
+    (slabs,) = cut_slabs(rows, [[Axis("name"), Axis("x", minimize=True)]], len(keys), 100)
+    located = with_slabs(rows, {"slab": Slabs.from_bytes(slabs.to_bytes())})
+    in_order = located.distinct().orderBy("name", F.desc_nulls_first("x")).collect()
+    assert [row.slab for row in in_order] == slabs.crowded
+
+
 def test_number_of_slabs_follows_the_size_of_the_table(spark):
     assert slab_count(spark, 0) == 1
-    assert slab_count(spark, 10**11, prefer_at_most=50) == 10**11 // settings.task_rows(spark)
+    assert slab_count(spark, 10**11) == 10**11 // settings.task_rows(spark)
     assert slab_count(spark, 10**15) == MAX_SLABS
 
 
@@ -81,7 +93,7 @@ def test_a_long_list_is_worked_through_in_portions(spark, n, n_portions):
         sizes.append(portion.num_rows)
         return spark.range(100).where(F.col("id").isin(portion["id"].to_pylist()))
 
-    assert bag(map_portions(spark.range(n), 20, compute)) == bag(spark.range(n))
+    assert bag(Portions(spark.range(n), 20).map(compute)) == bag(spark.range(n))
     assert len(sizes) == n_portions
 
 

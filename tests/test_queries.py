@@ -1,28 +1,22 @@
 """Every ready-made query against the SQL that states its result."""
 
-import importlib
 import inspect
-import pkgutil
 
 import duckdb
 import pytest
 
-import orthant.queries
+from orthant.queries import all_queries
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import size_limits
 
 
-def _all_queries():
-    for entry in pkgutil.iter_modules(orthant.queries.__path__):
-        module = importlib.import_module(f"orthant.queries.{entry.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters) == ["spark", "folder"]
-            if takes_folder and not name.startswith("_"):
-                yield name, function, getattr(module, f"{name.upper()}_SQL", None)
+def _sql_of(query) -> str | None:
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
-WITH_SQL = [pytest.param(query, sql, id=name) for name, query, sql in _all_queries() if sql]
-WITHOUT_SQL = [pytest.param(query, id=name) for name, query, sql in _all_queries() if not sql]
+QUERIES = all_queries().items()
+WITH_SQL = [pytest.param(query, sql, id=name) for name, query in QUERIES if (sql := _sql_of(query))]
+WITHOUT_SQL = [pytest.param(query, id=name) for name, query in QUERIES if not _sql_of(query)]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +41,9 @@ def assert_matches_sql(spark, query, sql, folder):
     order = [(name, "ascending") for name in actual.column_names]
     for got, wanted in zip(actual.sort_by(order).columns, expected.sort_by(order).columns):
         if got.type == "double":
-            assert got.to_pylist() == pytest.approx(wanted.to_pylist(), rel=1e-10, nan_ok=True)
+            assert got.is_null() == wanted.is_null()
+            numbers = pytest.approx(wanted.drop_null().to_pylist(), rel=1e-10, nan_ok=True)
+            assert got.drop_null().to_pylist() == numbers
         else:
             assert got.to_pylist() == wanted.to_pylist()
 

@@ -1,15 +1,19 @@
 """Each streaming job ends with the same table, however its input is split and interrupted."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orthant.jobs.index import DominanceIndex
+from orthant.jobs.stores import PointStore
 from orthant.sources.csv_files import watch_text
 from orthant.sources.tables import SCHEMAS
+from orthant.sources.versioned import FIRST_LOAD
 from orthant.streaming import counts, fronts
 from orthant.streaming.job import StreamJob
-from orthant.streaming.replay import replay_table
+from orthant.streaming.replay import replay_stored
 from tests.awkward_tables import awkward_tables
 from tests.support import bag
 
@@ -22,7 +26,8 @@ def table(spark, name, rows=None):
 
 
 def answering(spark, stream, path):
-    return counts.answer_queries(stream, table(spark, "points_2d"), path, XY, ["dataset_id"])
+    index = DominanceIndex.build(f"{path}-index", table(spark, "points_2d"), XY, ["dataset_id"])
+    return counts.answer_queries(stream, index, path)
 
 
 def daily(_, stream, path):
@@ -102,7 +107,25 @@ def test_batches_order_and_restarts_change_nothing(spark, tmp_path, build, sourc
 
     job = restarted()
     assert bag(job.catch_up()) == expected != {}
-    assert job.table.labels() == ["batch-0", "batch-1", "batch-2"]
+    start = [FIRST_LOAD] if build is shortlist else []
+    assert job.table.labels() == [*start, "batch-0", "batch-1", "batch-2"]
+
+
+def test_the_shortlist_goes_back_to_all_points_only_if_it_loses_one(spark, tmp_path, monkeypatch):
+    full_reads, read = [], PointStore.read
+    monkeypatch.setattr(PointStore, "read", lambda store: full_reads.append(store) or read(store))
+    points = spark.createDataFrame([(i, i, i) for i in range(1, 6)], "point_id long, x int, y int")
+    inbox = Inbox(spark, tmp_path / "inbox", "point_changes")
+    job = fronts.current_skyband(inbox.stream, points, str(tmp_path / "out"), XY, 2)
+
+    def after(change_id, point_id, kind, place):
+        inbox.deliver([(change_id, point_id, kind, place, place, 1, datetime(2025, 6, 1))])
+        return bag(job.catch_up().select("point_id", "greater_count")), len(full_reads)
+
+    assert after(10, 1, "upsert", 9) == (bag([(1, 0), (5, 1)]), 0)
+    assert after(12, 4, "delete", None) == (bag([(1, 0), (5, 1)]), 0)
+    assert after(11, 4, "upsert", 20) == (bag([(1, 0), (5, 1)]), 0)
+    assert after(13, 1, "delete", None) == (bag([(5, 0), (3, 1)]), 1)
 
 
 def test_csv_ingest_takes_up_only_new_files(spark, tmp_path):
@@ -131,9 +154,11 @@ def test_a_late_point_rewrites_only_its_own_day(spark, tmp_path):
     assert [p.name for p in tmp_path.glob("days/*batch-1/day=*")] == [f"day={late[5].date()}"]
 
 
-def test_replay_delivers_every_row_once_in_several_batches(spark):
-    batches = []
-    stream = replay_table(spark.range(0, 100, 1, 1), 3)
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_files):
+    batches, path = [], str(tmp_path / "table")
+    spark.range(0, 100, 1, n_files).selectExpr("-id AS other", "id").write.parquet(path)
+    stream = replay_stored(spark.read.parquet(path).select("id"), path, 3)
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert len(batches) == 3
