@@ -24,9 +24,13 @@ def answer_queries(
     target: str,
     axes: Axes,
     by: Sequence[str] = (),
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Write each query, with its ``greater_count`` among the data, to a new Parquet table."""
-    queries, data = spark.read.parquet(queries_path), spark.read.parquet(data_path)
+    """Write each query, with its ``greater_count`` among the data, to a new Parquet table.
+
+    Only the given ``columns`` of the queries are read, carried through the shuffles and written.
+    """
+    queries, data = spark.read.parquet(queries_path).select(*columns), spark.read.parquet(data_path)
     return write_table(dominance_count(queries, axes, data=data, by=by), target)
 
 

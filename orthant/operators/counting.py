@@ -148,3 +148,18 @@ def top_dominating(rows: DataFrame, axes: Axes, k: int) -> DataFrame:
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
     best = counted.orderBy(*order).limit(k)
     return best.select(place, *axis_names(axes), "n_points", "smaller_count")
+
+
+def label_conflicts(rows: DataFrame, axes: Axes, label: str) -> DataFrame:
+    """Give each row with a boolean ``label`` its ``n_conflicts``: the verdicts that contradict it.
+
+    A rejected row should not be at least as good on every axis as an accepted one. Each such pair
+    counts for both rows, so the verdicts with the most conflicts are the first to check again.
+    """
+    accepted, rejected = rows.where(F.col(label)), rows.where(~F.col(label))
+
+    def conflicts(own: DataFrame, direction: Axes, opposite: DataFrame) -> DataFrame:
+        totals = {"n_conflicts": count_of()}
+        return aggregate_dominators(own, direction, totals, data=opposite, include_equal=True)
+
+    return conflicts(accepted, axes, rejected).union(conflicts(rejected, mirrored(axes), accepted))

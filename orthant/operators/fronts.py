@@ -1,105 +1,24 @@
-"""Measuring, comparing and summarising Pareto fronts, of any size."""
+"""Comparing and explaining Pareto fronts, of any size."""
 
-import itertools
-import math
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orthant import settings
-from orthant.axes import mirrored, placed, require_int_axes, strictly
-from orthant.functions.keys import major_of, pack
-from orthant.kernels.sweep import dominator_columns
-from orthant.operators.counting import dominance_count
-from orthant.operators.dominance import aggregate_dominators, max_of
-from orthant.operators.points import count_points, locations
-from orthant.operators.skyline import skyline_locations
-from orthant.plans.joins import join_lookup, union_all
+from orthant.axes import Axes, axis_names, require_int_axes
+from orthant.functions.keys import pack
+from orthant.operators.dominance import aggregate_dominators, max_of, min_of
+from orthant.operators.ordering import global_rank, running_total
+from orthant.operators.skyline import skyband_locations, skyline_locations
+from orthant.plans.joins import join_on
 from orthant.plans.portions import Portions
-from orthant.plans.tasks import map_tables
-from orthant.plans.workspace import checkpoint, checkpoint_counted
+from orthant.plans.workspace import checkpoint
 
 _RIVALS_PER_PASS = 256
 
 
-def hypervolume(rows: DataFrame, ranges: DataFrame, axes: Sequence[str], key: str) -> DataFrame:
-    """Per declared 3D range, the exact ``volume`` that its points dominate, and its share.
-
-    ``ranges`` has a row per ``key`` with ``<axis>_lo`` and ``<axis>_hi``. Incomplete and empty
-    ranges are left out. Points outside their range are ignored; the rest make up ``n_points``.
-    """
-    if len(axes) != 3:
-        raise ValueError(f"need three axes, got {list(axes)}")
-    require_int_axes(rows, axes)
-    bounds = [(F.col(axis), F.col(f"{axis}_lo"), F.col(f"{axis}_hi")) for axis in axes]
-    ranges = ranges.where(reduce(and_, [low < high for _, low, high in bounds])).select(
-        key, *[bound for _, *ends in bounds for bound in ends]
-    )
-    inside = join_lookup(rows.select(key, *axes), ranges, [key], "inner").where(
-        reduce(and_, [(low <= value) & (value < high) for value, low, high in bounds])
-    )
-    origin = [f"{axis}_lo" for axis in axes]
-    volumes = _front_volumes(skyline_locations(inside, axes, [key, *origin]), axes, key, origin)
-
-    whole = math.prod(high.cast("double") - low for _, low, high in bounds)
-    parts = [ranges.select(key, whole.alias("_whole")), count_points(inside, axes, [key]), volumes]
-    volume = F.coalesce(F.sum("volume").cast("double"), F.lit(0.0))
-    return (
-        union_all(parts)
-        .groupBy(key)
-        .agg(
-            F.coalesce(F.sum("n_points"), F.lit(0)).alias("n_points"),
-            volume.alias("volume"),
-            (volume / F.max("_whole")).alias("volume_share"),
-        )
-    )
-
-
-def _front_volumes(
-    front: DataFrame, axes: Sequence[str], key: str, origin: Sequence[str]
-) -> DataFrame:
-    """Signed boxes, three per front location, whose volumes add up to that of the whole front.
-
-    Cut at any height, the dominated space is a staircase. Its area is the rectangles at its outer
-    corners less those at its inner corners. Going down, each location adds one outer corner and an
-    inner one on either side, and a corner lasts until a location covers it. Both the neighbours and
-    the covering height are maxima over dominators, so no task has to walk along a front.
-    """
-    x, y, z = axes
-    # On a front no two locations share two coordinates, so these keys have no ties.
-    unique = checkpoint(
-        front.select(
-            key, *origin, pack(x, y).alias("_x"), pack(y, z).alias("_y"), pack(z, x).alias("_z")
-        )
-    )
-    sides = unique.selectExpr("*", "stack(2, 1, _y, _x, 2, _x, _y) AS (_side, _ahead, _across)")
-    neighbours = aggregate_dominators(
-        sides, ["_ahead", "_z"], {"_reach": max_of("_across")}, by=[key, "_side"]
-    )
-    inner = neighbours.withColumns(
-        {
-            "_x": F.expr("if(_side = 1, _reach, _x)"),
-            "_y": F.expr("if(_side = 2, _reach, _y)"),
-            "_sign": F.lit(-1),
-        }
-    ).select(*unique.columns, "_sign")
-    corners = checkpoint(unique.withColumn("_sign", F.lit(1)).unionByName(inner))
-    covering = {"_until": max_of(F.expr("if(_sign = 1, _z, NULL)"))}
-    lasting = aggregate_dominators(corners, strictly(["_x", "_y"]), covering, by=[key])
-
-    lows = [F.col(origin[0]), F.col(origin[1]), F.coalesce(major_of("_until"), origin[2])]
-    lengths = [
-        (major_of(high) - low).cast("decimal(10,0)") for high, low in zip(("_x", "_y", "_z"), lows)
-    ]
-    box = lengths[0] * lengths[1] * lengths[2]
-    return lasting.select(key, F.when(F.col("_sign") == 1, box).otherwise(-box).alias("volume"))
-
-
 def front_coverage(rows: DataFrame, x: str, y: str, key: str) -> DataFrame:
     """For each ordered pair of groups, how much of the front of ``other_id`` the ``key`` beats.
 
@@ -125,86 +44,57 @@ def front_coverage(rows: DataFrame, x: str, y: str, key: str) -> DataFrame:
     return pairs.withColumn("coverage", F.col("n_beaten") / F.col("n_front"))
 
 
-def thin_front(
-    rows: DataFrame, x: str, y: str, tolerance: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """Give each front location a representative that falls short of it by at most ``tolerance``.
+def front_dependents(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
+    """Each front location with ``n_points`` and ``n_dependents``, the points only it stands for.
 
-    The plane is tiled with squares of that size, and each square of the front that no other one
-    dominates supplies one representative. That is at most three times the fewest possible. A front
-    crosses a column or row of squares in at most ``tolerance + 1`` locations, which bounds the
-    windows.
+    A dependent is dominated by this location and by no other on the front. Front locations are
+    numbered, so that is the case where the lowest and the highest number above a point agree.
     """
-    if tolerance < 0:
-        raise ValueError(f"the tolerance can't be negative, got {tolerance}")
-    require_int_axes(rows, [x, y])
-    column, row = (Window.partitionBy(*by, F.floor(F.col(a) / (tolerance + 1))) for a in (x, y))
-    return (
-        skyline_locations(rows, [x, y], by)
-        .withColumn("_top", F.max_by(F.struct(x, y), y).over(column))
-        .withColumn("_chosen", F.max_by("_top", x).over(row))
-        .select(*by, x, y, *[F.col("_chosen")[axis].alias(f"rep_{axis}") for axis in (x, y)])
+    location = [*by, *axis_names(axes)]
+    front = global_rank(checkpoint(skyline_locations(rows, axes, by)), location, "_number")
+    above = {"_number": min_of("_number"), "_highest": max_of("_number")}
+    dependents = (
+        aggregate_dominators(rows.select(*location), axes, above, data=front, by=by)
+        .where("_number = _highest")
+        .groupBy("_number")
+        .agg(F.count("*").alias("n_dependents"))
     )
+    return front.join(dependents, "_number", "left").fillna(0, ["n_dependents"]).drop("_number")
 
 
-def representative_skyline(rows: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Pick ``k`` front locations in turn, each dominating the most points not yet dominated.
+def skyband_dominators(
+    rows: DataFrame, x: str, y: str, k: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """For each location that 1 to ``k - 1`` rows dominate, one row per location that does.
 
-    The result has ``pick``, the location, its ``gain`` and the running total ``covered``. Ties go
-    to the larger coordinates. Only the winner of each step is collected.
+    The dominator is given as ``by_<x>``, ``by_<y>`` and ``by_points``. Locations with the same
+    count never dominate each other, so they form a staircase. On each staircase, a location's
+    dominators are consecutive steps, from the first step that is not to its left. These few steps
+    are fetched by their number, which avoids joining the skyband with itself.
     """
-    require_int_axes(rows, axes)
-    front, size = checkpoint_counted(skyline_locations(rows, axes).select(*axes))
-    gains_among = _gain_counter(front, size, axes)
-    uncovered = placed(rows, axes).select(*axes, F.lit(1).alias("n_points"))
-
-    picks = []
-    while len(picks) < min(k, size):
-        gains = gains_among(uncovered).where("gain > 0")
-        best = gains.orderBy(*map(F.desc, ["gain", *axes])).first()
-        if best is None:
-            # With nothing left to gain, all further picks are decided by their coordinates.
-            rest = front.withColumn("gain", F.lit(0)).orderBy(*map(F.desc, axes))
-            picks += rest.take(k - len(picks))
-            break
-        picks.append(best)
-        escapes = reduce(or_, [F.col(axis) > best[axis] for axis in axes])
-        front, uncovered = front.where(escapes), uncovered.where(escapes)
-        if len(picks) == 1:
-            # The first pick takes the most points away, which makes all later scans small.
-            uncovered = checkpoint(locations(uncovered, axes))
-
-    covered = itertools.accumulate(pick.gain for pick in picks)
-    columns = {name: [pick[name] for pick in picks] for name in (*axes, "gain")}
-    result = pa.table({"pick": range(1, len(picks) + 1), **columns, "covered": list(covered)})
-    schema = T.StructType([T.StructField("pick", T.IntegerType()), *front.schema])
-    return rows.sparkSession.createDataFrame(
-        result, schema.add("gain", "long").add("covered", "long")
+    band = checkpoint(skyband_locations(rows, [x, y], k, by))
+    steps = band.withColumns({"_stair": F.col("greater_count"), "_is_step": F.lit(1)})
+    visits = band.where("greater_count > 0").withColumns(
+        {"_stair": F.expr("explode(sequence(0L, greater_count - 1))"), "_is_step": F.lit(0)}
     )
-
-
-def _gain_counter(
-    front: DataFrame, size: int, axes: Sequence[str]
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives each front location its ``gain``, the ``n_points`` that it dominates.
-
-    A front of bounded size is sent to the points, which then need no shuffle.
-    """
-    spark, below = front.sparkSession, mirrored(axes)
-    if size > settings.broadcast_rows(spark):
-        return lambda spots: dominance_count(
-            front, below, data=spots, weight="n_points", name="gain"
+    stair = [*by, "_stair"]
+    numbered = checkpoint(
+        running_total(
+            steps.unionByName(visits), [x, "_is_step"], {"_step": F.col("_is_step")}, stair
         )
-    candidates = front.toArrow()
-    schema = T.StructType([*front.schema, T.StructField("gain", T.LongType())])
-
-    def gains_in_chunk(spots: pa.Table) -> pa.Table:
-        both = pa.concat_tables([candidates, spots], promote_options="default")
-        (gains,) = dominator_columns(both, below, [], [("n_points", "sum")])
-        return candidates.append_column("gain", gains[:size])
-
-    def gains_among(spots: DataFrame) -> DataFrame:
-        partial_gains = map_tables(spots, gains_in_chunk, schema, settings.task_rows(spark))
-        return partial_gains.groupBy(*axes).agg(F.sum("gain").alias("gain"))
-
-    return gains_among
+    )
+    # A step on stair s has s dominators itself, which leaves room for at most count - s such steps.
+    wanted = numbered.where("_is_step = 0").withColumn(
+        "_step", F.expr("explode(sequence(_step + 1, _step + greater_count - _stair))")
+    )
+    offered = numbered.where("_is_step = 1").select(
+        *stair,
+        "_step",
+        F.col(x).alias(f"by_{x}"),
+        F.col(y).alias(f"by_{y}"),
+        F.col("n_points").alias("by_points"),
+    )
+    pairs = join_on(wanted, offered, [*stair, "_step"], "inner")
+    return pairs.where(F.col(f"by_{y}") >= F.col(y)).select(
+        *by, x, y, f"by_{x}", f"by_{y}", "by_points"
+    )

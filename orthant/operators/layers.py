@@ -9,6 +9,7 @@ grid, not the number of layers.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,40 @@ from orthant.kernels.ranks import dense_ranks
 from orthant.operators.points import locations
 from orthant.plans.joins import join_lookup, union_all
 from orthant.plans.layout import axis_orders
-from orthant.plans.slabs import MAX_SLABS, cut_slabs, with_slabs
+from orthant.plans.slabs import MAX_SLABS, cut_slabs, slab_count, with_slabs
 from orthant.plans.tasks import map_groups
-from orthant.plans.workspace import checkpoint, scratch_path
+from orthant.plans.workspace import checkpoint, checkpoint_counted, scratch_path
 
 # Blocks are numbered from the best corner; the extent is the last column and row of the group.
 _BLOCK = ["_column", "_row"]
 _EXTENT = ["_last_column", "_last_row"]
 
 
+class _Blocks(NamedTuple):
+    """Locations with their block and ``_wave``, and their axes as rising ``_x`` and ``_y``."""
+
+    rows: DataFrame
+    group: list[str]
+    n_waves: int
+    n_tasks: int
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a block."""
+        return [*self.group, *_BLOCK]
+
+    def in_wave(self, wave: int) -> DataFrame:
+        return self.rows.where(F.col("_wave") == wave).drop("_wave")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that each block lies in one partition."""
+        return rows.repartition(self.n_tasks, *self.key)
+
+
 def pareto_layers(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
     """Each location with its ``n_points`` and its ``layer``, where layer 1 is the front."""
-    layered, _, _ = _layered(rows, axes, by)
-    return layered.select(*by, *axis_names(axes), "n_points", "layer")
+    layered = _with_layers(_cut_into_blocks(rows, axes, by))
+    return layered.rows.select(*by, *axis_names(axes), "n_points", "layer")
 
 
 def longest_chain(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
@@ -44,111 +66,129 @@ def longest_chain(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFr
     Members have a ``step`` from 1 to ``chain_length``. Every location is dominated by one on the
     layer above it, so the chain starts on the deepest layer and climbs back through the waves.
     """
-    layered, group, n_waves = _layered(rows, axes, by)
-    if n_waves == 1:
-        layered = checkpoint(layered)
-    lengths = layered.groupBy(*group).agg(F.max("layer").alias("chain_length"))
-    tips = lengths.selectExpr("*", "struct(chain_length + 1 AS layer, NULL AS _x, NULL AS _y) _tip")
+    blocks = _with_layers(_cut_into_blocks(rows, axes, by))
+    if blocks.n_waves == 1:
+        blocks = blocks._replace(rows=checkpoint(blocks.rows))
+    group = blocks.group
+    # A chain's tip is its last member so far. It starts nowhere, below the deepest layer.
+    tips, n_groups = checkpoint_counted(
+        blocks.rows.groupBy(*group)
+        .agg(F.max("layer").alias("chain_length"))
+        .withColumn("_tip", F.expr("struct(chain_length + 1 AS layer, NULL AS _x, NULL AS _y)"))
+    )
 
     pieces = []
-    for wave in reversed(range(n_waves)):
-        reachable = join_lookup(layered.where(F.col("_wave") == wave), tips, group, "inner").where(
-            "_tip._x IS NULL OR (_x >= _tip._x AND _y >= _tip._y)"
-        )
-        piece = map_groups(reachable, [*group, *_BLOCK], _climb_block, reachable.schema)
+    for wave in reversed(range(blocks.n_waves)):
+        with_tip = join_lookup(blocks.in_wave(wave), tips, group, "inner", at_most=n_groups)
+        reachable = with_tip.where("_tip._x IS NULL OR (_x >= _tip._x AND _y >= _tip._y)")
+        climbs = map_groups(blocks.gather(reachable), blocks.key, _climb_block, reachable.schema)
         if wave > 0:
-            piece, tips = _keep_best_climb(checkpoint(piece), tips, group)
-        pieces.append(piece.drop("_tip"))
+            climbs = _highest_climbs(checkpoint(climbs), group, n_groups)
+            tips = checkpoint(_moved_tips(tips, climbs, group))
+        pieces.append(climbs.drop("_tip"))
     step = F.col("chain_length") - F.col("layer") + 1
     return union_all(pieces).select(*by, step.alias("step"), "chain_length", *axis_names(axes))
 
 
-def _keep_best_climb(
-    climbs: DataFrame, tips: DataFrame, group: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Several blocks of a wave may continue a chain; keep one, and move the chain's tip there."""
-    highest = F.min(F.struct("layer", "_column"))
-    best = climbs.groupBy(*group).agg(highest["_column"].alias("_column"))
-    kept = join_lookup(climbs, best, [*group, "_column"], "semi")
-    reached = kept.select(*group, "chain_length", F.struct("layer", "_x", "_y").alias("_tip"))
-    old_and_new = tips.unionByName(reached).groupBy(*group, "chain_length")
-    return kept, checkpoint(old_and_new.agg(F.min("_tip").alias("_tip")))
-
-
 def _climb_block(table: pa.Table) -> pa.Table:
     start = table["_tip"][0]["layer"].as_py() - 1
     x, y = dense_ranks(table["_x"]), dense_ranks(table["_y"])
     return table.take(pa.array(climb(x, y, table["layer"].to_numpy(), start), pa.int64()))
 
 
-def _layered(rows: DataFrame, axes: Axes, by: Sequence[str]) -> tuple[DataFrame, list[str], int]:
-    """The locations with their block, wave and layer; the group columns; the number of waves."""
+def _highest_climbs(climbs: DataFrame, group: list[str], n_groups: int) -> DataFrame:
+    """Several blocks of a wave may continue a group's chain; keep the one that gets highest."""
+    highest = F.min(F.struct("layer", "_column"))
+    best = climbs.groupBy(*group).agg(highest["_column"].alias("_column"))
+    return join_lookup(climbs, best, [*group, "_column"], "semi", at_most=n_groups)
+
+
+def _moved_tips(tips: DataFrame, climbs: DataFrame, group: list[str]) -> DataFrame:
+    reached = climbs.select(*group, "chain_length", F.struct("layer", "_x", "_y").alias("_tip"))
+    old_and_new = tips.unionByName(reached)
+    return old_and_new.groupBy(*group, "chain_length").agg(F.min("_tip").alias("_tip"))
+
+
+def _cut_into_blocks(rows: DataFrame, axes: Axes, by: Sequence[str]) -> _Blocks:
     axes = resolve_axes(rows, axes)
     if len(axes) != 2 or any(axis.strict for axis in axes):
         raise ValueError("layers need exactly two axes, neither of them strict")
     spark = rows.sparkSession
-    x, y = (as_number(rows.schema[a.name], a.minimize) for a in axes)
     group = list(by) or ["_everything"]
-    start = {"_x": x, "_y": y, "_kind": F.lit(POINT), "layer": F.lit(0).cast("bigint")}
-    spots = checkpoint(locations(rows if by else rows.withColumn(group[0], F.lit(0)), axes, group))
-    blocks, n_waves = _assign_blocks(spots.withColumns(start), group)
-    blocks = blocks.withColumn("_wave", F.col("_column") + F.col("_row"))
-    if n_waves == 1:
-        return _run_wave(blocks, group).where(F.col("_kind") == POINT), group, 1
+    grouped = rows if by else rows.withColumn(group[0], F.lit(0))
+    spots, n_spots = checkpoint_counted(locations(grouped, axes, group))
+    x, y = (as_number(rows.schema[axis.name], axis.minimize) for axis in axes)
+    spots = spots.withColumns({"_x": x, "_y": y})
 
-    waiting, done = scratch_path(spark, "blocks"), scratch_path(spark, "layers")
-    blocks.hint("rebalance", "_wave").write.partitionBy("_wave").parquet(waiting)
-    blocks = spark.read.schema(blocks.schema).parquet(waiting)
-    edges = blocks.drop("_wave").limit(0)
-    for wave in range(n_waves):
-        work = blocks.where(F.col("_wave") == wave).drop("_wave").unionByName(edges)
-        _run_wave(work, group).write.parquet(f"{done}/_wave={wave}")
-        edges = spark.read.schema(work.schema).parquet(f"{done}/_wave={wave}")
-        edges = edges.where(F.col("_kind") != POINT)
-    layered = spark.read.schema(blocks.schema).parquet(done)
-    return layered.where(F.col("_kind") == POINT), group, n_waves
-
-
-def _assign_blocks(spots: DataFrame, group: list[str]) -> tuple[DataFrame, int]:
-    """Cut the groups that exceed a task into the coarsest grid whose blocks don't."""
-    limit = settings.task_rows(spots.sparkSession)
-    single_block = {name: F.lit(0) for name in [*_BLOCK, *_EXTENT]}
-    oversized = spots.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
+    sizes = spots.groupBy(*group).agg(F.count("*").alias("_size"))
+    oversized = sizes.where(F.col("_size") > settings.task_rows(spark))
     n_groups, n_rows = oversized.agg(F.count("*"), F.sum("_size")).first()
+    single_block = {name: F.lit(0) for name in [*_BLOCK, *_EXTENT]}
     if n_groups == 0:
-        return spots.withColumns(single_block), 1
-
-    sized = join_lookup(spots, oversized, group)
-    small = sized.where("_size IS NULL").drop("_size").withColumns(single_block)
-    large = sized.where("_size IS NOT NULL").drop("_size")
+        blocks, n_waves = spots.withColumns(single_block), 1
+    else:
+        sized = join_lookup(spots, oversized, group)
+        small = sized.where("_size IS NULL").drop("_size").withColumns(single_block)
+        large = sized.where("_size IS NOT NULL").drop("_size")
+        gridded, n_waves = _coarsest_grid(large, group, n_groups, n_rows)
+        blocks = small.unionByName(gridded)
+    waved = blocks.withColumn("_wave", F.col("_column") + F.col("_row"))
+    return _Blocks(waved, group, n_waves, slab_count(spark, n_spots))
+
+
+def _coarsest_grid(
+    spots: DataFrame, group: list[str], n_groups: int, n_rows: int
+) -> tuple[DataFrame, int]:
+    """Cut large groups ever finer until each block fits in a task; also returns the waves."""
+    limit = settings.task_rows(spots.sparkSession)
     keys = axis_orders(as_axes(["_x", "_y"]), group)
-    n_slabs = math.ceil(math.sqrt(2 * n_groups * n_rows / limit))
+    # Evenly spread points would fill the blocks of this first grid by half.
+    n_slabs = min(math.ceil(math.sqrt(2 * n_groups * n_rows / limit)), MAX_SLABS)
     while True:
-        n_slabs = min(n_slabs, MAX_SLABS)
-        cut = with_slabs(large, dict(zip(_BLOCK, cut_slabs(large, keys, n_rows, n_slabs))))
+        cut = with_slabs(spots, dict(zip(_BLOCK, cut_slabs(spots, keys, n_rows, n_slabs))))
         sizes = checkpoint(cut.groupBy(*group, *_BLOCK).agg(F.count("*").alias("_size")))
         if n_slabs == MAX_SLABS or sizes.agg(F.max("_size")).first()[0] <= limit:
             break
-        n_slabs *= 2
+        n_slabs = min(2 * n_slabs, MAX_SLABS)
 
+    best = {name: f"_best{name}" for name in _BLOCK}
     corners = sizes.groupBy(*group).agg(
-        *[F.max(name).alias(f"_best{name}") for name in _BLOCK],
+        *[F.max(name).alias(best[name]) for name in _BLOCK],
         *[(F.max(name) - F.min(name)).alias(last) for name, last in zip(_BLOCK, _EXTENT)],
     )
-    from_corner = {name: F.col(f"_best{name}") - F.col(name) for name in _BLOCK}
-    gridded = join_lookup(cut, corners, group).withColumns(from_corner).select(*small.columns)
+    from_corner = {name: F.col(best[name]) - F.col(name) for name in _BLOCK}
+    gridded = join_lookup(cut, corners, group, at_most=n_groups).withColumns(from_corner)
     n_waves = corners.selectExpr("max(_last_column + _last_row) + 1").first()[0]
-    return small.unionByName(gridded), n_waves
+    return gridded.drop(*best.values()), n_waves
+
+
+def _with_layers(blocks: _Blocks) -> _Blocks:
+    """Add ``layer``. With several waves, each reads just its own blocks from a stored table."""
+    unlayered = blocks.rows.withColumns({"_kind": F.lit(POINT), "layer": F.lit(0).cast("bigint")})
+    is_point = F.col("_kind") == POINT
+    if blocks.n_waves == 1:
+        return blocks._replace(rows=_run_wave(unlayered, blocks).where(is_point))
+
+    spark = unlayered.sparkSession
+    waiting, done = scratch_path(spark, "blocks"), scratch_path(spark, "layers")
+    blocks.gather(unlayered).write.partitionBy("_wave").parquet(waiting)
+    blocks = blocks._replace(rows=spark.read.schema(unlayered.schema).parquet(waiting))
+    edges = blocks.in_wave(0).limit(0)
+    for wave in range(blocks.n_waves):
+        work = blocks.in_wave(wave).unionByName(edges)
+        _run_wave(work, blocks).write.parquet(f"{done}/_wave={wave}")
+        edges = spark.read.schema(work.schema).parquet(f"{done}/_wave={wave}").where(~is_point)
+    return blocks._replace(rows=spark.read.schema(unlayered.schema).parquet(done).where(is_point))
 
 
-def _run_wave(work: DataFrame, group: list[str]) -> DataFrame:
+def _run_wave(work: DataFrame, blocks: _Blocks) -> DataFrame:
     """Layer the points of each block, and address what crosses its edges to its neighbours."""
     kind = F.col("_kind")
     moves = {
         "_column": F.col("_column") + kind.isin(RIGHT_EDGE, OUTSIDE).cast("int"),
         "_row": F.col("_row") + (kind == TOP_EDGE).cast("int"),
     }
-    layered = map_groups(work, [*group, *_BLOCK], _layer_block, work.schema)
+    layered = map_groups(blocks.gather(work), blocks.key, _layer_block, work.schema)
     return layered.withColumns(moves).where("_column <= _last_column AND _row <= _last_row")
 
 

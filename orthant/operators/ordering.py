@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from orthant.axes import Axes, as_axes, axis_names, placed, require_columns, resolve_axes
 from orthant.functions.keys import quoted
 from orthant.plans.joins import join_lookup, join_on, union_all
-from orthant.plans.slabs import Slabs, crowded_rows, cut_slabs, slab_count, with_slabs
+from orthant.plans.slabs import (
+    Slabs,
+    crowded_rows,
+    cut_slabs,
+    repartition_in_order,
+    slab_count,
+    with_slabs,
+)
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
@@ -29,11 +36,9 @@ def global_rank(rows: DataFrame, order_by: Order, name: str = "rank") -> DataFra
 
 def rank_and_count(rows: DataFrame, order_by: Order, name: str = "rank") -> tuple[DataFrame, int]:
     """``global_rank`` together with the number of rows, which it learns on the way."""
-    # The source partition breaks ties, so that even exact copies are spread over several ranges.
+    # Storing the ranges fixes them, so that their sizes hold for the rows that are read back.
     ranged = checkpoint(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_source")
-        .drop("_source")
+        repartition_in_order(rows, order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_row", F.monotonically_increasing_id())
     )

@@ -6,29 +6,21 @@ operator, which keeps these jobs safe even when nearly every row is on the front
 """
 
 import itertools
-import math
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orthant import settings
-from orthant.axes import Axes, Axis, axis_names, placed, require_int_axes, resolve_axes, strictly
+from orthant.axes import Axes, axis_names, placed, resolve_axes, strictly
 from orthant.functions.keys import as_number
-from orthant.kernels.fronts import closest_matches, front_numbers, in_band
+from orthant.kernels.fronts import in_band
 from orthant.kernels.ranks import rank_table
 from orthant.operators.counting import dominance_count
-from orthant.operators.ordering import running_total
 from orthant.operators.points import locations
-from orthant.plans.joins import join_lookup, join_on, union_all
-from orthant.plans.portions import Portions
 from orthant.plans.tasks import map_tables
-from orthant.plans.workspace import checkpoint, checkpoint_counted
-
-_TARGETS_PER_PASS = 10_000
+from orthant.plans.workspace import checkpoint
 
 
 def prune_beaten(rows: DataFrame, axes: Axes, k: int = 1, by: Sequence[str] = ()) -> DataFrame:
@@ -97,134 +89,3 @@ def subspace_skylines(rows: DataFrame, axes: Axes) -> DataFrame:
     return unbeaten.groupBy(*names).agg(
         *[F.bool_or(F.col("_subspace") == flag).alias(flag) for flag in subspaces]
     )
-
-
-def dynamic_skyline(
-    targets: DataFrame, rows: DataFrame, axes: Sequence[str], target_id: str
-) -> DataFrame:
-    """For each target, the locations that no location beats in closeness on every axis.
-
-    The result has ``target_id`` (which must be unique), the location, its distances ``d<axis>``
-    and ``n_points``. Targets are sent to the data in bounded portions, and only each chunk's best
-    matches leave the task.
-    """
-    require_int_axes(targets, axes)
-    require_int_axes(rows, axes)
-    gaps = [f"d{axis}" for axis in axes]
-    points = placed(rows, axes).select(*axes)
-    added = [T.StructField(name, T.LongType()) for name in (*gaps, "n_points")]
-    schema = T.StructType([targets.schema[target_id], *points.schema, *added])
-
-    def match_portion(portion: pa.Table) -> DataFrame:
-        def match(table: pa.Table) -> pa.Table:
-            spots = table.group_by(list(axes)).aggregate([([], "count_all")])
-            places, wanted = _coordinates(spots, axes), _coordinates(portion, axes)
-            found = list(closest_matches(places, wanted))
-            target = np.repeat(np.arange(len(found)), [len(matches) for matches in found])
-            spot = np.concatenate([np.empty(0, np.int64), *found])
-            matched = spots.take(spot)
-            columns = [
-                portion[target_id].take(target),
-                *[matched[axis] for axis in axes],
-                *np.abs(places[spot] - wanted[target]).T,
-                matched["count_all"],
-            ]
-            return pa.table(columns, names=schema.names)
-
-        return map_tables(points, match, schema, settings.task_rows(rows.sparkSession))
-
-    wanted_places = placed(targets, axes).select(target_id, *axes)
-    candidates = (
-        Portions(wanted_places, _TARGETS_PER_PASS)
-        .map(match_portion)
-        .groupBy(target_id, *axes, *gaps)
-        .agg(F.sum("n_points").alias("n_points"))
-    )
-    return skyline(candidates, [Axis(gap, minimize=True) for gap in gaps], [target_id])
-
-
-def _coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[axis].to_numpy().astype(np.int64) for axis in axes])
-
-
-def first_fronts(rows: DataFrame, axes: Axes, depth: int, by: Sequence[str] = ()) -> DataFrame:
-    """The locations on the first ``depth`` Pareto fronts, with ``n_points`` and their ``front``.
-
-    A location lies at least as deep in the whole table as in any part of it, so parts are thinned
-    out and merged for as long as that pays. If what remains fits in a task, that task numbers the
-    fronts; otherwise they are peeled off one by one as distributed skylines.
-    """
-    if depth < 1:
-        raise ValueError(f"depth must be at least 1, got {depth}")
-    spark = rows.sparkSession
-    axes = resolve_axes(rows, axes)
-    keys = [*by, *axis_names(axes)]
-    limit = settings.task_rows(spark)
-
-    def number_fronts(table: pa.Table) -> pa.Table:
-        fronts = front_numbers(*rank_table(table, axes, by), depth)
-        return table.append_column("front", pa.array(fronts)).filter(fronts > 0)
-
-    def shallow(spots: DataFrame, chunk_rows: int | None) -> DataFrame:
-        schema = T.StructType([*spots.schema, T.StructField("front", T.IntegerType())])
-        return map_tables(spots, number_fronts, schema, chunk_rows)
-
-    spots, size = checkpoint_counted(locations(rows, axes, by))
-    while True:
-        n_parts = max(math.ceil(size / limit), spark.sparkContext.defaultParallelism)
-        thinned = shallow(spots.repartition(n_parts, *keys), limit).drop("front")
-        before, (spots, size) = size, checkpoint_counted(thinned)
-        if size <= limit:
-            return shallow(spots.coalesce(1), None)
-        if 2 * size > before:
-            return _peel_fronts(spots, axes, depth, by)
-
-
-def _peel_fronts(spots: DataFrame, axes: list[Axis], depth: int, by: Sequence[str]) -> DataFrame:
-    keys = [*by, *axis_names(axes)]
-    fronts = []
-    for number in range(1, depth + 1):
-        front = checkpoint(skyline(spots, axes, by))
-        fronts.append(front.withColumn("front", F.lit(number)))
-        spots, size = checkpoint_counted(join_lookup(spots, front.select(*keys), keys, "anti"))
-        if size == 0:
-            break
-    return union_all(fronts)
-
-
-def skyband_dominators(
-    rows: DataFrame, x: str, y: str, k: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """For each location that 1 to ``k - 1`` rows dominate, one row per location that does.
-
-    The dominator is given as ``by_<x>``, ``by_<y>`` and ``by_points``. Locations with the same
-    count never dominate each other, so they form a staircase. On each staircase, a location's
-    dominators are consecutive steps, from the first step that is not to its left. These few steps
-    are fetched by their number, which avoids joining the skyband with itself.
-    """
-    band = checkpoint(skyband_locations(rows, [x, y], k, by))
-    steps = band.withColumns({"_stair": F.col("greater_count"), "_is_step": F.lit(1)})
-    visits = band.where("greater_count > 0").withColumns(
-        {"_stair": F.expr("explode(sequence(0L, greater_count - 1))"), "_is_step": F.lit(0)}
-    )
-    stair = [*by, "_stair"]
-    numbered = checkpoint(
-        running_total(
-            steps.unionByName(visits), [x, "_is_step"], {"_step": F.col("_is_step")}, stair
-        )
-    )
-    # A step on stair s has s dominators itself, which leaves room for at most count - s such steps.
-    wanted = numbered.where("_is_step = 0").withColumn(
-        "_step", F.expr("explode(sequence(_step + 1, _step + greater_count - _stair))")
-    )
-    offered = numbered.where("_is_step = 1").select(
-        *stair,
-        "_step",
-        F.col(x).alias(f"by_{x}"),
-        F.col(y).alias(f"by_{y}"),
-        F.col("n_points").alias("by_points"),
-    )
-    pairs = join_on(wanted, offered, [*stair, "_step"], "inner")
-    return pairs.where(F.col(f"by_{y}") >= F.col(y)).select(
-        *by, x, y, f"by_{x}", f"by_{y}", "by_points"
-    )

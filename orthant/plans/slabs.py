@@ -121,6 +121,15 @@ def slab_count(spark: SparkSession, n_rows: int) -> int:
     return max(useful, slabs_needed(spark, n_rows))
 
 
+def repartition_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Range-partition ``rows`` into pieces of slab size, for a result that is used only once."""
+    spark = rows.sparkSession
+    n_ranges = max(slab_count(spark, rows.count()), spark.sparkContext.defaultParallelism)
+    # The source partition breaks ties, so that even exact copies are spread over several ranges.
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    return marked.repartitionByRange(n_ranges, *order_by, "_source").drop("_source")
+
+
 def sample_keys(rows: DataFrame, keys: Sequence[SortKey], n_rows: int, size: int) -> pa.Table:
     """The key columns of about ``size`` random rows out of the ``n_rows`` of ``rows``."""
     fraction = min(size, MAX_SAMPLE_ROWS, n_rows) / max(n_rows, 1)

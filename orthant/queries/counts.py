@@ -83,7 +83,7 @@ def _answered(
     spark: SparkSession, folder: str, queries: str, data: str, axes: tuple[str, ...]
 ) -> DataFrame:
     paths = table_path(folder, queries), table_path(folder, data), scratch_path(spark, "answers")
-    return answer_queries(spark, *paths, axes).select("query_id", *axes, "greater_count")
+    return answer_queries(spark, *paths, axes, columns=["query_id", *axes])
 
 
 def dominance_count_against(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,6 +282,22 @@ QUALIFY place <= 100
 """
 
 
+def label_conflicts_3d(spark: SparkSession, folder: str) -> DataFrame:
+    """For each reviewed 3D point, how many other verdicts contradict its own."""
+    points = read_table(spark, folder, "points_3d", "point_id", *XYZ, "accepted")
+    return counting.label_conflicts(points, XYZ, "accepted")
+
+
+LABEL_CONFLICTS_3D_SQL = f"""
+WITH {POINTS_3D}
+SELECT point_id, x, y, z, accepted, if(accepted,
+    (SELECT count(*) FROM p d WHERE NOT d.accepted AND d.x >= q.x AND d.y >= q.y AND d.z >= q.z),
+    (SELECT count(*) FROM p d WHERE d.accepted AND d.x <= q.x AND d.y <= q.y AND d.z <= q.z)
+) AS n_conflicts
+FROM p q WHERE accepted IS NOT NULL
+"""
+
+
 def orders_dominance(spark: SparkSession, folder: str) -> DataFrame:
     """For each order, the other orders that are at least as recent and at least as large."""
     orders = read_table(spark, folder, "orders").select(

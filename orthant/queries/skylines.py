@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orthant.operators import fronts, layers, skyline, temporal
+from orthant.operators import fronts, layers, representatives, skyline, temporal
+from orthant.operators.best_matches import best_matches
+from orthant.operators.first_fronts import first_fronts
+from orthant.operators.hypervolume import hypervolume
 from orthant.queries.counts import DOMINANCE_COUNT_3D_SQL
 from orthant.queries.definitions import (
     BEATS_2D,
@@ -54,7 +57,7 @@ SKYBAND_3D_SQL = f"FROM ({DOMINANCE_COUNT_3D_SQL}) WHERE greater_count < 10"
 
 def skyband_dominators(spark: SparkSession, folder: str) -> DataFrame:
     """For the 2D locations that one to nine points of their data set beat, which ones do."""
-    return skyline.skyband_dominators(read_table(spark, folder, "points_2d"), *XY, 10, _BY_DATASET)
+    return fronts.skyband_dominators(read_table(spark, folder, "points_2d"), *XY, 10, _BY_DATASET)
 
 
 SKYBAND_DOMINATORS_SQL = f"""
@@ -87,7 +90,7 @@ WHERE in_xy OR in_xz OR in_yz OR in_xyz
 def dynamic_skyline(spark: SparkSession, folder: str) -> DataFrame:
     """For each probe, the 2D locations that no other beats in closeness on both axes."""
     probes, points = (read_table(spark, folder, name) for name in ("probe_points", "points_2d"))
-    return skyline.dynamic_skyline(probes, points, XY, "probe_id")
+    return best_matches(probes, points, XY, "probe_id")
 
 
 DYNAMIC_SKYLINE_SQL = f"""
@@ -124,7 +127,7 @@ WHERE left_at IS NULL OR left_at > joined_at
 
 def first_fronts_3d(spark: SparkSession, folder: str) -> DataFrame:
     """The locations on the top ten fronts of the whole 3D table."""
-    return skyline.first_fronts(read_table(spark, folder, "points_3d"), XYZ, 10)
+    return first_fronts(read_table(spark, folder, "points_3d"), XYZ, 10)
 
 
 FIRST_FRONTS_3D_SQL = f"""
@@ -152,7 +155,7 @@ def longest_chain(spark: SparkSession, folder: str) -> DataFrame:
 def hypervolume_3d(spark: SparkSession, folder: str) -> DataFrame:
     """Score each 3D data set by the volume of its declared range that its points dominate."""
     points, register = (read_table(spark, folder, name) for name in ("points_3d", "datasets"))
-    return fronts.hypervolume(points, register, XYZ, "dataset_id")
+    return hypervolume(points, register, XYZ, "dataset_id")
 
 
 def dataset_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,11 +176,28 @@ GROUP BY ALL
 """
 
 
+def front_dependents_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """For each location on a 2D data set's front, the points that no other front location beats."""
+    return fronts.front_dependents(read_table(spark, folder, "points_2d"), XY, _BY_DATASET)
+
+
+FRONT_DEPENDENTS_2D_SQL = f"""
+WITH {FRONTS_2D},
+dependents AS (
+    FROM p q WHERE (SELECT count(*) FROM f d WHERE d.dataset_id = q.dataset_id AND {BEATS_2D}) = 1
+)
+SELECT dataset_id, x, y, n_points,
+    (SELECT count(*) FROM dependents q WHERE d.dataset_id = q.dataset_id AND {BEATS_2D})
+        AS n_dependents
+FROM f d
+"""
+
+
 def representative_skyline(spark: SparkSession, folder: str) -> DataFrame:
     """The 3D front summed up in ten locations that together beat the most points."""
-    return fronts.representative_skyline(read_table(spark, folder, "points_3d"), XYZ, 10)
+    return representatives.representative_skyline(read_table(spark, folder, "points_3d"), XYZ, 10)
 
 
 def approx_skyline_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Each 2D data set's front thinned to representatives that fall short by at most 200."""
-    return fronts.thin_front(read_table(spark, folder, "points_2d"), *XY, 200, _BY_DATASET)
+    return representatives.thin_front(read_table(spark, folder, "points_2d"), *XY, 200, _BY_DATASET)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orthant.operators.csv_lines import ID_HEADER, OK, first_lines, with_layout, with_points
 from orthant.plans.joins import join_lookup
-from orthant.plans.slabs import slab_count
+from orthant.plans.slabs import repartition_in_order, slab_count
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 from orthant.sources import filesystem
 
@@ -197,8 +197,9 @@ def publish_datasets(
         published = spark.createDataFrame(pa.table({"_name": present}))
         named = points.withColumn("_name", F.col(key).cast("string"))
         points = join_lookup(named, published, ["_name"], "anti", at_most=len(present))
-    rows = points.select(key, F.col("point_id").alias(ID_HEADER), *axes).hint("rebalance", key)
-    rows.write.partitionBy(key).csv(folder, mode="append", header=True)
+    rows = points.select(key, F.col("point_id").alias(ID_HEADER), *axes)
+    spread = repartition_in_order(rows, rows.columns)
+    spread.write.partitionBy(key).csv(folder, mode="append", header=True)
     return present
 
 

@@ -6,6 +6,8 @@ import pytest
 from orthant import build_session
 from tests.support import size_limits
 
+pytest.register_assert_rewrite("tests.guarantees", "tests.query_checks")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

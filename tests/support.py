@@ -1,10 +1,9 @@
-"""Small inputs, brute-force answers and comparisons for the tests."""
+"""Small inputs, settings and comparisons for the tests."""
 
 import random
 from collections import Counter
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from orthant import settings
@@ -45,34 +44,6 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-def dominates(d, q) -> bool:
-    return all(a >= b for a, b in zip(d, q)) and tuple(d) != tuple(q)
-
-
-def greater_count(q, points) -> int:
-    return sum(dominates(d, q) for d in points)
-
-
-def true_counts(queries, points) -> np.ndarray:
-    """``greater_count`` of each query, fast enough for tens of thousands of points."""
-    columns = np.array(points).T.copy()
-    copies = Counter(points)
-    at_least = [np.count_nonzero((columns >= np.array(q)[:, None]).all(axis=0)) for q in queries]
-    return np.array(at_least) - [copies[q] for q in queries]
-
-
-def front(points) -> set:
-    return {q for q in set(points) if not any(dominates(d, q) for d in points)}
-
-
-def layers(points) -> dict:
-    """Each distinct point's layer: one more than the deepest of its dominators."""
-    found = {}
-    for q in sorted(set(points), reverse=True):
-        found[q] = 1 + max((layer for d, layer in found.items() if dominates(d, q)), default=0)
-    return found
-
-
 SHAPES = ("uniform", "ties", "rising", "falling", "hot", "extremes")
 
 

@@ -1,6 +1,5 @@
 """Reading, checking, writing and generating CSV files. All corrupt lines are made up."""
 
-import math
 from collections import Counter
 
 import pytest
@@ -15,6 +14,7 @@ from orthant.sources.csv_files import (
     write_points_csv,
 )
 from orthant.sources.generate import COARSE_SPACE, PLANE, generate_points
+from tests.guarantees import assert_uniform_points
 from tests.support import INT_MAX, INT_MIN, bag, configured
 
 XY = ["x", "y"]
@@ -115,14 +115,7 @@ def test_an_existing_target_is_left_untouched(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize("bounds", [PLANE, COARSE_SPACE], ids=["plane", "space"])
 def test_generated_points_are_uniform_and_independent(spark, bounds):
-    n, (low, high) = 50_000, bounds["x"]
-    rows = generate_points(spark, n, bounds, seed=1).collect()
-    assert sorted(row.point_id for row in rows) == list(range(1, n + 1))
-    assert all(low <= value < high for row in rows for value in row[1:])
-    cells = Counter(tuple((value - low) * 5 // (high - low) for value in row[1:]) for row in rows)
-    fair = n / 5 ** len(bounds)
-    assert len(cells) == 5 ** len(bounds)
-    assert all(abs(size - fair) <= 5 * math.sqrt(fair) for size in cells.values())
+    assert_uniform_points(generate_points(spark, 50_000, bounds, seed=1).collect(), 50_000, bounds)
 
 
 def test_generated_points_depend_on_seed_and_id_only(spark):

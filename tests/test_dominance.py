@@ -10,14 +10,13 @@ from orthant import Axis, aggregate_dominators, dominance_count, max_of, min_of,
 from orthant.axes import strictly
 from orthant.operators.audit import compare_counts, pairwise_count
 from orthant.sources.generate import COARSE_SPACE, PLANE, generate_points
+from tests.brute_force import dominates, greater_count
 from tests.support import (
     all_shapes,
     bag,
     cloud,
     clouds_table,
     configured,
-    dominates,
-    greater_count,
     plan_of,
     points_table,
     size_limits,

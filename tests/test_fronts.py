@@ -1,29 +1,19 @@
 """Skylines, layers and the measures on fronts, against brute force."""
 
 import itertools
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 
-import numpy as np
 import pytest
 
 from orthant import Axis, pareto_layers, skyband, skyline
-from orthant.operators.fronts import hypervolume, representative_skyline, thin_front
+from orthant.operators.first_fronts import first_fronts
+from orthant.operators.fronts import skyband_dominators
+from orthant.operators.hypervolume import hypervolume
 from orthant.operators.layers import longest_chain
-from orthant.operators.skyline import first_fronts, skyband_dominators
-from tests.support import (
-    INT_MAX,
-    INT_MIN,
-    all_shapes,
-    bag,
-    cloud,
-    clouds_table,
-    dominates,
-    front,
-    greater_count,
-    layers,
-    points_table,
-)
+from orthant.operators.representatives import representative_skyline, thin_front
+from tests import guarantees
+from tests.brute_force import dominates, greater_count, greedy_picks, layers
+from tests.support import INT_MAX, INT_MIN, all_shapes, bag, cloud, clouds_table, points_table
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 
@@ -71,11 +61,7 @@ def test_first_fronts(spark, any_limits, shape, depth):
 def test_layers_of_every_shape(spark, any_limits):
     clouds = all_shapes(90, 2) | {None: cloud("uniform", 300, 2, seed=1), "single": [(1, 1)]}
     found = pareto_layers(with_unplaced_rows(clouds_table(spark, clouds)), XY, ["shape"])
-    assert bag(found) == bag(
-        (shape, *q, points.count(q), layer)
-        for shape, points in clouds.items()
-        for q, layer in layers(points).items()
-    )
+    guarantees.assert_layers(found.collect(), clouds)
 
 
 def test_layers_of_a_whole_lattice_with_a_minimized_axis(spark, tight_limits):
@@ -88,32 +74,7 @@ def test_longest_chain_is_a_chain_and_as_long_as_there_are_layers(spark, any_lim
     lattice = list(itertools.product(range(9), repeat=2))
     clouds = all_shapes(90, 2) | {None: cloud("uniform", 300, 2, seed=1), "lattice": lattice}
     table = with_unplaced_rows(clouds_table(spark, clouds))
-    chains = defaultdict(list)
-    for row in longest_chain(table, XY, ["shape"]).collect():
-        chains[row.shape].append((row.step, row.chain_length, (row.x, row.y)))
-
-    assert chains.keys() == clouds.keys()
-    for shape, points in clouds.items():
-        steps, lengths, members = zip(*sorted(chains[shape]))
-        longest = max(layers(points).values())
-        assert steps == tuple(range(1, longest + 1))
-        assert set(lengths) == {longest}
-        assert set(members) <= set(points)
-        assert all(dominates(upper, lower) for lower, upper in itertools.pairwise(members))
-
-
-def _union_volume(points, origin) -> int:
-    """Add up, cell by cell, the part of the plane's grid that each height covers."""
-    xs, ys = (sorted({origin[i], *[point[i] for point in points]}) for i in (0, 1))
-
-    def height(x, y):
-        return max((p[2] - origin[2] for p in points if p[0] >= x and p[1] >= y), default=0)
-
-    return sum(
-        (x - left) * (y - low) * height(x, y)
-        for left, x in itertools.pairwise(xs)
-        for low, y in itertools.pairwise(ys)
-    )
+    guarantees.assert_longest_chains(longest_chain(table, XY, ["shape"]).collect(), clouds)
 
 
 def test_hypervolume_is_the_volume_of_the_union_of_boxes(spark, any_limits):
@@ -128,39 +89,15 @@ def test_hypervolume_is_the_volume_of_the_union_of_boxes(spark, any_limits):
         "shape string, x_lo int, x_hi int, y_lo int, y_hi int, z_lo int, z_hi int",
     )
     table = with_unplaced_rows(clouds_table(spark, clouds))
-    found = {row[0]: row[1:] for row in hypervolume(table, register, XYZ, "shape").collect()}
-
-    assert found.keys() == declared.keys()
-    for shape, bounds in declared.items():
-        ranges = [range(low, high) for low, high in zip(bounds[::2], bounds[1::2])]
-        inside = [p for p in clouds.get(shape, []) if all(v in r for v, r in zip(p, ranges))]
-        volume = _union_volume(inside, bounds[::2])
-        assert found[shape][:2] == (len(inside), float(volume))
-        assert found[shape][2] == pytest.approx(volume / math.prod(map(len, ranges)))
+    found = hypervolume(table, register, XYZ, "shape").collect()
+    guarantees.assert_hypervolumes(found, clouds, declared)
 
 
 @pytest.mark.parametrize(("shape", "k"), [("hot", 4), ("falling", 3), ("rising", 10)])
 def test_representatives_are_picked_greedily(spark, any_limits, shape, k):
     points = cloud(shape, 80, 3) + [(INT_MAX, INT_MIN, INT_MIN), (INT_MIN, INT_MAX, INT_MIN)]
-    candidates, uncovered, expected = front(points), points, []
-    while candidates and len(expected) < k:
-        gain, best = max((sum(dominates(c, p) for p in uncovered), c) for c in candidates)
-        candidates.remove(best)
-        uncovered = [p for p in uncovered if not dominates(best, p)]
-        expected.append((len(expected) + 1, *best, gain, len(points) - len(uncovered)))
     found = representative_skyline(with_unplaced_rows(points_table(spark, points)), XYZ, k)
-    assert bag(found) == bag(expected)
-
-
-def _fewest_representatives(staircase, tolerance) -> int:
-    """Walk from left to right, always taking the last step that still serves the first unserved."""
-    steps = np.array(sorted(staircase))
-    unserved, used = steps, 0
-    while len(unserved):
-        chosen = steps[(steps >= unserved[0] - tolerance).all(axis=1)][-1]
-        unserved = unserved[(chosen < unserved - tolerance).any(axis=1)]
-        used += 1
-    return used
+    assert bag(found) == bag(greedy_picks(points, k))
 
 
 @pytest.mark.parametrize("tolerance", [0, 40, 200])
@@ -169,10 +106,4 @@ def test_thinned_front_is_close_and_nearly_minimal(spark, tolerance):
     clouds = all_shapes(300, 2) | {"elbow": elbow}
     table = with_unplaced_rows(clouds_table(spark, clouds))
     found = thin_front(table, "x", "y", tolerance, ["shape"]).collect()
-    for shape, points in clouds.items():
-        rows = [row for row in found if row.shape == shape]
-        chosen = {(row.rep_x, row.rep_y) for row in rows}
-        assert bag((row.x, row.y) for row in rows) == bag(front(points))
-        assert chosen <= front(points)
-        assert all(r.rep_x >= r.x - tolerance and r.rep_y >= r.y - tolerance for r in rows)
-        assert len(chosen) <= 3 * _fewest_representatives(front(points), tolerance)
+    guarantees.assert_thinned_fronts(found, clouds, tolerance)

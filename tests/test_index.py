@@ -5,16 +5,8 @@ import pytest
 from orthant import Axis
 from orthant.jobs import index as index_module
 from orthant.jobs.index import DominanceIndex
-from tests.support import (
-    all_shapes,
-    bag,
-    cloud,
-    clouds_table,
-    greater_count,
-    plan_of,
-    points_table,
-    size_limits,
-)
+from tests.brute_force import greater_count
+from tests.support import all_shapes, bag, cloud, clouds_table, plan_of, points_table, size_limits
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 

@@ -13,7 +13,8 @@ from orthant.jobs import answering, csv_counts
 from orthant.jobs.stores import CountStore, PointStore
 from orthant.sources.tables import SCHEMAS
 from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
-from tests.support import bag, cloud, greater_count, points_table
+from tests.brute_force import greater_count
+from tests.support import bag, cloud, points_table
 
 XY = ["x", "y"]
 

@@ -9,7 +9,7 @@ from orthant.axes import Axis
 from orthant.kernels.fronts import closest_matches, front_numbers, in_band
 from orthant.kernels.ranks import lexicographic, rank_table
 from orthant.kernels.sweep import dominator_columns
-from tests import support
+from tests import brute_force
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -59,7 +59,7 @@ def test_totals_match_the_definition_for_every_reading_of_the_axes(rows, data):
 def test_band_holds_the_rows_with_fewer_than_k_dominators(rows, k):
     table, names = as_table(rows)
     found = in_band(*rank_table(table, [Axis(name) for name in names], ["group"]), k)
-    counts = [support.greater_count(q[2:], [d[2:] for d in rows if d[0] == q[0]]) for q in rows]
+    counts = [brute_force.greater_count(q[2:], [d[2:] for d in rows if d[0] == q[0]]) for q in rows]
     assert found.tolist() == [i for i, count in enumerate(counts) if count < k]
 
 
@@ -68,7 +68,7 @@ def test_band_holds_the_rows_with_fewer_than_k_dominators(rows, k):
 def test_front_numbers_stop_at_the_given_depth(rows, depth):
     table, names = as_table(rows)
     found = front_numbers(*rank_table(table, [Axis(name) for name in names], []), depth)
-    layers = support.layers([row[2:] for row in rows])
+    layers = brute_force.layers([row[2:] for row in rows])
     assert found.tolist() == [layers[row[2:]] * (layers[row[2:]] <= depth) for row in rows]
 
 
@@ -78,7 +78,7 @@ def test_closest_matches_are_the_front_of_the_distances(rows, centre):
     points = np.array([row[2:] for row in rows])
     target = np.full((1, points.shape[1]), centre)
     closeness = [tuple(-abs(point - target[0])) for point in points]
-    best = support.front(closeness)
+    best = brute_force.front(closeness)
     (found,) = closest_matches(points, target)
     assert found.tolist() == [i for i, point in enumerate(closeness) if point in best]
 

@@ -6,17 +6,8 @@ from orthant import aggregate_locations, count_of, dominance_count, max_of, sum_
 from orthant.axes import as_axes
 from orthant.plans import passes
 from orthant.plans.layout import choose_layout
-from tests.support import (
-    all_shapes,
-    bag,
-    cloud,
-    clouds_table,
-    dominates,
-    plan_of,
-    points_table,
-    size_limits,
-    true_counts,
-)
+from tests.brute_force import dominates, true_counts
+from tests.support import all_shapes, bag, cloud, clouds_table, plan_of, points_table, size_limits
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 

@@ -1,7 +1,5 @@
 """Sketches and learned models keep to their error bounds, also on skewed and tied points."""
 
-import math
-from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -12,9 +10,9 @@ from orthant.models.approximate import count_bounds, count_estimates
 from orthant.models.count_grid import CountGrid
 from orthant.models.monotone import MonotoneClassifier
 from orthant.operators.profiling import axis_percentiles, location_growth
-from orthant.queries.statistics import learned_count_estimator_3d, monotone_classifier_3d
 from orthant.sources.generate import generate_points
-from tests.support import SHAPES, cloud, points_table, true_counts
+from tests import guarantees
+from tests.support import SHAPES, cloud, points_table
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 SIZED_SHAPES = [*[(shape, 4000) for shape in SHAPES], ("hot", 1), ("uniform", 60), ("hot", 60_000)]
@@ -28,19 +26,14 @@ def with_nulls(spark, points):
 def test_bounds_enclose_the_count_and_are_narrow(spark, shape, n):
     points = cloud(shape, n, 2)
     found = count_bounds(with_nulls(spark, points), XY, width=0.01).collect()
-    assert {row[:2]: row.n_points for row in found} == Counter(points)
-    assert max(row.count_high - row.count_low for row in found) <= math.ceil(n / 100)
-    for row, count in zip(found, true_counts([row[:2] for row in found], points)):
-        assert 0 <= row.count_low <= count <= row.count_high <= n
+    guarantees.assert_bounds_within_a_percent(found, points)
 
 
 @pytest.mark.parametrize(("shape", "n"), SIZED_SHAPES)
 def test_estimates_are_within_a_percent_of_all_points(spark, shape, n):
     points = cloud(shape, n, 3)
     found = count_estimates(with_nulls(spark, points), XYZ, error=0.01).collect()
-    assert {row[:3]: row.n_points for row in found} == Counter(points)
-    errors = [row.estimate for row in found] - true_counts([row[:3] for row in found], points)
-    assert np.abs(errors).max() <= math.ceil(n / 100)
+    guarantees.assert_estimates_within_a_percent(found, points)
 
 
 @pytest.mark.parametrize(("shape", "n"), SIZED_SHAPES)
@@ -49,10 +42,7 @@ def test_a_saved_grid_predicts_held_out_points(spark, tmp_path, shape, n):
     CountGrid.fit(with_nulls(spark, points), XYZ, 48).save(spark, str(tmp_path / "model"))
     model = CountGrid.load(spark, str(tmp_path / "model"))
     found = model.predict(with_nulls(spark, held_out)).collect()
-    predicted = np.array([row.predicted_count for row in found])
-    assert len(found) == len(held_out)
-    assert 0 <= predicted.min() <= predicted.max() <= n
-    assert np.abs(predicted - true_counts([row[:3] for row in found], points)).mean() <= n / 100 + 1
+    guarantees.assert_predictions(found, held_out, points, mean_error=n / 100 + 1)
 
 
 def test_a_saved_grid_stays_small(spark, tmp_path):
@@ -66,41 +56,6 @@ def test_a_grid_too_large_to_broadcast_is_refused(spark):
         CountGrid.fit(points_table(spark, [], 3), XYZ, 1000)
 
 
-def _sample_rows(spark, folder, table, *columns):
-    rows = spark.read.parquet(f"{folder}/{table}.parquet").dropna(subset=XYZ).select(*columns)
-    return [tuple(row) for row in rows.collect()]
-
-
-def test_learned_estimator_on_the_sample_tables(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    points = _sample_rows(spark, folder, "points_3d", *XYZ)
-    found = {row[:3]: row[3] for row in learned_count_estimator_3d(spark, folder).collect()}
-    assert found.keys() == set(_sample_rows(spark, folder, "queries_3d", *XYZ))
-    errors = list(found.values()) - true_counts(list(found), points)
-    assert np.abs(errors).mean() <= len(points) / 100
-
-
-def _best_threshold_error(coordinates, labels) -> float:
-    best = labels.var()
-    for feature in (*coordinates.T, coordinates.sum(axis=1)):
-        for threshold in np.unique(feature)[1:]:
-            below, above = labels[feature < threshold], labels[feature >= threshold]
-            if below.mean() <= above.mean():
-                squared_error = below.var() * len(below) + above.var() * len(above)
-                best = min(best, squared_error / len(labels))
-    return best
-
-
-def _assert_monotone_and_no_worse_than_a_threshold(scores, rows):
-    places, values = np.array(list(scores)), np.array(list(scores.values()))
-    assert 0 <= values.min() <= values.max() <= 1
-    assert all(values[(places >= place).all(axis=1)].min() >= v for place, v in zip(places, values))
-    labelled = [row for row in rows if row[3] is not None]
-    labels = np.array([row[3] for row in labelled], float)
-    error = np.mean((labels - [scores[row[:3]] for row in labelled]) ** 2)
-    assert error <= _best_threshold_error(np.array([row[:3] for row in labelled]), labels) + 1e-12
-
-
 @pytest.mark.parametrize(
     ("shape", "rule"),
     [
@@ -118,16 +73,7 @@ def test_classifier_is_monotone_and_no_worse_than_any_threshold(spark, tmp_path,
     table = spark.createDataFrame([*rows, (None, 0, 0, True)], "x int, y int, z int, ok boolean")
     MonotoneClassifier.fit(table, XYZ, "ok").save(spark, str(tmp_path / "model"))
     scored = MonotoneClassifier.load(spark, str(tmp_path / "model")).score(table.dropna(subset=XYZ))
-    _assert_monotone_and_no_worse_than_a_threshold({r[:3]: r.score for r in scored.collect()}, rows)
-
-
-def test_classifier_on_the_sample_tables(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    rows = _sample_rows(spark, folder, "points_3d", *XYZ, "accepted")
-    found = monotone_classifier_3d(spark, folder).collect()
-    n_labelled = Counter(row[:3] for row in rows if row[3] is not None)
-    assert {r[:3]: r.n_labelled for r in found} == {row[:3]: n_labelled[row[:3]] for row in rows}
-    _assert_monotone_and_no_worse_than_a_threshold({row[:3]: row.score for row in found}, rows)
+    guarantees.assert_monotone_and_no_worse_than_a_threshold(scored.collect(), rows)
 
 
 def test_classifier_without_labels_is_undecided(spark):
@@ -138,14 +84,7 @@ def test_classifier_without_labels_is_undecided(spark):
 @pytest.mark.parametrize(("shape", "n"), [("hot", 60_000), ("extremes", 60_000), ("uniform", 3)])
 def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, shape, n):
     points = cloud(shape, n, 2)
-    found = sorted(axis_percentiles(with_nulls(spark, points), XY).collect())
-    assert [row[:2] for row in found] == [(axis, p) for axis in XY for p in range(1, 100)]
-    columns = dict(zip(XY, np.array(points).T))
-    for axis, percent, value in found:
-        assert value in columns[axis]
-        assert (columns[axis] < value).sum() <= n * (percent + 0.1) / 100 + 1
-        assert (columns[axis] <= value).sum() >= n * (percent - 0.1) / 100 - 1
-    assert all(a.value <= b.value for a, b in zip(found, found[1:]) if a.axis == b.axis)
+    guarantees.assert_percentiles(axis_percentiles(with_nulls(spark, points), XY).collect(), points)
 
 
 def test_distinct_locations_per_day_and_so_far(spark):
@@ -153,16 +92,5 @@ def test_distinct_locations_per_day_and_so_far(spark):
     times = [datetime(2025, 5, 1) + timedelta(hours=int(i**0.4)) for i in range(len(points))]
     x, y = zip(*points, (None, 1), (1, 1))
     table = spark.createDataFrame(pa.table({"x": x, "y": y, "at": [*times, times[0], None]}))
-    by_day = defaultdict(list)
-    for point, time in zip(points, times):
-        by_day[time.date()].append(point)
-
-    found = sorted(location_growth(table, XY, "at").collect())
-    assert [row.day for row in found] == list(by_day)
-    seen = set()
-    for day, n_points, day_locations, total_locations in found:
-        today = set(by_day[day])
-        seen |= today
-        assert n_points == len(by_day[day])
-        assert abs(day_locations - len(today)) <= 0.05 * len(today) + 2
-        assert abs(total_locations - len(seen)) <= 0.05 * len(seen) + 2
+    by_day = guarantees.grouped((time.date(), *point) for time, point in zip(times, points))
+    guarantees.assert_location_growth(location_growth(table, XY, "at").collect(), by_day)

@@ -1,22 +1,13 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query against its SQL, or against brute force where SQL can't state it."""
 
-import inspect
-
-import duckdb
 import pytest
 
 from orthant.queries import all_queries
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.query_checks import assert_right_result, sql_of
 from tests.support import size_limits
 
-
-def _sql_of(query) -> str | None:
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
-
-
-QUERIES = all_queries().items()
-WITH_SQL = [pytest.param(query, sql, id=name) for name, query in QUERIES if (sql := _sql_of(query))]
-WITHOUT_SQL = [pytest.param(query, id=name) for name, query in QUERIES if not _sql_of(query)]
+every_query = pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
 
 
 @pytest.fixture(scope="module")
@@ -29,41 +20,20 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-def assert_matches_sql(spark, query, sql, folder):
-    actual = query(spark, str(folder)).toArrow()
-    with duckdb.connect() as database:
-        for table in folder.glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
-        expected = database.sql(sql).to_arrow_table()
-
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    order = [(name, "ascending") for name in actual.column_names]
-    for got, wanted in zip(actual.sort_by(order).columns, expected.sort_by(order).columns):
-        if got.type == "double":
-            assert got.is_null() == wanted.is_null()
-            numbers = pytest.approx(wanted.drop_null().to_pylist(), rel=1e-10, nan_ok=True)
-            assert got.drop_null().to_pylist() == numbers
-        else:
-            assert got.to_pylist() == wanted.to_pylist()
+@every_query
+def test_on_the_sample_tables(spark, data_dir, query):
+    assert_right_result(spark, query, data_dir / "sf0.01")
 
 
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_matches_its_sql_on_the_sample_tables(spark, data_dir, query, sql):
-    assert_matches_sql(spark, query, sql, data_dir / "sf0.01")
-
-
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_matches_its_sql_on_awkward_tables_under_tight_limits(spark, awkward, query, sql):
+@every_query
+def test_on_awkward_tables_under_tight_limits(spark, awkward, query):
     with size_limits(spark, task_rows=100, broadcast_rows=2):
-        assert_matches_sql(spark, query, sql, awkward)
-
-
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_matches_its_sql_on_empty_tables(spark, empty, query, sql):
-    assert_matches_sql(spark, query, sql, empty)
+        assert_right_result(spark, query, awkward)
 
 
-@pytest.mark.parametrize("query", WITHOUT_SQL)
-def test_gives_no_rows_on_empty_tables(spark, empty, query):
-    assert query(spark, str(empty)).collect() == []
+@every_query
+def test_on_empty_tables(spark, empty, query):
+    if sql_of(query):
+        assert_right_result(spark, query, empty)
+    else:
+        assert query(spark, str(empty)).collect() == []
