@@ -20,7 +20,7 @@ from orthant.queries import all_queries
 from orthant.session import build_session
 from orthant.sources.csv_files import read_lines, read_points_csv, watch_text, write_points_csv
 from orthant.sources.generate import COARSE_SPACE, PLANE, generate_points
-from orthant.sources.tables import write_table
+from orthant.sources.tables import read_path, write_table
 from orthant.streaming.counts import ingest_csv
 
 SUCCESS, CHECK_FAILED = 0, 1
@@ -86,27 +86,30 @@ def watch(spark: SparkSession, args: Namespace) -> int:
 
 
 def answer(spark: SparkSession, args: Namespace) -> int:
-    """Count, for each row of a Parquet table of queries, the greater rows of a data table."""
-    answer_queries(spark, args.queries, args.data, args.target, _directed_axes(args), args.by)
+    """Count, for each row of a table of queries, the greater rows of a table of data."""
+    paths = args.queries, args.data, args.target
+    answer_queries(spark, *paths, _directed_axes(args), by=args.by, input_format=args.format)
     return SUCCESS
 
 
 def index(spark: SparkSession, args: Namespace) -> int:
-    """Lay out a Parquet table once, so that 'look-up' need not shuffle it again."""
-    DominanceIndex.build(args.target, spark.read.parquet(args.data), _directed_axes(args), args.by)
+    """Lay out a table once, so that 'look-up' need not shuffle it again."""
+    data = read_path(spark, args.data, args.format)
+    DominanceIndex.build(args.target, data, _directed_axes(args), args.by)
     return SUCCESS
 
 
 def look_up(spark: SparkSession, args: Namespace) -> int:
     """Like 'answer', but against what 'index' has written."""
-    answers = DominanceIndex.open(spark, args.index).count(spark.read.parquet(args.queries))
-    write_table(answers, args.target)
+    queries = read_path(spark, args.queries, args.format)
+    write_table(DominanceIndex.open(spark, args.index).count(queries), args.target)
     return SUCCESS
 
 
 def shortlist(spark: SparkSession, args: Namespace) -> int:
-    """Keep the rows of a Parquet table that no other row, or only a few, dominate."""
-    best = skyband(spark.read.parquet(args.source), _directed_axes(args), args.below, args.by)
+    """Keep the rows of a table that no other row, or only a few, dominate."""
+    rows = read_path(spark, args.source, args.format)
+    best = skyband(rows, _directed_axes(args), args.below, args.by)
     print(f"Rows kept: {write_table(best, args.target).count()}")
     return SUCCESS
 
@@ -138,19 +141,19 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    csv = [_axes_options()]
-    parquet = [*csv, _comparison_options()]
-    _add_generate_options(command(generate, "target", like=csv))
-    command(count, "source", "target", like=csv)
-    command(count_each, "source", "target", like=csv)
-    command(audit, "probes", "data", "target", like=csv)
-    command(validate, "source", "target", like=csv)
-    command(load, "source", "target", like=csv)
-    _add_watch_options(command(watch, "source", "target", like=csv))
-    command(answer, "queries", "data", "target", like=parquet)
-    command(index, "data", "target", like=parquet)
-    command(look_up, "queries", "index", "target")
-    command(shortlist, "source", "target", like=parquet).add_argument(
+    point_files = [_axes_options()]
+    tables = [_axes_options(), _comparison_options(), _format_options()]
+    _add_generate_options(command(generate, "target", like=point_files))
+    command(count, "source", "target", like=point_files)
+    command(count_each, "source", "target", like=point_files)
+    command(audit, "probes", "data", "target", like=point_files)
+    command(validate, "source", "target", like=point_files)
+    command(load, "source", "target", like=point_files)
+    _add_watch_options(command(watch, "source", "target", like=point_files))
+    command(answer, "queries", "data", "target", like=tables)
+    command(index, "data", "target", like=tables)
+    command(look_up, "queries", "index", "target", like=[_format_options()])
+    command(shortlist, "source", "target", like=tables).add_argument(
         "--below", type=int, default=1, help="keep rows with fewer dominators (default: 1)"
     )
     _add_query_options(command(query))
@@ -176,6 +179,17 @@ def _comparison_options() -> ArgumentParser:
     return options
 
 
+def _format_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument(
+        "--format",
+        choices=["parquet", "csv", "json", "orc"],
+        default="parquet",
+        help="the format of the input; the output is always Parquet",
+    )
+    return options
+
+
 def _add_generate_options(options: ArgumentParser) -> None:
     options.add_argument("--records", type=int, required=True)
     options.add_argument("--seed", type=int, default=1)

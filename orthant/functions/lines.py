@@ -22,5 +22,8 @@ def check_line(id_column: str, axes: Sequence[str], count: str = "greater_count"
 
 
 def _line(template: str, id_column: str, axes: Sequence[str], count: str) -> Column:
+    """``template`` filled in by concatenation, which is much faster than ``format_string``."""
+    point_id = F.coalesce(F.col(id_column).cast("string"), F.lit("null"))
     coordinates = F.concat_ws(", ", *[F.col(name).cast("string") for name in axes])
-    return F.format_string(template, F.col(id_column).cast("string"), coordinates, F.col(count))
+    start, after_id, after_coordinates, end = map(F.lit, template.split("%s"))
+    return F.concat(start, point_id, after_id, coordinates, after_coordinates, count, end)

@@ -10,7 +10,7 @@ from orthant.axes import Axes
 from orthant.operators.audit import compare_counts, pairwise_count
 from orthant.operators.counting import dominance_count
 from orthant.plans.workspace import checkpoint, checkpoint_counted
-from orthant.sources.tables import write_table
+from orthant.sources.tables import read_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,14 +23,17 @@ def answer_queries(
     data_path: str,
     target: str,
     axes: Axes,
+    *,
     by: Sequence[str] = (),
     columns: Sequence[str] = ("*",),
+    input_format: str = "parquet",
 ) -> DataFrame:
     """Write each query, with its ``greater_count`` among the data, to a new Parquet table.
 
     Only the given ``columns`` of the queries are read, carried through the shuffles and written.
     """
-    queries, data = spark.read.parquet(queries_path).select(*columns), spark.read.parquet(data_path)
+    queries = read_path(spark, queries_path, input_format).select(*columns)
+    data = read_path(spark, data_path, input_format)
     return write_table(dominance_count(queries, axes, data=data, by=by), target)
 
 
@@ -44,9 +47,13 @@ class Audit:
 
 
 def audit_probes(probes: DataFrame, data: DataFrame, axes: Axes, id_column: str) -> Audit:
-    """Recount a few probes from the definition, and hold ``dominance_count`` against that."""
+    """Recount a few probes from the definition, and hold ``dominance_count`` against that.
+
+    The probes go through the same passes as a whole table does, since those are what is audited.
+    """
     recounts = checkpoint(pairwise_count(probes, axes, data))
-    compared = compare_counts(dominance_count(probes, axes, data=data), recounts, id_column)
+    counts = dominance_count(probes, axes, data=data, may_broadcast=False)
+    compared = compare_counts(counts, recounts, id_column)
     differences, n_differences = checkpoint_counted(compared.where("status != 'match'"))
     if n_differences:
         examples = differences.take(_DIFFERENCES_LOGGED)

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +20,7 @@ from orthant.plans.layout import choose_layout
 from orthant.plans.question import Measure, Question
 from orthant.plans.slabs import Slabs, with_slabs
 from orthant.plans.tasks import map_cogroups
-from orthant.plans.workspace import checkpoint
+from orthant.plans.workspace import checkpoint, checkpoint_counted
 from orthant.sources import filesystem
 from orthant.sources.bucketed import MAX_BUCKETS, read_bucketed, write_bucketed
 from orthant.sources.tables import read_record, write_record
@@ -115,13 +114,13 @@ class DominanceIndex:
 
 def _write_index(folder: str, data: DataFrame, question: Question) -> None:
     axes, by = question.axes, question.by
-    spots = checkpoint(locations(data, axes, by).withColumnRenamed("n_points", _POINTS.value))
-    layout = choose_layout(spots, axes, by, slabs_must_fit=True)
-    located = layout.locate(spots)
+    spots, n_spots = checkpoint_counted(locations(data, axes, by))
+    layout = choose_layout(spots, axes, by, n_spots, slabs_must_fit=True)
+    located = layout.locate(spots.withColumnRenamed("n_points", _POINTS.value))
     for column, slabs in layout.orders.items():
         write_bucketed(located, f"{folder}/by{column}", column, _buckets(slabs))
     if not layout.whole_groups:
-        cells = located.groupBy(*by, *layout.cell).agg(_POINTS.aggregated_value())
+        cells = located.groupBy(*by, *layout.cell).agg(_POINTS.aggregated(_POINTS.value))
         cells.write.parquet(f"{folder}/cells")
     # The layout goes last, as it marks the index as finished.
     write_record(
@@ -138,13 +137,9 @@ def _write_index(folder: str, data: DataFrame, question: Question) -> None:
 
 def _pass_over(queries: DataFrame, stored: DataFrame, column: str, question: Question) -> DataFrame:
     """Answer ``question`` for the queries of each slab against the stored rows of that slab."""
-
-    def answer(asking: pa.Table, counted: pa.Table) -> pa.Table:
-        both = pa.concat_tables([asking, counted], promote_options="default")
-        return question.answer(both).slice(0, asking.num_rows).drop_columns(_POINTS.value)
-
-    schema = question.answer_schema(queries.schema)
-    return question.merge_found(map_cogroups(queries, stored, [column], answer, schema))
+    schema = question.answer_schema(queries, stored)
+    answered = map_cogroups(queries, stored, [column], question.answer_against, schema)
+    return question.merge_found(answered)
 
 
 def _buckets(slabs: Slabs) -> int:

@@ -28,16 +28,24 @@ def dominance_count(
     by: Sequence[str] = (),
     weight: str | None = None,
     include_equal: bool = False,
+    may_broadcast: bool = True,
     name: str = "greater_count",
 ) -> DataFrame:
     """Add to each row the exact number of rows that dominate it.
 
     Copies of a dominator each count; a row's own copies don't, unless ``include_equal`` is set.
-    ``weight`` names an integer column that says how many points a row stands for. For ``data`` and
-    ``by``, see ``aggregate_dominators``.
+    ``weight`` names an integer column that says how many points a row stands for. For the other
+    options, see ``aggregate_dominators``.
     """
-    totals = {name: count_of(weight)}
-    return aggregate_dominators(rows, axes, totals, data=data, by=by, include_equal=include_equal)
+    return aggregate_dominators(
+        rows,
+        axes,
+        {name: count_of(weight)},
+        data=data,
+        by=by,
+        include_equal=include_equal,
+        may_broadcast=may_broadcast,
+    )
 
 
 def location_counts(

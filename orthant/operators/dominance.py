@@ -13,11 +13,9 @@ from pyspark.sql import types as T
 
 from orthant.axes import Axes, axis_names, placed, require_columns, resolve_axes
 from orthant.functions.keys import quoted
-from orthant.plans.joins import union_all
 from orthant.plans.passes import solve
 from orthant.plans.question import Kind, Measure, Question
-
-_ASKS = "_asks"
+from orthant.plans.two_tables import solve_against
 
 
 class Total(NamedTuple):
@@ -59,6 +57,7 @@ def aggregate_dominators(
     data: DataFrame | None = None,
     by: Sequence[str] = (),
     include_equal: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Add a column per entry of ``totals``, aggregated over the rows that dominate each row.
 
@@ -71,6 +70,8 @@ def aggregate_dominators(
     :param data: take the dominators, and the values of ``totals``, from this table, not ``rows``.
     :param by: compare only rows that agree on these columns; nulls form a group.
     :param include_equal: also aggregate over the rows at the very same location.
+    :param may_broadcast: if ``rows`` or ``data`` is small, send it to the other, which then needs
+        no shuffle. The result is the same either way.
     """
     axes = resolve_axes(rows, axes)
     require_columns(rows, by)
@@ -82,11 +83,9 @@ def aggregate_dominators(
     points, measures = _with_values(rows if data is None else data, axes, by, totals)
     question = Question(axes, by, sorted(set(measures.values())), include_equal)
     if data is None:
-        solved = solve(points, question)
+        solved = solve(points, question, points.count())
     else:
-        counted = points.select(*by, *axis_names(axes), *[m.value for m in question.measures])
-        asking = placed(rows, axes).withColumn(_ASKS, F.lit(True))
-        solved = solve(union_all([asking, counted]), question).where(_ASKS)
+        solved = solve_against(placed(rows, axes), points, question, may_broadcast)
     return solved.select(
         # The cast undoes any widening of an axis to match ``data``.
         *[F.col(quoted(field.name)).cast(field.dataType) for field in rows.schema],
@@ -118,7 +117,7 @@ def aggregate_locations(
     carried = sorted(set(measures.values()))
     points = points.select(*location, *[measure.value for measure in carried])
     question = Question(axes, by, sorted({measures[name] for name in totals}), per_location=carried)
-    return solve(points, question).selectExpr(
+    return solve(points, question, points.count()).selectExpr(
         *map(quoted, location),
         *[f"{measures[name].value} AS {quoted(name)}" for name in own],
         *[f"{measures[name].total} AS {quoted(name)}" for name in totals],

@@ -76,9 +76,13 @@ def axis_orders(axes: Sequence[Axis], by: Sequence[str] = ()) -> list[SortKey]:
 
 
 def choose_layout(
-    points: DataFrame, axes: Sequence[Axis], by: Sequence[str], slabs_must_fit: bool = False
+    points: DataFrame,
+    axes: Sequence[Axis],
+    by: Sequence[str],
+    n_rows: int,
+    slabs_must_fit: bool = False,
 ) -> Layout:
-    """Count and sample ``points``, and cut them into slabs.
+    """Sample the ``n_rows`` ``points``, and cut them into slabs.
 
     More slabs make smaller tasks but a larger grid. Where the two conflict, the grid is kept well
     below the size of the table and the slabs are left too large, unless ``slabs_must_fit``.
@@ -87,7 +91,6 @@ def choose_layout(
     taken = points.columns
     columns = (f"_slab_{i}" for i in itertools.count() if f"_slab_{i}" not in taken)
     group_key, keys = as_axes(by), axis_orders(axes, by)
-    n_rows = points.count()
     wanted, needed = slab_count(spark, n_rows), slabs_needed(spark, n_rows)
     if wanted == 1:
         return Layout({next(columns): Slabs.single(group_key)}, n_rows, whole_groups=True)

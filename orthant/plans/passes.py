@@ -23,15 +23,15 @@ from orthant.plans.layout import Layout, choose_layout
 from orthant.plans.question import Question
 from orthant.plans.slabs import crowded_rows, slabs_needed
 from orthant.plans.tasks import map_tables
-from orthant.plans.workspace import checkpoint
+from orthant.plans.workspace import checkpoint_counted
 
 logger = logging.getLogger(__name__)
 
 
-def solve(points: DataFrame, question: Question) -> DataFrame:
-    """Add the dominators of each of ``points`` to its ``total`` columns."""
-    layout = choose_layout(points, question.axes, question.by)
-    logger.debug("%d rows in %s slabs", layout.n_rows, [s.count for s in layout.orders.values()])
+def solve(points: DataFrame, question: Question, n_rows: int) -> DataFrame:
+    """Add the dominators of each of the ``n_rows`` ``points`` to its ``total`` columns."""
+    layout = choose_layout(points, question.axes, question.by, n_rows)
+    logger.debug("%d rows in %s slabs", n_rows, [s.count for s in layout.orders.values()])
     cell = layout.cell
     located = layout.locate(points)
     if layout.whole_groups:
@@ -42,7 +42,7 @@ def solve(points: DataFrame, question: Question) -> DataFrame:
         if layout.slabs_fit_task:
             spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i))
         else:
-            spread = solve(checkpoint(spread), question.inside_slab(cell, i))
+            spread = _solve_stored(spread, question.inside_slab(cell, i))
     # A crowded location is alone in its slabs, so its rows need the grid only and never move.
     crowded = question.merge_copies(crowded_rows(points, layout.orders))
 
@@ -57,10 +57,16 @@ def solve(points: DataFrame, question: Question) -> DataFrame:
     return question.merge_found(joined).drop(*cell)
 
 
+def _solve_stored(rows: DataFrame, question: Question) -> DataFrame:
+    """``solve`` for rows that are too costly to compute more than once."""
+    stored, n_rows = checkpoint_counted(rows)
+    return solve(stored, question, n_rows)
+
+
 def _sweep(rows: DataFrame, question: Question) -> DataFrame:
     """Answer ``question`` inside each partition of ``rows``."""
     rows = question.merge_copies(rows)
-    answered = map_tables(rows, question.answer, question.answer_schema(rows.schema))
+    answered = map_tables(rows, question.answer, question.answer_schema(rows, rows))
     return question.merge_found(answered)
 
 
@@ -71,10 +77,10 @@ def _grid_totals(located: DataFrame, question: Question, layout: Layout) -> Data
     the result is no larger than the grid itself, however many groups there are.
     """
     measures, by = question.measures, question.by
-    cells = located.groupBy(*by, *layout.cell).agg(*[m.aggregated_value() for m in measures])
+    cells = located.groupBy(*by, *layout.cell).agg(*[m.aggregated(m.value) for m in measures])
     across = question.across_slabs(layout.cell)
     if not layout.grid_fits_task:
-        grid = solve(checkpoint(cells), across)
+        grid = _solve_stored(cells, across)
     elif by:
         n_tasks = slabs_needed(located.sparkSession, layout.n_rows)
         grid = _sweep(cells.repartition(n_tasks, *by), across)

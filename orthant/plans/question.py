@@ -40,9 +40,9 @@ class Measure(NamedTuple):
     def total(self) -> str:
         return f"_total_{self.number}"
 
-    def aggregated_value(self) -> Column:
-        """The ``value`` of several rows taken together."""
-        return F.expr(f"{self.kind}({self.value}) AS {self.value}")
+    def aggregated(self, column: str) -> Column:
+        """One of the columns, taken together over several rows."""
+        return F.expr(f"{self.kind}({column}) AS {column}")
 
     def merge_sql(self, left: str, right: str) -> str:
         """SQL that combines two partial totals, either of which may be null."""
@@ -86,13 +86,23 @@ class Question:
             table = table.append_column(measure.found, column)
         return table
 
-    def answer_schema(self, schema: T.StructType) -> T.StructType:
-        """The schema of what ``answer`` makes of a table with ``schema``."""
-        found = [
-            T.StructField(m.found, T.LongType() if m.kind == "sum" else schema[m.value].dataType)
-            for m in self.measures
-        ]
-        return T.StructType([*schema, *found])
+    def answer_against(self, asking: pa.Table, counted: pa.Table) -> pa.Table:
+        """Add the ``found`` columns to ``asking``, with only the rows of ``counted`` counting."""
+        places = asking.select([*self.by, *axis_names(self.axes)])
+        types = pa.schema([(name, counted[name].type) for name in places.column_names])
+        both = pa.concat_tables([places.cast(types), counted], promote_options="default")
+        answered = self.answer(both)
+        for measure in self.measures:
+            asking = asking.append_column(measure.found, answered[measure.found][: len(asking)])
+        return asking
+
+    def answer_schema(self, asking: DataFrame, counted: DataFrame) -> T.StructType:
+        """The schema of ``asking`` with the ``found`` columns for the values of ``counted``."""
+        schema = T.StructType(list(asking.schema))
+        for measure in self.measures:
+            value_type = counted.schema[measure.value].dataType
+            schema.add(measure.found, T.LongType() if measure.kind == "sum" else value_type)
+        return schema
 
     def merge_found(self, rows: DataFrame) -> DataFrame:
         """Merge the ``found`` columns into the ``total`` columns, which need not exist yet."""
@@ -110,4 +120,4 @@ class Question:
             return rows
         values = {measure.value for measure in self.per_location}
         location = [quoted(name) for name in rows.columns if name not in values]
-        return rows.groupBy(*location).agg(*[m.aggregated_value() for m in self.per_location])
+        return rows.groupBy(*location).agg(*[m.aggregated(m.value) for m in self.per_location])

@@ -55,7 +55,8 @@ def map_cogroups(
     """``map_groups`` for the matching groups of two tables, either of which may be empty."""
     _size_batches_by_rows(left.sparkSession)
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    return pairs.applyInArrow(kernel, schema.toNullable())
+    # Spark would count a method's ``self`` as an argument and pass the key as well.
+    return pairs.applyInArrow(lambda first, second: kernel(first, second), schema.toNullable())
 
 
 def _gather(batches: Iterator[pa.RecordBatch], chunk_rows: int | None) -> Iterator[pa.Table]:

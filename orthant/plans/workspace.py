@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orthant.session import is_single_machine
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         root = spark.conf.get(CHECKPOINT_DIR, None)
-        if root is None and context.master.partition("[")[0] != "local":
+        if root is None and not is_single_machine(context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(root or _temporary_folder())
     return context.getCheckpointDir()

@@ -13,6 +13,12 @@ _DEFAULTS = {
     # Streams and nested passes repeat the same plans, which then need not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+_SINGLE_MACHINE_DEFAULTS = {
+    # Over TCP, every Python task waits some 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Local folders are listed faster than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 
 def build_session(
@@ -20,8 +26,18 @@ def build_session(
     master: str | None = None,
     config: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(config or {})})
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    Operators work in any session; this one just makes them a little faster.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS)
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if is_single_machine(master):
+            builder = builder.config(map=_SINGLE_MACHINE_DEFAULTS)
+    return builder.config(map=dict(config or {})).getOrCreate()
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL such as ``local[8]`` runs everything in one process."""
+    return master.partition("[")[0] == "local"

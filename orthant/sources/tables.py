@@ -40,6 +40,12 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return table.select(*columns) if columns else table
 
 
+def read_path(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A table in any format that Spark knows. CSV needs a header, and its types are inferred."""
+    options = {"header": True, "inferSchema": True, "enforceSchema": False}
+    return spark.read.load(path, file_format, **(options if file_format == "csv" else {}))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet table at a ``path`` that is still free, and return that table."""
     rows.write.parquet(path)

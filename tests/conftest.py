@@ -17,8 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Saves each of the many tiny Python tasks a TCP delay.
-            "spark.python.unix.domain.socket.enabled": "true",
+            # Here lost shuffle files come to light one by one, not an executor's worth at a time.
+            "spark.stage.maxConsecutiveAttempts": "30",
+            "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orthant import settings
@@ -71,15 +72,19 @@ def cloud(shape: str, n: int, n_axes: int, seed: int = 0) -> list[tuple]:
 
 def points_table(spark, points, n_axes: int | None = None) -> DataFrame:
     """Points as a table with the integer columns x, y[, z]."""
-    names = "xyz"[: n_axes or len(points[0])]
-    return spark.createDataFrame(points, ", ".join(f"{name} int" for name in names))
+    return _table(spark, points, dict.fromkeys("xyz"[: n_axes or len(points[0])], pa.int32()))
 
 
 def clouds_table(spark, clouds: dict[str, list]) -> DataFrame:
     """Several point clouds as one table, told apart by the column ``shape``."""
     rows = [(shape, *point) for shape, points in clouds.items() for point in points]
-    axes = [f"{name} int" for name in "xyz"[: len(rows[0]) - 1]]
-    return spark.createDataFrame(rows, ", ".join(["shape string", *axes]))
+    axes = dict.fromkeys("xyz"[: len(rows[0]) - 1], pa.int32())
+    return _table(spark, rows, {"shape": pa.string(), **axes})
+
+
+def _table(spark, rows, types: dict) -> DataFrame:
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types)))
 
 
 def all_shapes(n: int, n_axes: int) -> dict[str, list]:

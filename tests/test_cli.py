@@ -74,6 +74,14 @@ def test_answer_counts_queries_against_other_data(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(0, 0, 3), (1, 1, 0)])
 
 
+def test_answer_reads_csv_with_inferred_types(spark, tmp_path):
+    source = tmp_path / "offers.csv"
+    source.write_text("name,x,y\na,9,0.5\nb,10,0.75\nc,,1\n")
+    assert run("answer", source, source, tmp_path / "out", "--format", "csv") == 0
+    answers = spark.read.parquet(str(tmp_path / "out"))
+    assert bag(answers) == bag([("a", 9, 0.5, 1), ("b", 10, 0.75, 0)])
+
+
 def test_look_up_answers_from_an_index(spark, tmp_path):
     points_table(spark, [(1, 1), (1, 2), (0, 5)]).write.parquet(str(tmp_path / "data"))
     assert run("index", tmp_path / "data", tmp_path / "index", "--minimize", "y") == 0

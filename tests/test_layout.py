@@ -1,13 +1,30 @@
 """Which plan a dominance question gets, and that each of these plans is exact."""
 
 import pytest
-
-from orthant import aggregate_locations, count_of, dominance_count, max_of, sum_of
+from pyspark.sql import functions as F
+
+from orthant import (
+    aggregate_dominators,
+    aggregate_locations,
+    count_of,
+    dominance_count,
+    max_of,
+    sum_of,
+)
 from orthant.axes import as_axes
 from orthant.plans import passes
 from orthant.plans.layout import choose_layout
 from tests.brute_force import dominates, true_counts
-from tests.support import all_shapes, bag, cloud, clouds_table, plan_of, points_table, size_limits
+from tests.support import (
+    all_shapes,
+    bag,
+    cloud,
+    clouds_table,
+    configured,
+    plan_of,
+    points_table,
+    size_limits,
+)
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 
@@ -42,10 +59,48 @@ def test_small_groups_stay_whole_and_are_shuffled_once(spark, capsys):
 def test_a_group_with_a_third_of_the_rows_is_cut_even_if_it_would_fit(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS name", "id AS x", "-id AS y")
     with size_limits(spark, 40_000, 10_000):
-        layout = choose_layout(rows, as_axes(XY), ["name"])
+        layout = choose_layout(rows, as_axes(XY), ["name"], 90_000)
     assert layout.whole_groups == (spark.sparkContext.defaultParallelism < 3)
 
 
+@pytest.mark.parametrize(("n_asking", "n_counted"), [(12, 400), (400, 12), (0, 50), (50, 0)])
+def test_a_small_table_is_sent_to_a_large_one(spark, layouts, n_asking, n_counted):
+    def rows(n, seed):
+        points = cloud("ties", n // 2, 2, seed) + cloud("hot", n // 2, 2, seed)
+        return [(None if i % 2 else "a", *point, i - 5) for i, point in enumerate(points)]
+
+    asking, counted = rows(n_asking, seed=1), rows(n_counted, seed=2)
+    as_time = {"time": F.timestamp_seconds("y")}
+    asking_table = spark.createDataFrame(asking, "name string, x int, y int, w int")
+    data = spark.createDataFrame(counted, "name string, x long, y int, w int").coalesce(1)
+    totals = {"total": sum_of("w"), "heaviest": max_of("w")}
+    zone = {"spark.sql.session.timeZone": "Europe/Berlin"}
+    with size_limits(spark, 150, 10_000), configured(spark, zone):
+        found = aggregate_dominators(
+            asking_table.withColumns(as_time),
+            ["x", "time"],
+            totals,
+            data=data.withColumns(as_time),
+            by=["name"],
+        )
+        found = bag(found.drop("time"))
+
+    def expected(q):
+        weights = [d[3] for d in counted if d[0] == q[0] and dominates(d[1:3], q[1:3])]
+        return *q, sum(weights), max(weights, default=None)
+
+    assert layouts == []
+    assert found == bag(map(expected, asking))
+
+
+def test_a_table_beyond_the_limit_is_not_sent_however_small_by_comparison(spark, layouts):
+    few, many = (points_table(spark, cloud("uniform", n, 2)) for n in (12, 400))
+    with size_limits(spark, 1000, 11):
+        dominance_count(few, XY, data=many)
+        dominance_count(many, XY, data=few)
+    assert len(layouts) == 2
+
+
 def test_slabs_too_large_for_a_task_are_cut_again(spark, layouts):
     points = cloud("uniform", 1200, 3) + cloud("hot", 600, 3) + cloud("ties", 600, 3)
     with size_limits(spark, 80, 10_000):
