@@ -63,5 +63,5 @@ def without_gaps(values: np.ndarray) -> np.ndarray:
 
 
 def reversed_order(ranks: np.ndarray) -> np.ndarray:
-    """Non-negative integers that sort the other way round."""
+    """Non-negative integers that sort in the opposite order."""
     return ranks.max() - ranks

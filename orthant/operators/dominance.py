@@ -86,10 +86,9 @@ def aggregate_dominators(
         solved = solve(points, question, points.count())
     else:
         solved = solve_against(placed(rows, axes), points, question, may_broadcast)
-    return solved.select(
-        # The cast undoes any widening of an axis to match ``data``.
-        *[F.col(quoted(field.name)).cast(field.dataType) for field in rows.schema],
-        *[F.col(measure.total).alias(name) for name, measure in measures.items()],
+    return solved.selectExpr(
+        *map(quoted, rows.columns),
+        *[f"{measure.total} AS {quoted(name)}" for name, measure in measures.items()],
     )
 
 

@@ -12,7 +12,7 @@ from orthant.functions.keys import pack
 from orthant.operators.dominance import aggregate_dominators, max_of, min_of
 from orthant.operators.ordering import global_rank, running_total
 from orthant.operators.skyline import skyband_locations, skyline_locations
-from orthant.plans.joins import join_on
+from orthant.plans.joins import join_lookup
 from orthant.plans.portions import Portions
 from orthant.plans.workspace import checkpoint
 
@@ -94,7 +94,7 @@ def skyband_dominators(
         F.col(y).alias(f"by_{y}"),
         F.col("n_points").alias("by_points"),
     )
-    pairs = join_on(wanted, offered, [*stair, "_step"], "inner")
+    pairs = join_lookup(wanted, offered, [*stair, "_step"], "inner")
     return pairs.where(F.col(f"by_{y}") >= F.col(y)).select(
         *by, x, y, f"by_{x}", f"by_{y}", "by_points"
     )

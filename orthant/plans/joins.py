@@ -67,7 +67,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, _HOT_KEY_SAMPLE_ROWS / n_rows)
     seen_per_task = min(fair_share, settings.task_rows(spark)) * fraction
     return checkpoint(
-        rows.sample(fraction, seed=0)
+        rows.sample(fraction, seed=settings.SAMPLE_SEED)
         .groupBy(*keys)
         .agg(F.count("*").alias("_seen"))
         .where(F.col("_seen") > max(1.0, seen_per_task))

@@ -43,7 +43,7 @@ def solve(points: DataFrame, question: Question, n_rows: int) -> DataFrame:
             spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i))
         else:
             spread = _solve_stored(spread, question.inside_slab(cell, i))
-    # A crowded location is alone in its slabs, so its rows need the grid only and never move.
+    # A crowded location is alone in its slabs, so the grid is all that its rows need.
     crowded = question.merge_copies(crowded_rows(points, layout.orders))
 
     without_payload = layout.locate(points.selectExpr(*map(quoted, question.columns)))
@@ -65,6 +65,7 @@ def _solve_stored(rows: DataFrame, question: Question) -> DataFrame:
 
 def _sweep(rows: DataFrame, question: Question) -> DataFrame:
     """Answer ``question`` inside each partition of ``rows``."""
+    # The slab number is one of the grouping columns, so merging keeps the partitions as they are.
     rows = question.merge_copies(rows)
     answered = map_tables(rows, question.answer, question.answer_schema(rows, rows))
     return question.merge_found(answered)
@@ -89,6 +90,6 @@ def _grid_totals(located: DataFrame, question: Question, layout: Layout) -> Data
 
     # The copies at a crowded location never meet in a pass, so they are included from here.
     grid = grid.withColumn("_own", layout.is_crowded() if question.include_equal else F.lit(False))
-    found = [f"{m.merge_sql(m.total, f'if(_own, {m.value}, NULL)')} AS {m.found}" for m in measures]
+    found = {m.found: F.expr(m.merge_sql(m.total, f"if(_own, {m.value}, NULL)")) for m in measures}
     matters = [f"{m.found} != 0" if m.kind == "sum" else f"{m.found} IS NOT NULL" for m in measures]
-    return grid.select(*by, *layout.cell, *map(F.expr, found)).where(" OR ".join(matters))
+    return grid.withColumns(found).select(*by, *layout.cell, *found).where(" OR ".join(matters))

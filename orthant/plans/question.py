@@ -62,10 +62,15 @@ class Question:
     include_equal: bool = False
     per_location: Sequence[Measure] = ()
 
+    @property
+    def location(self) -> list[str]:
+        """The columns that say where a row lies: its group and its axes."""
+        return [*self.by, *axis_names(self.axes)]
+
     @property
     def columns(self) -> list[str]:
         """The columns that the answer depends on."""
-        return [*self.by, *axis_names(self.axes), *[measure.value for measure in self.measures]]
+        return [*self.location, *[measure.value for measure in self.measures]]
 
     def inside_slab(self, cell: Sequence[str], i: int) -> "Question":
         """The part about dominators that share a row's slab on axis ``i`` and on no earlier one."""
@@ -88,10 +93,10 @@ class Question:
 
     def answer_against(self, asking: pa.Table, counted: pa.Table) -> pa.Table:
         """Add the ``found`` columns to ``asking``, with only the rows of ``counted`` counting."""
-        places = asking.select([*self.by, *axis_names(self.axes)])
-        types = pa.schema([(name, counted[name].type) for name in places.column_names])
-        both = pa.concat_tables([places.cast(types), counted], promote_options="default")
-        answered = self.answer(both)
+        # A collected table and a task's table name different time zones for the same instants.
+        types = pa.schema([(name, counted[name].type) for name in self.location])
+        places = asking.select(self.location).cast(types)
+        answered = self.answer(pa.concat_tables([places, counted], promote_options="default"))
         for measure in self.measures:
             asking = asking.append_column(measure.found, answered[measure.found][: len(asking)])
         return asking

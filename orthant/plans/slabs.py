@@ -133,7 +133,8 @@ def repartition_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> D
 def sample_keys(rows: DataFrame, keys: Sequence[SortKey], n_rows: int, size: int) -> pa.Table:
     """The key columns of about ``size`` random rows out of the ``n_rows`` of ``rows``."""
     fraction = min(size, MAX_SAMPLE_ROWS, n_rows) / max(n_rows, 1)
-    return rows.selectExpr(*map(quoted, _key_columns(keys))).sample(fraction, seed=0).toArrow()
+    key_columns = rows.selectExpr(*map(quoted, _key_columns(keys)))
+    return key_columns.sample(fraction, seed=settings.SAMPLE_SEED).toArrow()
 
 
 def cut_slabs(rows: DataFrame, keys: Sequence[SortKey], n_rows: int, n_slabs: int) -> list[Slabs]:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthant import settings
-from orthant.axes import axis_names
 from orthant.plans.joins import join_lookup, union_all
 from orthant.plans.passes import solve
 from orthant.plans.question import Question
@@ -31,11 +30,14 @@ def solve_against(
     spark = both.sparkSession
     chunk_rows = settings.task_rows(spark)
     small = min(settings.broadcast_rows(spark), min(n_rows, chunk_rows) // _MIN_SIZE_RATIO)
-    if not may_broadcast or small < n_asking < n_rows - small:
-        return solve(both, question, n_rows).where("_asks")
-    send = _send_asking if n_asking <= small else _send_counted
-    counted = both.where("_asks IS NULL").select(*question.columns)
-    return question.merge_found(send(both.where("_asks"), counted, question, chunk_rows))
+    if may_broadcast and min(n_asking, n_rows - n_asking) <= small:
+        send = _send_asking if n_asking <= small else _send_counted
+        sides = both.where("_asks"), both.where("_asks IS NULL").select(*question.columns)
+        solved = question.merge_found(send(*sides, question, chunk_rows))
+    else:
+        solved = solve(both, question, n_rows).where("_asks")
+    own_types = {name: F.col(name).cast(asking.schema[name].dataType) for name in question.location}
+    return solved.withColumns(own_types)
 
 
 def _send_counted(
@@ -50,7 +52,7 @@ def _send_asking(
     asking: DataFrame, counted: DataFrame, question: Question, chunk_rows: int
 ) -> DataFrame:
     """Answer the small table ``asking`` against each chunk of ``counted``, and add that up."""
-    location = [*question.by, *axis_names(question.axes)]
+    location = question.location
     places = asking.select(*location).distinct()
     sent = places.toArrow()
     answer = partial(question.answer_against, sent)

@@ -283,7 +283,7 @@ QUALIFY place <= 100
 
 
 def label_conflicts_3d(spark: SparkSession, folder: str) -> DataFrame:
-    """For each reviewed 3D point, how many other verdicts contradict its own."""
+    """For each labelled 3D point, how many other verdicts contradict its own."""
     points = read_table(spark, folder, "points_3d", "point_id", *XYZ, "accepted")
     return counting.label_conflicts(points, XYZ, "accepted")
 

@@ -5,6 +5,10 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.orthant.taskRows"
 BROADCAST_ROWS = "spark.orthant.broadcastRows"
 
+# Any number that people are unlikely to use themselves: with the seed of a ``rand()`` column, a
+# sample would consist of just that column's smallest values.
+SAMPLE_SEED = 7_340_033_519
+
 
 def task_rows(spark: SparkSession) -> int:
     """How many rows a task is planned to hold in memory at once. Lower it for wide rows."""

@@ -162,7 +162,11 @@ def test_weights_stand_for_copies(spark):
 
 def test_payload_of_any_type_is_carried_along(spark, tight_limits):
     table = points_table(spark, cloud("uniform", 100, 2)).selectExpr(
-        "*", "array(x, NULL) AS list", "named_struct('y', y) AS nested", "'é' AS `odd name`"
+        "*",
+        "array(x, NULL) AS list",
+        "array(1, 2) AS never_null",
+        "named_struct('y', y) AS nested",
+        "'é' AS `odd. name`",
     )
     counted = dominance_count(table, XY).drop("greater_count")
     assert sorted(counted.collect()) == sorted(table.collect())

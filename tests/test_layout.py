@@ -8,6 +8,7 @@ from orthant import (
     aggregate_locations,
     count_of,
     dominance_count,
+    location_counts,
     max_of,
     sum_of,
 )
@@ -101,6 +102,21 @@ def test_a_table_beyond_the_limit_is_not_sent_however_small_by_comparison(spark,
     assert len(layouts) == 2
 
 
+def test_slabs_are_even_on_a_random_column_with_a_common_seed(spark):
+    rows = spark.range(40_000).select(F.rand(0).alias("x"), F.rand(42).alias("y"))
+    with size_limits(spark, 4000, 10_000):
+        layout = choose_layout(rows, as_axes(XY), [], 40_000)
+    for column in layout.cell:
+        assert layout.locate(rows).groupBy(column).count().agg(F.max("count")).first()[0] < 6000
+
+
+def test_merging_copies_takes_no_shuffle_of_its_own(spark, capsys):
+    points = points_table(spark, cloud("uniform", 400, 2))
+    with size_limits(spark, 100, 10_000):
+        plans = [plan_of(count(points, XY), capsys) for count in (dominance_count, location_counts)]
+    assert plans[0].count(") Exchange") == plans[1].count(") Exchange")
+
+
 def test_slabs_too_large_for_a_task_are_cut_again(spark, layouts):
     points = cloud("uniform", 1200, 3) + cloud("hot", 600, 3) + cloud("ties", 600, 3)
     with size_limits(spark, 80, 10_000):
