@@ -1,11 +1,8 @@
-"""Dominance analytics from the command line. Paths may be local or on cluster storage."""
+"""The commands. Each takes a session and its parsed options, and returns an exit code."""
 
-import inspect
-import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orthant.axes import Axis
 from orthant.functions.lines import check_line
@@ -13,20 +10,24 @@ from orthant.jobs.answering import answer_queries, audit_probes
 from orthant.jobs.csv_counts import count_csv, count_each_csv
 from orthant.jobs.index import DominanceIndex
 from orthant.jobs.loading import load_lines
+from orthant.jobs.stores import CountStore, PointStore
 from orthant.operators.csv_lines import infer_column_types, validate_files
 from orthant.operators.skyline import skyband
 from orthant.plans.workspace import checkpoint
 from orthant.queries import all_queries
-from orthant.session import build_session
-from orthant.sources.csv_files import read_lines, read_points_csv, watch_text, write_points_csv
+from orthant.sources.csv_files import (
+    publish_datasets,
+    read_lines,
+    read_points_csv,
+    watch_text,
+    write_points_csv,
+)
 from orthant.sources.generate import COARSE_SPACE, PLANE, generate_points
 from orthant.sources.tables import read_path, write_table
 from orthant.streaming.counts import ingest_csv
 
 SUCCESS, CHECK_FAILED = 0, 1
 
-Command = Callable[[SparkSession, Namespace], int]
-
 
 def generate(spark: SparkSession, args: Namespace) -> int:
     """Write random points as CSV input, unless the target exists."""
@@ -46,7 +47,7 @@ def count(spark: SparkSession, args: Namespace) -> int:
 
 def count_each(spark: SparkSession, args: Namespace) -> int:
     """Count within each CSV file of a folder. Run it again to carry on after a stop."""
-    count_each_csv(spark, args.source, args.target, args.axes)
+    _export(count_each_csv(spark, args.source, args.target, args.axes), args)
     return SUCCESS
 
 
@@ -77,11 +78,19 @@ def load(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
+def publish(spark: SparkSession, args: Namespace) -> int:
+    """Write a table of points as one CSV folder per dataset_id, leaving existing ones alone."""
+    present = publish_datasets(read_path(spark, args.source, args.format), args.target, args.axes)
+    print(f"Data sets that were there already: {len(present)}")
+    return SUCCESS
+
+
 def watch(spark: SparkSession, args: Namespace) -> int:
     """Keep a table of the points per location as CSV files arrive in a folder."""
     job = ingest_csv(watch_text(spark, args.source, args.files_per_batch), args.target, args.axes)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     job.start(**trigger).awaitTermination()
+    _export(job.table.read(), args)
     return SUCCESS
 
 
@@ -114,6 +123,24 @@ def shortlist(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
+def add_points(spark: SparkSession, args: Namespace) -> int:
+    """Add a batch of points to the stored counts per location, such as in a daily load."""
+    batch = read_path(spark, args.points, args.format)
+    store = CountStore.open(args.store, batch.limit(0), args.axes)
+    print(f"Added {args.label}" if store.add(args.label, batch) else f"Skipped {args.label}")
+    _export(store.read(), args)
+    return SUCCESS
+
+
+def merge_changes(spark: SparkSession, args: Namespace) -> int:
+    """Merge a log of corrections into a store, which starts from the given points if it is new."""
+    changes = read_path(spark, args.changes, args.format)
+    store = PointStore.open(args.store, read_path(spark, args.points, args.format), changes)
+    print(f"Merged {args.label}" if store.merge(args.label, changes) else f"Skipped {args.label}")
+    _export(store.read(), args)
+    return SUCCESS
+
+
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query over a data folder, and write its result as Parquet."""
     result = write_table(all_queries()[args.name](spark, args.folder), args.target)
@@ -127,99 +154,6 @@ def _directed_axes(args: Namespace) -> list[Axis]:
     return [Axis(name, minimize=name in args.minimize) for name in args.axes]
 
 
-def build_parser() -> ArgumentParser:
-    """The parser for all commands; the chosen one is left in ``run``."""
-    parser = ArgumentParser(prog="orthant", description=__doc__)
-    parser.add_argument("--verbose", action="store_true", help="log the progress of the job")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Command, *positional: str, like: Sequence[ArgumentParser] = ()):
-        name = run.__name__.replace("_", "-")
-        options = commands.add_parser(name, parents=like, help=run.__doc__, description=run.__doc__)
-        for argument in positional:
-            options.add_argument(argument)
-        options.set_defaults(run=run)
-        return options
-
-    point_files = [_axes_options()]
-    tables = [_axes_options(), _comparison_options(), _format_options()]
-    _add_generate_options(command(generate, "target", like=point_files))
-    command(count, "source", "target", like=point_files)
-    command(count_each, "source", "target", like=point_files)
-    command(audit, "probes", "data", "target", like=point_files)
-    command(validate, "source", "target", like=point_files)
-    command(load, "source", "target", like=point_files)
-    _add_watch_options(command(watch, "source", "target", like=point_files))
-    command(answer, "queries", "data", "target", like=tables)
-    command(index, "data", "target", like=tables)
-    command(look_up, "queries", "index", "target", like=[_format_options()])
-    command(shortlist, "source", "target", like=tables).add_argument(
-        "--below", type=int, default=1, help="keep rows with fewer dominators (default: 1)"
-    )
-    _add_query_options(command(query))
-    return parser
-
-
-def _columns(text: str) -> list[str]:
-    return text.split(",")
-
-
-def _axes_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
-    options.add_argument(
-        "--axes", type=_columns, default="x,y", help="the columns to compare (default: x,y)"
-    )
-    return options
-
-
-def _comparison_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
-    options.add_argument("--minimize", type=_columns, default=[], help="axes where less is better")
-    options.add_argument("--by", type=_columns, default=[], help="compare within these groups")
-    return options
-
-
-def _format_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
-    options.add_argument(
-        "--format",
-        choices=["parquet", "csv", "json", "orc"],
-        default="parquet",
-        help="the format of the input; the output is always Parquet",
-    )
-    return options
-
-
-def _add_generate_options(options: ArgumentParser) -> None:
-    options.add_argument("--records", type=int, required=True)
-    options.add_argument("--seed", type=int, default=1)
-    options.add_argument(
-        "--range",
-        type=int,
-        nargs=2,
-        metavar=("LOW", "HIGH"),
-        help=f"HIGH is excluded (default: {PLANE['x']}, and {COARSE_SPACE['x']} for three axes)",
-    )
-
-
-def _add_watch_options(options: ArgumentParser) -> None:
-    options.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-    options.add_argument("--every", default="1 minute", help="the pace (default: 1 minute)")
-    options.add_argument("--once", action="store_true", help="stop when no new file is left")
-
-
-def _add_query_options(options: ArgumentParser) -> None:
-    purposes = {name: inspect.getdoc(run).splitlines()[0] for name, run in all_queries().items()}
-    options.add_argument("name", choices=sorted(purposes), metavar="name")
-    options.add_argument("folder")
-    options.add_argument("target")
-    options.formatter_class = RawDescriptionHelpFormatter
-    options.epilog = "\n".join(f"{name}\n    {purposes[name]}" for name in sorted(purposes))
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("orthant").setLevel(logging.DEBUG if args.verbose else logging.WARNING)
-    return args.run(SparkSession.getActiveSession() or build_session(), args)
+def _export(stored: DataFrame, args: Namespace) -> None:
+    if args.export is not None:
+        write_table(stored, args.export)

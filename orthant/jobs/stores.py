@@ -10,7 +10,7 @@ from orthant.axes import Axes, axis_names
 from orthant.operators.changes import (
     latest_changes,
     live_points,
-    resolve_changes,
+    merge_changes,
     tracked,
     update_counts,
 )
@@ -32,7 +32,7 @@ class PointStore:
     def open(cls, path: str, points: DataFrame, changes: DataFrame) -> "PointStore":
         """The store at ``path``, filled with ``points`` if it is new. ``changes`` lends types."""
         initial = tracked(points, changes)
-        table = UpsertTable(points.sparkSession, path, initial.schema, resolve_changes)
+        table = UpsertTable(points.sparkSession, path, initial.schema, merge_changes)
         table.fill(initial)
         return cls(table)
 

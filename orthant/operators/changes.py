@@ -14,7 +14,7 @@ from orthant.axes import Axes, axis_names, require_columns
 from orthant.operators.audit import compare_counts
 from orthant.operators.dominance import aggregate_dominators, aggregate_locations, max_of, sum_of
 from orthant.plans.joins import join_lookup, union_all
-from orthant.plans.workspace import checkpoint
+from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 UPSERT, DELETE = "upsert", "delete"
 STAMP = ("changed_at", "change_id", "change_kind")
@@ -47,15 +47,17 @@ def tracked(points: DataFrame, changes: DataFrame) -> DataFrame:
     return points.withColumns(stamp)
 
 
-def resolve_changes(rows: DataFrame) -> DataFrame:
-    """Of a table of ``tracked`` points and changes, keep the rows that nothing supersedes.
+def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge ``changes`` into ``tracked`` points. A small log leaves those unshuffled.
 
     A changed row keeps the stamp of its change, and a deleted one stays as a tombstone. So a late,
     older change never undoes a newer one, and a change that comes again does nothing.
     """
-    originals = rows.where("change_id IS NULL")
-    untouched = join_lookup(originals, changed_ids(rows), ["point_id"], "anti")
-    return untouched.unionByName(latest_changes(rows))
+    touched, n_touched = checkpoint_counted(changed_ids(changes))
+    untouched = join_lookup(stored, touched, ["point_id"], "anti", at_most=n_touched)
+    earlier = join_lookup(_effective(stored), touched, ["point_id"], "semi", at_most=n_touched)
+    winners = latest_changes(earlier.unionByName(changes.select(*stored.columns)))
+    return untouched.unionByName(winners)
 
 
 def live_points(stored: DataFrame) -> DataFrame:

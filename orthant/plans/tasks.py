@@ -28,12 +28,16 @@ def map_tables(
     With ``chunk_rows``, a partition is handed over in chunks of about that many rows instead.
     Leave it out only where the partitioning already bounds the size of a partition.
     """
+    names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gather(batches, chunk_rows):
-            yield from kernel(table).to_batches(_OUTPUT_BATCH_ROWS)
+            yield from kernel(table.rename_columns(names)).to_batches(_OUTPUT_BATCH_ROWS)
 
     _size_batches_by_rows(rows.sparkSession)
+    # ``mapInArrow`` would take a dot in a name for access to a struct's field.
+    if dotted := {name: f"_dotted_{i}" for i, name in enumerate(names) if "." in name}:
+        rows = rows.withColumnsRenamed(dotted)
     return rows.mapInArrow(run, schema.toNullable())
 
 

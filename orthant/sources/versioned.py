@@ -101,7 +101,7 @@ class AppendTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.range(0).select().to(self.schema).limit(0)
         paths = [filesystem.literal(f"{self.path}/{folder}") for folder in folders]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
@@ -132,11 +132,11 @@ class PartitionedTable(AppendTable):
 
 
 class UpsertTable(AppendTable):
-    """A table into which each commit is merged, by a function from all rows to those that stay.
+    """A table into which each commit is merged, by ``merge(table so far, new rows)``.
 
     Rewriting a large table for each small batch would cost far more than the batch. So batches are
     stored as they are and merged on reading, until they have grown large enough to pay for a
-    rewrite. ``merge`` must give the same result however its work is split into steps.
+    rewrite. ``merge`` must give the same result for several batches at once as one by one.
     """
 
     def __init__(
@@ -144,7 +144,7 @@ class UpsertTable(AppendTable):
         spark: SparkSession,
         path: str,
         schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
     ):
         super().__init__(spark, path, schema)
         self.merge = merge
@@ -160,17 +160,18 @@ class UpsertTable(AppendTable):
 
     def rewrite(self, label: str, compute: Callable[[], DataFrame]) -> bool:
         """Like ``commit``, but store the merged table right away."""
-        stored = self.read_unmerged()
 
         def merged() -> DataFrame:
-            return self.merge(stored.unionByName(compute().select(*stored.columns)))
+            folders = self._live_folders()
+            new_rows = compute().select(*self.schema.names).union(self._read(folders[1:]))
+            return self.merge(self._read(folders[:1]), new_rows)
 
         return self._commit(label, merged, complete=True)
 
     def read(self) -> DataFrame:
         folders = self._live_folders()
-        stored = self._read(folders)
-        return self.merge(stored) if len(folders) > 1 else stored
+        merged, unmerged = self._read(folders[:1]), folders[1:]
+        return self.merge(merged, self._read(unmerged)) if unmerged else merged
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows, including those that a merge would replace."""

@@ -1,8 +1,9 @@
 """Streaming jobs that keep counts current."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,20 +17,24 @@ from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTab
 from orthant.streaming.job import StreamJob
 
 
+def location_table(spark: SparkSession, path: str, axes: Sequence[str]) -> UpsertTable:
+    """The table that ``ingest_csv`` keeps: ``n_points`` and ``n_files`` per location."""
+    place = ", ".join(f"{axis} int" for axis in axes)
+    schema = StructType.fromDDL(f"{place}, n_points bigint, n_files bigint")
+    return UpsertTable(spark, path, schema, merge=partial(_add_up, keys=axes))
+
+
 def ingest_csv(text: DataFrame, path: str, axes: Sequence[str]) -> StreamJob:
-    """Keep ``n_points`` and ``n_files`` per location for a stream of CSV files (``watch_text``).
+    """Keep a ``location_table`` for a stream of CSV files (``watch_text``).
 
     A file arrives whole, in one batch, so the numbers of files simply add up.
     """
-    place = ", ".join(f"{axis} int" for axis in axes)
-    schema = StructType.fromDDL(f"{place}, n_points bigint, n_files bigint")
-    table = UpsertTable(text.sparkSession, path, schema, merge=lambda rows: _add_up(rows, axes))
 
     def update(batch: DataFrame, _: str) -> DataFrame:
         per_file = locations(points_of(batch, axes), axes, ["file_name"])
         return per_file.withColumn("n_files", F.lit(1))
 
-    return StreamJob(text, table, update)
+    return StreamJob(text, location_table(text.sparkSession, path, axes), update)
 
 
 def answer_queries(queries: DataFrame, index: DominanceIndex, path: str) -> StreamJob:
@@ -73,7 +78,7 @@ def probe_counts(
     def update(batch: DataFrame, _: str) -> DataFrame:
         found = places.count_in(batch, split_by=["day"]).join(standing, axis_names(axes))
         added = found.select(probe_id, "day", F.col("greater_count").alias("day_count"))
-        daily = _add_up(added.unionByName(table.read().drop("greater_count")), [probe_id, "day"])
+        daily = _add_up(table.read().drop("greater_count"), added, [probe_id, "day"])
         so_far = Window.partitionBy(probe_id).orderBy("day")
         return daily.withColumn("greater_count", F.sum("day_count").over(so_far))
 
@@ -88,7 +93,7 @@ def _with_count(schema: StructType) -> StructType:
     return StructType(list(schema)).add("greater_count", "long")
 
 
-def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the sum of every other column."""
-    amounts = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*amounts)
+def _add_up(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum of every other column over both tables."""
+    amounts = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    return stored.unionByName(added).groupBy(*keys).agg(*amounts)

@@ -3,29 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from orthant import build_session
-from tests.support import size_limits
+from tests.support import size_limits, start_session
 
 pytest.register_assert_rewrite("tests.guarantees", "tests.query_checks")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "orthant-tests",
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            # Here lost shuffle files come to light one by one, not an executor's worth at a time.
-            "spark.stage.maxConsecutiveAttempts": "30",
-            "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
 

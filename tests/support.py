@@ -5,13 +5,27 @@ from collections import Counter
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from orthant import settings
+from orthant import build_session, settings
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
+def start_session(folder, config=None) -> SparkSession:
+    """A local session that keeps its files below ``folder``."""
+    defaults = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+    }
+    session = build_session("orthant-tests", "local[*]", defaults | (config or {}))
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 @contextmanager
 def configured(spark, values):
     """Change session settings for the length of a ``with`` block."""

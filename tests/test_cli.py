@@ -106,6 +106,39 @@ def test_query_runs_by_name_and_its_help_lists_the_purposes(spark, data_dir, tmp
     assert "skyline_2d\n    The 2D points that no other point beats." in capsys.readouterr().out
 
 
-def test_watch_once_processes_what_is_there(points_file, tmp_path):
-    assert run("watch", points_file.parent, tmp_path / "out", "--once") == 0
+def test_watch_once_processes_what_is_there(spark, points_file, tmp_path):
+    export = tmp_path / "export"
+    assert run("watch", points_file.parent, tmp_path / "out", "--once", "--export", export) == 0
     assert list(tmp_path.glob("out/*batch-0/_SUCCESS"))
+    assert bag(spark.read.parquet(str(export))) == bag([(5, -7, 1, 1), (5, 0, 1, 1)])
+
+
+def test_publish_writes_each_data_set_once(spark, tmp_path, capsys):
+    source = tmp_path / "points.csv"
+    source.write_text("dataset_id,point_id,x,y\n7,1,2,3\n")
+    for n_present in (0, 1):
+        assert run("publish", source, tmp_path / "out", "--format", "csv") == 0
+        assert capsys.readouterr().out.endswith(f"already: {n_present}\n")
+    assert lines_in(tmp_path / "out" / "dataset_id=7") == ["1,2,3", "index,x,y"]
+
+
+def test_add_points_takes_each_label_once(spark, points_file, tmp_path, capsys):
+    command = "add-points", points_file, tmp_path / "store", "--format", "csv", "--label"
+    assert run(*command, "monday") == run(*command, "tuesday") == 0
+    assert run(*command, "monday", "--export", tmp_path / "out") == 0
+    assert capsys.readouterr().out == "Added monday\nAdded tuesday\nSkipped monday\n"
+    stored = spark.read.parquet(str(tmp_path / "out")).select("x", "y", "n_points", "greater_count")
+    assert bag(stored) == bag([(5, -7, 2, 2), (5, 0, 2, 0)])
+
+
+def test_merge_changes_corrects_the_stored_points(spark, tmp_path):
+    points, changes, export = (tmp_path / name for name in ("points.csv", "changes.csv", "out"))
+    points.write_text("point_id,x\n1,10\n2,20\n3,30\n")
+    changes.write_text(
+        "change_id,changed_at,change_kind,point_id,x\n"
+        "7,2025-06-01,upsert,1,11\n"
+        "8,2025-06-01,delete,2,\n"
+    )
+    options = "--format", "csv", "--label", "june", "--export", export
+    assert run("merge-changes", points, changes, tmp_path / "store", *options) == 0
+    assert bag(spark.read.parquet(str(export))) == bag([(1, 11, 7), (3, 30, None)])

@@ -1,5 +1,7 @@
 """Results stay the same when shuffle output is lost, as happens when an executor dies."""
 
+import multiprocessing
+from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orthant import dominance_count, location_counts, running_total
 from orthant.plans.joins import join_lookup
-from tests.support import bag, configured, size_limits
+from tests.support import bag, configured, size_limits, start_session
 
 XYZ = ["x", "y", "z"]
 
@@ -19,22 +21,41 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark, job):
+def run_before_and_after_a_loss(job: str, folder: Path):
+    """Both results, and how many shuffle files Spark had to write again."""
+    shuffles = folder / "shuffles"
+    # Here lost files come to light one by one, not an executor's worth at a time.
+    config = {"spark.local.dir": str(shuffles), "spark.stage.maxConsecutiveAttempts": "30"}
+    spark = start_session(folder, config)
+
     def shuffle_files():
-        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+        return set(shuffles.rglob("shuffle_*.data"))
 
     # A third of the rows share one location, and the input itself comes out of a shuffle.
     points = spark.range(0, 3000, 1, 4).repartition(4, "id")
     points = points.withColumns({a: F.expr(f"if(id % 3 = 0, 0, hash(id, '{a}'))") for a in XYZ})
     plain_shuffle = {"spark.sql.autoBroadcastJoinThreshold": -1}
     with size_limits(spark, 1000, 1000), configured(spark, plain_shuffle):
-        result = job(points)
+        result = JOBS[job](points)
         older = shuffle_files()
-        expected = bag(result)
+        before = bag(result)
 
     written = shuffle_files()
     for lost in sorted(written - older, key=lambda file: file.name)[::2]:
         lost.unlink()
-    assert bag(result) == expected
-    assert shuffle_files() - written
+    return before, bag(result), len(shuffle_files() - written)
+
+
+@pytest.fixture(scope="module")
+def run_apart(tmp_path_factory):
+    """A local session does not get over the loss of its only executor, so use another process."""
+    folder = tmp_path_factory.mktemp("failures")
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        yield lambda job: process.submit(run_before_and_after_a_loss, job, folder).result()
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_lost_shuffle_output_is_recomputed_to_the_same_result(run_apart, job):
+    before, after, n_rewritten = run_apart(job)
+    assert after == before
+    assert n_rewritten > 0

@@ -24,8 +24,9 @@ def failing(rows, condition):
     return rows.where(F.assert_true(~F.expr(condition), "stopped").isNull())
 
 
-def add_up(rows):
-    return rows.groupBy("part").agg(F.sum("n").cast("int").alias("n")).select("n", "part")
+def add_up(stored, added):
+    totals = stored.unionByName(added).groupBy("part").agg(F.sum("n").cast("int").alias("n"))
+    return totals.select("n", "part")
 
 
 @pytest.mark.parametrize(
