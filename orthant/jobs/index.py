@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orthant import settings
-from orthant.axes import Axes, Axis, axis_names, placed, require_columns, resolve_axes, strictly
-from orthant.functions.keys import is_one_of, quoted
+from orthant.axes import Axes, Axis, placed, require_columns, resolve_axes, strictly
+from orthant.functions.keys import is_one_of
 from orthant.operators.counting import dominance_count
 from orthant.operators.points import locations
 from orthant.plans.joins import join_lookup
@@ -34,8 +34,9 @@ _POINTS = Measure(0, "sum")
 class DominanceIndex:
     """The weighted locations of a table, stored once per pass and bucketed by that pass's slab.
 
-    Only the queries move: each pass sends them to the stored slabs, and reads just the slabs that
-    are asked about. ``cells`` has the totals of the grid, unless no group spans several slabs.
+    Only the distinct locations of the queries move: each pass sends them to the stored slabs, and
+    reads just the slabs that are asked about. ``cells`` has the totals of the grid, unless no group
+    spans several slabs.
     """
 
     question: Question
@@ -76,39 +77,47 @@ class DominanceIndex:
 
     def count(self, queries: DataFrame, name: str = "greater_count") -> DataFrame:
         """``dominance_count`` of ``queries`` against the indexed data."""
-        axes, by, cell = self.question.axes, self.question.by, list(self.orders)
         self._require_same_types(queries)
-        located = checkpoint(with_slabs(placed(queries, axes), self.orders))
-        loads = located.select(F.posexplode(F.array(*cell)).alias("order", "slab"))
-        loads = loads.groupBy("order", "slab").agg(F.count("*").alias("n_queries")).collect()
-        if any(load.n_queries > settings.task_rows(queries.sparkSession) for load in loads):
+        location = self.question.location
+        asking = placed(queries, self.question.axes)
+        places, n_places = checkpoint_counted(
+            with_slabs(asking.select(*location).distinct(), self.orders)
+        )
+        answers = self._answer(places).select(*location, F.col(_POINTS.total).alias(name))
+        return join_lookup(asking, answers, location, at_most=n_places)
+
+    def _answer(self, places: DataFrame) -> DataFrame:
+        """Add the ``total`` to distinct locations that have their slab numbers."""
+        question, cell = self.question, list(self.orders)
+        visits = places.select(F.posexplode(F.array(*cell)).alias("order", "slab"))
+        loads = visits.groupBy("order", "slab").agg(F.count("*").alias("n_places")).collect()
+        if any(load.n_places > settings.task_rows(places.sparkSession) for load in loads):
             logger.warning("Too many queries fall into one slab; cutting new slabs for this batch")
-            data = self.stored[cell[0]]
-            return dominance_count(queries, axes, data=data, by=by, weight=_POINTS.value, name=name)
+            return self._count_in(places, question.axes, self.stored[cell[0]], _POINTS.total)
 
-        answered = located
+        answered = places
         for i, column in enumerate(cell):
             asked = [load.slab for load in loads if load.order == i]
             slabs = self.stored[column].where(is_one_of(column, asked))
-            answered = _pass_over(answered, slabs, column, self.question.inside_slab(cell, i))
-        if self.cells is not None:
-            answered = self._add_higher_cells(answered, located)
-        return answered.select(*map(quoted, queries.columns), F.col(_POINTS.total).alias(name))
-
-    def _add_higher_cells(self, answered: DataFrame, located: DataFrame) -> DataFrame:
-        by, cell = self.question.by, list(self.orders)
-        asked = checkpoint(located.select(*by, *cell).distinct())
-        found = dominance_count(
-            asked, strictly(cell), data=self.cells, by=by, weight=_POINTS.value, name=_POINTS.found
-        )
-        joined = join_lookup(answered, found, [*by, *cell], sample_from=located)
-        return self.question.merge_found(joined)
+            answered = _pass_over(answered, slabs, column, question.inside_slab(cell, i))
+        if self.cells is None:
+            return answered
+
+        key = [*question.by, *cell]
+        asked_cells = checkpoint(places.select(*key).distinct())
+        higher = self._count_in(asked_cells, strictly(cell), self.cells, _POINTS.found)
+        return question.merge_found(join_lookup(answered, higher, key, sample_from=places))
+
+    def _count_in(self, rows: DataFrame, axes: Axes, data: DataFrame, name: str) -> DataFrame:
+        """A plain count against one of the index's tables, without using its buckets."""
+        by = self.question.by
+        return dominance_count(rows, axes, data=data, by=by, weight=_POINTS.value, name=name)
 
     def _require_same_types(self, queries: DataFrame) -> None:
-        keys = [*self.question.by, *axis_names(self.question.axes)]
-        require_columns(queries, keys)
-        indexed = next(iter(self.stored.values())).select(*keys).dtypes
-        if (offered := queries.select(*keys).dtypes) != indexed:
+        location = self.question.location
+        require_columns(queries, location)
+        indexed = next(iter(self.stored.values())).select(*location).dtypes
+        if (offered := queries.select(*location).dtypes) != indexed:
             raise TypeError(f"the index is on {indexed}, but the queries have {offered}")
 
 

@@ -8,6 +8,8 @@ from orthant.kernels.ranks import Ranked, lexicographic, without_gaps
 from orthant.kernels.sweep import Amounts, fold_dominators
 
 _COARSE_STEPS = 32
+_WORTH_SCREENING = 2000
+_SCREENING_STRIDE = 8
 
 
 def in_band(groups: np.ndarray, axes: Sequence[Ranked], k: int) -> np.ndarray:
@@ -23,7 +25,7 @@ def in_band(groups: np.ndarray, axes: Sequence[Ranked], k: int) -> np.ndarray:
 def front_numbers(groups: np.ndarray, axes: Sequence[Ranked], depth: int) -> np.ndarray:
     """Each row's Pareto front, counted from 1, or 0 if it lies deeper than ``depth``."""
     fronts = np.zeros(len(groups), np.int32)
-    rows = np.arange(len(groups))
+    rows = _maybe_shallow(groups, axes, depth)
     for front in range(1, depth + 1):
         if not len(rows):
             break
@@ -33,6 +35,19 @@ def front_numbers(groups: np.ndarray, axes: Sequence[Ranked], depth: int) -> np.
     return fronts
 
 
+def _maybe_shallow(groups: np.ndarray, axes: Sequence[Ranked], depth: int) -> np.ndarray:
+    """Rule out in one sweep the rows behind the last wanted front of a part of the rows."""
+    if len(groups) < _WORTH_SCREENING or len(axes) == 1:
+        return np.arange(len(groups))
+    part = np.arange(0, len(groups), _SCREENING_STRIDE)
+    screen = part[front_numbers(groups[part], _subset(axes, part), depth) == depth]
+    *others, last = axes
+    heights = np.zeros_like(groups)
+    heights[screen] = last.ranks[screen]
+    (highest,) = fold_dominators(groups, others, [Amounts(heights, np.maximum)])
+    return np.flatnonzero(highest <= last.ranks)
+
+
 def closest_matches(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndarray]:
     """For each target, the indexes of the points that no point beats in closeness on every axis.
 
@@ -57,7 +72,7 @@ def closest_matches(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndar
 
 def _unbeaten(groups: np.ndarray, axes: Sequence[Ranked]) -> np.ndarray:
     """Saves a dimension: of the rows as good on the other axes, is a row best on the last?"""
-    *others, last = sorted(axes, key=lambda axis: axis.ranks.max())
+    *others, last = axes
     merit = without_gaps(lexicographic([last.ranks, *[axis.ranks for axis in others]])) + 1
     (best,) = fold_dominators(groups, others, [Amounts(merit, np.maximum)], include_equal=True)
     return best == merit

@@ -30,9 +30,9 @@ def front(points) -> set:
 def layers(points) -> dict:
     """Each distinct point's layer: one more than the deepest of its dominators."""
     spots = sorted(set(points), reverse=True)
-    places, found = np.array(spots), np.zeros(len(spots), int)
+    places, found = np.array(spots).T.copy(), np.zeros(len(spots), int)
     for i, q in enumerate(spots):
-        found[i] = 1 + found[(places >= q).all(axis=1)].max()
+        found[i] = 1 + found[(places >= np.array(q)[:, None]).all(axis=0)].max()
     return dict(zip(spots, found.tolist()))
 
 

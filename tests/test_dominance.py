@@ -24,38 +24,67 @@ from tests.support import (
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 
-# Worked examples: one list per axis, then the expected count of each point.
+# Worked examples: each point's coordinates, followed by its expected count.
+PLANE_SAMPLE = [
+    (8, 0, 2),
+    (2, 3, 3),
+    (4, -1, 4),
+    (-9, 7, 0),
+    (9, 6, 0),
+    (0, -2, 8),
+    (9, -4, 2),
+    (3, -3, 7),
+    (-10, -5, 15),
+    (9, 0, 1),
+    (0, -10, 14),
+    (-6, 4, 3),
+    (-2, 1, 4),
+    (3, -10, 11),
+    (3, 5, 1),
+    (7, 4, 1),
+    (8, -2, 3),
+    (6, -9, 6),
+    (8, -10, 5),
+    (-10, -4, 14),
+]
+SPACE_SAMPLE = [
+    (4, 4, 2, 0),
+    (3, 3, 0, 2),
+    (3, 0, 0, 5),
+    (3, 0, 3, 0),
+    (1, 1, 2, 4),
+    (2, 3, 4, 0),
+    (2, 2, 0, 5),
+    (1, 1, 2, 4),
+    (0, 3, 4, 1),
+    (3, 0, 3, 0),
+    (2, 4, 1, 2),
+    (1, 4, 3, 0),
+    (1, 4, 2, 2),
+    (0, 0, 3, 5),
+    (3, 4, 1, 1),
+]
 KNOWN_ANSWERS = {
-    "plane sample": (
-        [8, 2, 4, -9, 9, 0, 9, 3, -10, 9, 0, -6, -2, 3, 3, 7, 8, 6, 8, -10],
-        [0, 3, -1, 7, 6, -2, -4, -3, -5, 0, -10, 4, 1, -10, 5, 4, -2, -9, -10, -4],
-        [2, 3, 4, 0, 0, 8, 2, 7, 15, 1, 14, 3, 4, 11, 1, 1, 3, 6, 5, 14],
-    ),
-    "space sample": (
-        [4, 3, 3, 3, 1, 2, 2, 1, 0, 3, 2, 1, 1, 0, 3],
-        [4, 3, 0, 0, 1, 3, 2, 1, 3, 0, 4, 4, 4, 0, 4],
-        [2, 0, 0, 3, 2, 4, 0, 2, 4, 3, 1, 3, 2, 3, 1],
-        [0, 2, 5, 0, 4, 0, 5, 4, 1, 0, 2, 0, 2, 5, 1],
-    ),
-    "one row": ([1], [1], [1], [0]),
-    "chain of four": ([0, 1, 2, 3], [0, 1, 2, 3], [3, 2, 1, 0]),
-    "incomparable": ([0, 1], [1, 0], [0, 0], [0, 0]),
-    "all identical": ([2, 2, 2], [2, 2, 2], [0, 0, 0]),
-    "copied dominator": ([0, 1, 1], [0, 1, 1], [2, 0, 0]),
-    "same x": ([1, 1, 1], [0, 1, 2], [2, 1, 0]),
-    "same y": ([0, 1, 2], [1, 1, 1], [2, 1, 0]),
-    "same y and z": ([0, 1, 2], [1, 1, 1], [1, 1, 1], [2, 1, 0]),
-    "antichain": ([0, 1, 2], [2, 1, 0], [0, 0, 0]),
+    "plane sample": PLANE_SAMPLE,
+    "space sample": SPACE_SAMPLE,
+    "one row": [(1, 1, 1, 0)],
+    "chain of four": [(0, 0, 3), (1, 1, 2), (2, 2, 1), (3, 3, 0)],
+    "incomparable": [(0, 1, 0, 0), (1, 0, 0, 0)],
+    "all identical": [(2, 2, 0), (2, 2, 0), (2, 2, 0)],
+    "copied dominator": [(0, 0, 2), (1, 1, 0), (1, 1, 0)],
+    "same x": [(1, 0, 2), (1, 1, 1), (1, 2, 0)],
+    "same y": [(0, 1, 2), (1, 1, 1), (2, 1, 0)],
+    "same y and z": [(0, 1, 1, 2), (1, 1, 1, 1), (2, 1, 1, 0)],
+    "antichain": [(0, 2, 0), (1, 1, 0), (2, 0, 0)],
 }
 
 
 @pytest.mark.parametrize("task_rows", [1000, 2])
-@pytest.mark.parametrize("case", KNOWN_ANSWERS)
-def test_known_answers(spark, case, task_rows):
-    *coordinates, counts = KNOWN_ANSWERS[case]
-    points = points_table(spark, list(zip(*coordinates)))
+@pytest.mark.parametrize("answers", KNOWN_ANSWERS.values(), ids=KNOWN_ANSWERS)
+def test_known_answers(spark, answers, task_rows):
+    points = points_table(spark, [answer[:-1] for answer in answers])
     with size_limits(spark, task_rows, broadcast_rows=10_000):
-        assert bag(dominance_count(points, points.columns)) == bag(zip(*coordinates, counts))
+        assert bag(dominance_count(points, points.columns)) == bag(answers)
 
 
 def test_no_points_give_no_rows(spark):

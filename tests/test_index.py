@@ -31,15 +31,20 @@ def test_batches_of_queries_get_their_exact_counts(spark, tmp_path, caplog, n_ax
     assert "Too many queries" not in caplog.text
 
 
-def test_a_batch_that_crowds_into_one_slab_is_spread_anew(spark, tmp_path, caplog):
+@pytest.mark.parametrize(
+    ("crowd", "needs_new_slabs"),
+    [([(0, 0)] * 150, False), ([(0, y) for y in range(150)], True)],
+    ids=["one location", "one slab"],
+)
+def test_a_crowd_of_queries_overloads_no_task(spark, tmp_path, caplog, crowd, needs_new_slabs):
     points = cloud("uniform", 300, 2)
-    queries = [(0, 0)] * 150 + cloud("uniform", 20, 2, seed=1)
+    queries = crowd + cloud("uniform", 20, 2, seed=1)
     mirrored_points = [(x, -y) for x, y in points]
     with size_limits(spark, 100, 10_000):
         axes = ["x", Axis("y", minimize=True)]
         index = DominanceIndex.build(str(tmp_path), points_table(spark, points), axes)
         counted = index.count(points_table(spark, queries))
-    assert "Too many queries" in caplog.text
+    assert ("Too many queries" in caplog.text) == needs_new_slabs
     assert bag(counted) == bag((x, y, greater_count((x, -y), mirrored_points)) for x, y in queries)
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,6 +11,7 @@ from orthant.kernels.fronts import closest_matches, front_numbers, in_band
 from orthant.kernels.ranks import lexicographic, rank_table
 from orthant.kernels.sweep import dominator_columns
 from tests import brute_force
+from tests.support import SHAPES, cloud
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -72,6 +74,16 @@ def test_front_numbers_stop_at_the_given_depth(rows, depth):
     assert found.tolist() == [layers[row[2:]] * (layers[row[2:]] <= depth) for row in rows]
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("n_axes", [2, 3])
+def test_screening_many_rows_loses_none_of_the_first_fronts(shape, n_axes):
+    points = cloud(shape, 5000, n_axes)
+    table, names = as_table([("a", 0, *point) for point in points])
+    found = front_numbers(*rank_table(table, [Axis(name) for name in names], []), 3)
+    layers = brute_force.layers(points)
+    assert found.tolist() == [layers[point] * (layers[point] <= 3) for point in points]
+
+
 @thorough
 @given(grouped_points(min_axes=2), st.integers(-120, 120))
 def test_closest_matches_are_the_front_of_the_distances(rows, centre):
