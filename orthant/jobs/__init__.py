@@ -1 +1 @@
-"""Batch jobs: operators wired to their inputs and outputs, safe to run again after a stop."""
+"""Batch jobs: operators wired to their inputs and outputs. None of them overwrites anything."""

@@ -7,6 +7,7 @@ import numpy as np
 from orthant.kernels.ranks import Ranked, lexicographic, without_gaps
 from orthant.kernels.sweep import Amounts, fold_dominators
 
+# These only decide how much is ruled out cheaply before the exact step.
 _COARSE_STEPS = 32
 _WORTH_SCREENING = 2000
 _SCREENING_STRIDE = 8
@@ -71,7 +72,10 @@ def closest_matches(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndar
 
 
 def _unbeaten(groups: np.ndarray, axes: Sequence[Ranked]) -> np.ndarray:
-    """Saves a dimension: of the rows as good on the other axes, is a row best on the last?"""
+    """Whether no row dominates each row, found with one axis fewer than a count would need.
+
+    A row is unbeaten if it is best on the last axis among those at least as good on the others.
+    """
     *others, last = axes
     merit = without_gaps(lexicographic([last.ranks, *[axis.ranks for axis in others]])) + 1
     (best,) = fold_dominators(groups, others, [Amounts(merit, np.maximum)], include_equal=True)

@@ -9,6 +9,8 @@ from bisect import bisect_right
 
 import numpy as np
 
+# A row is a point of the block, a staircase that enters it from the right (at the row's y) or from
+# the top (at the row's x), or the number of staircases that pass above and to the right of it.
 POINT, RIGHT_EDGE, TOP_EDGE, OUTSIDE = range(4)
 
 
@@ -18,6 +20,10 @@ def layer_block(
     """Return each row's layer, and the rows whose staircases cross the left and the bottom edge.
 
     ``x`` and ``y`` are ranks, and ``outside`` is the number of staircases that miss the block.
+
+    This is patience sorting. Going from right to left, each pile is a staircase, and a point joins
+    the first one that has not yet risen to its height. The staircases from the right edge start the
+    piles off. One from the top edge acts as a point higher than all others.
     """
     on_right = np.flatnonzero(kind == RIGHT_EDGE)
     others = np.flatnonzero((kind == POINT) | (kind == TOP_EDGE))
@@ -29,6 +35,7 @@ def layer_block(
 
     layers = np.zeros(len(kind), np.int64)
     layers[order] = outside + piles + 1
+    # A staircase leaves to the left after its last member, and downwards before its first.
     first = order[np.unique(piles, return_index=True)[1]]
     last = order[::-1][np.unique(piles[::-1], return_index=True)[1]]
     return layers, last[kind[last] != TOP_EDGE], first[kind[first] != RIGHT_EDGE]
