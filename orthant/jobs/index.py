@@ -5,6 +5,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from orthant import settings
 from orthant.axes import Axes, Axis, placed, require_columns, resolve_axes, strictly
-from orthant.functions.keys import is_one_of
+from orthant.functions.keys import is_one_of, quoted
 from orthant.operators.counting import dominance_count
 from orthant.operators.points import locations
 from orthant.plans.joins import join_lookup
@@ -30,13 +31,19 @@ logger = logging.getLogger(__name__)
 _POINTS = Measure(0, "sum")
 
 
+class _Loads(NamedTuple):
+    """Per order, the slabs that a batch asks about; and whether each one's queries fit a task."""
+
+    slabs: dict[str, list[int]]
+    fit_tasks: bool
+
+
 @dataclass(frozen=True)
 class DominanceIndex:
     """The weighted locations of a table, stored once per pass and bucketed by that pass's slab.
 
-    Only the distinct locations of the queries move: each pass sends them to the stored slabs, and
-    reads just the slabs that are asked about. ``cells`` has the totals of the grid, unless no group
-    spans several slabs.
+    Only the queries move: each pass sends them to the stored slabs, and reads just the slabs that
+    are asked about. ``cells`` has the totals of the grid, unless no group spans several slabs.
     """
 
     question: Question
@@ -78,35 +85,46 @@ class DominanceIndex:
     def count(self, queries: DataFrame, name: str = "greater_count") -> DataFrame:
         """``dominance_count`` of ``queries`` against the indexed data."""
         self._require_same_types(queries)
-        location = self.question.location
-        asking = placed(queries, self.question.axes)
-        places, n_places = checkpoint_counted(
-            with_slabs(asking.select(*location).distinct(), self.orders)
+        located = checkpoint(with_slabs(placed(queries, self.question.axes), self.orders))
+        loads = self._loads(located)
+        answered = self._answer(located, loads) if loads.fit_tasks else self._answer_crowd(located)
+        return answered.select(*map(quoted, queries.columns), F.col(_POINTS.total).alias(name))
+
+    def _loads(self, located: DataFrame) -> _Loads:
+        visits = located.unpivot([], list(self.orders), "order", "slab")
+        loads = visits.groupBy("order", "slab").agg(F.count("*").alias("n_queries")).collect()
+        limit = settings.task_rows(located.sparkSession)
+        return _Loads(
+            {order: [load.slab for load in loads if load.order == order] for order in self.orders},
+            fit_tasks=all(load.n_queries <= limit for load in loads),
         )
-        answers = self._answer(places).select(*location, F.col(_POINTS.total).alias(name))
-        return join_lookup(asking, answers, location, at_most=n_places)
 
-    def _answer(self, places: DataFrame) -> DataFrame:
-        """Add the ``total`` to distinct locations that have their slab numbers."""
+    def _answer(self, located: DataFrame, loads: _Loads) -> DataFrame:
+        """Add the ``total`` to queries that have their slab numbers."""
         question, cell = self.question, list(self.orders)
-        visits = places.select(F.posexplode(F.array(*cell)).alias("order", "slab"))
-        loads = visits.groupBy("order", "slab").agg(F.count("*").alias("n_places")).collect()
-        if any(load.n_places > settings.task_rows(places.sparkSession) for load in loads):
-            logger.warning("Too many queries fall into one slab; cutting new slabs for this batch")
-            return self._count_in(places, question.axes, self.stored[cell[0]], _POINTS.total)
-
-        answered = places
+        answered = located
         for i, column in enumerate(cell):
-            asked = [load.slab for load in loads if load.order == i]
-            slabs = self.stored[column].where(is_one_of(column, asked))
+            slabs = self.stored[column].where(is_one_of(column, loads.slabs[column]))
             answered = _pass_over(answered, slabs, column, question.inside_slab(cell, i))
         if self.cells is None:
             return answered
 
         key = [*question.by, *cell]
-        asked_cells = checkpoint(places.select(*key).distinct())
+        asked_cells = checkpoint(located.select(*key).distinct())
         higher = self._count_in(asked_cells, strictly(cell), self.cells, _POINTS.found)
-        return question.merge_found(join_lookup(answered, higher, key, sample_from=places))
+        return question.merge_found(join_lookup(answered, higher, key, sample_from=located))
+
+    def _answer_crowd(self, located: DataFrame) -> DataFrame:
+        """``_answer`` for queries that overload a slab: each location asks only once."""
+        axes, location, cell = self.question.axes, self.question.location, list(self.orders)
+        places = checkpoint(located.select(*location, *cell).distinct())
+        loads = self._loads(places)
+        if loads.fit_tasks:
+            answers = self._answer(places, loads)
+        else:
+            logger.warning("Too many queries fall into one slab; cutting new slabs for this batch")
+            answers = self._count_in(places, axes, self.stored[cell[0]], _POINTS.total)
+        return join_lookup(located, answers.select(*location, _POINTS.total), location)
 
     def _count_in(self, rows: DataFrame, axes: Axes, data: DataFrame, name: str) -> DataFrame:
         """A plain count against one of the index's tables, without using its buckets."""
