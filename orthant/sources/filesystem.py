@@ -39,6 +39,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same on every machine."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """``path`` with its glob characters escaped, so that a reader takes it as it is."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
