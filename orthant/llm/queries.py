@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthant.llm.decontamination import find_contamination, index_benchmark
+from orthant.llm.jaccard_join import near_duplicate_groups
+from orthant.llm.language import fit_languages, identify_language
 from orthant.llm.mixing import Mix, mix_sources, rotating_weights
+from orthant.llm.secret_scan import PATTERNS, TAGGED, fit_secret_tagger, scan_secrets
 from orthant.llm.token_files import read_tokens, write_tokens
 from orthant.llm.tokenizing import Encoder
 from orthant.llm.top_k import quantize, top_k
+from orthant.llm.toxicity import fit_toxicity, score_toxicity
 from orthant.llm.url_filter import Rule, RuleTrie, judge_urls
 from orthant.plans.workspace import scratch_path
 from orthant.sources.tables import read_table
@@ -21,6 +25,7 @@ URL_RULES = [
     "block net/es/",
     "block net/fr/",
 ]
+TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -32,6 +37,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, RuleTrie(map(Rule.parse, URL_RULES))).drop("url")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic passages, as learned from ``labels``."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "passages")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, as learned from the column ``lang`` of those not held out."""
+    docs = read_table(spark, folder, "documents")
+    found = identify_language(docs, fit_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth vector, the five others with the largest inner product, in 1/256ths."""
     vectors = read_table(spark, folder, "embeddings")
@@ -39,6 +60,26 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the patterns' matches, and all spans."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
+
+    matches = F.filter("secrets", lambda span: span.kind != TAGGED)
+    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+        "doc_id",
+        *(count(pattern.kind).alias(f"n_{pattern.kind}") for pattern in PATTERNS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids, and give each one's place and checksum as read back."""
     return stored_token_digests(read_table(spark, folder, "documents"))
@@ -62,6 +103,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return standard_mix(read_table(spark, folder, "documents")).shares()
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 between five-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))

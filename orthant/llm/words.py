@@ -74,3 +74,8 @@ def join_lines(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 def hash_all(words: list[bytes]) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def lower_all(words: list[bytes]) -> list[bytes]:
+    """Each word in lower case, in any script. The words hold no white space."""
+    return b" ".join(words).decode(errors="replace").lower().encode().split()
