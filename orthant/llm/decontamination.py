@@ -7,18 +7,18 @@ are joined on that prefix token, a match is dropped unless the document is long
 window on both sides of it, and the words there are then compared with the window exactly.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthant import settings
-from orthant.llm.columns import ascii_lower, column, text_or_empty
+from orthant.llm.columns import column, text_or_empty
 from orthant.plans.joins import join_lookup, join_on
 from orthant.plans.workspace import checkpoint
 
-# Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 _DOCUMENT = ["doc_id", "content"]
 _MAX_BROADCAST_BYTES = 64 << 20
 
@@ -83,7 +83,7 @@ def find_contamination(
     Null and empty texts have no words. Ids may be null or repeat: each row is judged by its own
     text and comes back once. Other columns are ignored, and an empty benchmark hits nothing.
     """
-    n_words = F.regexp_count(text_or_empty(text_col), F.lit(_WORD)).cast("long")
+    n_words = F.size(_words(text_col)).cast("long")
     counted = docs.select(*_identity(id_col, text_col), n_words.alias("n_words"))
     places = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = (
@@ -174,7 +174,10 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
 
 
 def _words(text_col: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty(text_col)), F.lit(_WORD), 0)
+    # Splitting at one fixed character is more than twice as fast as a regular expression.
+    plain = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(text_or_empty(text_col), string.ascii_uppercase + _SEPARATORS, plain)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _phrase() -> Column:
