@@ -4,8 +4,8 @@ Each word scores its log-odds of occurring in toxic rather than clean documents.
 smoothed with a Dirichlet prior centred on the estimate for its stem, so a rare inflection inherits
 from its relatives. Ordinary words score slightly below zero, which makes the maximal segments the
 toxic passages. In clean text their scores follow an extreme-value law (Karlin and Altschul, 1990):
-``n`` words hold about ``K * n * exp(-decay * s)`` segments above ``s``. A passage is significant if
-fewer than one is expected, and a logistic curve turns the sum of their surprise into a probability.
+``n`` words hold about ``rate * n * exp(-decay * s)`` segments above ``s``. The segments that are
+rarer than that add up their surprise, and a logistic curve turns the sum into a probability.
 """
 
 from collections.abc import Iterator
@@ -91,7 +91,7 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def judge(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple]]]:
+    def judge(self, texts: pa.Array, max_e_value: float) -> tuple[np.ndarray, list[list[tuple]]]:
         """Each text's probability of being toxic, and its significant passages."""
         words = Words.split(texts, ALPHANUMERIC)
         found = self.lexicon.segments(words)
@@ -99,7 +99,7 @@ class ToxicityModel:
         owner = owners(bounds)
         start, stop, score = np.array([each for text in found for each in text]).reshape(-1, 3).T
         surprise = self.chance.surprise(score, np.diff(words.bounds)[owner])
-        significant = surprise > 0
+        significant = np.exp(-surprise) < max_e_value
         first, last = (np.stack([start, stop - 1]).astype(int) + words.bounds[owner])[:, significant]
         passages = [[] for _ in found]
         for (text, *span), value in zip(words.character_spans(first, last), surprise[significant]):
@@ -134,17 +134,22 @@ def fit_toxicity(
     return _calibrate(examples, lexicon, class_weights / max(class_weights.mean(), 1))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, max_e_value: float = 0.05, text_col: str = "text"
+) -> DataFrame:
     """Add each text's ``score``, its probability of being toxic, and its toxic ``passages``.
 
     A passage has a ``start`` and an exclusive ``end`` in code points, and an ``e_value``: how many
     as toxic a clean text of that length would hold by chance. Null and empty texts have none and
     get the lowest score. Texts are read whole, however long. Every row comes back once with its
     other columns, of which those named like a new one are replaced. Nothing is shuffled.
+
+    :param max_e_value: passages below this are significant and are listed.
     """
     shared = share(docs.sparkSession, model)
     schema = "score double, passages array<struct<start: long, end: long, e_value: double>>"
-    return annotate(docs, [text_or_empty(text_col)], lambda texts: shared.value.judge(texts), schema)
+    inputs = [text_or_empty(text_col)]
+    return annotate(docs, inputs, lambda texts: shared.value.judge(texts, max_e_value), schema)
 
 
 def _examples(
