@@ -83,11 +83,17 @@ def require_int_axes(rows: DataFrame, names: Sequence[str]) -> None:
 
 def placed(rows: DataFrame, axes: Axes) -> DataFrame:
     """The rows that have a position: no null or NaN on any axis."""
-    fields = [rows.schema[axis.name] for axis in resolve_axes(rows, axes)]
+    return filled(rows, axis_names(resolve_axes(rows, axes)))
+
+
+def filled(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with no null or NaN in any of the named columns."""
+    require_columns(rows, names)
+    fields = [rows.schema[name] for name in names]
     # Unlike ``dropna``, plain null tests are pushed down to the file scan.
     present = [f"{quoted(f.name)} IS NOT NULL" for f in fields]
     numbers = [f"NOT isnan({quoted(f.name)})" for f in fields if isinstance(f.dataType, _FLOATS)]
-    return rows.where(" AND ".join(present + numbers))
+    return rows.where(" AND ".join(present + numbers) or "true")
 
 
 def _require_types(rows: DataFrame, names: Sequence[str], allowed: tuple, wanted: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orthant.axes import Axis
 from orthant.functions.lines import check_line
+from orthant.jobs import report_audit
 from orthant.jobs.answering import answer_queries, audit_probes
 from orthant.jobs.csv_counts import count_csv, count_each_csv
 from orthant.jobs.index import DominanceIndex
@@ -55,12 +56,21 @@ def audit(spark: SparkSession, args: Namespace) -> int:
     """Recount a short CSV list of probes by brute force, and fail if the fast count differs."""
     probes = checkpoint(read_points_csv(spark, args.probes, args.axes))
     data = checkpoint(read_points_csv(spark, args.data, args.axes).select(*args.axes))
-    result = audit_probes(probes, data, args.axes, "point_id")
-    result.recounts.select(check_line("point_id", args.axes)).write.text(args.target)
+    result = audit_probes(probes, data, args.axes, "point_id", f"{args.target}/differences")
+    result.recounts.select(check_line("point_id", args.axes)).write.text(f"{args.target}/recounts")
     print(f"Probes that differ: {result.n_differences}")
     return CHECK_FAILED if result.n_differences else SUCCESS
 
 
+def audit_report(spark: SparkSession, args: Namespace) -> int:
+    """Check a stored report against its points, and fail if a line is wrong, lost or surplus."""
+    paths = args.points, args.report, args.target
+    result = report_audit.audit_report(spark, *paths, args.axes, args.format)
+    print(f"Points that differ: {result.n_differences}, unreadable lines: {result.n_unreadable}")
+    print(f"The stated number of elements is {'right' if result.size_is_right else 'wrong or absent'}")
+    return SUCCESS if result.passed else CHECK_FAILED
+
+
 def validate(spark: SparkSession, args: Namespace) -> int:
     """Write a verdict and the column types of each CSV file, and fail if a file is flawed."""
     lines = read_lines(spark, args.source)

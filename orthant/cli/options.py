@@ -46,6 +46,7 @@ _ARGUMENTS = {
     commands.count: ["source", "target", "--axes"],
     commands.count_each: ["source", "target", "--axes", "--export"],
     commands.audit: ["probes", "data", "target", "--axes"],
+    commands.audit_report: ["points", "report", "target", "--axes", "--format"],
     commands.validate: ["source", "target", "--axes"],
     commands.load: ["source", "target", "--axes"],
     commands.publish: ["source", "target", "--axes", "--format"],

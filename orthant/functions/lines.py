@@ -1,5 +1,6 @@
 """The text lines in which results are reported."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ SIZE_FORMAT = "Number of elements: %d"
 REPORT_FORMAT = "%s(%s): %s greater elements."
 CHECK_FORMAT = "%s, %s has %s greater points."
 
+_INTEGER = "(-?[0-9]+)"
+
 
 def report_line(id_column: str, axes: Sequence[str], count: str = "greater_count") -> Column:
     """A point's result, such as ``31(5, -7): 1 greater elements.``"""
@@ -27,3 +30,28 @@ def _line(template: str, id_column: str, axes: Sequence[str], count: str) -> Col
     coordinates = F.concat_ws(", ", *[F.col(name).cast("string") for name in axes])
     start, after_id, after_coordinates, end = map(F.lit, template.split("%s"))
     return F.concat(start, point_id, after_id, coordinates, after_coordinates, count, end)
+
+
+def read_report_line(line: str, axes: Sequence[str]) -> dict[str, Column]:
+    """``point_id``, the axes and ``greater_count`` of a ``report_line``; null if unreadable."""
+    coordinates = ", ".join([_INTEGER] * len(axes))
+    pattern = _whole_line(REPORT_FORMAT) % (_INTEGER, coordinates, _INTEGER)
+    types = {"point_id": "bigint", **dict.fromkeys(axes, "int"), "greater_count": "bigint"}
+    return {
+        name: _number(line, pattern, group, sql_type)
+        for group, (name, sql_type) in enumerate(types.items(), 1)
+    }
+
+
+def read_size_line(line: str) -> Column:
+    """The number of points that a report's size line states, or null for any other line."""
+    return _number(line, _whole_line(SIZE_FORMAT).replace("%d", _INTEGER), 1, "bigint")
+
+
+def _number(line: str, pattern: str, group: int, sql_type: str) -> Column:
+    # A failing cast is slow, so a line that does not match never gets that far.
+    return F.nullif(F.regexp_extract(line, pattern, group), F.lit("")).try_cast(sql_type)
+
+
+def _whole_line(template: str) -> str:
+    return rf"\A{re.escape(template)}\z"

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orthant.axes import Axes
 from orthant.operators.audit import compare_counts, pairwise_count
 from orthant.operators.counting import dominance_count
-from orthant.plans.workspace import checkpoint, checkpoint_counted
+from orthant.plans.workspace import checkpoint
 from orthant.sources.tables import read_path, write_table
 
 logger = logging.getLogger(__name__)
 
-_DIFFERENCES_LOGGED = 20
-
 
 def answer_queries(
     spark: SparkSession,
@@ -46,18 +44,20 @@ class Audit:
     n_differences: int
 
 
-def audit_probes(probes: DataFrame, data: DataFrame, axes: Axes, id_column: str) -> Audit:
+def audit_probes(
+    probes: DataFrame, data: DataFrame, axes: Axes, id_column: str, target: str
+) -> Audit:
     """Recount a few probes from the definition, and hold ``dominance_count`` against that.
 
     The probes go through the same passes as a whole table does, since those are what is audited.
+    All differences are written to the new table ``target``.
     """
     recounts = checkpoint(pairwise_count(probes, axes, data))
     counts = dominance_count(probes, axes, data=data, may_broadcast=False)
     compared = compare_counts(counts, recounts, id_column)
-    differences, n_differences = checkpoint_counted(compared.where("status != 'match'"))
-    if n_differences:
-        examples = differences.take(_DIFFERENCES_LOGGED)
-        logger.error("The counts of %d probes differ, such as %s", n_differences, examples)
+    differences = write_table(compared.where("status != 'match'"), target)
+    if n_differences := differences.count():
+        logger.error("The counts of %d probes differ; %s lists them", n_differences, target)
     else:
         logger.info("The counts of all probes match")
     return Audit(recounts, differences, n_differences)

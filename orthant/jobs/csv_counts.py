@@ -16,8 +16,8 @@ from orthant.functions.lines import SIZE_FORMAT, report_line
 from orthant.operators.counting import dominance_count, dominance_count_and_size
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 from orthant.sources import filesystem
-from orthant.sources.csv_files import list_files, read_points_csv
-from orthant.sources.versioned import PartitionedTable
+from orthant.sources.csv_files import list_files, points_of, read_points_csv, scan_text
+from orthant.sources.versioned import AppendTable
 
 logger = logging.getLogger(__name__)
 
@@ -38,18 +38,23 @@ def count_csv(spark: SparkSession, source: str, target: str, axes: Sequence[str]
     """Count the greater points of every point in ``source``, and write the report to ``target``.
 
     All files form one data set. Incomplete and unreadable lines are dropped before anything is
-    counted. ``target`` becomes a folder of text files and must not exist yet.
+    counted. ``target`` must not exist yet; see ``write_report``.
     """
     if filesystem.exists(spark, target):
         raise FileExistsError(f"{target} exists already")
     points, n_points = checkpoint_counted(read_points_csv(spark, source, axes).drop("file_name"))
-    logger.info(SIZE_FORMAT, n_points)
     counts = checkpoint(dominance_count(points, axes))
     counts = counts.withColumn("report_line", report_line("point_id", axes))
-    counts.select("report_line").write.text(target)
+    write_report(counts.select("report_line"), n_points, target)
     return Report(n_points, counts)
 
 
+def write_report(lines: DataFrame, n_points: int, target: str) -> None:
+    """Write a folder of text files, and last the file ``size.txt`` with the number of points."""
+    lines.write.text(target)
+    filesystem.write_line(lines.sparkSession, f"{target}/size.txt", SIZE_FORMAT % n_points)
+
+
 def count_each_csv(
     spark: SparkSession,
     source: str,
@@ -62,11 +67,11 @@ def count_each_csv(
 
     Many files are counted together and then committed together. After a stop, or when new files
     have arrived, another run takes up only the files that have no result yet. A file is known by
-    its name. Returns all stored results.
+    its path below ``source``. Returns all stored results.
     """
     columns = ["file_name string", "point_id bigint", *[f"{axis} int" for axis in axes]]
     schema = StructType.fromDDL(", ".join([*columns, "n_points bigint", "greater_count bigint"]))
-    results = PartitionedTable(spark, target, schema, "file_name")
+    results = AppendTable(spark, target, schema, ["file_name"])
 
     pending = list_files(spark, source)
     if labels := results.labels():
@@ -77,7 +82,7 @@ def count_each_csv(
         label = uuid.uuid4().hex
         spark.createDataFrame(lot).coalesce(1).write.parquet(_file_list(target, label))
         paths = [filesystem.literal(path) for path in lot["path"].to_pylist()]
-        results.commit(label, partial(_count_files, spark, paths, axes))
+        results.commit(label, partial(_count_files, spark, paths, axes, source))
     return results.read()
 
 
@@ -97,6 +102,6 @@ def _in_lots(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[pa.Ta
             yield lot
 
 
-def _count_files(spark: SparkSession, paths: list[str], axes: Sequence[str]) -> DataFrame:
-    points = checkpoint(read_points_csv(spark, paths, axes))
+def _count_files(spark: SparkSession, paths: list[str], axes: Sequence[str], root: str) -> DataFrame:
+    points = checkpoint(points_of(scan_text(spark, paths), axes, root))
     return dominance_count_and_size(points, axes, ["file_name"])

@@ -71,6 +71,46 @@ def closest_matches(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndar
         yield rows[in_band(np.zeros_like(rows), closeness, 1)]
 
 
+def possible_admirers(points: np.ndarray, targets: np.ndarray) -> Iterator[np.ndarray]:
+    """For each target, the distinct plane points that may have it among their closest matches.
+
+    A point has not if another lies between it and the target, or if the next one in either
+    direction is closer to it. This leaves about four staircases around the target.
+    """
+    order = np.lexsort(points.T[::-1])
+    points = points[order]
+    for target in targets:
+        middle, heights = np.searchsorted(points[:, 0], target[0]), points[:, 1] - target[1]
+        found = [np.flatnonzero(heights == 0)]
+        for side in (np.arange(middle, len(points)), np.arange(middle)[::-1]):
+            for gaps in (heights[side], -heights[side]):
+                rows, gaps = side[gaps > 0], gaps[gaps > 0]
+                found.append(rows[gaps == np.minimum.accumulate(gaps)])
+        rows = np.concatenate(found)
+        for step in (-1, 1):
+            other = np.clip(rows + step, 0, len(points) - 1)
+            lead = np.abs(points[rows] - target) - np.abs(points[rows] - points[other])
+            rows = rows[(other == rows) | (lead < 0).any(axis=1) | ~lead.any(axis=1)]
+        yield order[rows]
+
+
+def beaten_counts(
+    groups: np.ndarray, x: np.ndarray, y: np.ndarray, counts: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each group's front in turn, how many points of every group it beats.
+
+    Only points where ``counts`` is set can be beaten. Equal ``x`` means an equal location.
+    """
+    order = np.lexsort([x, groups])
+    fronts = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+    asking = np.flatnonzero(counts)[np.argsort(x[counts])]
+    their_x, their_y, their_group = x[asking], y[asking], groups[asking]
+    for front in fronts:
+        best = np.append(y[front], their_y.min(initial=0) - 1)
+        beaten = best[np.searchsorted(x[front], their_x, "right")] >= their_y
+        yield np.bincount(their_group[beaten], minlength=len(fronts))
+
+
 def _unbeaten(groups: np.ndarray, axes: Sequence[Ranked]) -> np.ndarray:
     """Whether no row dominates each row, found with one axis fewer than a count would need.
 

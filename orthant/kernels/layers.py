@@ -31,7 +31,7 @@ def layer_block(
         [on_right[np.argsort(-y[on_right])], others[np.lexsort([-y[others], -x[others]])]]
     )
     drop = np.where(kind == TOP_EDGE, -1, y.max() - y)
-    piles = _patience(drop[order])
+    piles, _ = _patience(drop[order])
 
     layers = np.zeros(len(kind), np.int64)
     layers[order] = outside + piles + 1
@@ -41,23 +41,27 @@ def layer_block(
     return layers, last[kind[last] != TOP_EDGE], first[kind[first] != RIGHT_EDGE]
 
 
-def _patience(values: np.ndarray) -> np.ndarray:
-    """For each value, the length of the longest non-decreasing run of earlier values up to it."""
+def layer_strip(x: np.ndarray, y: np.ndarray, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's layer, and the heights at which the staircases leave the strip to the left.
+
+    ``entering`` has the heights at which they come in from the right, from the highest down.
+    """
+    order = np.lexsort([-y, -x])
+    piles, tops = _patience(-np.concatenate([entering, y[order]]))
+    layers = np.empty(len(order), np.int64)
+    layers[order] = piles[len(entering) :] + 1
+    return layers, -tops
+
+
+def _patience(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's pile, and each pile's last value.
+
+    A value's pile is the length of the longest non-decreasing run of earlier values up to it.
+    """
     tops: list[int] = []
     piles = []
     for value in values.tolist():
         pile = bisect_right(tops, value)
         tops[pile : pile + 1] = [value]
         piles.append(pile)
-    return np.array(piles, np.int64)
-
-
-def climb(x: np.ndarray, y: np.ndarray, layers: np.ndarray, start: int) -> list[int]:
-    """The rows of a chain that begins on layer ``start`` and rises one layer at a time."""
-    order = np.lexsort([y, x])
-    chain, height = [], -1
-    for row, layer, row_height in zip(order.tolist(), layers[order].tolist(), y[order].tolist()):
-        if layer == start - len(chain) and row_height >= height:
-            chain.append(row)
-            height = row_height
-    return chain
+    return np.array(piles, np.int64), np.array(tops, np.int64)

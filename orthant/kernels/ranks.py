@@ -20,6 +20,17 @@ class Ranked(NamedTuple):
         """The same axis for just the given rows."""
         return Ranked(self.ranks[rows], self.strict)
 
+    def between_sides(self, n_first: int) -> "Ranked":
+        """The fewest ranks that keep how each of the ``n_first`` rows compares with each other row.
+
+        If one side is small, most rows of the other then fall on the same few locations.
+        """
+        sides = np.zeros(self.ranks.max() + 1, np.int8)
+        sides[self.ranks[:n_first]] = 1
+        sides[self.ranks[n_first:]] += 2
+        steps_up = (np.diff(sides, prepend=0) != 0) | (sides == 3)
+        return Ranked(np.cumsum(steps_up)[self.ranks], self.strict)
+
 
 def dense_ranks(column: pa.ChunkedArray, descending: bool = False) -> np.ndarray:
     """Ranks from 1 without gaps, and 0 for null. As in Spark, NaN is the largest number."""

@@ -35,11 +35,30 @@ def dominator_columns(
     by: Sequence[str],
     folds: Sequence[tuple[str, str]],
     include_equal: bool = False,
+    n_asking: int | None = None,
 ) -> list[pa.Array]:
-    """For each ``(column, "sum" | "min" | "max")`` in ``folds``, its total over the dominators."""
+    """For each ``(column, "sum" | "min" | "max")`` in ``folds``, its total over the dominators.
+
+    A sum beyond 64 bits raises ``OverflowError``.
+
+    :param n_asking: if given, just this many first rows are answered. Their values are null.
+    """
     groups, ranked = rank_table(table, axes, by)
+    if n_asking is not None:
+        ranked = [axis.between_sides(n_asking) for axis in ranked]
+
+    def fold(amounts: Sequence[Amounts]) -> list[np.ndarray]:
+        totals = fold_dominators(groups, ranked, amounts, include_equal)
+        return [total[:n_asking] for total in totals]
+
     amounts = [_encode(table[name], kind) for name, kind in folds]
-    totals = fold_dominators(groups, ranked, amounts, include_equal)
+    totals = fold(amounts)
+    for (values, how), total in zip(amounts, totals):
+        if how is np.add and np.abs(values.astype(float)).sum() >= 2**62:
+            # The upper halves of the values can't overflow, and lack only the lower ones' carries.
+            carries = (total >> 32) - fold([Amounts(values >> 32, np.add)])[0]
+            if ((carries < 0) | (carries > len(values))).any():
+                raise OverflowError("a sum over dominators exceeds 64 bits")
     return [
         _decode(table[name], amount, total)
         for (name, _), amount, total in zip(folds, amounts, totals)
@@ -57,7 +76,7 @@ def _decode(column: pa.ChunkedArray, amounts: Amounts, totals: np.ndarray) -> pa
     if amounts.fold is np.add:
         return pa.array(totals)
     row_with_rank = np.zeros(amounts.values.max() + 1, np.int64)
-    row_with_rank[amounts.values] = np.arange(len(totals))
+    row_with_rank[amounts.values] = np.arange(len(column))
     return column.take(pa.array(row_with_rank[totals], mask=totals == 0))
 
 

@@ -1,6 +1,6 @@
 """Dynamic skylines: the best matches for a target are the skyline of the distances to it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,13 @@ from pyspark.sql import types as T
 
 from orthant import settings
 from orthant.axes import Axis, placed, require_int_axes
-from orthant.kernels.fronts import closest_matches
+from orthant.kernels.fronts import closest_matches, possible_admirers
+from orthant.operators.points import locations
+from orthant.operators.ranges import box_totals
 from orthant.operators.skyline import skyline
 from orthant.plans.portions import Portions
 from orthant.plans.tasks import map_tables
+from orthant.plans.workspace import checkpoint
 
 _TARGETS_PER_PASS = 10_000
 
@@ -27,6 +30,38 @@ def best_matches(
     and ``n_points``. Targets are sent to the data in bounded portions, and only each chunk's best
     matches leave the task.
     """
+    candidates = _candidates(targets, rows, axes, target_id, closest_matches)
+    return skyline(candidates, [Axis(f"d{axis}", minimize=True) for axis in axes], [target_id])
+
+
+def reverse_matches(targets: DataFrame, rows: DataFrame, x: str, y: str, target_id: str) -> DataFrame:
+    """For each target, the locations that would count it among their ``best_matches``.
+
+    These are those for which no other location is as close on both axes and closer on one. The
+    columns are as in ``best_matches``. Each chunk rules out nearly all of its locations. The rest
+    must be alone in the box around them that reaches to the target, but for its corners.
+    """
+    candidates = checkpoint(_candidates(targets, rows, [x, y], target_id, possible_admirers))
+    # Without its corners, the box is the union of a narrower and a flatter one.
+    boxes = candidates.withColumn("_trimmed", F.explode(F.array(F.lit(x), F.lit(y))))
+    limits = {"_box": F.struct("*")}
+    for axis in (x, y):
+        reach = F.col(f"d{axis}") - (F.col("_trimmed") == axis).cast("int")
+        limits |= {f"{axis}_lo": F.col(axis) - reach, f"{axis}_hi": F.col(axis) + reach + 1}
+    spots = checkpoint(locations(rows, [x, y]))
+    held = box_totals(boxes.withColumns(limits), spots, [x, y], {"_held": F.lit(1)}, "_box")
+    fullest = held.select("_box.*", "_held").groupBy(*candidates.columns).agg(F.max("_held").alias("_held"))
+    return fullest.where("_held <= 1").drop("_held")
+
+
+def _candidates(
+    targets: DataFrame,
+    rows: DataFrame,
+    axes: Sequence[str],
+    target_id: str,
+    screen: Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]],
+) -> DataFrame:
+    """The pairs of a target and a location that ``screen`` leaves in some chunk of ``rows``."""
     require_int_axes(targets, axes)
     require_int_axes(rows, axes)
     gaps = [f"d{axis}" for axis in axes]
@@ -38,7 +73,7 @@ def best_matches(
         def match(table: pa.Table) -> pa.Table:
             spots = table.group_by(list(axes)).aggregate([([], "count_all")])
             places, wanted = _coordinates(spots, axes), _coordinates(portion, axes)
-            found = list(closest_matches(places, wanted))
+            found = list(screen(places, wanted))
             target = np.repeat(np.arange(len(found)), [len(matches) for matches in found])
             spot = np.concatenate([np.empty(0, np.int64), *found])
             matched = spots.take(spot)
@@ -53,13 +88,12 @@ def best_matches(
         return map_tables(points, match, schema, settings.task_rows(rows.sparkSession))
 
     wanted_places = placed(targets, axes).select(target_id, *axes)
-    candidates = (
+    return (
         Portions(wanted_places, _TARGETS_PER_PASS)
         .map(match_portion)
         .groupBy(target_id, *axes, *gaps)
         .agg(F.sum("n_points").alias("n_points"))
     )
-    return skyline(candidates, [Axis(gap, minimize=True) for gap in gaps], [target_id])
 
 
 def _coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:

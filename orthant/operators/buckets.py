@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthant.operators.ordering import Order, rank_and_count
+from orthant.plans.ranking import Order, rank_and_count
 from orthant.operators.points import DATA, QUERY
 from orthant.plans.slabs import slab_count
 

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthant.axes import Axes, axis_names, require_columns
+from orthant.axes import Axes, axis_names, placed, require_columns
 from orthant.operators.audit import compare_counts
 from orthant.operators.dominance import aggregate_dominators, aggregate_locations, max_of, sum_of
 from orthant.plans.joins import join_lookup, union_all
+from orthant.plans.two_tables import small_side_rows
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 UPSERT, DELETE = "upsert", "delete"
@@ -105,23 +106,43 @@ def update_counts(counts: DataFrame, moved: DataFrame, axes: Axes) -> DataFrame:
     ``counts`` has ``n_points`` and ``greater_count`` per location, and ``moved`` a signed ``delta``
     per row. The result has the locations that hold points afterwards, with both columns updated,
     ``old_count`` (null at a new location) and ``added_count``, the net gain in dominators.
+
+    A small batch is sent to the stored rows, which are then read but never shuffled. One that is
+    comparable to the store goes through the passes together with it.
     """
     names = axis_names(axes)
     stored = counts.select(
         *names, F.col("n_points").alias("_stored"), F.col("greater_count").alias("old_count")
     )
-    old_points, new_points = sum_of("_stored"), sum_of("delta")
-    merged = aggregate_locations(
-        union_all([stored, moved.select(*names, "delta")]),
-        axes,
-        own={"_stored": old_points, "delta": new_points, "old_count": max_of("old_count")},
-        # A new location has no stored count to start from.
-        totals={"added_count": new_points, "_stored_above": old_points},
-    )
+    net = placed(moved, axes).groupBy(*names).agg(F.sum("delta").alias("delta"))
+    net, n_moved = checkpoint_counted(net)
+    is_small = n_moved <= small_side_rows(counts.sparkSession, stored.count())
+    merged = (_merge_small_batch if is_small else _merge_large_batch)(stored, net, axes)
     return merged.select(
         *names,
         F.expr("coalesce(_stored, 0) + coalesce(delta, 0)").alias("n_points"),
+        # A new location has no stored count to start from.
         F.expr("coalesce(old_count, _stored_above) + added_count").alias("greater_count"),
         "old_count",
         "added_count",
     ).where("n_points > 0")
+
+
+def _merge_small_batch(stored: DataFrame, net: DataFrame, axes: Axes) -> DataFrame:
+    names = axis_names(axes)
+    above = aggregate_dominators(net, axes, {"_stored_above": sum_of("_stored")}, data=stored)
+    both_sides = union_all([above, stored.join(F.broadcast(net), names, "semi")])
+    known = [F.max(name).alias(name) for name in both_sides.columns if name not in names]
+    touched = checkpoint(both_sides.groupBy(*names).agg(*known))
+    everywhere = union_all([stored.join(F.broadcast(net), names, "anti"), touched])
+    return aggregate_dominators(everywhere, axes, {"added_count": sum_of("delta")}, data=net)
+
+
+def _merge_large_batch(stored: DataFrame, net: DataFrame, axes: Axes) -> DataFrame:
+    old_points, new_points = sum_of("_stored"), sum_of("delta")
+    return aggregate_locations(
+        union_all([stored, net]),
+        axes,
+        own={"_stored": old_points, "delta": new_points, "old_count": max_of("old_count")},
+        totals={"added_count": new_points, "_stored_above": old_points},
+    )

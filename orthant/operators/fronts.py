@@ -1,47 +1,70 @@
 """Comparing and explaining Pareto fronts, of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orthant.axes import Axes, axis_names, require_int_axes
-from orthant.functions.keys import pack
+from orthant.kernels.fronts import beaten_counts
+from orthant.kernels.ranks import dense_ranks, without_gaps
 from orthant.operators.dominance import aggregate_dominators, max_of, min_of
 from orthant.operators.ordering import global_rank, running_total
 from orthant.operators.skyline import skyband_locations, skyline_locations
 from orthant.plans.joins import join_lookup
-from orthant.plans.portions import Portions
+from orthant.plans.ranking import rank_and_count
+from orthant.plans.slabs import slab_count, slabs_needed
+from orthant.plans.tasks import flat_map_groups
 from orthant.plans.workspace import checkpoint
 
-_RIVALS_PER_PASS = 256
-
 
 def front_coverage(rows: DataFrame, x: str, y: str, key: str) -> DataFrame:
     """For each ordered pair of groups, how much of the front of ``other_id`` the ``key`` beats.
 
-    The result has ``n_front``, ``n_beaten`` and their ratio ``coverage``. Only fronts take part,
-    and each front location asks each rival group one question; points are never paired.
+    The result has ``n_front``, ``n_beaten`` and their ratio ``coverage``. The fronts are cut into
+    slabs once. A slab needs just one more row per group, its best ``y`` further right, and returns
+    only counts.
     """
     require_int_axes(rows, [x, y])
-    fronts = checkpoint(
-        skyline_locations(rows, [x, y], [key]).select(key, pack(x, y).alias("_xy"), y)
+    spark = rows.sparkSession
+    fronts = checkpoint(skyline_locations(rows, [x, y], [key]))
+    fronts, n_spots = rank_and_count(fronts, [x, y], "_rank")
+    n_slabs = max(slab_count(spark, n_spots), slabs_needed(spark, n_spots))
+    # Groups that share a location don't beat each other there, so it stays in one slab.
+    first_rank = F.min("_rank").over(Window.partitionBy(x, y))
+    fronts = fronts.select(key, first_rank.alias("_x"), F.col(y).cast("bigint").alias("_y"))
+    fronts = checkpoint(fronts.withColumn("_slab", F.expr(f"_x DIV {n_spots // n_slabs + 1}")))
+
+    def count(table: pa.Table) -> Iterator[pa.Table]:
+        groups = without_gaps(dense_ranks(table[key]))
+        names = table[key].take(np.unique(groups, return_index=True)[1])
+        place, height = table["_x"].to_numpy(), table["_y"].to_numpy()
+        sizes = np.bincount(groups[place < n_spots], minlength=len(names))
+        for rival, beaten in enumerate(beaten_counts(groups, place, height, place < n_spots)):
+            others = np.setdiff1d(np.flatnonzero(sizes), rival)
+            pairs = [names.take(np.full(len(others), rival)), names.take(others)]
+            yield pa.table([*pairs, sizes[others], beaten[others]], schema.names)
+
+    schema = fronts.selectExpr(key, f"{key} AS other_id", "0L AS n_front", "0L AS n_beaten").schema
+    work = fronts.unionByName(_best_further_right(fronts, key, n_slabs).withColumn("_x", F.lit(n_spots)))
+    return (
+        flat_map_groups(work, ["_slab"], count, schema)
+        .groupBy(key, "other_id")
+        .agg(F.sum("n_front").alias("n_front"), F.sum("n_beaten").alias("n_beaten"))
+        .withColumn("coverage", F.col("n_beaten") / F.col("n_front"))
     )
-    key_type = fronts.schema[key].dataType
-
-    def against(rivals: pa.Table) -> DataFrame:
-        rival = F.explode(F.lit(rivals[key].to_pylist()).cast(T.ArrayType(key_type)))
-        asked = fronts.withColumnRenamed(key, "other_id").withColumn(key, rival)
-        asked = asked.where(~F.col(key).eqNullSafe(F.col("other_id")))
-        answered = aggregate_dominators(asked, ["_xy"], {"_best": max_of(y)}, data=fronts, by=[key])
-        return answered.groupBy(key, "other_id").agg(
-            F.count("*").alias("n_front"), F.count_if(F.col("_best") >= F.col(y)).alias("n_beaten")
-        )
 
-    pairs = Portions(fronts.select(key).distinct(), _RIVALS_PER_PASS).map(against)
-    return pairs.withColumn("coverage", F.col("n_beaten") / F.col("n_front"))
+
+def _best_further_right(fronts: DataFrame, key: str, n_slabs: int) -> DataFrame:
+    """Per group and ``_slab``, the best ``_y`` of its front in later slabs, or one below all."""
+    best = fronts.groupBy(key, "_slab").agg(F.max("_y").alias("_y"))
+    beyond = fronts.select(key).distinct().selectExpr(key, f"{n_slabs}L AS _slab", f"{-(2**62)} AS _y")
+    previous = F.lag("_slab", default=0).over(Window.partitionBy(key).orderBy("_slab"))
+    # A front falls to the right, so each slab's best serves all slabs back to the previous one.
+    spans = best.unionByName(beyond).withColumn("_previous", previous).where("_previous < _slab")
+    return spans.selectExpr(key, "_y", "explode(sequence(_previous, _slab - 1)) AS _slab")
 
 
 def front_dependents(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:

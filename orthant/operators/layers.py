@@ -1,15 +1,9 @@
 """All Pareto layers of points in the plane, and a longest chain through them.
 
-A layer depends on all layers before it, so this work has an inherent order. A group that fits in a
-task is one *block*. A larger group is cut into a grid of blocks that do, and the grid is worked
-through in diagonal *waves*, starting at the best corner. All blocks of a wave, of all groups, run
-in parallel, and hand on only what crosses their edges. The number of waves follows the size of the
-grid, not the number of layers.
+A group that fits in a task is layered there. ``orthant.plans.layering`` deals with larger ones.
 """
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,192 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthant import settings
-from orthant.axes import Axes, as_axes, axis_names, resolve_axes
-from orthant.functions.keys import as_number
-from orthant.kernels.layers import OUTSIDE, POINT, RIGHT_EDGE, TOP_EDGE, climb, layer_block
+from orthant.axes import Axes, axis_names, mirrored
+from orthant.kernels.layers import layer_strip
 from orthant.kernels.ranks import dense_ranks
 from orthant.operators.points import locations
 from orthant.plans.joins import join_lookup, union_all
-from orthant.plans.layout import axis_orders
-from orthant.plans.slabs import MAX_SLABS, cut_slabs, slab_count, with_slabs
+from orthant.plans.layering import layer_in_strips, layer_in_waves
+from orthant.plans.planar import in_plane, split_by_size
 from orthant.plans.tasks import map_groups
-from orthant.plans.workspace import checkpoint, checkpoint_counted, scratch_path
-
-# Blocks are numbered from the best corner; the extent is the last column and row of the group.
-_BLOCK = ["_column", "_row"]
-_EXTENT = ["_last_column", "_last_row"]
-
-
-class _Blocks(NamedTuple):
-    """Locations with their block and ``_wave``, and their axes as rising ``_x`` and ``_y``."""
-
-    rows: DataFrame
-    group: list[str]
-    n_waves: int
-    n_tasks: int
-
-    @property
-    def key(self) -> list[str]:
-        """The columns that identify a block."""
-        return [*self.group, *_BLOCK]
-
-    def in_wave(self, wave: int) -> DataFrame:
-        return self.rows.where(F.col("_wave") == wave).drop("_wave")
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` so that each block lies in one partition."""
-        return rows.repartition(self.n_tasks, *self.key)
+from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 
 def pareto_layers(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
     """Each location with its ``n_points`` and its ``layer``, where layer 1 is the front."""
-    layered = _with_layers(_cut_into_blocks(rows, axes, by))
-    return layered.rows.select(*by, *axis_names(axes), "n_points", "layer")
+    layered = _with_layers(locations(rows, axes, by), axes, by)
+    return layered.select(*by, *axis_names(axes), "n_points", "layer")
 
 
 def longest_chain(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:
     """Per group, a longest sequence of locations in which each dominates the one before.
 
-    Members have a ``step`` from 1 to ``chain_length``. Every location is dominated by one on the
-    layer above it, so the chain starts on the deepest layer and climbs back through the waves.
+    Members have a ``step`` from 1 to ``chain_length``. A location's step is its layer counted from
+    the bottom, and those of a step that have the most layers above them lie on a longest chain.
+    The leftmost of each step all lie on the same one, so no step has to wait for another.
     """
-    blocks = _with_layers(_cut_into_blocks(rows, axes, by))
-    if blocks.n_waves == 1:
-        blocks = blocks._replace(rows=checkpoint(blocks.rows))
-    group = blocks.group
-    # A chain's tip is its last member so far. It starts nowhere, below the deepest layer.
-    tips, n_groups = checkpoint_counted(
-        blocks.rows.groupBy(*group)
-        .agg(F.max("layer").alias("chain_length"))
-        .withColumn("_tip", F.expr("struct(chain_length + 1 AS layer, NULL AS _x, NULL AS _y)"))
-    )
-
-    pieces = []
-    for wave in reversed(range(blocks.n_waves)):
-        with_tip = join_lookup(blocks.in_wave(wave), tips, group, "inner", at_most=n_groups)
-        reachable = with_tip.where("_tip._x IS NULL OR (_x >= _tip._x AND _y >= _tip._y)")
-        climbs = map_groups(blocks.gather(reachable), blocks.key, _climb_block, reachable.schema)
-        if wave > 0:
-            climbs = _highest_climbs(checkpoint(climbs), group, n_groups)
-            tips = checkpoint(_moved_tips(tips, climbs, group))
-        pieces.append(climbs.drop("_tip"))
-    step = F.col("chain_length") - F.col("layer") + 1
-    return union_all(pieces).select(*by, step.alias("step"), "chain_length", *axis_names(axes))
-
-
-def _climb_block(table: pa.Table) -> pa.Table:
-    start = table["_tip"][0]["layer"].as_py() - 1
-    x, y = dense_ranks(table["_x"]), dense_ranks(table["_y"])
-    return table.take(pa.array(climb(x, y, table["layer"].to_numpy(), start), pa.int64()))
-
-
-def _highest_climbs(climbs: DataFrame, group: list[str], n_groups: int) -> DataFrame:
-    """Several blocks of a wave may continue a group's chain; keep the one that gets highest."""
-    highest = F.min(F.struct("layer", "_column"))
-    best = climbs.groupBy(*group).agg(highest["_column"].alias("_column"))
-    return join_lookup(climbs, best, [*group, "_column"], "semi", at_most=n_groups)
-
-
-def _moved_tips(tips: DataFrame, climbs: DataFrame, group: list[str]) -> DataFrame:
-    reached = climbs.select(*group, "chain_length", F.struct("layer", "_x", "_y").alias("_tip"))
-    old_and_new = tips.unionByName(reached)
-    return old_and_new.groupBy(*group, "chain_length").agg(F.min("_tip").alias("_tip"))
-
-
-def _cut_into_blocks(rows: DataFrame, axes: Axes, by: Sequence[str]) -> _Blocks:
-    axes = resolve_axes(rows, axes)
-    if len(axes) != 2 or any(axis.strict for axis in axes):
-        raise ValueError("layers need exactly two axes, neither of them strict")
-    spark = rows.sparkSession
-    group = list(by) or ["_everything"]
-    grouped = rows if by else rows.withColumn(group[0], F.lit(0))
-    spots, n_spots = checkpoint_counted(locations(grouped, axes, group))
-    x, y = (as_number(rows.schema[axis.name], axis.minimize) for axis in axes)
-    spots = spots.withColumns({"_x": x, "_y": y})
-
-    sizes = spots.groupBy(*group).agg(F.count("*").alias("_size"))
-    oversized = sizes.where(F.col("_size") > settings.task_rows(spark))
-    n_groups, n_rows = oversized.agg(F.count("*"), F.sum("_size")).first()
-    single_block = {name: F.lit(0) for name in [*_BLOCK, *_EXTENT]}
-    if n_groups == 0:
-        blocks, n_waves = spots.withColumns(single_block), 1
-    else:
-        sized = join_lookup(spots, oversized, group)
-        small = sized.where("_size IS NULL").drop("_size").withColumns(single_block)
-        large = sized.where("_size IS NOT NULL").drop("_size")
-        gridded, n_waves = _coarsest_grid(large, group, n_groups, n_rows)
-        blocks = small.unionByName(gridded)
-    waved = blocks.withColumn("_wave", F.col("_column") + F.col("_row"))
-    return _Blocks(waved, group, n_waves, slab_count(spark, n_spots))
-
-
-def _coarsest_grid(
-    spots: DataFrame, group: list[str], n_groups: int, n_rows: int
-) -> tuple[DataFrame, int]:
-    """Cut large groups ever finer until each block fits in a task; also returns the waves."""
-    limit = settings.task_rows(spots.sparkSession)
-    keys = axis_orders(as_axes(["_x", "_y"]), group)
-    # Evenly spread points would fill the blocks of this first grid by half.
-    n_slabs = min(math.ceil(math.sqrt(2 * n_groups * n_rows / limit)), MAX_SLABS)
-    while True:
-        cut = with_slabs(spots, dict(zip(_BLOCK, cut_slabs(spots, keys, n_rows, n_slabs))))
-        sizes = checkpoint(cut.groupBy(*group, *_BLOCK).agg(F.count("*").alias("_size")))
-        if n_slabs == MAX_SLABS or sizes.agg(F.max("_size")).first()[0] <= limit:
-            break
-        n_slabs = min(2 * n_slabs, MAX_SLABS)
-
-    best = {name: f"_best{name}" for name in _BLOCK}
-    corners = sizes.groupBy(*group).agg(
-        *[F.max(name).alias(best[name]) for name in _BLOCK],
-        *[(F.max(name) - F.min(name)).alias(last) for name, last in zip(_BLOCK, _EXTENT)],
-    )
-    from_corner = {name: F.col(best[name]) - F.col(name) for name in _BLOCK}
-    gridded = join_lookup(cut, corners, group, at_most=n_groups).withColumns(from_corner)
-    n_waves = corners.selectExpr("max(_last_column + _last_row) + 1").first()[0]
-    return gridded.drop(*best.values()), n_waves
-
-
-def _with_layers(blocks: _Blocks) -> _Blocks:
-    """Add ``layer``. With several waves, each reads just its own blocks from a stored table."""
-    unlayered = blocks.rows.withColumns({"_kind": F.lit(POINT), "layer": F.lit(0).cast("bigint")})
-    is_point = F.col("_kind") == POINT
-    if blocks.n_waves == 1:
-        return blocks._replace(rows=_run_wave(unlayered, blocks).where(is_point))
-
-    spark = unlayered.sparkSession
-    waiting, done = scratch_path(spark, "blocks"), scratch_path(spark, "layers")
-    blocks.gather(unlayered).write.partitionBy("_wave").parquet(waiting)
-    blocks = blocks._replace(rows=spark.read.schema(unlayered.schema).parquet(waiting))
-    edges = blocks.in_wave(0).limit(0)
-    for wave in range(blocks.n_waves):
-        work = blocks.in_wave(wave).unionByName(edges)
-        _run_wave(work, blocks).write.parquet(f"{done}/_wave={wave}")
-        edges = spark.read.schema(work.schema).parquet(f"{done}/_wave={wave}").where(~is_point)
-    return blocks._replace(rows=spark.read.schema(unlayered.schema).parquet(done).where(is_point))
-
-
-def _run_wave(work: DataFrame, blocks: _Blocks) -> DataFrame:
-    """Layer the points of each block, and address what crosses its edges to its neighbours."""
-    kind = F.col("_kind")
-    moves = {
-        "_column": F.col("_column") + kind.isin(RIGHT_EDGE, OUTSIDE).cast("int"),
-        "_row": F.col("_row") + (kind == TOP_EDGE).cast("int"),
-    }
-    layered = map_groups(blocks.gather(work), blocks.key, _layer_block, work.schema)
-    return layered.withColumns(moves).where("_column <= _last_column AND _row <= _last_row")
-
-
-def _layer_block(table: pa.Table) -> pa.Table:
-    kind = table["_kind"].to_numpy()
-    outside = int(table["layer"].to_numpy()[kind == OUTSIDE].sum())
-    x, y = dense_ranks(table["_x"]), dense_ranks(table["_y"])
-    layers, leftward, downward = layer_block(x, y, kind, outside)
-
-    points = np.flatnonzero(kind == POINT)
-    sent = {POINT: points, RIGHT_EDGE: leftward, TOP_EDGE: downward, OUTSIDE: [0]}
-    taken = np.concatenate(list(sent.values()))
-    kinds = np.repeat(list(sent), [len(part) for part in sent.values()]).astype(np.int32)
-    # The single OUTSIDE row carries, as its layer, the staircases that miss the block to the left.
-    layers = np.append(layers[taken[:-1]], outside + np.count_nonzero(kind == TOP_EDGE))
-    columns = dict(zip(table.column_names, table.take(taken).columns))
-    return pa.table({**columns, "_kind": kinds, "layer": layers})
+    from_top = pareto_layers(rows, axes, by).withColumnRenamed("layer", "_above").drop("n_points")
+    # The axes are mirrored, so the largest ``_x`` is the leftmost.
+    member = F.max(F.struct("_above", "_x", *axis_names(axes))).alias("_member")
+    steps = _with_layers(from_top, mirrored(axes), by).groupBy(*by, F.col("layer").alias("step"))
+    length = F.expr("step + _member._above - 1").alias("chain_length")
+    place = [F.col("_member")[name].alias(name) for name in axis_names(axes)]
+    return steps.agg(member).select(*by, "step", length, *place)
+
+
+def _with_layers(spots: DataFrame, axes: Axes, by: Sequence[str]) -> DataFrame:
+    spots, group = in_plane(spots, axes, by)
+    small, large = split_by_size(spots, group)
+    schema = spots.schema.toNullable().add("layer", "long")
+    parts = [map_groups(small, group, _layer_group, schema)]
+    if large is not None:
+        extents = checkpoint(
+            large.groupBy(*group).agg(
+                F.max("_x").alias("_top"),
+                F.count("*").alias("_size"),
+                F.max(F.abs(F.col("_x") - F.col("_y"))).alias("_reach"),
+            )
+        )
+        is_narrow = F.col("_reach") <= settings.task_rows(spots.sparkSession) // 2
+        for layer, suits in ((layer_in_strips, is_narrow), (layer_in_waves, ~is_narrow)):
+            chosen, n_groups = checkpoint_counted(extents.where(suits))
+            if n_groups:
+                parts.append(layer(join_lookup(large, chosen, group, "inner", at_most=n_groups), group))
+    return union_all([part.select(*schema.names) for part in parts])
+
+
+def _layer_group(table: pa.Table) -> pa.Table:
+    layers, _ = layer_strip(dense_ranks(table["_x"]), dense_ranks(table["_y"]), np.zeros(0, int))
+    return table.append_column("layer", pa.array(layers))

@@ -4,7 +4,6 @@ A plain window function sorts each of its groups in one task. Here the order is
 each range is handled on its own, and what lies before it is added as an offset.
 """
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,44 +12,16 @@ from pyspark.sql import functions as F
 from orthant.axes import Axes, as_axes, axis_names, placed, require_columns, resolve_axes
 from orthant.functions.keys import quoted
 from orthant.plans.joins import join_lookup, join_on, union_all
-from orthant.plans.slabs import (
-    Slabs,
-    crowded_rows,
-    cut_slabs,
-    repartition_in_order,
-    slab_count,
-    with_slabs,
-)
+from orthant.plans.ranking import Order, rank_and_count
+from orthant.plans.slabs import Slabs, crowded_rows, cut_slabs, slab_count, with_slabs
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
-# monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
-_PLACE_BITS = 33
-
-Order = Sequence[Column | str]
-
 
 def global_rank(rows: DataFrame, order_by: Order, name: str = "rank") -> DataFrame:
     """Number the rows from 0 in the given order. Tied rows take consecutive numbers."""
     return rank_and_count(rows, order_by, name)[0]
 
 
-def rank_and_count(rows: DataFrame, order_by: Order, name: str = "rank") -> tuple[DataFrame, int]:
-    """``global_rank`` together with the number of rows, which it learns on the way."""
-    # Storing the ranges fixes them, so that their sizes hold for the rows that are read back.
-    ranged = checkpoint(
-        repartition_in_order(rows, order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    part = F.shiftright("_row", _PLACE_BITS).cast("int")
-    sizes = dict(ranged.groupBy(part).count().collect())
-    in_order = [sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]
-    offsets = list(itertools.accumulate(in_order, initial=0))
-    offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[part]
-    ranked = ranged.withColumn(name, offset + F.col("_row") % 2**_PLACE_BITS).drop("_row")
-    return ranked, offsets[-1]
-
-
 def rank_axes(rows: DataFrame, orders: Mapping[str, Order]) -> DataFrame:
     """Add one ``global_rank`` per entry of ``orders``. A later order may use an earlier rank."""
     for name, order_by in orders.items():

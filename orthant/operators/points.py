@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthant.axes import Axes, axis_names, placed, require_columns, resolve_axes
+from orthant.axes import Axes, axis_names, filled, placed, require_columns, resolve_axes
 
 QUERY, DATA = "Q", "D"
 _STANDARD_AXES = ("x", "y", "z")
@@ -23,8 +23,7 @@ def as_points(rows: DataFrame, id_column: str, axes: Axes) -> DataFrame:
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows with a null or NaN in any of ``columns``, by default in any column at all."""
-    require_columns(rows, columns or ())
-    return rows.dropna(subset=None if columns is None else list(columns))
+    return filled(rows, rows.columns if columns is None else columns)
 
 
 def count_points(rows: DataFrame, axes: Axes, by: Sequence[str] = ()) -> DataFrame:

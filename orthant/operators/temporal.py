@@ -11,6 +11,7 @@ from orthant.functions.keys import pack
 from orthant.operators.counting import dominance_count
 from orthant.operators.dominance import aggregate_dominators, min_of
 from orthant.operators.skyline import prune_beaten
+from orthant.plans.joins import union_all
 from orthant.plans.workspace import checkpoint
 
 
@@ -30,16 +31,18 @@ def dominance_count_as_of(
     Time joins in as a third axis, on which earlier is better. So that an earlier point at the
     query's own place does not count, x is replaced by the pair (x, y), compared strictly.
     """
+    asking, counted = _timed(queries, x, y, query_time), _timed(data, x, y, data_time)
+    answered = dominance_count(asking, _timed_axes(y), data=counted, by=by, weight=weight)
+    return answered.drop("_xy", "_time")
 
-    def timed(rows: DataFrame, time: str) -> DataFrame:
-        require_int_axes(rows, [x, y])
-        return placed(rows, [x, y, time]).withColumns({"_xy": pack(x, y), "_time": F.col(time)})
 
-    axes = [Axis("_xy", strict=True), y, Axis("_time", minimize=True)]
-    counted = dominance_count(
-        timed(queries, query_time), axes, data=timed(data, data_time), by=by, weight=weight
-    )
-    return counted.drop("_xy", "_time")
+def _timed(rows: DataFrame, x: str, y: str, time: str) -> DataFrame:
+    require_int_axes(rows, [x, y])
+    return placed(rows, [x, y, time]).withColumns({"_xy": pack(x, y), "_time": F.col(time)})
+
+
+def _timed_axes(y: str) -> list[Axis]:
+    return [Axis("_xy", strict=True), Axis(y), Axis("_time", minimize=True)]
 
 
 def dominance_count_trailing(
@@ -52,12 +55,11 @@ def dominance_count_trailing(
     """
     if window <= timedelta(0):
         raise ValueError(f"the window must be positive, got {window}")
-    entered = F.struct(F.col(time).alias("_at"), F.lit(1).alias("_sign"))
-    withdrawn = F.struct((F.col(time) + F.lit(window)).alias("_at"), F.lit(-1).alias("_sign"))
-    ledger = rows.select(*by, x, y, F.inline(F.array(entered, withdrawn)))
-    return dominance_count_as_of(
-        rows, ledger, x, y, query_time=time, data_time="_at", by=by, weight="_sign"
-    )
+    entered = _timed(rows, x, y, time).withColumn("_sign", F.lit(1))
+    expiry = (F.col("_time") + F.lit(window)).alias("_time")
+    withdrawn = entered.select(*by, "_xy", y, expiry, F.lit(-1).alias("_sign"))
+    counted = dominance_count(union_all([entered, withdrawn]), _timed_axes(y), by=by, weight="_sign")
+    return counted.where("_sign = 1").drop("_xy", "_time", "_sign")
 
 
 def skyline_history(rows: DataFrame, axes: Axes, time: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orthant import settings
 from orthant.axes import Axis, as_axes
 from orthant.plans.slabs import (
     SAMPLE_ROWS_PER_SLAB,
+    RankSlabs,
     Slabs,
     SortKey,
+    can_sample,
+    crowded_rows,
     sample_keys,
     slab_count,
     slabs_needed,
@@ -62,6 +66,36 @@ class Layout:
         column, slabs = next(iter(self.orders.items()))
         return slabs.is_crowded(column)
 
+    def locate_crowded(self, rows: DataFrame) -> DataFrame:
+        """``locate`` for just the rows at crowded locations."""
+        return crowded_rows(rows, self.orders)
+
+
+@dataclass(frozen=True)
+class RankLayout(Layout):
+    """A layout of any number of slabs, for distinct locations that have their ``ranks``."""
+
+    orders: dict[str, RankSlabs]
+
+    @property
+    def ranks(self) -> dict[str, SortKey]:
+        """The rank columns that the slabs are cut by, and the order of each."""
+        return {slabs.rank: slabs.key for slabs in self.orders.values()}
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        numbers = {name: F.expr(f"{s.rank} DIV {s.width}") for name, s in self.orders.items()}
+        return rows.withColumns(numbers).drop(*self.ranks)
+
+    def gather(self, located: DataFrame, column: str) -> DataFrame:
+        """Shuffle rows so that each partition holds several whole slabs."""
+        return located.repartition(slab_count(located.sparkSession, self.n_rows), column)
+
+    def is_crowded(self) -> Column:
+        return F.lit(False)
+
+    def locate_crowded(self, rows: DataFrame) -> DataFrame:
+        return self.locate(rows).limit(0)
+
 
 def axis_orders(axes: Sequence[Axis], by: Sequence[str] = ()) -> list[SortKey]:
     """A total order per axis, such that a row dominates just the rows it follows in all of them.
@@ -92,13 +126,16 @@ def choose_layout(
     columns = (f"_slab_{i}" for i in itertools.count() if f"_slab_{i}" not in taken)
     group_key, keys = as_axes(by), axis_orders(axes, by)
     wanted, needed = slab_count(spark, n_rows), slabs_needed(spark, n_rows)
+    if slabs_must_fit and not can_sample(needed):
+        raise ValueError(f"{n_rows} rows need too many stored cuts; raise {settings.TASK_ROWS}")
     if wanted == 1:
         return Layout({next(columns): Slabs.single(group_key)}, n_rows, whole_groups=True)
 
     sample = sample_keys(points, keys, n_rows, wanted * SAMPLE_ROWS_PER_SLAB)
     largest_group = _largest_share(sample, by)
     # Groups stay whole if the largest fits in a task and is no more than one core's share.
-    if largest_group <= 1 / max(needed, min(wanted, spark.sparkContext.defaultParallelism)):
+    fair_share = 1 / max(needed, min(wanted, spark.sparkContext.defaultParallelism))
+    if largest_group <= fair_share and can_sample(needed):
         slabs = Slabs.from_sample(sample, group_key, wanted)
         return Layout({next(columns): slabs}, n_rows, whole_groups=True)
 
@@ -112,12 +149,14 @@ def choose_layout(
     if not slabs_must_fit:
         affordable = max(task_rows, largest_group * n_rows / _ROWS_PER_CELL)
         n_slabs = min(n_slabs, slabs_for_grid(affordable))
-    return Layout(
-        {column: Slabs.from_sample(sample, key, n_slabs) for key, column in zip(keys, columns)},
-        n_rows,
-        slabs_fit_task=n_slabs >= needed,
-        grid_fits_task=n_slabs <= slabs_for_grid(task_rows),
-    )
+    fit = {"slabs_fit_task": n_slabs >= needed, "grid_fits_task": n_slabs <= slabs_for_grid(task_rows)}
+    named = dict(zip(columns, keys))
+    if can_sample(n_slabs):
+        sampled = {name: Slabs.from_sample(sample, key, n_slabs) for name, key in named.items()}
+        return Layout(sampled, n_rows, **fit)
+    width = math.ceil(n_rows / n_slabs)
+    ranked = {name: RankSlabs(key, f"_rank{name}", width, n_slabs) for name, key in named.items()}
+    return RankLayout(ranked, n_rows, **fit)
 
 
 def _largest_share(sample: pa.Table, by: Sequence[str]) -> float:

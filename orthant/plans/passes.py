@@ -13,17 +13,19 @@ the same kind, and is answered in the same way.
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthant.functions.keys import quoted
 from orthant.plans.joins import join_lookup, union_all
-from orthant.plans.layout import Layout, choose_layout
+from orthant.plans.layout import Layout, RankLayout, choose_layout
 from orthant.plans.question import Question
-from orthant.plans.slabs import crowded_rows, slabs_needed
-from orthant.plans.tasks import map_tables
-from orthant.plans.workspace import checkpoint_counted
+from orthant.plans.ranking import with_ranks
+from orthant.plans.slabs import slabs_needed
+from orthant.plans.tasks import map_groups
+from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 logger = logging.getLogger(__name__)
 
@@ -32,21 +34,39 @@ def solve(points: DataFrame, question: Question, n_rows: int) -> DataFrame:
     """Add the dominators of each of the ``n_rows`` ``points`` to its ``total`` columns."""
     layout = choose_layout(points, question.axes, question.by, n_rows)
     logger.debug("%d rows in %s slabs", n_rows, [s.count for s in layout.orders.values()])
+    if isinstance(layout, RankLayout):
+        return _solve_by_rank(points, question, layout)
+    return _run_passes(points, points.selectExpr(*map(quoted, question.columns)), question, layout)
+
+
+def _solve_by_rank(points: DataFrame, question: Question, layout: RankLayout) -> DataFrame:
+    """``solve`` for the distinct locations, whose answers are then handed to their rows."""
+    location, measures = question.location, question.measures
+    spots = points.groupBy(*map(quoted, location)).agg(*[m.aggregated(m.value) for m in measures])
+    ranked = with_ranks(checkpoint(spots), layout.ranks)
+    solved = _run_passes(ranked, ranked, replace(question, per_location=()), layout)
+    found = solved.selectExpr(*map(quoted, location), *[f"{m.total} AS {m.found}" for m in measures])
+    return question.merge_found(join_lookup(question.merge_copies(points), found, location))
+
+
+def _run_passes(
+    points: DataFrame, without_payload: DataFrame, question: Question, layout: Layout
+) -> DataFrame:
     cell = layout.cell
     located = layout.locate(points)
     if layout.whole_groups:
-        return _sweep(layout.gather(located, cell[0]), question).drop(*cell)
+        return _sweep(layout.gather(located, cell[0]), question, cell[0]).drop(*cell)
 
     spread = located.where(~layout.is_crowded())
     for i, column in enumerate(cell):
         if layout.slabs_fit_task:
-            spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i))
+            spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i), column)
         else:
             spread = _solve_stored(spread, question.inside_slab(cell, i))
     # A crowded location is alone in its slabs, so the grid is all that its rows need.
-    crowded = question.merge_copies(crowded_rows(points, layout.orders))
+    crowded = question.merge_copies(layout.locate_crowded(points))
 
-    without_payload = layout.locate(points.selectExpr(*map(quoted, question.columns)))
+    without_payload = layout.locate(without_payload)
     joined = join_lookup(
         union_all([spread, crowded]),
         _grid_totals(without_payload, question, layout),
@@ -63,11 +83,10 @@ def _solve_stored(rows: DataFrame, question: Question) -> DataFrame:
     return solve(stored, question, n_rows)
 
 
-def _sweep(rows: DataFrame, question: Question) -> DataFrame:
-    """Answer ``question`` inside each partition of ``rows``."""
-    # The slab number is one of the grouping columns, so merging keeps the partitions as they are.
+def _sweep(rows: DataFrame, question: Question, piece: str) -> DataFrame:
+    """Answer ``question`` among the rows of each ``piece``, wherever Spark has put them."""
     rows = question.merge_copies(rows)
-    answered = map_tables(rows, question.answer, question.answer_schema(rows, rows))
+    answered = map_groups(rows, [piece], question.answer, question.answer_schema(rows, rows))
     return question.merge_found(answered)
 
 
@@ -82,11 +101,10 @@ def _grid_totals(located: DataFrame, question: Question, layout: Layout) -> Data
     across = question.across_slabs(layout.cell)
     if not layout.grid_fits_task:
         grid = _solve_stored(cells, across)
-    elif by:
-        n_tasks = slabs_needed(located.sparkSession, layout.n_rows)
-        grid = _sweep(cells.repartition(n_tasks, *by), across)
     else:
-        grid = _sweep(cells.repartition(1), across)
+        n_pieces = slabs_needed(located.sparkSession, layout.n_rows)
+        piece = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(n_pieces))
+        grid = _sweep(cells.withColumn("_piece", piece), across, "_piece")
 
     # The copies at a crowded location never meet in a pass, so they are included from here.
     grid = grid.withColumn("_own", layout.is_crowded() if question.include_equal else F.lit(False))

@@ -85,20 +85,21 @@ class Question:
 
     def answer(self, table: pa.Table) -> pa.Table:
         """Add the ``found`` columns to rows that are all in memory."""
-        folds = [(measure.value, measure.kind) for measure in self.measures]
-        columns = dominator_columns(table, self.axes, self.by, folds, self.include_equal)
-        for measure, column in zip(self.measures, columns):
-            table = table.append_column(measure.found, column)
-        return table
+        return self._with_found(table, table, None)
 
     def answer_against(self, asking: pa.Table, counted: pa.Table) -> pa.Table:
         """Add the ``found`` columns to ``asking``, with only the rows of ``counted`` counting."""
         # A collected table and a task's table name different time zones for the same instants.
         types = pa.schema([(name, counted[name].type) for name in self.location])
         places = asking.select(self.location).cast(types)
-        answered = self.answer(pa.concat_tables([places, counted], promote_options="default"))
-        for measure in self.measures:
-            asking = asking.append_column(measure.found, answered[measure.found][: len(asking)])
+        both = pa.concat_tables([places, counted], promote_options="default")
+        return self._with_found(asking, both, len(asking))
+
+    def _with_found(self, asking: pa.Table, table: pa.Table, n_asking: int | None) -> pa.Table:
+        folds = [(measure.value, measure.kind) for measure in self.measures]
+        columns = dominator_columns(table, self.axes, self.by, folds, self.include_equal, n_asking)
+        for measure, column in zip(self.measures, columns):
+            asking = asking.append_column(measure.found, column)
         return asking
 
     def answer_schema(self, asking: DataFrame, counted: DataFrame) -> T.StructType:

@@ -7,6 +7,9 @@ same slab. The sample only decides the balance; no result depends on it.
 A sort key has several columns, so a value shared by a third of all rows is cut apart by the next
 column. A whole key that is frequent gets a *crowded* slab that holds nothing else. Its rows are all
 equal, so operators have no need to bring them together.
+
+An order that needs more than ``MAX_SLABS`` slabs is cut by rank instead, which takes a sort but
+neither a sample nor a list of cuts.
 """
 
 import json
@@ -16,18 +19,19 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orthant import settings
 from orthant.axes import Axis, axis_names
-from orthant.functions.keys import is_one_of, quoted
+from orthant.functions.keys import as_number, is_one_of, quoted
 from orthant.kernels.ranks import sort_codes
 from orthant.plans.tasks import CHUNK_ROWS, map_tables
 
 # These two bound the cuts that go to every task and the sample that is collected.
-MAX_SLABS = 2**18
+MAX_SLABS = 2**16
 MAX_SAMPLE_ROWS = 4_000_000
 
 SAMPLE_ROWS_PER_SLAB = 256
@@ -37,6 +41,8 @@ _PREFERRED_SLAB = 150_000
 # Beyond this number, small slabs cost more in the shuffle than they save in the sweep.
 _MAX_PREFERRED_SLABS_PER_CORE = 8
 
+_WHOLE_NUMBERS = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 # A sort order: each column ascending, or descending if it is minimized, with nulls first.
 SortKey = Sequence[Axis]
 
@@ -108,17 +114,36 @@ class Slabs:
         return is_one_of(slab_column, self.crowded)
 
 
+@dataclass(frozen=True)
+class RankSlabs:
+    """An order of distinct keys, cut after every ``width`` of the ranks in the column ``rank``."""
+
+    key: SortKey
+    rank: str
+    width: int
+    count: int
+
+
+def can_sample(n_slabs: int) -> bool:
+    """Whether this many slabs can be cut from a sample."""
+    return n_slabs <= MAX_SLABS
+
+
 def slabs_needed(spark: SparkSession, n_rows: int) -> int:
     """The fewest slabs with which each one fits in a task."""
-    return min(max(math.ceil(n_rows / settings.task_rows(spark)), 1), MAX_SLABS)
+    return max(math.ceil(n_rows / settings.task_rows(spark)), 1)
 
 
 def slab_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough slabs to keep all cores busy, and always enough for each to fit in a task."""
+    """How many partitions to spread rows over: enough to keep all cores busy, if they can be.
+
+    Each fits in a task's memory only as long as that takes no more than ``MAX_SLABS``. A step that
+    cannot spill must therefore go by ``slabs_needed``.
+    """
     cores = spark.sparkContext.defaultParallelism
     per_core = min(math.ceil(n_rows / (cores * _PREFERRED_SLAB)), _MAX_PREFERRED_SLABS_PER_CORE)
-    useful = min(cores * per_core, math.ceil(n_rows / _SMALLEST_USEFUL_SLAB), MAX_SLABS)
-    return max(useful, slabs_needed(spark, n_rows))
+    useful = min(cores * per_core, math.ceil(n_rows / _SMALLEST_USEFUL_SLAB))
+    return min(max(useful, slabs_needed(spark, n_rows)), MAX_SLABS)
 
 
 def repartition_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -148,10 +173,14 @@ def cut_slabs(rows: DataFrame, keys: Sequence[SortKey], n_rows: int, n_slabs: in
 def with_slabs(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     """Add one column per order, named by its dictionary key, with each row's slab number.
 
-    Spark can't prune columns through this step, so pass only those that are needed.
+    Keys of integers, dates and times are looked up in the JVM. Others take a step in Python, which
+    Spark can't prune columns through, so pass only those that are needed.
     """
     if all(slabs.count == 1 for slabs in orders.values()):
         return rows.withColumns(dict.fromkeys(orders, F.lit(0)))
+    key_fields = [rows.schema[axis.name] for slabs in orders.values() for axis in slabs.key]
+    if all(isinstance(field.dataType, _WHOLE_NUMBERS) for field in key_fields):
+        return _search_cuts(rows, orders)
 
     def locate(table: pa.Table) -> pa.Table:
         for name, numbers in zip(orders, slab_numbers(table, list(orders.values()))):
@@ -163,6 +192,39 @@ def with_slabs(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     return map_tables(rows, locate, schema, chunk_rows=max(CHUNK_ROWS, 2 * n_cuts))
 
 
+def _search_cuts(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
+    """``with_slabs`` by a binary search that is unrolled into one projection per step."""
+    keys, cuts = {}, {}
+    for name, slabs in orders.items():
+        parts = [as_number(rows.schema[axis.name], axis.minimize) for axis in slabs.key]
+        fields = [part.cast("bigint").alias(f"f{i}") for i, part in enumerate([*parts, F.lit(0)])]
+        keys[f"_key{name}"], cuts[name] = F.struct(*fields), _cut_literal(slabs)
+
+    searching = rows.withColumns(keys | dict.fromkeys(orders, F.lit(0)))
+    for bit in reversed(range(max(slabs.count - 1 for slabs in orders.values()).bit_length())):
+        steps = {}
+        for name in orders:
+            reached = F.col(f"_key{name}") >= F.get(cuts[name], F.col(name) + (2**bit - 1))
+            steps[name] = F.col(name) + F.when(reached, 2**bit).otherwise(0)
+        searching = searching.withColumns(steps)
+    # A filter on a slab number stops at this generator. Pushed through the steps, it would double
+    # in size with each.
+    return searching.select(*map(quoted, rows.columns), F.inline(F.array(F.struct(*orders))))
+
+
+def _cut_literal(slabs: Slabs) -> Column:
+    """The cuts as structs of rising numbers. A last field of 1 puts a cut just above its key."""
+    columns = []
+    for axis, values in zip(slabs.key, slabs.cuts.columns):
+        numbers = values.cast(pa.int32() if pa.types.is_date(values.type) else pa.int64())
+        columns.append((pc.bit_wise_not(numbers) if axis.minimize else numbers).to_pylist())
+    keys = list(zip(*columns))
+    names = [f"f{i}" for i in range(len(slabs.key) + 1)]
+    cuts = [dict(zip(names, (*key, int(key == last)))) for key, last in zip(keys, [None, *keys])]
+    fields = ", ".join(f"{name}: bigint" for name in names)
+    return F.from_json(F.lit(json.dumps(cuts)), f"array<struct<{fields}>>")
+
+
 def crowded_rows(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     """``with_slabs`` for just the rows in crowded slabs."""
     column, slabs = next(iter(orders.items()))

@@ -1,11 +1,12 @@
 """Running a NumPy kernel on bounded pieces of a DataFrame."""
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
@@ -14,7 +15,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 # For kernels that work row by row: enough to vectorise, yet within the processor's cache.
 CHUNK_ROWS = 50_000
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OUTPUT_BATCH_ROWS = 10_000
 
 Kernel = Callable[[pa.Table], pa.Table]
@@ -34,19 +34,31 @@ def map_tables(
         for table in _gather(batches, chunk_rows):
             yield from kernel(table.rename_columns(names)).to_batches(_OUTPUT_BATCH_ROWS)
 
-    _size_batches_by_rows(rows.sparkSession)
-    # ``mapInArrow`` would take a dot in a name for access to a struct's field.
-    if dotted := {name: f"_dotted_{i}" for i, name in enumerate(names) if "." in name}:
-        rows = rows.withColumnsRenamed(dotted)
-    return rows.mapInArrow(run, schema.toNullable())
+    return _without_dots(rows).mapInArrow(run, schema.toNullable())
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType
 ) -> DataFrame:
     """Apply ``kernel`` to each group of ``rows``. The caller has bounded the size of a group."""
-    _size_batches_by_rows(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(kernel, schema.toNullable())
+    return flat_map_groups(rows, keys, lambda table: [kernel(table)], schema)
+
+
+def flat_map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table], Iterable[pa.Table]],
+    schema: StructType,
+) -> DataFrame:
+    """``map_groups`` for a kernel that hands over its result piece by piece."""
+    names, types = rows.columns, _arrow_types(rows.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gather(batches, None):
+            for piece in kernel(table.rename_columns(names)):
+                yield from piece.cast(types).to_batches(_OUTPUT_BATCH_ROWS)
+
+    return _without_dots(rows).groupBy(*keys).applyInArrow(run, schema.toNullable())
 
 
 def map_cogroups(
@@ -57,10 +69,17 @@ def map_cogroups(
     schema: StructType,
 ) -> DataFrame:
     """``map_groups`` for the matching groups of two tables, either of which may be empty."""
-    _size_batches_by_rows(left.sparkSession)
+    # With columns of their own, both sides may come from the same table.
+    left, right = left.toDF(*left.columns), right.toDF(*right.columns)
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    # Spark would count a method's ``self`` as an argument and pass the key as well.
-    return pairs.applyInArrow(lambda first, second: kernel(first, second), schema.toNullable())
+    types = _arrow_types(left.sparkSession, schema)
+    return pairs.applyInArrow(lambda one, other: kernel(one, other).cast(types), schema.toNullable())
+
+
+def _arrow_types(spark: SparkSession, schema: StructType) -> pa.Schema:
+    """What a grouped kernel must return, down to the time zone and nullability."""
+    large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    return to_arrow_schema(schema.toNullable(), prefers_large_types=large_types)
 
 
 def _gather(batches: Iterator[pa.RecordBatch], chunk_rows: int | None) -> Iterator[pa.Table]:
@@ -75,11 +94,7 @@ def _gather(batches: Iterator[pa.RecordBatch], chunk_rows: int | None) -> Iterat
         yield pa.Table.from_batches(pending)
 
 
-def _size_batches_by_rows(spark: SparkSession) -> None:
-    """Limit Arrow batches by row count alone, unless the session has chosen a byte limit.
-
-    Under a byte limit Spark measures the whole batch again after each row, which makes the
-    transfer of narrow rows about four times slower. The largest value turns that check off.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(2**31 - 1))
+def _without_dots(rows: DataFrame) -> DataFrame:
+    """Arrow functions would take a dot in a column's name for access to a struct's field."""
+    dotted = {name: f"_dotted_{i}" for i, name in enumerate(rows.columns) if "." in name}
+    return rows.withColumnsRenamed(dotted) if dotted else rows

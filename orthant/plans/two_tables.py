@@ -6,7 +6,7 @@ is sent to the other instead, which then needs no shuffle.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthant import settings
@@ -19,6 +19,12 @@ from orthant.plans.tasks import map_tables
 _MIN_SIZE_RATIO = 10
 
 
+def small_side_rows(spark: SparkSession, n_rows: int) -> int:
+    """Up to what size one of two tables with ``n_rows`` rows in all is sent to the other."""
+    chunk_rows = min(n_rows, settings.task_rows(spark))
+    return min(settings.broadcast_rows(spark), chunk_rows // _MIN_SIZE_RATIO)
+
+
 def solve_against(
     asking: DataFrame, counted: DataFrame, question: Question, may_broadcast: bool
 ) -> DataFrame:
@@ -29,7 +35,7 @@ def solve_against(
 
     spark = both.sparkSession
     chunk_rows = settings.task_rows(spark)
-    small = min(settings.broadcast_rows(spark), min(n_rows, chunk_rows) // _MIN_SIZE_RATIO)
+    small = small_side_rows(spark, n_rows)
     if may_broadcast and min(n_asking, n_rows - n_asking) <= small:
         send = _send_asking if n_asking <= small else _send_counted
         sides = both.where("_asks"), both.where("_asks IS NULL").select(*question.columns)

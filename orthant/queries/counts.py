@@ -102,7 +102,7 @@ FROM queries_2d q WHERE x IS NOT NULL AND y IS NOT NULL
 
 
 def pairwise_count_2d(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit the 2D count: recount the probes from the definition and log any difference."""
+    """Audit the 2D count: recount the probes from the definition and store any difference."""
     return _audited(spark, folder, "points_2d", XY)
 
 
@@ -116,7 +116,7 @@ FROM (
 
 
 def pairwise_count_3d(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit the 3D count: recount the probes from the definition and log any difference."""
+    """Audit the 3D count: recount the probes from the definition and store any difference."""
     return _audited(spark, folder, "points_3d", XYZ)
 
 
@@ -132,7 +132,8 @@ FROM (
 
 def _audited(spark: SparkSession, folder: str, data: str, axes: tuple[str, ...]) -> DataFrame:
     probes = read_table(spark, folder, "probe_points", "probe_id", *axes)
-    audit = audit_probes(probes, read_table(spark, folder, data), axes, "probe_id")
+    differences = scratch_path(spark, "differences")
+    audit = audit_probes(probes, read_table(spark, folder, data), axes, "probe_id", differences)
     return audit.recounts.withColumn("check_line", check_line("probe_id", axes))
 
 

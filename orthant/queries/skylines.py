@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orthant.operators import fronts, layers, representatives, skyline, temporal
-from orthant.operators.best_matches import best_matches
+from orthant.operators.best_matches import best_matches, reverse_matches
+from orthant.operators.cutoffs import cutoff_curves
 from orthant.operators.first_fronts import first_fronts
+from orthant.operators.graph import dominance_graph
 from orthant.operators.hypervolume import hypervolume
 from orthant.queries.counts import DOMINANCE_COUNT_3D_SQL
 from orthant.queries.definitions import (
@@ -104,6 +106,49 @@ QUALIFY dy = min(dy) OVER (PARTITION BY probe_id, dx) AND coalesce(dy < min(dy)
 """
 
 
+def reverse_skyline(spark: SparkSession, folder: str) -> DataFrame:
+    """For each probe, the 2D locations that would count it among their best matches."""
+    probes, points = (read_table(spark, folder, name) for name in ("probe_points", "points_2d"))
+    return reverse_matches(probes, points, *XY, "probe_id")
+
+
+# The window only leaves out locations that another one hides from the probe.
+REVERSE_SKYLINE_SQL = f"""
+WITH {LOCATIONS_2D},
+pairs AS (
+    SELECT probe_id, l.x, l.y, abs(l.x::BIGINT - t.x) AS dx, abs(l.y::BIGINT - t.y) AS dy, n_points
+    FROM probe_points t, l WHERE t.x IS NOT NULL AND t.y IS NOT NULL
+    QUALIFY dy = min(dy) OVER (PARTITION BY probe_id, l.x > t.x, l.y > t.y, dx + dy = 0 ORDER BY dx)
+)
+FROM pairs q WHERE NOT EXISTS (
+    FROM l d WHERE abs(d.x::BIGINT - q.x) <= dx AND abs(d.y::BIGINT - q.y) <= dy
+        AND abs(d.x::BIGINT - q.x) + abs(d.y::BIGINT - q.y) BETWEEN 1 AND dx + dy - 1
+)
+"""
+
+
+def dominance_graph_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """Who beats whom in each 2D data set, without the pairs that follow from others."""
+    return dominance_graph(read_table(spark, folder, "points_2d"), XY, _BY_DATASET)
+
+
+DOMINANCE_GRAPH_2D_SQL = f"""
+WITH {POINTS_2D}, l AS (SELECT DISTINCT dataset_id, x, y FROM p)
+SELECT q.dataset_id, q.x, q.y, d.x AS by_x, d.y AS by_y
+FROM l q JOIN l d ON d.dataset_id = q.dataset_id AND {BEATS_2D}
+WINDOW earlier AS (
+    PARTITION BY q.dataset_id, q.x, q.y ORDER BY d.x, d.y
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
+QUALIFY coalesce(d.y < min(d.y) OVER earlier, true)
+"""
+
+
+def cutoff_curves_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """The strictest minimums of x and y that 1, 10, 50 and 90 percent of the 2D points meet."""
+    return cutoff_curves(read_table(spark, folder, "points_2d"), *XY, [1, 10, 50, 90])
+
+
 def skyline_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each location joined the front of its 2D data set, and when it was beaten."""
     points = read_table(spark, folder, "points_2d")

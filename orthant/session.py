@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Spark deletes a checkpoint once no DataFrame refers to it any more.
@@ -12,6 +14,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and nested passes repeat the same plans, which then need not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Under a byte limit Spark measures an Arrow batch again after each row, which makes the
+    # transfer of narrow rows about four times slower. The largest value turns that check off.
+    ARROW_BATCH_BYTES: str(2**31 - 1),
 }
 _SINGLE_MACHINE_DEFAULTS = {
     # Over TCP, every Python task waits some 40 ms for a delayed acknowledgement.
@@ -28,7 +33,8 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
 
-    Operators work in any session; this one just makes them a little faster.
+    Operators work in any session; this one just makes them faster. For rows as large as
+    documents, set ``ARROW_BATCH_BYTES`` in ``config``.
     """
     builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS)
     if master is not None:

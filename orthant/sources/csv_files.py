@@ -1,10 +1,12 @@
 """CSV point files on storage.
 
 A *file* is either a plain file or, as Spark writes large ones, a folder of ``part-`` files that
-each start with the header. Large files are read in splits, like any text.
+each start with the header. Large files are read in splits, like any text. A file is named by its
+path below the folder that is read.
 """
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -16,12 +18,13 @@ from orthant.operators.csv_lines import ID_HEADER, OK, first_lines, with_layout,
 from orthant.plans.joins import join_lookup
 from orthant.plans.slabs import repartition_in_order, slab_count
 from orthant.plans.workspace import checkpoint, checkpoint_counted
-from orthant.sources import filesystem
+from orthant.sources import filesystem, staging
 
 logger = logging.getLogger(__name__)
 
 _FOLDER_PREFIX = "file_name="
 _PART_SUFFIX = r"/part-\d{5}[^/]*\z"
+_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 _BYTE_ORDER_MARK = "﻿"
 
 
@@ -48,23 +51,22 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def points_of(text: DataFrame, axes: Sequence[str]) -> DataFrame:
+def points_of(text: DataFrame, axes: Sequence[str], root: str = "/") -> DataFrame:
     """``file_name``, ``point_id`` and the axes of every usable line of scanned ``text``.
 
     Each file is read under its own header. Lines need no numbers here: under a valid header, the
-    header line itself is not a point.
+    header line itself is not a point. Files are named relative to the folder ``root``.
     """
     openings = _splits(_in_reading_order(text.where("split = 0")))
-    headers = openings.select("path", "header", _file_name(F.col("path")).alias("file_name"))
+    name = _file_name(text.sparkSession, F.col("path"), root)
+    headers = openings.select("path", "header", name.alias("file_name"))
     parsed = with_points(join_lookup(text, with_layout(headers, axes), ["path"]), axes)
     return parsed.where(F.col("status") == OK).select("file_name", "point_id", *axes)
 
 
-def read_points_csv(
-    spark: SparkSession, paths: str | Sequence[str], axes: Sequence[str]
-) -> DataFrame:
-    """The points of all CSV files at or below ``paths``; unusable lines are dropped."""
-    return points_of(scan_text(spark, paths), axes)
+def read_points_csv(spark: SparkSession, path: str, axes: Sequence[str]) -> DataFrame:
+    """The points of all CSV files at or below ``path``; unusable lines are dropped."""
+    return points_of(scan_text(spark, path), axes, path)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -116,7 +118,7 @@ def _splits(text: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``path`` and ``size`` of everything below ``folder``, without reading it."""
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    name = _file_name(F.col("_metadata.file_path"))
+    name = _file_name(spark, F.col("_metadata.file_path"), folder)
     return listing.select(name.alias("file_name"), "path", F.col("length").alias("size"))
 
 
@@ -125,8 +127,12 @@ def _file_path(uri: Column) -> Column:
     return _unescaped(F.regexp_replace(uri, _PART_SUFFIX, ""))
 
 
-def _file_name(uri: Column) -> Column:
-    name = F.substring_index(_file_path(uri), "/", -1)
+def _file_name(spark: SparkSession, uri: Column, root: str) -> Column:
+    """A file's path below ``root``, its last part if it is ``root``, and else its whole path."""
+    root = re.sub(_SCHEME_AND_HOST, "", filesystem.qualified(spark, root)).rstrip("/")
+    path = F.regexp_replace(_file_path(uri), _SCHEME_AND_HOST, "")
+    below = F.when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
+    name = F.coalesce(below, F.when(path == root, root.rpartition("/")[2]), path)
     from_folder = _unescaped(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
     return F.when(name.startswith(_FOLDER_PREFIX), from_folder).otherwise(name)
 
@@ -174,11 +180,18 @@ def write_line_files(
 
 
 def write_points_csv(points: DataFrame, path: str, axes: Sequence[str]) -> bool:
-    """Write points under the header ``index,<axes>``. Returns False if ``path`` already exists."""
-    if filesystem.exists(points.sparkSession, path):
+    """Write points under the header ``index,<axes>``. Returns False if ``path`` already exists.
+
+    ``path`` appears only once all points are written, so a stopped job can simply be run again.
+    """
+    spark = points.sparkSession
+    folder, _, name = filesystem.qualified(spark, path).rpartition("/")
+    staging.require_finished(spark, folder, filesystem.literal(name))
+    if filesystem.exists(spark, path):
         logger.warning("%s exists and is left untouched", path)
         return False
-    points.select(F.col("point_id").alias(ID_HEADER), *axes).write.csv(path, header=True)
+    writer = points.select(F.col("point_id").alias(ID_HEADER), *axes).write.option("header", True)
+    staging.publish(spark, folder, lambda at: writer.csv(f"{at}/{name}"), filesystem.literal(name))
     return True
 
 
@@ -188,8 +201,10 @@ def publish_datasets(
     """Write each data set to ``folder/<key>=<value>``, except those whose folder is there already.
 
     Returns the values that were there. A large data set is split over several tasks and files.
+    A folder appears only once it is complete, so a stopped job can simply be run again.
     """
     spark = points.sparkSession
+    staging.require_finished(spark, folder, f"{key}=*")
     folders = filesystem.matching(spark, folder, f"{key}=*")
     present = [unquote(name.partition("=")[2]) for name in folders]
     if present:
@@ -198,8 +213,8 @@ def publish_datasets(
         named = points.withColumn("_name", F.col(key).cast("string"))
         points = join_lookup(named, published, ["_name"], "anti", at_most=len(present))
     rows = points.select(key, F.col("point_id").alias(ID_HEADER), *axes)
-    spread = repartition_in_order(rows, rows.columns)
-    spread.write.partitionBy(key).csv(folder, mode="append", header=True)
+    writer = repartition_in_order(rows, rows.columns).write.partitionBy(key).option("header", True)
+    staging.publish(spark, folder, writer.csv, f"{key}=*")
     return present
 
 

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, through the session's Hadoop client."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write one line of text as the new file ``path``."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(f"{line}\n", "utf-8"))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has just made, under a name of its own choosing."""
+    system, location = _open(spark, path)
+    system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same on every machine."""
     system, location = _open(spark, path)

@@ -49,12 +49,13 @@ class _Commit(NamedTuple):
 class AppendTable:
     """A table that holds the rows of all its commits."""
 
-    partition_by: Sequence[str] = ()
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
+        self.partition_by = partition_by
 
     def commit(self, label: str, compute: Callable[[], DataFrame]) -> bool:
         """Store the result of ``compute``, unless ``label`` is known. Returns whether it did."""
@@ -118,8 +119,7 @@ class PartitionedTable(AppendTable):
     """A table split by one column, where a commit replaces just the partitions it has rows for."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
-        super().__init__(spark, path, schema)
-        self.partition_by = [column]
+        super().__init__(spark, path, schema, [column])
 
     def _folders(self, commits: list[_Commit]) -> list[str]:
         finished = {commit.folder for commit in commits}

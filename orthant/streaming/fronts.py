@@ -43,31 +43,42 @@ def current_skyline(
 
 
 def current_skyband(
-    changes: DataFrame, points: DataFrame, path: str, axes: Axes, k: int
+    changes: DataFrame, points: DataFrame, path: str, axes: Axes, k: int, reserve: int = 100
 ) -> StreamJob:
     """Keep the points that fewer than ``k`` others dominate, under a stream of corrections.
 
-    The shortlist, with each point's ``greater_count``, lies in ``path/shortlist``. As long as none
-    of its points moves or goes, only changed points can join it. Otherwise any point may have been
-    uncovered, which is why all of them are kept in ``path/points``, starting from ``points``.
+    The shortlist, with each point's ``greater_count``, lies in ``path/shortlist``. It is taken from
+    a band that is ``reserve`` deeper. A point outside a band has as many dominators inside as the
+    band is deep, so each member that moves or goes costs at most one level of depth. Only when the
+    reserve is used up are all points read again from ``path/points``, which starts from ``points``.
     """
+    spark = points.sparkSession
     store = PointStore.open(f"{path}/points", points, changes)
     schema = StructType(list(points.schema)).add("greater_count", "long")
-    shortlist = SnapshotTable(points.sparkSession, f"{path}/shortlist", schema)
-    shortlist.commit(FIRST_LOAD, lambda: skyband(points, axes, k))
+    shortlist = SnapshotTable(spark, f"{path}/shortlist", schema)
+    band = SnapshotTable(spark, f"{path}/band", StructType(list(schema)).add("_depth", "long"))
 
-    def update(batch: DataFrame, label: str) -> DataFrame:
-        store.record(label, batch)
-        members = shortlist.read().drop("greater_count")
-        touched, n_touched = checkpoint_counted(changed_ids(batch))
+    def band_of(contenders: DataFrame, depth: int) -> DataFrame:
+        members = skyband(contenders.select(*points.columns), axes, depth)
+        return members.withColumn("_depth", F.lit(depth))
+
+    def updated_band(batch: DataFrame) -> DataFrame:
+        touched, n_touched = checkpoint_counted(changed_ids(batch).withColumn("_lost", F.lit(True)))
+        members = join_lookup(band.read(), touched, ["point_id"], at_most=n_touched)
+        depth = members.agg(F.max("_depth") - F.count("_lost")).first()[0]
+        if depth is None or depth < k:
+            return band_of(store.read(), k + reserve)
+        arrived = join_lookup(store.read_changed(), touched, ["point_id"], "semi", at_most=n_touched)
+        return band_of(union_all([members.where("_lost IS NULL"), arrived]), depth)
 
-        def among_touched(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, touched, ["point_id"], "semi", at_most=n_touched)
+    def listed() -> DataFrame:
+        return band.read().where(F.col("greater_count") < k)
 
-        if among_touched(members).isEmpty():
-            contenders = union_all([members, among_touched(store.read_changed())])
-        else:
-            contenders = store.read()
-        return skyband(contenders.select(*points.columns), axes, k)
+    def update(batch: DataFrame, label: str) -> DataFrame:
+        store.record(label, batch)
+        band.commit(label, lambda: updated_band(batch))
+        return listed()
 
+    band.commit(FIRST_LOAD, lambda: band_of(store.read(), k + reserve))
+    shortlist.commit(FIRST_LOAD, listed)
     return StreamJob(changes, shortlist, update)

@@ -41,6 +41,25 @@ def is_longest_chain(members, points) -> bool:
     return rises and set(members) <= set(points) and len(members) == max(layers(points).values())
 
 
+def direct_edges(points) -> list[tuple]:
+    """Each location followed by one that dominates it with no third location between them."""
+    spots = sorted(set(points))
+    beats = np.array([[dominates(d, q) for d in spots] for q in spots], float)
+    return [(*spots[q], *spots[d]) for q, d in np.argwhere((beats > 0) & (beats @ beats == 0))]
+
+
+def strictest_cutoffs(points, percents) -> list[tuple]:
+    """For each least x the highest least y that meets the quota, unless the next x allows it too."""
+    xs, ys = np.array(sorted(points, key=lambda point: -point[1])).T
+    best = {}
+    for least_x in np.unique(xs).tolist():
+        heights = ys[xs >= least_x]
+        for percent in percents:
+            if (quota := -(-len(points) * percent // 100)) <= len(heights):
+                best[percent, heights[quota - 1]] = least_x, (heights >= heights[quota - 1]).sum()
+    return [(percent, x, y, n_passed) for (percent, y), (x, n_passed) in best.items()]
+
+
 def union_volume(points, origin) -> int:
     """Add up, cell by cell, the part of the plane's grid that each height covers."""
     points = front(points)

@@ -9,7 +9,7 @@ import pytest
 
 from orthant.sources.generate import COARSE_SPACE, PLANE
 from tests import guarantees
-from tests.brute_force import greedy_picks
+from tests.brute_force import greedy_picks, strictest_cutoffs
 from tests.guarantees import grouped
 from tests.support import bag
 
@@ -68,6 +68,9 @@ class WithoutSql:
     def longest_chain(self, found):
         guarantees.assert_longest_chains(found, grouped(self._plane("dataset_id, x, y")))
 
+    def cutoff_curves_2d(self, found):
+        assert bag(found) == bag(strictest_cutoffs(self._plane(), [1, 10, 50, 90]))
+
     def approx_skyline_2d(self, found):
         guarantees.assert_thinned_fronts(found, grouped(self._plane("dataset_id, x, y")), 200)
 

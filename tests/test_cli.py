@@ -38,12 +38,28 @@ def test_count_reports_the_size_and_a_line_per_point(points_file, tmp_path, caps
 
 def test_audit_writes_the_recount(points_file, tmp_path):
     assert run("audit", points_file, points_file, tmp_path / "out") == 0
-    assert lines_in(tmp_path / "out") == [
+    assert lines_in(tmp_path / "out" / "recounts") == [
         "31, 5, -7 has 1 greater points.",
         "32, 5, 0 has 0 greater points.",
     ]
 
 
+def test_a_stored_report_passes_its_audit_until_it_is_tampered_with(spark, points_file, tmp_path):
+    report = tmp_path / "report"
+    assert run("count", points_file, report) == 0
+    assert run("audit-report", points_file, report, tmp_path / "sound", "--format", "csv") == 0
+
+    (report / "more.txt").write_text("32(5, 0): 0 greater elements.\nNumber of elements: 3\n32(5\n")
+    assert run("audit-report", points_file, report, tmp_path / "out", "--format", "csv") == 1
+    differences, unreadable, verdict = (
+        spark.read.parquet(str(tmp_path / "out" / name)).collect()
+        for name in ("differences", "unreadable", "verdict")
+    )
+    assert differences == [(32, 5, 0, 1, 2, 0, 0, "extra")]
+    assert [row.line for row in unreadable] == ["32(5"]
+    assert verdict == [(False, 1, 1, False)]
+
+
 def test_generated_input_passes_validation_and_can_be_counted(spark, tmp_path, capsys):
     source = tmp_path / "in" / "random.csv"
     assert run("generate", source, "--records", 40, "--range", -3, 3) == 0

@@ -3,8 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from orthant.operators.csv_lines import parse_lines
+from orthant.sources import filesystem
 from orthant.sources.csv_files import (
     publish_datasets,
     read_lines,
@@ -113,6 +116,32 @@ def test_an_existing_target_is_left_untouched(spark, tmp_path, caplog):
     assert bag(read_points_csv(spark, target, XY)) == bag(expected.selectExpr("'points.csv'", "*"))
 
 
+WRITERS = pytest.mark.parametrize("write", [write_points_csv, publish_datasets])
+
+
+@WRITERS
+def test_a_retry_after_a_stopped_write_gives_all_rows(spark, tmp_path, write):
+    points = generate_points(spark, 100, PLANE, seed=1).selectExpr("*", "point_id % 3 AS dataset_id")
+    with pytest.raises(PySparkException, match="stopped"):
+        write(points.withColumn("y", F.raise_error("stopped").cast("int")), str(tmp_path / "out"), XY)
+    write(points, str(tmp_path / "out"), XY)
+    assert read_written(spark, str(tmp_path / "out"), XY).count() == 100
+    assert not list(tmp_path.rglob("_staging-*"))
+
+
+@WRITERS
+def test_a_target_whose_move_was_stopped_is_not_taken_as_finished(spark, tmp_path, monkeypatch, write):
+    def move_nothing_and_stop(spark, _, target):
+        filesystem.make_folder(spark, target)
+        raise OSError("stopped")
+
+    points = generate_points(spark, 10, PLANE, seed=1).selectExpr("*", "1L AS dataset_id")
+    monkeypatch.setattr(filesystem, "move", move_nothing_and_stop)
+    for error in ("stopped", "is unfinished"):
+        with pytest.raises(OSError, match=error):
+            write(points, str(tmp_path / "out"), XY)
+
+
 @pytest.mark.parametrize("bounds", [PLANE, COARSE_SPACE], ids=["plane", "space"])
 def test_generated_points_are_uniform_and_independent(spark, bounds):
     assert_uniform_points(generate_points(spark, 50_000, bounds, seed=1).collect(), 50_000, bounds)

@@ -4,11 +4,14 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from orthant import Axis, aggregate_dominators, dominance_count, max_of, min_of, sum_of
 from orthant.axes import strictly
 from orthant.operators.audit import compare_counts, pairwise_count
+from orthant.operators.points import drop_incomplete
+from orthant.session import ARROW_BATCH_BYTES
 from orthant.sources.generate import COARSE_SPACE, PLANE, generate_points
 from tests.brute_force import dominates, greater_count
 from tests.support import (
@@ -261,3 +264,27 @@ def test_no_task_gets_the_rows_of_a_hot_value_or_location(spark):
         counted = dominance_count(points, XY).withColumn("task", F.spark_partition_id())
         loads = counted.groupBy("task").agg(F.count("*").alias("n"), F.max("greater_count"))
         assert max(row.n for row in loads.collect()) < 9000
+
+
+def test_sums_are_exact_up_to_64_bits_and_an_error_beyond(spark):
+    def totals(*weights):
+        rows = spark.createDataFrame(list(enumerate(weights)), "x int, w long")
+        return [r.total for r in sorted(aggregate_dominators(rows, ["x"], {"total": sum_of("w")}).collect())]
+
+    assert totals(0, -(2**63), 2**62, 2**62 - 1) == [-1, 2**63 - 1, 2**62 - 1, 0]
+    for weight in (2**62, -(2**62) - 1):
+        with pytest.raises(PythonException, match="exceeds 64 bits"):
+            totals(0, weight, weight)
+
+
+def test_counting_leaves_the_session_as_it_is(spark):
+    with configured(spark, {ARROW_BATCH_BYTES: 1}):
+        spark.conf.unset(ARROW_BATCH_BYTES)
+        before = spark.conf.getAll
+        dominance_count(points_table(spark, cloud("uniform", 9, 2)), XY).collect()
+        assert spark.conf.getAll == before
+
+
+def test_incomplete_rows_are_dropped_in_the_scan(spark, data_dir, capsys):
+    points = spark.read.parquet(str(data_dir / "sf0.001" / "points_2d.parquet"))
+    assert "PushedFilters: [IsNotNull(remark)]" in plan_of(drop_incomplete(points, ["remark"]), capsys)

@@ -1,6 +1,7 @@
 """Results stay the same when shuffle output is lost, as happens when an executor dies."""
 
 import multiprocessing
+import os
 from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
@@ -22,11 +23,12 @@ JOBS = {
 
 
 def run_before_and_after_a_loss(job: str, folder: Path):
-    """Both results, and how many shuffle files Spark had to write again."""
+    """Both results, and how many shuffle files were removed and written again."""
     shuffles = folder / "shuffles"
+    # This variable overrides ``spark.local.dir``, and the JVM of this process has yet to start.
+    os.environ["SPARK_LOCAL_DIRS"] = str(shuffles)
     # Here lost files come to light one by one, not an executor's worth at a time.
-    config = {"spark.local.dir": str(shuffles), "spark.stage.maxConsecutiveAttempts": "30"}
-    spark = start_session(folder, config)
+    spark = start_session(folder, {"spark.stage.maxConsecutiveAttempts": "30"})
 
     def shuffle_files():
         return set(shuffles.rglob("shuffle_*.data"))
@@ -41,9 +43,10 @@ def run_before_and_after_a_loss(job: str, folder: Path):
         before = bag(result)
 
     written = shuffle_files()
-    for lost in sorted(written - older, key=lambda file: file.name)[::2]:
-        lost.unlink()
-    return before, bag(result), len(shuffle_files() - written)
+    lost = sorted(written - older, key=lambda file: file.name)[::2]
+    for file in lost:
+        file.unlink()
+    return before, bag(result), len(lost), len(shuffle_files() - written)
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,7 @@ def run_apart(tmp_path_factory):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(run_apart, job):
-    before, after, n_rewritten = run_apart(job)
+    before, after, n_lost, n_rewritten = run_apart(job)
     assert after == before
+    assert n_lost > 0
     assert n_rewritten > 0

@@ -1,19 +1,41 @@
 """Skylines, layers and the measures on fronts, against brute force."""
 
 import itertools
+import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from orthant import Axis, pareto_layers, skyband, skyline
+from orthant.operators.cutoffs import cutoff_curves
 from orthant.operators.first_fronts import first_fronts
 from orthant.operators.fronts import skyband_dominators
+from orthant.operators.graph import dominance_graph
 from orthant.operators.hypervolume import hypervolume
 from orthant.operators.layers import longest_chain
 from orthant.operators.representatives import representative_skyline, thin_front
+from orthant.plans import layering
+from orthant.plans.tasks import map_cogroups
 from tests import guarantees
-from tests.brute_force import dominates, greater_count, greedy_picks, layers
-from tests.support import INT_MAX, INT_MIN, all_shapes, bag, cloud, clouds_table, points_table
+from tests.brute_force import (
+    direct_edges,
+    dominates,
+    greater_count,
+    greedy_picks,
+    layers,
+    strictest_cutoffs,
+)
+from tests.support import (
+    INT_MAX,
+    INT_MIN,
+    all_shapes,
+    bag,
+    cloud,
+    clouds_table,
+    points_table,
+    size_limits,
+)
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 
@@ -70,6 +92,44 @@ def test_layers_of_a_whole_lattice_with_a_minimized_axis(spark, tight_limits):
     assert bag(found) == bag((x, y, 1, 14 - x + y) for x, y in lattice)
 
 
+def test_four_times_the_rising_points_take_hardly_more_steps(spark, monkeypatch):
+    def steps_for(n):
+        rng = random.Random(0)
+        clouds = {"rising": [(i, i + rng.randrange(8)) for i in range(n)]}
+        monkeypatch.setattr(layering, "map_cogroups", step := Mock(wraps=map_cogroups))
+        with size_limits(spark, 100, 10_000):
+            found = pareto_layers(clouds_table(spark, clouds), XY, ["shape"])
+        guarantees.assert_layers(found.collect(), clouds)
+        return step.call_count
+
+    assert 0 < steps_for(4000) <= steps_for(1000) + 1 <= 5
+
+
+def test_layers_stay_exact_if_strips_keep_affecting_each_other(spark):
+    # Two parallel lines, one of which starts with a lead that never dies out.
+    lines = [(2 * i, 2 * i + 6) for i in range(64)] + [(2 * i + 1, 2 * i - 5) for i in range(70)]
+    with size_limits(spark, 20, 10_000):
+        found = pareto_layers(clouds_table(spark, {None: lines}), XY, ["shape"])
+    guarantees.assert_layers(found.collect(), {None: lines})
+
+
+@pytest.mark.parametrize("task_rows", [10_000, 70])
+def test_the_graph_has_just_the_direct_edges(spark, task_rows):
+    facing = [(i + shift, shift - i) for i in range(60) for shift in (0, 100)]
+    clouds = all_shapes(100, 2) | {None: facing}
+    with size_limits(spark, task_rows, 10_000):
+        found = dominance_graph(with_unplaced_rows(clouds_table(spark, clouds)), XY, ["shape"])
+    assert bag(found) == bag((name, *edge) for name in clouds for edge in direct_edges(clouds[name]))
+
+
+@pytest.mark.parametrize("shape", ["hot", "falling", "rising"])
+def test_cutoffs_are_the_strictest_that_meet_the_quota(spark, shape):
+    points, percents = cloud(shape, 1500, 2), [1, 33, 100]
+    with size_limits(spark, 80, 10_000):
+        found = cutoff_curves(with_unplaced_rows(points_table(spark, points)), "x", "y", percents)
+    assert bag(found) == bag(strictest_cutoffs(points, percents))
+
+
 def test_longest_chain_is_a_chain_and_as_long_as_there_are_layers(spark, any_limits):
     lattice = list(itertools.product(range(9), repeat=2))
     clouds = all_shapes(90, 2) | {None: cloud("uniform", 300, 2, seed=1), "lattice": lattice}

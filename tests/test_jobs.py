@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from orthant import location_counts
 from orthant.jobs import answering, csv_counts
 from orthant.jobs.stores import CountStore, PointStore
+from orthant.operators.changes import update_counts
 from orthant.sources.tables import SCHEMAS
 from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
 from tests.brute_force import greater_count
-from tests.support import bag, cloud, points_table
+from tests.support import bag, cloud, plan_of, points_table
 
 XY = ["x", "y"]
 
@@ -98,9 +99,9 @@ def test_per_file_job_carries_on_after_a_stop(spark, tmp_path, monkeypatch):
 
     count_files, lots = csv_counts._count_files, []
 
-    def stop_in_second_lot(spark, paths, axes):
+    def stop_in_second_lot(spark, paths, *rest):
         lots.append(paths)
-        counts, stop = count_files(spark, paths, axes), failing(spark.range(1), "id = 0")
+        counts, stop = count_files(spark, paths, *rest), failing(spark.range(1), "id = 0")
         return counts.unionByName(stop, allowMissingColumns=True) if len(lots) == 2 else counts
 
     monkeypatch.setattr(csv_counts, "_count_files", stop_in_second_lot)
@@ -116,18 +117,29 @@ def test_per_file_job_carries_on_after_a_stop(spark, tmp_path, monkeypatch):
     assert len(lots) == 3
 
 
-def test_audit_reports_a_wrong_count(spark, monkeypatch, caplog):
+def test_files_of_one_name_in_different_folders_are_counted_apart(spark, tmp_path):
+    def results_with(day, x):
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "points.csv").write_text(f"index,x,y\n1,{x},{x}\n")
+        return bag(csv_counts.count_each_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), XY))
+
+    first = results_with("mon", 1)
+    assert first == {("mon/points.csv", 1, 1, 1, 1, 0): 1}
+    assert results_with("tue", 2) == first + bag([("tue/points.csv", 1, 2, 2, 1, 0)])
+
+
+def test_audit_stores_every_wrong_count(spark, tmp_path, monkeypatch, caplog):
     data = points_table(spark, [(1, 1), (2, 2)])
-    probes = spark.createDataFrame([(10, 0, 0), (11, 2, 2)], "id int, x int, y int")
-    assert answering.audit_probes(probes, data, XY, "id").n_differences == 0
+    probes = spark.createDataFrame([(99, 2, 2), *[(i, 0, -i) for i in range(25)]], "id int, x int, y int")
+    assert answering.audit_probes(probes, data, XY, "id", str(tmp_path / "right")).n_differences == 0
 
     def always_zero(rows, *_, **__):
         return rows.withColumn("greater_count", F.lit(0))
 
     monkeypatch.setattr(answering, "dominance_count", always_zero)
-    audit = answering.audit_probes(probes, data, XY, "id")
-    assert bag(audit.differences) == {(10, 0, 2, "differs"): 1}
-    assert "1 probes differ" in caplog.text
+    answering.audit_probes(probes, data, XY, "id", str(tmp_path / "wrong"))
+    assert bag(spark.read.parquet(str(tmp_path / "wrong"))) == bag((i, 0, 2, "differs") for i in range(25))
+    assert "25 probes differ" in caplog.text
 
 
 def test_point_store_ignores_repeated_and_outdated_changes(spark, tmp_path):
@@ -161,3 +173,18 @@ def test_count_store_equals_a_recount_and_takes_a_batch_once(spark, tmp_path):
 
     assert store.update("withdrawal", first.withColumn("delta", F.lit(-1)))
     assert bag(store.read().select(counts)) == bag(location_counts(second, XY))
+
+
+def test_a_small_batch_leaves_the_stored_counts_unshuffled(spark, tmp_path, capsys):
+    old = cloud("hot", 500, 2)
+    added, removed = [(0, 0), (0, 7), (5, 5), (5, 5), (2000, 2000)], old[:6]
+    store = CountStore.open(str(tmp_path), points_table(spark, old), XY)
+    moved = [(*p, 1) for p in added] + [(*p, -1) for p in removed] + [(None, 1, 1)]
+    updated = update_counts(store.read(), spark.createDataFrame(moved, "x int, y int, delta int"), XY)
+    assert ") Exchange" not in plan_of(updated, capsys)
+    new = old[6:] + added
+    assert bag(updated) == bag(
+        (*q, new.count(q), after, before if q in old else None, after - before)
+        for q in set(new)
+        for before, after in [(greater_count(q, old), greater_count(q, new))]
+    )

@@ -13,8 +13,9 @@ from orthant import (
     sum_of,
 )
 from orthant.axes import as_axes
-from orthant.plans import passes
-from orthant.plans.layout import choose_layout
+from orthant.plans import passes, slabs
+from orthant.plans.layout import RankLayout, choose_layout
+from orthant.plans.tasks import map_groups
 from tests.brute_force import dominates, true_counts
 from tests.support import (
     all_shapes,
@@ -154,3 +155,36 @@ def test_locations_get_their_own_totals_and_those_of_their_dominators(spark, tas
         return *q, *own, sum(above), max(above, default=None)
 
     assert bag(found) == bag(map(expected, set(points)))
+
+
+@pytest.mark.parametrize(
+    ("count", "axes", "task_rows"),
+    [(dominance_count, XY, 100), (location_counts, XYZ, 200), (dominance_count, XY, 25)],
+    ids=["rows", "locations", "nested"],
+)
+def test_more_slabs_than_a_sample_can_cut_still_bound_every_task(
+    spark, monkeypatch, layouts, count, axes, task_rows
+):
+    def guarded(rows, keys, kernel, schema):
+        def checked(table):
+            if len(table) > 2 * task_rows and "_piece" not in keys:
+                raise MemoryError(f"a task got {len(table)} rows")
+            return kernel(table)
+
+        return map_groups(rows, keys, checked, schema)
+
+    monkeypatch.setattr(slabs, "MAX_SLABS", 3)
+    monkeypatch.setattr(passes, "map_groups", guarded)
+    points = [point for shape in ("uniform", "hot", "ties") for point in cloud(shape, 500, len(axes))]
+    with size_limits(spark, task_rows, 10_000):
+        counted = count(points_table(spark, points), axes).select(*axes, "greater_count")
+    asked = points if count is dominance_count else list(set(points))
+    assert bag(counted) == bag((*q, n) for q, n in zip(asked, true_counts(asked, points)))
+    assert isinstance(layouts[0], RankLayout)
+
+
+def test_rows_cross_into_python_once_per_axis(spark, capsys):
+    with size_limits(spark, 100, 10_000):
+        plan = plan_of(dominance_count(points_table(spark, cloud("hot", 400, 2)), XY), capsys)
+    # The third step is that of the grid.
+    assert (plan.count(") FlatMapGroupsInArrow"), plan.count("MapInArrow")) == (3, 0)

@@ -5,7 +5,19 @@ import pytest
 from orthant.queries import all_queries
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.query_checks import assert_right_result, sql_of
-from tests.support import size_limits
+from tests.support import configured, size_limits
+
+PER_LOCATION = [
+    "append_day_counts_3d",
+    "dominance_count_strict_weak",
+    "dominance_profile",
+    "dominator_weights",
+    "kendall_tau",
+    "nearest_dominator",
+    "refresh_counts_after_changes",
+    "stream_daily_dominance",
+    "top_dominating",
+]
 
 every_query = pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
 
@@ -37,3 +49,10 @@ def test_on_empty_tables(spark, empty, query):
         assert_right_result(spark, query, empty)
     else:
         assert query(spark, str(empty)).collect() == []
+
+
+@pytest.mark.parametrize("name", PER_LOCATION)
+def test_counts_per_location_survive_extra_shuffles(spark, awkward, name):
+    stricter_planner = {"spark.sql.requireAllClusterKeysForDistribution": "true"}
+    with size_limits(spark, 150, 10_000), configured(spark, stricter_planner):
+        assert_right_result(spark, all_queries()[name], awkward)

@@ -111,21 +111,23 @@ def test_batches_order_and_restarts_change_nothing(spark, tmp_path, build, sourc
     assert job.table.labels() == [*start, "batch-0", "batch-1", "batch-2"]
 
 
-def test_the_shortlist_goes_back_to_all_points_only_if_it_loses_one(spark, tmp_path, monkeypatch):
+def test_the_shortlist_reads_all_points_only_once_its_reserve_is_spent(spark, tmp_path, monkeypatch):
     full_reads, read = [], PointStore.read
     monkeypatch.setattr(PointStore, "read", lambda store: full_reads.append(store) or read(store))
     points = spark.createDataFrame([(i, i, i) for i in range(1, 6)], "point_id long, x int, y int")
     inbox = Inbox(spark, tmp_path / "inbox", "point_changes")
-    job = fronts.current_skyband(inbox.stream, points, str(tmp_path / "out"), XY, 2)
+    job = fronts.current_skyband(inbox.stream, points, str(tmp_path / "out"), XY, 2, reserve=1)
+    full_reads.clear()
 
     def after(change_id, point_id, kind, place):
         inbox.deliver([(change_id, point_id, kind, place, place, 1, datetime(2025, 6, 1))])
         return bag(job.catch_up().select("point_id", "greater_count")), len(full_reads)
 
     assert after(10, 1, "upsert", 9) == (bag([(1, 0), (5, 1)]), 0)
-    assert after(12, 4, "delete", None) == (bag([(1, 0), (5, 1)]), 0)
-    assert after(11, 4, "upsert", 20) == (bag([(1, 0), (5, 1)]), 0)
-    assert after(13, 1, "delete", None) == (bag([(5, 0), (3, 1)]), 1)
+    assert after(12, 3, "delete", None) == (bag([(1, 0), (5, 1)]), 0)
+    assert after(11, 3, "upsert", 20) == (bag([(1, 0), (5, 1)]), 0)
+    assert after(13, 1, "delete", None) == (bag([(5, 0), (4, 1)]), 0)
+    assert after(14, 5, "delete", None) == (bag([(4, 0), (2, 1)]), 1)
 
 
 def test_csv_ingest_takes_up_only_new_files(spark, tmp_path):
