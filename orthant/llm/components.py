@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links)
     while True:
-        best = links.groupBy("node").agg(F.min("parent").alias("best"))
+        # Stored, so that Spark can split the join on the centre of a huge star.
+        best = checkpoint(links.groupBy("node").agg(F.min("parent").alias("best")))
         above = best.select(F.col("node").alias("parent"), F.col("best").alias("above"))
         # A node's link to its best parent jumps one level up. Any other link is handed on to that
         # parent, and jumps too.

@@ -7,7 +7,8 @@
    sends each text only once merges most of them first. The last pass covers every pair that is
    still open, so no link is lost.
 
-Shingles are compared by 64-bit hashes, and whole sets by 128 bits.
+Shingles are compared by 64-bit hashes, and whole sets by 128 bits. Tables that are joined on a key
+that may be hot are stored first, as Spark splits a skewed join only between two plain shuffles.
 """
 
 import math
@@ -58,15 +59,16 @@ def near_duplicate_groups(
     summary = checkpoint(_summarise(texts, shingle_words))
     linkable = summary.where("doc IS NOT NULL AND n_shingles > 0")
     originals = checkpoint(linkable.groupBy(*_FINGERPRINT).agg(F.min("doc").alias("parent")))
-    copies = linkable.join(originals, _FINGERPRINT).where("doc != parent")
-    copies = copies.select(F.col("doc").alias("node"), "parent")
-
-    sizes = originals.groupBy(F.col("parent").alias("doc")).agg(F.sum("n_shingles").alias("size"))
-    only_copies = linkable.select("doc").subtract(sizes.select("doc"))
-    texts = join_lookup(texts.where("doc IS NOT NULL"), only_copies, ["doc"], "anti")
+    classes = checkpoint(linkable.join(originals, _FINGERPRINT).select("doc", "parent", "n_shingles"))
+    copies, sizes = classes.where("doc != parent"), classes.where("doc = parent")
+    represented = copies.select("doc")
     if _has_repeats(summary, "doc"):
-        texts = texts.distinct()
-    components = connected_components(_spanning_links(texts, sizes, similarity).union(copies))
+        texts, represented = texts.distinct(), represented.subtract(sizes.select("doc"))
+        sizes = sizes.distinct().groupBy("doc").agg(F.sum("n_shingles").alias("n_shingles"))
+
+    texts = join_lookup(texts.where("doc IS NOT NULL"), represented, ["doc"], "anti")
+    links = _spanning_links(texts, sizes, similarity).union(copies.select("doc", "parent"))
+    components = connected_components(links)
     return summary.join(components, F.col("doc") == F.col("node"), "left").select(
         F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("parent", "doc").alias("component_id")
     )
@@ -112,34 +114,37 @@ def _spanning_links(texts: DataFrame, sizes: DataFrame, similarity: Similarity)
     spark = texts.sparkSession
     block_weight = max(1, settings.task_rows(spark) // 2)
     least_weight = F.lit(block_weight // _MAX_BLOCK_DOCUMENTS)
-    weights = checkpoint(sizes.select("doc", F.greatest("size", least_weight).alias("weight")))
+    weights = sizes.select("doc", F.greatest("n_shingles", least_weight).alias("weight"))
     corpus_weight = weights.agg(F.sum("weight")).first()[0] or 0
-    buckets = checkpoint(shared_buckets(texts, corpus_weight, similarity))
+    candidates = checkpoint(shared_buckets(texts, corpus_weight, similarity).join(weights, "doc"))
 
     known = spark.range(0).selectExpr("id AS node", "id AS parent").where("false")
-    areas = Neighbourhoods(_open_members(buckets, known, weights), block_weight)
+    areas = Neighbourhoods(_open_members(candidates, known), block_weight)
     texts = checkpoint(join_lookup(texts, areas.members.select("doc").distinct(), ["doc"], "semi"))
     previous_weight = math.inf
     while corpus_weight / 2 < areas.complete_weight < previous_weight / 2:
         previous_weight = areas.complete_weight
         found = link_tiles(areas.sparse_tiles(), texts, similarity, corpus_weight / block_weight)
         known = connected_components(known.union(found))
-        areas = Neighbourhoods(_open_members(buckets, known, weights), block_weight)
+        areas = Neighbourhoods(_open_members(candidates, known), block_weight)
     n_blocks = areas.complete_weight / block_weight
     return known.union(link_tiles(areas.complete_tiles(), texts, similarity, n_blocks))
 
 
-def _open_members(buckets: DataFrame, known: DataFrame, weights: DataFrame) -> DataFrame:
+def _open_members(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """The documents of each bucket with several components, under the largest one as ``pivot``."""
-    labelled = buckets.join(known, F.col("doc") == F.col("node"), "left")
-    labelled = labelled.select("bucket", "doc", F.coalesce("parent", "doc").alias("component"))
+    postings = candidates.join(known, F.col("doc") == F.col("node"), "left").select(
+        "doc",
+        F.coalesce("parent", "doc").alias("component"),
+        "weight",
+        F.explode("buckets").alias("bucket"),
+    )
     largest = F.min(F.struct(-F.col("count"), "component"))["component"]
-    pivots = (
-        labelled.groupBy("bucket", "component")
+    pivots = checkpoint(
+        postings.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(largest.alias("pivot"), F.count("*").alias("n_components"))
         .where("n_components > 1")
     )
-    members = labelled.join(pivots, "bucket").select("pivot", "doc", "component").distinct()
-    return members.join(weights, "doc")
+    return postings.join(pivots, "bucket").select("pivot", "doc", "component", "weight").distinct()

@@ -29,7 +29,7 @@ _MAX_HOT = 1_000_000
 
 
 def shared_buckets(texts: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
-    """Rows of ``doc`` and ``bucket`` such that any two similar documents share a bucket.
+    """Each ``doc`` that may have a partner, with its ``buckets``. Similar ones share a bucket.
 
     :param texts: the columns ``doc`` and ``text``.
     :param n_shingles: about how many shingles they have in all.
@@ -53,8 +53,8 @@ def shared_buckets(texts: DataFrame, n_shingles: int, similarity: Similarity) ->
         postings.repartition("doc")
         .withColumn("rank", F.row_number().over(most_frequent))
         .where("rank > plan DIV 2")
-        .select("doc", "bucket")
-        .distinct()
+        .groupBy("doc")
+        .agg(F.collect_set("bucket").alias("buckets"))
     )
 
 

@@ -29,12 +29,12 @@ class Neighbourhoods:
     """
 
     def __init__(self, members: DataFrame, block_weight: int):
-        self.members = checkpoint(members.withColumn("inside", F.col("component") == F.col("pivot")))
+        inside = F.col("component") == F.col("pivot")
+        self.members = checkpoint(members.withColumn("inside", inside))
         self._block_weight = block_weight
-        self._extents = self.members.groupBy("pivot").agg(
-            F.sum(F.when(F.col("inside"), F.col("weight"))).alias("inner"),
-            F.sum(F.when(~F.col("inside"), F.col("weight"))).alias("outer"),
-        )
+        inner, outer = (F.sum(F.when(side, F.col("weight"))) for side in (inside, ~inside))
+        extents = self.members.groupBy("pivot").agg(inner.alias("inner"), outer.alias("outer"))
+        self._extents = checkpoint(extents)
         n_inner, n_outer = self._n_blocks("inner"), self._n_blocks("outer")
         sent = F.col("outer") * 1.0 * (n_outer + n_inner - 1) + F.col("inner") * 1.0 * n_outer
         self.complete_weight = self._extents.agg(F.sum(sent)).first()[0] or 0
@@ -65,7 +65,7 @@ class Neighbourhoods:
         """
         chosen = self.members.groupBy("doc", "component", "weight", "inside")
         chosen = chosen.agg(F.min("pivot").alias("pivot"))
-        extents = chosen.groupBy("pivot").agg(F.sum("weight").alias("total"))
+        extents = checkpoint(chosen.groupBy("pivot").agg(F.sum("weight").alias("total")))
         block = F.pmod(F.xxhash64("doc", "pivot"), self._n_blocks("total"))
         overlaps = F.pmod(F.xxhash64("pivot", "doc", "weight"), F.lit(_OVERLAP_ONE_IN)) == 0
         blocks = F.array_distinct(F.array(block, F.when(overlaps, F.floor(block / 2)).otherwise(block)))

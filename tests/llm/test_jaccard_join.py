@@ -95,7 +95,7 @@ def test_a_shared_passage_alone_makes_few_candidates(spark):
     rows = [(n, f"{prose(rng, 140)} {passage}") for n in range(1000)]
     texts = table(spark, rows, "doc long, text string")
     buckets = shared_buckets(texts, 200_000, Similarity(Fraction(4, 5), 5))
-    assert buckets.select("doc").distinct().count() < 20
+    assert buckets.count() < 20
 
 
 def test_components_of_chains_stars_and_random_links(spark):
