@@ -3,7 +3,7 @@
 The leaves of a replica's tree are the byte ranges of its records in the order of file and offset,
 plus one range per file for whatever follows its last record. Each inner node hashes a run of
 children. Equal roots prove two replicas equal; otherwise only the branches that differ are
-followed down, so a tree that was stored once can vouch for an archive without reading it again.
+followed down. A tree that was stored once can vouch for an archive that is no longer at hand.
 """
 
 import hashlib
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orthant.functions.keys import is_one_of
 from orthant.llm import task_files
 from orthant.llm.arrays import equal_runs
 from orthant.llm.prefix_sums import with_totals_before
@@ -24,6 +25,7 @@ from orthant.sources.tables import read_record, write_record, write_table
 
 _TASK_BYTES = 1 << 30
 _READ_BYTES = 1 << 22
+_MAX_LISTED_PARENTS = 1000
 # Different first bytes keep a leaf from being passed off as an inner node (RFC 6962).
 _LEAF, _NODE = b"\x00", b"\x01"
 
@@ -77,9 +79,14 @@ def build_tree(ranges: DataFrame, replica: str, path: str, fan_out: int = 64) ->
         .sortWithinPartitions("node")
         .mapInArrow(lambda rows: _hash_ranges(rows, folder), "node long, digest binary, found long")
     )
-    levels = [write_table(leaves, f"{path}/level-0")]
+
+    def store(level: DataFrame, height: int) -> DataFrame:
+        parent = F.expr(f"node DIV {fan_out}")
+        return write_table(level.withColumn("parent", parent), f"{path}/level-{height}")
+
+    levels = [store(leaves, 0)]
     while fan_out ** (len(levels) - 1) < n_leaves:
-        levels.append(write_table(_parents(levels[-1], fan_out), f"{path}/level-{len(levels)}"))
+        levels.append(store(_parents(levels[-1]), len(levels)))
     root = levels[-1].first().digest.hex() if n_leaves else None
     shape = {"height": len(levels), "fan_out": fan_out, "n_leaves": n_leaves}
     write_record(spark, f"{path}/head", root=root or "", **shape)
@@ -101,7 +108,7 @@ def locate_damage(ranges: DataFrame, trusted: MerkleTree, audited: MerkleTree) -
 
     differing, count = ranges.sparkSession.range(1).toDF("node"), 1
     for pair in zip(reversed(trusted.levels), reversed(audited.levels)):
-        expected, actual = (_children(level, differing, count, trusted.fan_out) for level in pair)
+        expected, actual = (_children(level, differing, count) for level in pair)
         expected = expected.select("node", F.struct("*").alias("expected"))
         compared = actual.join(expected, "node").where("digest != expected.digest")
         differing, count = checkpoint_counted(compared)
@@ -116,18 +123,20 @@ def locate_damage(ranges: DataFrame, trusted: MerkleTree, audited: MerkleTree) -
     return join_lookup(ranges, findings, ["node"], "inner", at_most=count)
 
 
-def _parents(level: DataFrame, fan_out: int) -> DataFrame:
+def _parents(level: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("node", "digest")))["digest"]
     joined = F.aggregate(in_order, F.lit(_NODE), lambda left, right: F.concat(left, right))
     digest = F.unhex(F.sha2(joined, 256)).alias("digest")
-    parents = level.groupBy(F.expr(f"node DIV {fan_out}").alias("parent")).agg(digest)
-    return parents.withColumnRenamed("parent", "node")
+    parents = level.repartitionByRange("parent").groupBy("parent").agg(digest)
+    return parents.withColumnRenamed("parent", "node").sortWithinPartitions("node")
 
 
-def _children(level: DataFrame, parents: DataFrame, n_parents: int, fan_out: int) -> DataFrame:
-    level = level.withColumn("parent", F.expr(f"node DIV {fan_out}"))
+def _children(level: DataFrame, parents: DataFrame, n_parents: int) -> DataFrame:
+    """A level is stored in order, so the children of a few parents are read without the rest."""
     parents = parents.select(F.col("node").alias("parent"))
-    return join_lookup(level, parents, ["parent"], "semi", at_most=n_parents).drop("parent")
+    if n_parents <= _MAX_LISTED_PARENTS:
+        return level.where(is_one_of("parent", (row.parent for row in parents.collect())))
+    return join_lookup(level, parents, ["parent"], "semi", at_most=n_parents)
 
 
 def _hash_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
