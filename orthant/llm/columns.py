@@ -21,3 +21,8 @@ def text_or_empty(name: str) -> Column:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z in lower case and all other characters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def in_sample(hashed: Column, share: Column | float) -> Column:
+    """Whether a 64-bit hash is among the given ``share`` of all. It is the same on every run."""
+    return F.pmod(hashed, F.lit(1 << 52)) / (1 << 52) < share

@@ -120,7 +120,8 @@ def _occurrences(docs: DataFrame, benchmark: Benchmark, id_col: str, text_col: s
     else:
         # Only tokens and places are shuffled. The words are fetched afterwards, once per document.
         places = _within_bounds(shingles.drop("words").join(prefixes, "token"))
-        places = places.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "length")).alias("at"))
+        in_document = F.collect_set(F.struct("start", "length"))
+        places = places.groupBy(*_DOCUMENT).agg(in_document.alias("at"))
         candidates = join_on(split, places, _DOCUMENT, "inner").select("*", F.inline("at"))
     phrases = candidates.select(*_DOCUMENT, "start", _phrase().alias("phrase"))
     return phrases.join(benchmark.hint(benchmark.windows), "phrase")

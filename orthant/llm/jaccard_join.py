@@ -55,11 +55,11 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     similarity = Similarity(Fraction(threshold).limit_denominator(10_000), shingle_words)
-    texts = docs.select(column(id_col).cast("long").alias("doc"), text_or_empty(text_col).alias("text"))
+    texts = docs.select(column(id_col).cast("long"), text_or_empty(text_col)).toDF("doc", "text")
     summary = checkpoint(_summarise(texts, shingle_words))
     linkable = summary.where("doc IS NOT NULL AND n_shingles > 0")
     originals = checkpoint(linkable.groupBy(*_FINGERPRINT).agg(F.min("doc").alias("parent")))
-    classes = checkpoint(linkable.join(originals, _FINGERPRINT).select("doc", "parent", "n_shingles"))
+    classes = checkpoint(linkable.join(originals, _FINGERPRINT).drop("low", "high"))
     copies, sizes = classes.where("doc != parent"), classes.where("doc = parent")
     represented = copies.select("doc")
     if _has_repeats(summary, "doc"):
@@ -69,8 +69,8 @@ def near_duplicate_groups(
     texts = join_lookup(texts.where("doc IS NOT NULL"), represented, ["doc"], "anti")
     links = _spanning_links(texts, sizes, similarity).union(copies.select("doc", "parent"))
     components = connected_components(links)
-    return summary.join(components, F.col("doc") == F.col("node"), "left").select(
-        F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("parent", "doc").alias("component_id")
+    return summary.join(components, F.col("doc") == F.col("node"), "left").selectExpr(
+        "doc AS doc_id", "n_shingles", "coalesce(parent, doc) AS component_id"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orthant.llm.arrays import bounds_of, equal_runs, owners
 from orthant.llm.batches import annotate, share, text_chunks
-from orthant.llm.columns import column, text_or_empty
+from orthant.llm.columns import column, in_sample, text_or_empty
 
 UNDETERMINED = "und"
 
@@ -97,7 +97,7 @@ class LanguageModel:
     languages: list[str]
     spreads: np.ndarray
 
-    def predict(self, texts: pa.Array, min_closeness: float) -> tuple[list, np.ndarray, np.ndarray]:
+    def predict(self, texts: pa.Array, min_closeness: float) -> tuple[np.ndarray, ...]:
         """Each text's language, its cosine with that, and whether it is rejected."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
@@ -105,8 +105,9 @@ class LanguageModel:
         cosines = vectors.times(self.centroids)
         nearest, cosine = cosines.argmax(axis=1), np.minimum(cosines.max(axis=1), 1)
         typical = np.sqrt(vectors.sizes / (vectors.sizes + self.spreads[nearest]))
-        found = [self.languages[n] if size else UNDETERMINED for n, size in zip(nearest, vectors.sizes)]
-        return found, cosine.astype(float), (vectors.sizes == 0) | (cosine < min_closeness * typical)
+        no_letter = vectors.sizes == 0
+        found = np.where(no_letter, UNDETERMINED, np.array(self.languages, object)[nearest])
+        return found, cosine.astype(float), no_letter | (cosine < min_closeness * typical)
 
 
 def fit_languages(
@@ -141,9 +142,8 @@ def fit_languages(
         F.lit([language for language, _, _ in sizes]),
         F.lit([max_examples / max(n_texts, 1) for _, _, n_texts in sizes]),
     )
-    chosen = F.pmod("key", F.lit(1 << 62)) / (1 << 62) < shares[F.col("language")]
     clusters = (
-        labelled.where(chosen)
+        labelled.where(in_sample(F.col("key"), shares[F.col("language")]))
         .dropDuplicates(["language", "key"])
         .groupBy("language")
         .applyInArrow(

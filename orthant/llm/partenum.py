@@ -2,8 +2,8 @@
 
 Two similar sets differ in at most ``k`` elements, where ``k`` follows from the smaller one's size.
 They meet in that set's *band* of sizes. Each band cuts the domain of hashes into ``n`` partitions
-of three parts, and any two parts of a partition make a signature. A partition with ``d`` differences
-keeps at least ``2 - d`` signatures in common, so the sets share at least ``2 * n - k``.
+of three parts, and any two parts of a partition make a signature. A partition with ``d``
+differences keeps at least ``2 - d`` signatures in common, so the sets share at least ``2 * n - k``.
 
 Bands have more partitions than it takes to make that one. A set may therefore discard its *spare*
 signatures, all but one of the guaranteed number, provided that all sets discard in the same order.
@@ -54,7 +54,7 @@ class Similarity:
         return _PARTS * _EXTRA_PARTITIONS * float(1 / self.threshold - 1)
 
     def signatures(self, sets: ShingleSets) -> Signatures:
-        """The signatures of each set in its own band, and in the one below if a partner fits there."""
+        """Each set's signatures in its own band, and in the one below if a partner fits there."""
         tops, sizes = self._band_tops(), sets.sizes
         above, below = self.threshold.as_integer_ratio()
         own = np.searchsorted(tops, sizes)

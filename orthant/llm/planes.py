@@ -67,8 +67,8 @@ class PlaneReader:
         footer = self._bytes(max(index_end, 0), struct.calcsize(_FOOTER))
         if index_end < 0 or not footer.endswith(_MAGIC):
             raise ValueError("not a complete file of token ids")
-        index_start, self.n_ids, self._block_ids, self._plane_bits, _ = struct.unpack(_FOOTER, footer)
-        self._offsets = np.frombuffer(self._bytes(index_start, index_end - index_start), "<i8")
+        index, self.n_ids, self._block_ids, self._plane_bits, _ = struct.unpack(_FOOTER, footer)
+        self._offsets = np.frombuffer(self._bytes(index, index_end - index), "<i8")
         self._decompressor = zstandard.ZstdDecompressor()
         self._held_number, self._held = -1, None
 

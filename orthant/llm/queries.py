@@ -1,6 +1,10 @@
-"""The corpus operators applied to the tables of a data folder, as ``(spark, folder)`` functions."""
+"""The corpus operators applied to the tables of a data folder, as ``(spark, folder)`` functions.
+
+A constant ``<NAME>_SQL`` states a query's result in DuckDB's dialect, for the tests.
+"""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +34,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+_LOWER = f"translate({{}}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by the longest of ``URL_RULES`` that fits its URL."""
@@ -37,6 +43,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, RuleTrie(map(Rule.parse, URL_RULES))).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules AS (
+    SELECT unnest(regexp_extract(line, '(.*) ([^/]*)(.*)', ['verdict', 'host', 'path']))
+    FROM unnest({URL_RULES}) listed(line)
+),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS found
+    FROM pages
+),
+urls AS (SELECT page_id, {_LOWER.format("found.h")} AS host, found.p AS path FROM parts)
+SELECT u.*, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r ON suffix('.' || u.host, '.' || r.host) AND prefix(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and its toxic passages, as learned from ``labels``."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
@@ -60,6 +82,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH v AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM v q, v c WHERE q.vec_id % 50 = 0 AND q.vec_id != c.vec_id
+)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score FROM scored
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5
+"""
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the patterns' matches, and all spans."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
@@ -108,6 +144,28 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE lowered AS (SELECT doc_id, {_LOWER.format("text")} AS text FROM documents),
+split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS w FROM lowered),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([w[i + 1:i + 5] FOR i IN range(greatest(len(w) - 4, 1))]) AS s
+    FROM split WHERE len(w) > 0
+),
+sizes AS (SELECT doc_id, count(s) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (s)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))

@@ -72,7 +72,7 @@ def _key(rng: random.Random) -> str:
             _draw(rng, _ALPHANUMERIC, 20, 48),
             _draw(rng, rng.choice((_HEX, _HEX.upper())), 24, 64),
             _draw(rng, _ALPHANUMERIC + "+/", 32, 64),
-            rng.choice(("AKIA", "ASIA")) + _draw(rng, string.ascii_uppercase + string.digits, 16, 16),
+            rng.choice(("AKIA", "ASIA")) + _draw(rng, _ALPHANUMERIC, 16, 16).upper(),
             rng.choice(_KEY_PREFIXES) + _draw(rng, _ALPHANUMERIC, 20, 40),
             "eyJ" + ".".join(_draw(rng, _ALPHANUMERIC + "-_", 16, 44) for _ in range(3)),
         )

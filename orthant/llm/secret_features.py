@@ -71,7 +71,7 @@ def token_features(words: Words) -> list[Feature]:
 
 
 def _shapes(vocabulary: list[bytes]) -> np.ndarray:
-    """Each word's classes of characters, its length and how often the class changes, as a number."""
+    """Each word's classes of characters, its length and how often the class changes, as bits."""
     lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
     bounds = bounds_of(lengths)
     classes = np.frombuffer(b"".join(vocabulary).translate(_CLASS_OF_BYTE), np.uint8)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orthant.llm import crf
 from orthant.llm.batches import annotate, share
-from orthant.llm.columns import text_or_empty
+from orthant.llm.columns import in_sample, text_or_empty
 from orthant.llm.secret_examples import draw_examples
 from orthant.llm.secret_features import N_ROWS, token_features
 from orthant.llm.words import ALPHANUMERIC, Words
@@ -66,8 +66,9 @@ def fit_secret_tagger(
 
     :param max_examples: how many short passages it learns from, chosen by a hash of their text.
     """
-    texts = docs.select(text_or_empty(text_col).alias("text")).where("text != ''")
     key = F.xxhash64(F.lit(seed), "text")
+    texts = docs.select(text_or_empty(text_col).alias("text")).where("text != ''")
+    texts = texts.where(in_sample(key, 2 * max_examples / max(docs.count(), 1)))
     room = F.greatest(F.length("text") - _BACKGROUND_CHARACTERS, F.lit(0)) + 1
     passage = F.substring("text", (F.pmod(key, room) + 1).cast("int"), _BACKGROUND_CHARACTERS)
     passages = texts.select(key.alias("key"), F.make_valid_utf8(passage).alias("passage"))
@@ -80,7 +81,8 @@ def fit_secret_tagger(
     for text, origin, spans, others in zip(examples, words.text_starts, planted, matched):
         for span in [*(other[1:] for other in others), *spans]:
             start, end = (origin + len(text[:place].encode()) for place in span)
-            covered = tags[np.searchsorted(words.ends, start, "right") : np.searchsorted(words.starts, end)]
+            first = np.searchsorted(words.ends, start, "right")
+            covered = tags[first : np.searchsorted(words.starts, end)]
             covered[:], covered[:1] = crf.INSIDE, crf.BEGIN
     return crf.fit_chain(token_features(words), tags, words.bounds, N_ROWS)
 

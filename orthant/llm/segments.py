@@ -26,9 +26,10 @@ class _Candidate(NamedTuple):
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
     """The best segment of ``scores``, then the best on either side of it, and so on, in order."""
     places = np.flatnonzero(scores > 0)
-    totals = np.cumsum(scores)[places]
+    highs = np.cumsum(scores)[places]
+    lows = highs - scores[places]
     kept: list[_Candidate] = []
-    for place, low, high in zip(places.tolist(), (totals - scores[places]).tolist(), totals.tolist()):
+    for place, low, high in zip(places.tolist(), lows.tolist(), highs.tolist()):
         start, lower = place, len(kept) - 1
         while lower >= 0 and kept[lower].low >= low:
             lower = kept[lower].lower

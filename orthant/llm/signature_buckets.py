@@ -128,8 +128,8 @@ def _shared_postings(shard: pa.Table, hot: np.ndarray, estimates: np.ndarray) ->
     signature, doc, plan = (
         np.frombuffer(b"".join(shard[name].to_pylist()), kind) for name, kind in _POSTING.items()
     )
-    keys = np.sort(signature.astype(np.uint64) << np.uint64(32) | np.arange(len(doc), dtype=np.uint64))
-    order = keys.astype(np.uint32)
+    # Sorting the places along with the signatures is much faster than ``argsort``.
+    order = np.sort(signature.astype(np.int64) << 32 | np.arange(len(doc))).astype(np.uint32)
     signature, doc, plan = signature[order], doc[order], plan[order]
     bounds = equal_runs(signature)
     distinct, sizes = signature[bounds[:-1]], np.diff(bounds)

@@ -60,18 +60,18 @@ class Neighbourhoods:
     def sparse_tiles(self) -> DataFrame:
         """Tiles that hold each document about once, yet connect most of a group of near copies.
 
-        A document goes to one block of one foreign neighbourhood. A few of each block also go to its
-        parent in a binary tree of blocks.
+        A document goes to one block of one foreign neighbourhood. A few of each block also go to
+        its parent in a binary tree of blocks.
         """
         chosen = self.members.groupBy("doc", "component", "weight", "inside")
         chosen = chosen.agg(F.min("pivot").alias("pivot"))
         extents = checkpoint(chosen.groupBy("pivot").agg(F.sum("weight").alias("total")))
         block = F.pmod(F.xxhash64("doc", "pivot"), self._n_blocks("total"))
         overlaps = F.pmod(F.xxhash64("pivot", "doc", "weight"), F.lit(_OVERLAP_ONE_IN)) == 0
-        blocks = F.array_distinct(F.array(block, F.when(overlaps, F.floor(block / 2)).otherwise(block)))
+        second_block = F.when(overlaps, F.floor(block / 2)).otherwise(block)
         return (
             chosen.join(extents, "pivot")
-            .withColumn("block", F.explode(blocks))
+            .withColumn("block", F.explode(F.array_distinct(F.array(block, second_block))))
             .select(F.xxhash64("pivot", "block").alias("tile"), "doc", "component")
         )
 

@@ -100,7 +100,8 @@ class ToxicityModel:
         start, stop, score = np.array([each for text in found for each in text]).reshape(-1, 3).T
         surprise = self.chance.surprise(score, np.diff(words.bounds)[owner])
         significant = np.exp(-surprise) < max_e_value
-        first, last = (np.stack([start, stop - 1]).astype(int) + words.bounds[owner])[:, significant]
+        ends = np.stack([start, stop - 1]).astype(int) + words.bounds[owner]
+        first, last = ends[:, significant]
         passages = [[] for _ in found]
         for (text, *span), value in zip(words.character_spans(first, last), surprise[significant]):
             passages[text].append((*span, np.exp(-value)))
@@ -127,10 +128,12 @@ def fit_toxicity(
     labels = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
     labels = labels.where("id IS NOT NULL AND label IN (0, 1)")
     labels = checkpoint(labels.groupBy("id").agg(F.max("label").alias("label")))
-    examples = _examples(docs, labels, max_examples, id_col, text_col)
+    n_labels = _class_sizes(labels)
+    texts = docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    examples = _examples(texts, labels, n_labels, max_examples)
     n_examples = _class_sizes(examples)
     lexicon = _count_words(examples, (n_examples[_TOXIC] + 1) / (n_examples.sum() + 2))
-    class_weights = _class_sizes(labels) / np.maximum(n_examples, 1)
+    class_weights = n_labels / np.maximum(n_examples, 1)
     return _calibrate(examples, lexicon, class_weights / max(class_weights.mean(), 1))
 
 
@@ -153,17 +156,19 @@ def score_toxicity(
 
 
 def _examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int, id_col: str, text_col: str
+    texts: DataFrame, labels: DataFrame, n_labels: np.ndarray, max_examples: int
 ) -> DataFrame:
     """The ``label`` and ``text`` of a bounded sample, without most copies and near copies.
 
     These would make the harmless rare words of one toxic text look like a toxic vocabulary.
     """
     clean, toxic = (
-        labels.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_examples)
+        labels.where(F.col("label") == label)
+        .where(in_sample(F.xxhash64("id"), 2 * max_examples / max(n_labels[label], 1)))
+        .orderBy(F.xxhash64("id"), "id")
+        .limit(max_examples)
         for label in (_CLEAN, _TOXIC)
     )
-    texts = docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     sample = texts.join(F.broadcast(clean.union(toxic)), "id")
     sketched = annotate(sample, [F.col("text")], _least_shingle, "sketch long")
     return checkpoint(sketched.groupBy("label", "sketch").agg(F.min("text").alias("text")))
@@ -198,7 +203,8 @@ def _count_words(examples: DataFrame, toxic_share: float) -> Lexicon:
             vocabulary, codes = words.vocabulary()
             levels = _features(vocabulary)
             features, numbers = np.unique(levels, return_inverse=True)
-            pairs = np.sort(owners(words.bounds) << 32 | numbers.reshape(levels.shape)[:, codes], None)
+            numbers = numbers.reshape(levels.shape)[:, codes]
+            pairs = np.sort(owners(words.bounds) << 32 | numbers, axis=None)
             pairs = pairs[equal_runs(pairs)[:-1]]
             cells = 2 * (pairs & 0xFFFFFFFF) + chunk["label"].to_numpy()[pairs >> 32]
             counts = np.bincount(cells, minlength=2 * len(features))

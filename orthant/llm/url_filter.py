@@ -36,7 +36,7 @@ class Rule(NamedTuple):
         return cls(verdict, host.encode().lower().decode(), slash + rest)
 
     def precedence(self) -> tuple[int, int, bool]:
-        """The longer rule wins; on a tie the one with the longer host, and then the blocking one."""
+        """The longer rule wins; on a tie that with the longer host, and then the blocking one."""
         return len(self.host) + len(self.path), len(self.host), self.verdict == BLOCK
 
 

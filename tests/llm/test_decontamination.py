@@ -1,7 +1,7 @@
-import hashlib
 import random
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -78,6 +78,6 @@ def test_the_query_equals_brute_force(spark, data_dir):
     docs = spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text").collect()
     items = spark.read.parquet(str(folder / "benchmark.parquet")).collect()
     assert bag(benchmark_contamination(spark, str(folder))) == bag(
-        (doc_id, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
-        for doc_id, n, hit, ids in brute_force(docs, items)
+        (doc_id, n_words, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        for doc_id, n_words, hit, ids in brute_force(docs, items)
     )

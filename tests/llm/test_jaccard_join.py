@@ -13,7 +13,6 @@ from orthant.llm.arrays import bounds_of
 from orthant.llm.components import connected_components
 from orthant.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from orthant.llm.partenum import Similarity
-from orthant.llm.queries import near_duplicates
 from orthant.llm.shingles import ShingleSets
 from orthant.llm.signature_buckets import shared_buckets
 from tests.llm.support import prose, table, with_clashes, words
@@ -67,7 +66,7 @@ def corpus():
     return list(enumerate(map(" ".join, texts)))
 
 
-@given(st.lists(st.none() | st.text("aAbé\xa0 \n\x0b\x1c", max_size=30), min_size=1), st.integers(1, 5))
+@given(st.lists(st.none() | st.text("aAbé\xa0 \n\x0b\x1c"), min_size=1), st.integers(1, 5))
 def test_hashed_sets_overlap_like_sets_of_words(texts, n):
     sets = ShingleSets.of(pa.array(texts, pa.string()), n)
     for i, j in itertools.combinations_with_replacement(range(len(texts)), 2):
@@ -79,7 +78,7 @@ def test_hashed_sets_overlap_like_sets_of_words(texts, n):
 @given(st.integers(1, 600), st.sampled_from([30, 50, 80, 95, 100]), st.floats(0, 1), st.integers(0))
 def test_barely_similar_sets_share_more_signatures_than_they_spare(n_common, percent, split, seed):
     n_different = n_common * (100 - percent) // percent
-    elements = np.random.default_rng(seed).integers(2**64, size=n_common + n_different, dtype=np.uint64)
+    elements = np.random.PCG64(seed).random_raw(n_common + n_different)
     only_first = round(split * n_different)
     both = [elements[: only_first + n_common], elements[only_first:]]
     sets = ShingleSets(np.concatenate(both), bounds_of(list(map(len, both))))
@@ -129,7 +128,5 @@ def test_odd_rows(spark):
     assert bag(kept.select("doc_id")) == bag(zip([None, None, 1, 2, 3, 4, 7, 8, -9]))
 
 
-def test_the_query_equals_brute_force(spark, data_dir):
-    folder = data_dir / "sf0.01"
-    docs = spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text").collect()
-    assert bag(near_duplicates(spark, str(folder))) == bag(brute_force(docs))
+def test_an_empty_table_has_no_groups(spark):
+    assert near_duplicate_groups(table(spark, [])).collect() == []

@@ -42,7 +42,7 @@ def test_known_languages_are_named_and_the_rest_is_rejected(spark, model):
 
 def test_each_script_of_a_language_gets_a_centroid_and_an_unknown_one_is_rejected(spark, model):
     texts = [prose(random.Random(2), 80).translate(GREEK), "это выдуманный текст для проверки"]
-    greek, unknown = identify_language(table(spark, enumerate(texts)), model).sort("doc_id").collect()
+    greek, unknown = sorted(identify_language(table(spark, enumerate(texts)), model).collect())
     assert (greek.lang_pred, greek.rejected) == ("ka", False)
     assert greek.score > 0.85
     assert unknown.rejected

@@ -35,7 +35,8 @@ def rows():
     counts = {"Z": 4, "a": 300, "b": 60, "é": 100, "\uffff": 0, "😀": 80, None: 70}
     sources = [source for source, count in counts.items() for _ in range(count)]
     made = [(n, "w\xa0w\x0b" * rng.randint(1, 20), source) for n, source in enumerate(sources)]
-    return made + [(None, "no id", "a"), (-1, None, "a"), (-2, " ", "\uffff")] + [(-3, "a b", "b")] * 9
+    made += [(-3, "a b", "b")] * 9
+    return made + [(None, "no id", "a"), (-1, None, "a"), (-2, " ", "\uffff")]
 
 
 def test_sources_meet_their_targets_in_every_prefix(spark, rows):
@@ -79,3 +80,8 @@ def test_given_weights_give_the_same_mix_however_partitioned(spark, rows):
     budget = 0.01 * sum(row.size for row in first)
     taken = {name: n for name, n in sum_by_source(first, "taken").items() if n}
     assert taken == pytest.approx({"a": 0.75 * budget, None: 0.25 * budget}, abs=20)
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    mix = mix_sources(table(spark, [], SOURCED), table(spark, [], WEIGHTS))
+    assert mix.shares().collect() == mix.documents().collect() == []

@@ -26,7 +26,8 @@ def tagger(spark):
 
 
 def found_in(text, tagger):
-    return [(kind, text[start:end]) for kind, start, end in find_secrets(pa.array([text]), tagger)[0]]
+    (spans,) = find_secrets(pa.array([text]), tagger)
+    return [(kind, text[start:end]) for kind, start, end in spans]
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -38,7 +39,8 @@ def test_decoding_finds_the_best_of_all_taggings(seed):
     def best(scores):
         def total(tags):
             steps = itertools.pairwise((crf.OUTSIDE, *tags, crf.OUTSIDE))
-            return sum(model.transitions[step] for step in steps) + scores[range(len(tags)), tags].sum()
+            emitted = scores[range(len(tags)), tags].sum()
+            return emitted + sum(model.transitions[step] for step in steps)
 
         return max(itertools.product(range(3), repeat=len(scores)), key=total)
 

@@ -80,8 +80,8 @@ def test_a_tokenizer_that_keeps_white_space_encodes_only_whole_texts(vocabulary)
 
 def test_odd_rows_round_trip_over_several_files(spark, tmp_path, encoder, ids_of):
     rng = random.Random(0)
-    rows = [(None, "no id"), (-1, None), (0, ""), (1, "Twice"), (1, "Twice"), (2, prose(rng, 500_000))]
-    rows += [(number, prose(rng, 30)) for number in range(3, 60)]
+    rows = [(None, "no id"), (-1, None), (0, ""), (1, "Twice"), (1, "Twice")]
+    rows += [(2, prose(rng, 500_000)), *((number, prose(rng, 30)) for number in range(3, 60))]
     path = str(tmp_path / "a [b] 100%")
     docs = with_clashes(table(spark, rows[::-1]), "content origin file offset")
     write_tokens(docs, path, encoder, block_ids=1000, plane_bits=1, file_ids=100)

@@ -54,7 +54,8 @@ def test_the_default_can_block_and_an_empty_table_stays_empty(spark):
 
 def test_blocking_wins_a_tie_in_either_order():
     both = [Rule.parse("allow a.org/x"), Rule.parse("block A.org/x")]
-    assert {RuleTrie(order).match("a.org", "/xy").verdict for order in (both, both[::-1])} == {"block"}
+    for order in (both, both[::-1]):
+        assert RuleTrie(order).match("a.org", "/xy").verdict == "block"
 
 
 def test_bad_and_oversized_rule_lists_are_refused():
