@@ -16,7 +16,7 @@ from orthant.llm.jaccard_join import drop_near_duplicates
 from orthant.llm.language import drop_rejected, fit_languages
 from orthant.llm.queries import held_out, standard_mix, stored_token_digests
 from orthant.plans.workspace import scratch_path
-from orthant.session import build_session
+from orthant.session import ARROW_BATCH_BYTES, build_session
 from orthant.sources.tables import read_table, write_table
 
 
@@ -70,7 +70,8 @@ def main() -> None:
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("tokens", help="the new folder for the token ids")
     arguments = parser.parse_args()
-    stored = run(build_session("corpus-pipeline"), arguments.folder, arguments.tokens)
+    spark = build_session("corpus-pipeline", config={ARROW_BATCH_BYTES: "64m"})
+    stored = run(spark, arguments.folder, arguments.tokens)
     n_documents, n_tokens = stored.agg(F.count("*"), F.sum("n_tokens")).first()
     print(f"Wrote {n_tokens or 0} tokens of {n_documents} documents to {arguments.tokens}")
 
