@@ -67,7 +67,7 @@ def audit_report(spark: SparkSession, args: Namespace) -> int:
     paths = args.points, args.report, args.target
     result = report_audit.audit_report(spark, *paths, args.axes, args.format)
     print(f"Points that differ: {result.n_differences}, unreadable lines: {result.n_unreadable}")
-    print(f"The stated number of elements is {'right' if result.size_is_right else 'wrong or absent'}")
+    print(f"The number of elements is {'right' if result.size_is_right else 'wrong or absent'}")
     return SUCCESS if result.passed else CHECK_FAILED
 
 

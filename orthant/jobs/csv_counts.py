@@ -102,6 +102,8 @@ def _in_lots(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[pa.Ta
             yield lot
 
 
-def _count_files(spark: SparkSession, paths: list[str], axes: Sequence[str], root: str) -> DataFrame:
+def _count_files(
+    spark: SparkSession, paths: list[str], axes: Sequence[str], root: str
+) -> DataFrame:
     points = checkpoint(points_of(scan_text(spark, paths), axes, root))
     return dominance_count_and_size(points, axes, ["file_name"])

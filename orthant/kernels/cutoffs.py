@@ -14,8 +14,8 @@ def trace_curve(
     """The corners of the curve, as the point that gives each one's y and the one that gives its x.
 
     The points are those of the cell, those above it ``in_column`` and those to its right
-    ``in_row``, with distinct ranks. As the least x rises and loses weight, the least y falls to make
-    up for it.
+    ``in_row``, with distinct ranks. As the least x rises and loses weight, the least y falls to
+    make up for it.
     """
     column, row = np.flatnonzero(in_column), np.flatnonzero(in_row)
     falling = iter(row[np.argsort(-y[row])].tolist())

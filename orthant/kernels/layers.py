@@ -41,7 +41,9 @@ def layer_block(
     return layers, last[kind[last] != TOP_EDGE], first[kind[first] != RIGHT_EDGE]
 
 
-def layer_strip(x: np.ndarray, y: np.ndarray, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def layer_strip(
+    x: np.ndarray, y: np.ndarray, entering: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each point's layer, and the heights at which the staircases leave the strip to the left.
 
     ``entering`` has the heights at which they come in from the right, from the highest down.

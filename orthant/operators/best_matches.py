@@ -34,7 +34,9 @@ def best_matches(
     return skyline(candidates, [Axis(f"d{axis}", minimize=True) for axis in axes], [target_id])
 
 
-def reverse_matches(targets: DataFrame, rows: DataFrame, x: str, y: str, target_id: str) -> DataFrame:
+def reverse_matches(
+    targets: DataFrame, rows: DataFrame, x: str, y: str, target_id: str
+) -> DataFrame:
     """For each target, the locations that would count it among their ``best_matches``.
 
     These are those for which no other location is as close on both axes and closer on one. The
@@ -50,8 +52,8 @@ def reverse_matches(targets: DataFrame, rows: DataFrame, x: str, y: str, target_
         limits |= {f"{axis}_lo": F.col(axis) - reach, f"{axis}_hi": F.col(axis) + reach + 1}
     spots = checkpoint(locations(rows, [x, y]))
     held = box_totals(boxes.withColumns(limits), spots, [x, y], {"_held": F.lit(1)}, "_box")
-    fullest = held.select("_box.*", "_held").groupBy(*candidates.columns).agg(F.max("_held").alias("_held"))
-    return fullest.where("_held <= 1").drop("_held")
+    both_boxes = held.select("_box.*", "_held").groupBy(*candidates.columns)
+    return both_boxes.agg(F.max("_held").alias("_held")).where("_held <= 1").drop("_held")
 
 
 def _candidates(

@@ -7,6 +7,7 @@ columns, and each of these cells can trace its piece from its own column and row
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def cutoff_curves(rows: DataFrame, x: str, y: str, percents: Sequence[int]) -> D
     def trace(table: pa.Table) -> pa.Table:
         inputs = [table[name].to_numpy() for name in ("_x", "_y", "n_points", "_above", "_beside")]
         corners = trace_curve(*inputs, table["_needed"][0].as_py())
-        lowest, leftmost = (pa.array(list(side), pa.int64()) for side in (corners, corners.values()))
+        lowest, leftmost = np.array(list(corners.items()), np.int64).reshape(-1, 2).T
         found = [table["percent"].take(lowest), table[x].take(leftmost), table[y].take(lowest)]
         return pa.table(found, ["percent", x, y])
 
@@ -78,7 +79,8 @@ def _crossed_cells(cells: DataFrame, percents: list[int], n_slabs: int) -> DataF
     n_tries, stride = max(16, settings.task_rows(spark) // n_slabs), n_slabs
     while True:
         span, stride = stride, math.ceil(stride / n_tries)
-        tries = tops.withColumn("_row", F.expr(f"explode(sequence(_row, _row + {span - 1}, {stride}))"))
+        tried_rows = F.expr(f"sequence(_row, _row + {span - 1}, {stride})")
+        tries = tops.withColumn("_row", F.explode(tried_rows))
         met = dominance_count(tries, _CELL, data=cells, weight="n_points", include_equal=True)
         met = met.where("greater_count >= _quota").groupBy("percent", "_quota", "_column")
         tops = checkpoint(met.agg(F.max("_row").alias("_row")))

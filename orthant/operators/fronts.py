@@ -48,9 +48,9 @@ def front_coverage(rows: DataFrame, x: str, y: str, key: str) -> DataFrame:
             yield pa.table([*pairs, sizes[others], beaten[others]], schema.names)
 
     schema = fronts.selectExpr(key, f"{key} AS other_id", "0L AS n_front", "0L AS n_beaten").schema
-    work = fronts.unionByName(_best_further_right(fronts, key, n_slabs).withColumn("_x", F.lit(n_spots)))
+    further_right = _best_further_right(fronts, key, n_slabs).withColumn("_x", F.lit(n_spots))
     return (
-        flat_map_groups(work, ["_slab"], count, schema)
+        flat_map_groups(fronts.unionByName(further_right), ["_slab"], count, schema)
         .groupBy(key, "other_id")
         .agg(F.sum("n_front").alias("n_front"), F.sum("n_beaten").alias("n_beaten"))
         .withColumn("coverage", F.col("n_beaten") / F.col("n_front"))
@@ -60,7 +60,7 @@ def front_coverage(rows: DataFrame, x: str, y: str, key: str) -> DataFrame:
 def _best_further_right(fronts: DataFrame, key: str, n_slabs: int) -> DataFrame:
     """Per group and ``_slab``, the best ``_y`` of its front in later slabs, or one below all."""
     best = fronts.groupBy(key, "_slab").agg(F.max("_y").alias("_y"))
-    beyond = fronts.select(key).distinct().selectExpr(key, f"{n_slabs}L AS _slab", f"{-(2**62)} AS _y")
+    beyond = fronts.selectExpr(key, f"{n_slabs}L AS _slab", f"{-(2**62)} AS _y").distinct()
     previous = F.lag("_slab", default=0).over(Window.partitionBy(key).orderBy("_slab"))
     # A front falls to the right, so each slab's best serves all slabs back to the previous one.
     spans = best.unionByName(beyond).withColumn("_previous", previous).where("_previous < _slab")

@@ -65,7 +65,9 @@ def _edges_within(spots: DataFrame, piece: list[str], names: list[str]) -> DataF
     return flat_map_groups(spots, piece, edges, schema)
 
 
-def _edges_across_slabs(spots: DataFrame, group: list[str], names: list[str], width: int) -> DataFrame:
+def _edges_across_slabs(
+    spots: DataFrame, group: list[str], names: list[str], width: int
+) -> DataFrame:
     """The edges whose ends differ in both ``_column`` and ``_row``.
 
     Halving the columns and the rows again and again, such an edge is first cut by one vertical and
@@ -85,7 +87,8 @@ def _edges_across_slabs(spots: DataFrame, group: list[str], names: list[str], wi
     band = F.expr("_row >> _row_level")
     line = F.expr(f"((_row >> _row_level | 1) << _row_level) * {width}")
     ends = checkpoint(
-        halves.withColumns({"_sight": F.coalesce("_sight", F.lit(_ENDLESS)), "_row_level": halvings})
+        halves.withColumn("_sight", F.coalesce("_sight", F.lit(_ENDLESS)))
+        .withColumn("_row_level", halvings)
         .where(((band % 2 == 1) == is_upper) & (F.col("_sight") > sign * line))
         .withColumns({"_both_halves": F.expr("_half >> 1"), "_line": line})
         .withColumn("_rising", F.when(is_upper, -F.col("_y")).otherwise(F.col("_sight")))

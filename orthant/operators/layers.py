@@ -61,7 +61,8 @@ def _with_layers(spots: DataFrame, axes: Axes, by: Sequence[str]) -> DataFrame:
         for layer, suits in ((layer_in_strips, is_narrow), (layer_in_waves, ~is_narrow)):
             chosen, n_groups = checkpoint_counted(extents.where(suits))
             if n_groups:
-                parts.append(layer(join_lookup(large, chosen, group, "inner", at_most=n_groups), group))
+                members = join_lookup(large, chosen, group, "inner", at_most=n_groups)
+                parts.append(layer(members, group))
     return union_all([part.select(*schema.names) for part in parts])
 
 

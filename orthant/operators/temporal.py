@@ -58,7 +58,8 @@ def dominance_count_trailing(
     entered = _timed(rows, x, y, time).withColumn("_sign", F.lit(1))
     expiry = (F.col("_time") + F.lit(window)).alias("_time")
     withdrawn = entered.select(*by, "_xy", y, expiry, F.lit(-1).alias("_sign"))
-    counted = dominance_count(union_all([entered, withdrawn]), _timed_axes(y), by=by, weight="_sign")
+    ledger = union_all([entered, withdrawn])
+    counted = dominance_count(ledger, _timed_axes(y), by=by, weight="_sign")
     return counted.where("_sign = 1").drop("_xy", "_time", "_sign")
 
 

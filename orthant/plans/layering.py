@@ -49,7 +49,8 @@ def layer_in_strips(spots: DataFrame, group: list[str]) -> DataFrame:
     closed_so_far = F.sum("_closed").over(Window.partitionBy(*group).orderBy("_strip"))
     closed = heard.select(*strip, closed_so_far.alias("_closed"))
     heard = join_on(heard.drop("_closed"), closed, strip, "inner")
-    return map_cogroups(spots, heard, strip, _layer_strip, spots.schema.toNullable().add("layer", "long"))
+    schema = spots.schema.toNullable().add("layer", "long")
+    return map_cogroups(spots, heard, strip, _layer_strip, schema)
 
 
 def _run_strip(spots: pa.Table, heard: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -149,7 +149,10 @@ def choose_layout(
     if not slabs_must_fit:
         affordable = max(task_rows, largest_group * n_rows / _ROWS_PER_CELL)
         n_slabs = min(n_slabs, slabs_for_grid(affordable))
-    fit = {"slabs_fit_task": n_slabs >= needed, "grid_fits_task": n_slabs <= slabs_for_grid(task_rows)}
+    fit = {
+        "slabs_fit_task": n_slabs >= needed,
+        "grid_fits_task": n_slabs <= slabs_for_grid(task_rows),
+    }
     named = dict(zip(columns, keys))
     if can_sample(n_slabs):
         sampled = {name: Slabs.from_sample(sample, key, n_slabs) for name, key in named.items()}

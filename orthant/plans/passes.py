@@ -45,7 +45,8 @@ def _solve_by_rank(points: DataFrame, question: Question, layout: RankLayout) ->
     spots = points.groupBy(*map(quoted, location)).agg(*[m.aggregated(m.value) for m in measures])
     ranked = with_ranks(checkpoint(spots), layout.ranks)
     solved = _run_passes(ranked, ranked, replace(question, per_location=()), layout)
-    found = solved.selectExpr(*map(quoted, location), *[f"{m.total} AS {m.found}" for m in measures])
+    totals = [f"{measure.total} AS {measure.found}" for measure in measures]
+    found = solved.selectExpr(*map(quoted, location), *totals)
     return question.merge_found(join_lookup(question.merge_copies(points), found, location))
 
 

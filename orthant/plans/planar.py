@@ -18,7 +18,7 @@ PLANE = ["_x", "_y"]
 
 
 def in_plane(rows: DataFrame, axes: Axes, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """``rows`` with their axes as rising numbers ``_x`` and ``_y``, and one or more group columns."""
+    """``rows`` with their axes as rising ``_x`` and ``_y``, and one or more group columns."""
     axes = resolve_axes(rows, axes)
     if len(axes) != 2 or any(axis.strict for axis in axes):
         raise ValueError("need exactly two axes, neither of them strict")
@@ -48,5 +48,6 @@ def split_by_size(spots: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Da
         oversized, n_groups = checkpoint_counted(oversized)
         if n_groups:
             small = join_lookup(spots, oversized, group, "anti", at_most=n_groups)
-            large = ranked_plane(join_lookup(spots, oversized, group, "semi", at_most=n_groups), group)
+            large = join_lookup(spots, oversized, group, "semi", at_most=n_groups)
+            large = ranked_plane(large, group)
     return small.repartition(slab_count(spark, n_spots), *group), large

@@ -73,7 +73,7 @@ def map_cogroups(
     left, right = left.toDF(*left.columns), right.toDF(*right.columns)
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
     types = _arrow_types(left.sparkSession, schema)
-    return pairs.applyInArrow(lambda one, other: kernel(one, other).cast(types), schema.toNullable())
+    return pairs.applyInArrow(lambda a, b: kernel(a, b).cast(types), schema.toNullable())
 
 
 def _arrow_types(spark: SparkSession, schema: StructType) -> pa.Schema:

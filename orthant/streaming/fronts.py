@@ -68,7 +68,8 @@ def current_skyband(
         depth = members.agg(F.max("_depth") - F.count("_lost")).first()[0]
         if depth is None or depth < k:
             return band_of(store.read(), k + reserve)
-        arrived = join_lookup(store.read_changed(), touched, ["point_id"], "semi", at_most=n_touched)
+        changed = store.read_changed()
+        arrived = join_lookup(changed, touched, ["point_id"], "semi", at_most=n_touched)
         return band_of(union_all([members.where("_lost IS NULL"), arrived]), depth)
 
     def listed() -> DataFrame:

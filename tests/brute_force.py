@@ -49,7 +49,7 @@ def direct_edges(points) -> list[tuple]:
 
 
 def strictest_cutoffs(points, percents) -> list[tuple]:
-    """For each least x the highest least y that meets the quota, unless the next x allows it too."""
+    """For each least x the highest least y that meets the quota, unless a higher x allows it."""
     xs, ys = np.array(sorted(points, key=lambda point: -point[1])).T
     best = {}
     for least_x in np.unique(xs).tolist():

@@ -121,16 +121,17 @@ WRITERS = pytest.mark.parametrize("write", [write_points_csv, publish_datasets])
 
 @WRITERS
 def test_a_retry_after_a_stopped_write_gives_all_rows(spark, tmp_path, write):
-    points = generate_points(spark, 100, PLANE, seed=1).selectExpr("*", "point_id % 3 AS dataset_id")
+    points = generate_points(spark, 100, PLANE, seed=1).selectExpr("*", "x % 3 AS dataset_id")
+    failing = points.withColumn("y", F.raise_error("stopped").cast("int"))
     with pytest.raises(PySparkException, match="stopped"):
-        write(points.withColumn("y", F.raise_error("stopped").cast("int")), str(tmp_path / "out"), XY)
+        write(failing, str(tmp_path / "out"), XY)
     write(points, str(tmp_path / "out"), XY)
     assert read_written(spark, str(tmp_path / "out"), XY).count() == 100
     assert not list(tmp_path.rglob("_staging-*"))
 
 
 @WRITERS
-def test_a_target_whose_move_was_stopped_is_not_taken_as_finished(spark, tmp_path, monkeypatch, write):
+def test_a_half_moved_target_is_not_taken_as_finished(spark, tmp_path, monkeypatch, write):
     def move_nothing_and_stop(spark, _, target):
         filesystem.make_folder(spark, target)
         raise OSError("stopped")

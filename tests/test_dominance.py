@@ -269,7 +269,8 @@ def test_no_task_gets_the_rows_of_a_hot_value_or_location(spark):
 def test_sums_are_exact_up_to_64_bits_and_an_error_beyond(spark):
     def totals(*weights):
         rows = spark.createDataFrame(list(enumerate(weights)), "x int, w long")
-        return [r.total for r in sorted(aggregate_dominators(rows, ["x"], {"total": sum_of("w")}).collect())]
+        summed = aggregate_dominators(rows, ["x"], {"total": sum_of("w")})
+        return [row.total for row in sorted(summed.collect())]
 
     assert totals(0, -(2**63), 2**62, 2**62 - 1) == [-1, 2**63 - 1, 2**62 - 1, 0]
     for weight in (2**62, -(2**62) - 1):
@@ -287,4 +288,5 @@ def test_counting_leaves_the_session_as_it_is(spark):
 
 def test_incomplete_rows_are_dropped_in_the_scan(spark, data_dir, capsys):
     points = spark.read.parquet(str(data_dir / "sf0.001" / "points_2d.parquet"))
-    assert "PushedFilters: [IsNotNull(remark)]" in plan_of(drop_incomplete(points, ["remark"]), capsys)
+    plan = plan_of(drop_incomplete(points, ["remark"]), capsys)
+    assert "PushedFilters: [IsNotNull(remark)]" in plan

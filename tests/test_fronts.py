@@ -119,7 +119,7 @@ def test_the_graph_has_just_the_direct_edges(spark, task_rows):
     clouds = all_shapes(100, 2) | {None: facing}
     with size_limits(spark, task_rows, 10_000):
         found = dominance_graph(with_unplaced_rows(clouds_table(spark, clouds)), XY, ["shape"])
-    assert bag(found) == bag((name, *edge) for name in clouds for edge in direct_edges(clouds[name]))
+    assert bag(found) == bag((key, *edge) for key in clouds for edge in direct_edges(clouds[key]))
 
 
 @pytest.mark.parametrize("shape", ["hot", "falling", "rising"])

@@ -118,10 +118,12 @@ def test_per_file_job_carries_on_after_a_stop(spark, tmp_path, monkeypatch):
 
 
 def test_files_of_one_name_in_different_folders_are_counted_apart(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+
     def results_with(day, x):
-        (tmp_path / "in" / day).mkdir(parents=True)
-        (tmp_path / "in" / day / "points.csv").write_text(f"index,x,y\n1,{x},{x}\n")
-        return bag(csv_counts.count_each_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), XY))
+        (source / day).mkdir(parents=True)
+        (source / day / "points.csv").write_text(f"index,x,y\n1,{x},{x}\n")
+        return bag(csv_counts.count_each_csv(spark, str(source), target, XY))
 
     first = results_with("mon", 1)
     assert first == {("mon/points.csv", 1, 1, 1, 1, 0): 1}
@@ -130,15 +132,17 @@ def test_files_of_one_name_in_different_folders_are_counted_apart(spark, tmp_pat
 
 def test_audit_stores_every_wrong_count(spark, tmp_path, monkeypatch, caplog):
     data = points_table(spark, [(1, 1), (2, 2)])
-    probes = spark.createDataFrame([(99, 2, 2), *[(i, 0, -i) for i in range(25)]], "id int, x int, y int")
-    assert answering.audit_probes(probes, data, XY, "id", str(tmp_path / "right")).n_differences == 0
+    places = [(99, 2, 2), *[(i, 0, -i) for i in range(25)]]
+    probes = spark.createDataFrame(places, "id int, x int, y int")
+    assert not answering.audit_probes(probes, data, XY, "id", str(tmp_path / "right")).n_differences
 
     def always_zero(rows, *_, **__):
         return rows.withColumn("greater_count", F.lit(0))
 
     monkeypatch.setattr(answering, "dominance_count", always_zero)
     answering.audit_probes(probes, data, XY, "id", str(tmp_path / "wrong"))
-    assert bag(spark.read.parquet(str(tmp_path / "wrong"))) == bag((i, 0, 2, "differs") for i in range(25))
+    stored = spark.read.parquet(str(tmp_path / "wrong"))
+    assert bag(stored) == bag((i, 0, 2, "differs") for i in range(25))
     assert "25 probes differ" in caplog.text
 
 
@@ -180,7 +184,8 @@ def test_a_small_batch_leaves_the_stored_counts_unshuffled(spark, tmp_path, caps
     added, removed = [(0, 0), (0, 7), (5, 5), (5, 5), (2000, 2000)], old[:6]
     store = CountStore.open(str(tmp_path), points_table(spark, old), XY)
     moved = [(*p, 1) for p in added] + [(*p, -1) for p in removed] + [(None, 1, 1)]
-    updated = update_counts(store.read(), spark.createDataFrame(moved, "x int, y int, delta int"), XY)
+    batch = spark.createDataFrame(moved, "x int, y int, delta int")
+    updated = update_counts(store.read(), batch, XY)
     assert ") Exchange" not in plan_of(updated, capsys)
     new = old[6:] + added
     assert bag(updated) == bag(

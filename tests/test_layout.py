@@ -175,7 +175,7 @@ def test_more_slabs_than_a_sample_can_cut_still_bound_every_task(
 
     monkeypatch.setattr(slabs, "MAX_SLABS", 3)
     monkeypatch.setattr(passes, "map_groups", guarded)
-    points = [point for shape in ("uniform", "hot", "ties") for point in cloud(shape, 500, len(axes))]
+    points = [p for shape in ("uniform", "hot", "ties") for p in cloud(shape, 500, len(axes))]
     with size_limits(spark, task_rows, 10_000):
         counted = count(points_table(spark, points), axes).select(*axes, "greater_count")
     asked = points if count is dominance_count else list(set(points))

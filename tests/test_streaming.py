@@ -111,7 +111,7 @@ def test_batches_order_and_restarts_change_nothing(spark, tmp_path, build, sourc
     assert job.table.labels() == [*start, "batch-0", "batch-1", "batch-2"]
 
 
-def test_the_shortlist_reads_all_points_only_once_its_reserve_is_spent(spark, tmp_path, monkeypatch):
+def test_the_shortlist_rescans_only_once_its_reserve_is_spent(spark, tmp_path, monkeypatch):
     full_reads, read = [], PointStore.read
     monkeypatch.setattr(PointStore, "read", lambda store: full_reads.append(store) or read(store))
     points = spark.createDataFrame([(i, i, i) for i in range(1, 6)], "point_id long, x int, y int")
