@@ -41,6 +41,8 @@ _PREFERRED_SLAB = 150_000
 # Beyond this number, small slabs cost more in the shuffle than they save in the sweep.
 _MAX_PREFERRED_SLABS_PER_CORE = 8
 
+# Beyond this number, NumPy's search is faster even with the transfer to Python and back.
+_MAX_SLABS_IN_JVM = 32
 _WHOLE_NUMBERS = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 # A sort order: each column ascending, or descending if it is minimized, with nulls first.
@@ -173,14 +175,17 @@ def cut_slabs(rows: DataFrame, keys: Sequence[SortKey], n_rows: int, n_slabs: in
 def with_slabs(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     """Add one column per order, named by its dictionary key, with each row's slab number.
 
-    Keys of integers, dates and times are looked up in the JVM. Others take a step in Python, which
-    Spark can't prune columns through, so pass only those that are needed.
+    Integers, dates and times are looked up among a few slabs in the JVM. Anything else takes a step
+    in Python. Spark can't prune columns through either, so pass only those that are needed.
     """
     if all(slabs.count == 1 for slabs in orders.values()):
         return rows.withColumns(dict.fromkeys(orders, F.lit(0)))
     key_fields = [rows.schema[axis.name] for slabs in orders.values() for axis in slabs.key]
-    if all(isinstance(field.dataType, _WHOLE_NUMBERS) for field in key_fields):
-        return _search_cuts(rows, orders)
+    are_few = all(slabs.count <= _MAX_SLABS_IN_JVM for slabs in orders.values())
+    if are_few and all(isinstance(field.dataType, _WHOLE_NUMBERS) for field in key_fields):
+        for name, slabs in orders.items():
+            rows = _search_cuts(rows, name, slabs)
+        return rows
 
     def locate(table: pa.Table) -> pa.Table:
         for name, numbers in zip(orders, slab_numbers(table, list(orders.values()))):
@@ -192,37 +197,32 @@ def with_slabs(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     return map_tables(rows, locate, schema, chunk_rows=max(CHUNK_ROWS, 2 * n_cuts))
 
 
-def _search_cuts(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
-    """``with_slabs`` by a binary search that is unrolled into one projection per step."""
-    keys, cuts = {}, {}
-    for name, slabs in orders.items():
-        parts = [as_number(rows.schema[axis.name], axis.minimize) for axis in slabs.key]
-        fields = [part.cast("bigint").alias(f"f{i}") for i, part in enumerate([*parts, F.lit(0)])]
-        keys[f"_key{name}"], cuts[name] = F.struct(*fields), _cut_literal(slabs)
-
-    searching = rows.withColumns(keys | dict.fromkeys(orders, F.lit(0)))
-    for bit in reversed(range(max(slabs.count - 1 for slabs in orders.values()).bit_length())):
-        steps = {}
-        for name in orders:
-            reached = F.col(f"_key{name}") >= F.get(cuts[name], F.col(name) + (2**bit - 1))
-            steps[name] = F.col(name) + F.when(reached, 2**bit).otherwise(0)
-        searching = searching.withColumns(steps)
-    # A filter on a slab number stops at this generator. Pushed through the steps, it would double
+def _search_cuts(rows: DataFrame, name: str, slabs: Slabs) -> DataFrame:
+    """Add the slab number by a binary search that is unrolled into one projection per step."""
+    columns, cuts = list(map(quoted, rows.columns)), _cut_numbers(slabs)
+    parts = [*(as_number(rows.schema[axis.name], axis.minimize) for axis in slabs.key), F.lit(0)]
+    fields = [f"f{i}" for i in range(len(parts))]
+    key_type = f"struct<{', '.join(f'{field}: bigint' for field in fields)}>"
+    rows = rows.select("*", F.struct(*parts).cast(key_type).alias("_key"), F.lit(0).alias(name))
+    for bit in reversed(range(len(cuts).bit_length())):
+        # Each step gets just the cuts that it can meet, so the plan holds every cut once.
+        middles = json.dumps([dict(zip(fields, cut)) for cut in cuts[2**bit - 1 :: 2 << bit]])
+        middle = f"get(from_json('{middles}', 'array<{key_type}>'), {name} >> {bit + 1})"
+        step = f"if(_key >= {middle}, {2**bit}, 0)"
+        rows = rows.selectExpr(*columns, "_key", f"{name} | {step} AS {name}")
+    # A filter on the slab number stops at this generator; pushed through the steps, it would double
     # in size with each.
-    return searching.select(*map(quoted, rows.columns), F.inline(F.array(F.struct(*orders))))
+    return rows.select(F.inline(F.array(F.struct(*columns, name))))
 
 
-def _cut_literal(slabs: Slabs) -> Column:
-    """The cuts as structs of rising numbers. A last field of 1 puts a cut just above its key."""
+def _cut_numbers(slabs: Slabs) -> list[tuple]:
+    """The cuts as tuples of rising numbers. A last number of 1 puts a cut just above its key."""
     columns = []
     for axis, values in zip(slabs.key, slabs.cuts.columns):
         numbers = values.cast(pa.int32() if pa.types.is_date(values.type) else pa.int64())
         columns.append((pc.bit_wise_not(numbers) if axis.minimize else numbers).to_pylist())
     keys = list(zip(*columns))
-    names = [f"f{i}" for i in range(len(slabs.key) + 1)]
-    cuts = [dict(zip(names, (*key, int(key == last)))) for key, last in zip(keys, [None, *keys])]
-    fields = ", ".join(f"{name}: bigint" for name in names)
-    return F.from_json(F.lit(json.dumps(cuts)), f"array<struct<{fields}>>")
+    return [(*key, int(key == previous)) for key, previous in zip(keys, [None, *keys])]
 
 
 def crowded_rows(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:

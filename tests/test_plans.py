@@ -51,12 +51,12 @@ def test_stored_slabs_follow_sparks_order_for_text_nulls_and_nan(spark):
     assert [row.slab for row in in_order] == slabs.crowded
 
 
-@pytest.mark.parametrize("n_slabs", [2, 9, 3000])
+@pytest.mark.parametrize("n_slabs", [2, 9, 20])
 def test_the_search_in_the_jvm_finds_the_same_slabs_as_numpy(spark, capsys, n_slabs):
     rows = spark.range(6000).selectExpr(
         "nullif(id % 3, 0) AS name",
-        "date_from_unix_date(hash(id) % 3) AS day",
-        "timestamp_seconds(hash(-id) % 4) AS time",
+        "date_from_unix_date(hash(id) % 2) AS day",
+        "timestamp_seconds(hash(-id) % 2) AS time",
         f"if(id % 5 < 2, {-(2**63)}, xxhash64(id)) AS x",
     )
     key = [Axis("name", minimize=True), Axis("day"), Axis("time", minimize=True), Axis("x")]
