@@ -35,6 +35,20 @@ class Benchmark:
         """Mark a table made from the windows for broadcast, if they are known to be few."""
         return F.broadcast(table) if self.fits_broadcast else table
 
+    def screen(self, shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Drop, without a shuffle, most or all ``shingles`` whose ``token`` is not ``wanted``.
+
+        A benchmark too large to broadcast is stood in for by a Bloom filter of bounded size, in
+        which each token sets four bits of one 64-bit word.
+        """
+        if self.fits_broadcast:
+            return shingles.join(F.broadcast(wanted.select("token").distinct()), "token", "semi")
+        slot = F.pmod("token", F.lit(settings.broadcast_rows(wanted.sparkSession)))
+        bits = F.expr(" | ".join(f"(1L << int((token >> {n}) & 63))" for n in (40, 46, 52, 58)))
+        bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+        all_set = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
+        return shingles.join(F.broadcast(bloom), all_set, "semi")
+
 
 def index_benchmark(
     items: DataFrame,
@@ -119,7 +133,8 @@ def _occurrences(docs: DataFrame, benchmark: Benchmark, id_col: str, text_col: s
         candidates = _within_bounds(shingles.join(prefixes, "token"))
     else:
         # Only tokens and places are shuffled. The words are fetched afterwards, once per document.
-        places = _within_bounds(shingles.drop("words").join(prefixes, "token"))
+        likely = benchmark.screen(shingles.drop("words"), prefixes)
+        places = _within_bounds(likely.join(prefixes, "token"))
         in_document = F.collect_set(F.struct("start", "length"))
         places = places.groupBy(*_DOCUMENT).agg(in_document.alias("at"))
         candidates = join_on(split, places, _DOCUMENT, "inner").select("*", F.inline("at"))
@@ -140,11 +155,10 @@ def _prefix_tokens(corpus: DataFrame, benchmark: Benchmark) -> DataFrame:
         .where((F.col("size") == size) & (F.col("place") + size <= F.col("length")))
         .select("phrase", "length", F.col("place").alias("offset"), "token")
     )
-    if benchmark.fits_broadcast:
-        corpus = corpus.join(F.broadcast(shingles.select("token").distinct()), "token", "semi")
+    frequencies = benchmark.screen(corpus, shingles).groupBy("token").count()
     by_rarity = F.struct(F.zeroifnull("count"), "token", "offset", "length")
     return checkpoint(
-        shingles.join(corpus.groupBy("token").count(), "token", "left")
+        shingles.join(frequencies, "token", "left")
         .groupBy("phrase")
         .agg(F.min(by_rarity).alias("rarest"))
         .select("rarest.token", "rarest.offset", "rarest.length")
