@@ -1,20 +1,23 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
-from itertools import chain, islice
+import string
+from collections.abc import Callable, Container
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from orthant.llm.arrays import bounds_of, ranges
+from orthant.llm.arrays import bounds_of, look_up
 from orthant.llm.planes import ID_TYPE
-from orthant.llm.words import NOT_SPACE, Words
+from orthant.llm.words import NOT_SPACE, Words, hash_all
 
-# About 100 MB in each Python worker.
-_REMEMBERED_WORDS = 690_000
+# Enough for about one and a half million words in each Python worker.
+_MEMORY_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
-_PROBE = " It's  a test,\n\n of 12 words\tand gaps. "
+_PROBE = " It's  a test,\n\n of 12 words\tand gaps: 3.5% x-y!! "
 
 
 class Encoder:
@@ -22,8 +25,8 @@ class Encoder:
 
     :param path: a tokenizer's JSON file. Only this process reads it.
     :param by_word: encode each distinct word once and remember its ids, which is several times
-        faster. It is exact for tokenizers that split at white space and drop it, and is refused
-        for one that visibly does not.
+        faster. It is exact for tokenizers that drop white space and end a word there and at
+        punctuation, and is refused for one that visibly does not.
     """
 
     def __init__(self, path: str | Path, end_id: int, *, by_word: bool = False):
@@ -31,7 +34,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._by_word = end_id, by_word
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._word_enders = _byte_table(set(string.punctuation) - set(f"_'{added}"))
         probe = pa.array([_PROBE])
         if by_word and not np.array_equal(self._from_words(probe)[0], self._from_texts(probe)[0]):
             raise ValueError(f"the ids of {path} depend on white space; leave by_word off")
@@ -48,24 +53,64 @@ class Encoder:
 
     def _from_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(texts, NOT_SPACE)
-        vocabulary, codes = words.vocabulary()
-        packed = self._packed_ids(vocabulary)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        table, lengths = np.frombuffer(b"".join(packed), ID_TYPE), sizes[codes]
-        return table[ranges(bounds_of(sizes)[codes], lengths)], bounds_of(lengths)[words.bounds]
-
-    def _packed_ids(self, vocabulary: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
-        packed = list(map(self._known.get, vocabulary))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new = [vocabulary[place].decode(errors="replace") for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-            for place, begin, end in zip(places, cuts.tolist(), cuts[1:].tolist()):
-                packed[place] = self._known[vocabulary[place]] = ids[begin:end]
-        return packed
+        is_letter, is_ender = (
+            np.frombuffer(words.data.translate(table), bool)
+            for table in (_byte_table(string.ascii_letters), self._word_enders)
+        )
+        cuts = 1 + np.flatnonzero(is_letter[:-1] & is_ender[1:])
+        starts, ends = (np.sort(np.append(edges, cuts)) for edges in (words.starts, words.ends))
+        vocabulary, codes = words.distinct(starts, ends)
+        ids = self._memory.ids_of(vocabulary, self._encode_words).take(codes)
+        bounds = ids.offsets.to_numpy()[np.searchsorted(starts, words.text_starts)]
+        return ids.values.to_numpy(), bounds.astype(np.int64)
+
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        decoded = [word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, ID_TYPE))
+
+
+def _byte_table(characters: Container[str]) -> bytes:
+    return bytes(chr(byte) in characters for byte in range(256))
+
+
+class _WordMemory:
+    """Words and their ids in flat arrays, which take a fifth of the room of a dictionary.
+
+    A word is found by its hash and confirmed by its bytes. Row 0 is the empty word.
+    """
+
+    def __init__(self):
+        self._words = pa.array([b""], pa.binary())
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def ids_of(self, words: list[bytes], encode: Callable[[list], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct ``words``. Those that are not known go to ``encode``."""
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        hashes = hash_all(words)
+        order = np.argsort(hashes)
+        hashes, wanted = hashes[order], pa.array(words, pa.binary()).take(order)
+        rows = look_up(self._hashes, self._rows, hashes)
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), wanted))
+
+        rows[new] = len(self._words) + np.arange(len(new))
+        unknown = [words[place] for place in order[new].tolist()]
+        calls = (unknown[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
+        self._words = pa.concat_arrays([self._words, wanted.take(new)])
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+
+        rows[order] = rows.copy()
+        return self._ids.take(rows)
+
+    def _forget(self) -> None:
+        """Frequent words turn up early, so the older ones are those worth keeping."""
+        n_kept = max(1, len(self._words) * 2 // 3)
+        self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+        kept = self._rows < n_kept
+        self._hashes, self._rows = self._hashes[kept], self._rows[kept]

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orthant.llm import tokenizing
 from orthant.llm.planes import PlaneReader, PlaneWriter
 from orthant.llm.queries import VOCABULARY_FILE, token_ids
 from orthant.llm.token_files import read_tokens, write_tokens
@@ -21,6 +22,7 @@ from orthant.llm.tokenizing import Encoder
 from tests.llm.support import prose, table, with_clashes
 
 AWKWARD = [" ", "\n", "\x0b", "\x1c", "\xa0", "\u0301", "Σ", "İ", "'s", "a", "7", "<|endoftext|>"]
+AWKWARD += [".", "=", "\u0338", "…", "é", "|"]
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,13 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
+def test_forgetting_words_changes_no_id(vocabulary, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 500)
+    rng, encoder = random.Random(0), Encoder(vocabulary, 1, by_word=True)
+    for text in (prose(rng, 50) for _ in range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_only_whole_texts(vocabulary):
     path = vocabulary.with_name("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="depend on white space"):
