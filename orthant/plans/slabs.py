@@ -228,12 +228,13 @@ def _cut_numbers(slabs: Slabs) -> list[tuple]:
 def crowded_rows(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     """``with_slabs`` for just the rows in crowded slabs."""
     column, slabs = next(iter(orders.items()))
-    if slabs.crowded:
-        # A rough filter on the integer columns lets the scan skip most other rows.
-        keys = slabs.cuts.take([slab - 1 for slab in slabs.crowded])
-        for name, values in zip(keys.column_names, keys.columns):
-            if pa.types.is_integer(values.type) and not values.null_count:
-                rows = rows.where(is_one_of(name, values.unique().to_pylist()))
+    if not slabs.crowded:
+        return with_slabs(rows, orders).limit(0)
+    # A rough filter on the integer columns lets the scan skip most other rows.
+    keys = slabs.cuts.take([slab - 1 for slab in slabs.crowded])
+    for name, values in zip(keys.column_names, keys.columns):
+        if pa.types.is_integer(values.type) and not values.null_count:
+            rows = rows.where(is_one_of(name, values.unique().to_pylist()))
     return with_slabs(rows, orders).where(slabs.is_crowded(column))
 
 
