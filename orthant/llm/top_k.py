@@ -100,11 +100,11 @@ def _in_cells(queries: DataFrame, candidates: DataFrame, block_values: int) -> D
     asking = asking.withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
     offered = candidates.withColumns({"asks": F.lit(False), "across": across})
     offered = offered.withColumn("down", F.explode(F.sequence(F.lit(0), F.lit(height - 1))))
-    cell = (F.col("down").cast("long") * width + F.col("across")).alias("cell")
+    cell = (F.col("down") * width + F.col("across")).alias("cell")
     cells = asking.unionByName(offered).select(cell, "asks", "id", "vector")
     n_partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A cell is small but slow, so Spark must not merge partitions by their size.
-    return cells.repartition(max(n_partitions, n_cores), "cell")
+    # A cell is small but slow, so cells are dealt out in turn rather than merged by their size.
+    return cells.repartitionById(min(height * width, max(n_partitions, n_cores)), "cell")
 
 
 class _Vertical(NamedTuple):
