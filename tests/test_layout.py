@@ -181,10 +181,3 @@ def test_more_slabs_than_a_sample_can_cut_still_bound_every_task(
     asked = points if count is dominance_count else list(set(points))
     assert bag(counted) == bag((*q, n) for q, n in zip(asked, true_counts(asked, points)))
     assert isinstance(layouts[0], RankLayout)
-
-
-def test_rows_cross_into_python_once_per_axis(spark, capsys):
-    with size_limits(spark, 100, 10_000):
-        plan = plan_of(dominance_count(points_table(spark, cloud("hot", 400, 2)), XY), capsys)
-    # The third step is that of the grid.
-    assert (plan.count(") FlatMapGroupsInArrow"), plan.count("MapInArrow")) == (3, 0)

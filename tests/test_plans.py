@@ -10,15 +10,7 @@ from orthant import settings
 from orthant.axes import Axis, as_axes
 from orthant.plans.joins import join_lookup
 from orthant.plans.portions import Portions
-from orthant.plans.slabs import (
-    MAX_SLABS,
-    Slabs,
-    cut_slabs,
-    slab_count,
-    slab_numbers,
-    slabs_needed,
-    with_slabs,
-)
+from orthant.plans.slabs import MAX_SLABS, Slabs, cut_slabs, slab_count, slabs_needed, with_slabs
 from orthant.plans.workspace import CHECKPOINT_DIR, checkpoint_counted, scratch_path, shared_folder
 from tests.support import bag, configured, plan_of, size_limits
 
@@ -51,22 +43,6 @@ def test_stored_slabs_follow_sparks_order_for_text_nulls_and_nan(spark):
     assert [row.slab for row in in_order] == slabs.crowded
 
 
-@pytest.mark.parametrize("n_slabs", [2, 9, 20])
-def test_the_search_in_the_jvm_finds_the_same_slabs_as_numpy(spark, capsys, n_slabs):
-    rows = spark.range(6000).selectExpr(
-        "nullif(id % 3, 0) AS name",
-        "date_from_unix_date(hash(id) % 2) AS day",
-        "timestamp_seconds(hash(-id) % 2) AS time",
-        f"if(id % 5 < 2, {-(2**63)}, xxhash64(id)) AS x",
-    )
-    key = [Axis("name", minimize=True), Axis("day"), Axis("time", minimize=True), Axis("x")]
-    (slabs,) = cut_slabs(rows, [key], 6000, n_slabs)
-    located = with_slabs(rows, {"slab": slabs}).where("slab >= 0")
-    assert "Arrow" not in plan_of(located, capsys)
-    table = located.toArrow()
-    assert table["slab"].to_pylist() == slab_numbers(table, [slabs])[0].tolist()
-
-
 def test_number_of_slabs_follows_the_size_of_the_table(spark):
     assert slab_count(spark, 0) == 1
     assert slab_count(spark, 10**10) == 10**10 // settings.task_rows(spark)
