@@ -56,8 +56,10 @@ class Mix:
         :param position_col: a column to add with the words before each copy. Sort by it for the
             interleaved order.
         """
-        distinct = self.docs.select(*self.identity, F.struct("*").alias("document"))
-        taken = join_on(self.queue, distinct.dropDuplicates(_IDENTITY), _IDENTITY, "inner")
+        # As a single struct, the key matches nulls and serves both steps with one shuffle.
+        keyed = self.docs.select(F.struct(*self.identity), F.struct("*")).toDF("key", "document")
+        copies = self.queue.select(F.struct(*_IDENTITY).alias("key"), "position")
+        taken = copies.join(keyed.dropDuplicates(["key"]), "key")
         document = F.col("document")
         if position_col is not None:
             document = document.withField(position_col, F.col("position"))
