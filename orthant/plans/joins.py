@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,21 @@ _MAX_HOT_KEYS = 1000
 _HOT_KEY_SAMPLE_ROWS = 200_000
 
 
+class KeySample(NamedTuple):
+    """A random ``fraction`` of a table of ``n_rows``, large enough to show its frequent keys."""
+
+    rows: DataFrame
+    fraction: float
+    n_rows: int
+
+    @classmethod
+    def of(cls, table: DataFrame, n_rows: int) -> "KeySample":
+        """Sample a ``table`` whose size is known. No job runs until the sample is used."""
+        n_rows = max(n_rows, 1)
+        fraction = min(1.0, _HOT_KEY_SAMPLE_ROWS / n_rows)
+        return cls(table.sample(fraction, seed=settings.SAMPLE_SEED), fraction, n_rows)
+
+
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, treating null as a key like any other, as grouping does."""
     twins = {key: f"_other_{i}" for i, key in enumerate(keys)}
@@ -31,7 +47,7 @@ def join_lookup(
     how: str = "left",
     *,
     at_most: int | None = None,
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` table that has one row per key. Null keys match.
 
@@ -48,7 +64,10 @@ def join_lookup(
     if at_most <= limit:
         return join_on(rows, F.broadcast(lookup), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, keys))
+    sample = rows if sample_from is None else sample_from
+    if not isinstance(sample, KeySample):
+        sample = KeySample.of(sample, sample.count())
+    hot = F.broadcast(_hot_keys(sample, keys))
     salts = F.coalesce("_salts", F.lit(1))
     # Salting by source partition spreads even exact copies, and gives the same salt on a retry.
     salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
@@ -59,16 +78,13 @@ def join_lookup(
     return joined.drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(sample: KeySample, keys: Sequence[str]) -> DataFrame:
     """The most frequent keys that would overfill a task, and over how many to spread each."""
-    spark = rows.sparkSession
-    n_rows = max(rows.count(), 1)
-    fair_share = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
-    fraction = min(1.0, _HOT_KEY_SAMPLE_ROWS / n_rows)
-    seen_per_task = min(fair_share, settings.task_rows(spark)) * fraction
+    spark = sample.rows.sparkSession
+    fair_share = math.ceil(sample.n_rows / spark.sparkContext.defaultParallelism)
+    seen_per_task = min(fair_share, settings.task_rows(spark)) * sample.fraction
     return checkpoint(
-        rows.sample(fraction, seed=settings.SAMPLE_SEED)
-        .groupBy(*keys)
+        sample.rows.groupBy(*keys)
         .agg(F.count("*").alias("_seen"))
         .where(F.col("_seen") > max(1.0, seen_per_task))
         .orderBy(F.desc("_seen"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthant.functions.keys import quoted
-from orthant.plans.joins import join_lookup, union_all
+from orthant.plans.joins import KeySample, join_lookup, union_all
 from orthant.plans.layout import Layout, RankLayout, choose_layout
 from orthant.plans.question import Question
 from orthant.plans.ranking import with_ranks
@@ -57,25 +57,44 @@ def _run_passes(
     located = layout.locate(points)
     if layout.whole_groups:
         return _sweep(layout.gather(located, cell[0]), question, cell[0]).drop(*cell)
+    if not layout.slabs_fit_task:
+        return _run_nested_passes(located, question, layout)
 
     spread = located.where(~layout.is_crowded())
     for i, column in enumerate(cell):
-        if layout.slabs_fit_task:
-            spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i), column)
-        else:
-            spread = _solve_stored(spread, question.inside_slab(cell, i))
+        spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i), column)
+    # Locating the key columns again is cheaper than storing whole rows with their slab numbers.
+    grid = _grid_totals(layout.locate(without_payload), question, layout)
+    sample = KeySample.of(without_payload, layout.n_rows)
+    sample = sample._replace(rows=layout.locate(sample.rows))
+    return _add_grid(spread, layout.locate_crowded(points), grid, sample, question, layout)
+
+
+def _run_nested_passes(located: DataFrame, question: Question, layout: Layout) -> DataFrame:
+    """The passes for slabs that exceed a task. All branches share the stored slab numbers."""
+    cell, is_crowded = layout.cell, layout.is_crowded()
+    located, n_spread = checkpoint_counted(located, ~is_crowded)
+    spread = solve(located.where(~is_crowded), question.inside_slab(cell, 0), n_spread)
+    for i in range(1, len(cell)):
+        spread = _solve_stored(spread, question.inside_slab(cell, i))
+    grid, sample = _grid_totals(located, question, layout), KeySample.of(located, layout.n_rows)
+    return _add_grid(spread, located.where(is_crowded), grid, sample, question, layout)
+
+
+def _add_grid(
+    spread: DataFrame,
+    crowded: DataFrame,
+    grid: DataFrame,
+    sample: KeySample,
+    question: Question,
+    layout: Layout,
+) -> DataFrame:
+    """Complete the totals of the rows that made the passes, and of those that had no need to."""
     # A crowded location is alone in its slabs, so the grid is all that its rows need.
-    crowded = question.merge_copies(layout.locate_crowded(points))
-
-    without_payload = layout.locate(without_payload)
-    joined = join_lookup(
-        union_all([spread, crowded]),
-        _grid_totals(without_payload, question, layout),
-        [*question.by, *cell],
-        at_most=layout.n_cells,
-        sample_from=without_payload,
-    )
-    return question.merge_found(joined).drop(*cell)
+    rows = union_all([spread, question.merge_copies(crowded)])
+    key = [*question.by, *layout.cell]
+    joined = join_lookup(rows, grid, key, at_most=layout.n_cells, sample_from=sample)
+    return question.merge_found(joined).drop(*layout.cell)
 
 
 def _solve_stored(rows: DataFrame, question: Question) -> DataFrame:

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orthant.session import is_single_machine
@@ -46,8 +46,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and count them in the same pass."""
+def checkpoint_counted(rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them in the same pass, or just those that meet ``counting``."""
     size = Observation()
-    stored = checkpoint(rows.observe(size, F.count("*").alias("rows")))
+    count = F.count("*") if counting is None else F.count_if(counting)
+    stored = checkpoint(rows.observe(size, count.alias("rows")))
     return stored, size.get["rows"]

@@ -13,9 +13,9 @@ from orthant import (
     sum_of,
 )
 from orthant.axes import as_axes
-from orthant.plans import passes, slabs
-from orthant.plans.layout import RankLayout, choose_layout
-from orthant.plans.tasks import map_groups
+from orthant.plans import joins, passes, slabs
+from orthant.plans.layout import Layout, RankLayout, choose_layout
+from orthant.plans.tasks import map_groups, map_tables
 from tests.brute_force import dominates, true_counts
 from tests.support import (
     all_shapes,
@@ -103,6 +103,31 @@ def test_a_table_beyond_the_limit_is_not_sent_however_small_by_comparison(spark,
     assert len(layouts) == 2
 
 
+@pytest.mark.parametrize(
+    ("axes", "task_rows", "nested", "times_located"), [(XY, 200, False, 2), (XYZ, 60, True, 1)]
+)
+def test_slab_numbers_are_not_computed_again_for_nested_passes_or_to_find_hot_cells(
+    spark, layouts, monkeypatch, axes, task_rows, nested, times_located
+):
+    n_located, locate = spark.sparkContext.accumulator(0), Layout.locate
+
+    def tally(table):
+        n_located.add(len(table))
+        return table
+
+    def locate_and_tally(layout, rows):
+        outermost = layout is layouts[0]
+        return locate(layout, map_tables(rows, tally, rows.schema) if outermost else rows)
+
+    monkeypatch.setattr(Layout, "locate", locate_and_tally)
+    monkeypatch.setattr(joins, "_HOT_KEY_SAMPLE_ROWS", 50)
+    points = cloud("uniform", 1000, len(axes))
+    with size_limits(spark, task_rows, 10_000 if nested else 2):
+        assert_exact(dominance_count(points_table(spark, points), axes), points)
+    assert layouts[0].slabs_fit_task != nested
+    assert round(n_located.value / len(points)) == times_located
+
+
 def test_slabs_are_even_on_a_random_column_with_a_common_seed(spark):
     rows = spark.range(40_000).select(F.rand(0).alias("x"), F.rand(42).alias("y"))
     with size_limits(spark, 4000, 10_000):
