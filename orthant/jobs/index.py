@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -16,15 +17,16 @@ from orthant.axes import Axes, Axis, placed, require_columns, resolve_axes, stri
 from orthant.functions.keys import is_one_of, quoted
 from orthant.operators.counting import dominance_count
 from orthant.operators.points import locations
-from orthant.plans.joins import join_lookup
-from orthant.plans.layout import choose_layout
+from orthant.plans.joins import join_lookup, union_all
+from orthant.plans.layout import Layout, choose_layout
+from orthant.plans.passes import solve
 from orthant.plans.question import Measure, Question
-from orthant.plans.slabs import Slabs, with_slabs
+from orthant.plans.slabs import Slabs, slab_count, with_slabs
 from orthant.plans.tasks import map_cogroups
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 from orthant.sources import filesystem
 from orthant.sources.bucketed import MAX_BUCKETS, read_bucketed, write_bucketed
-from orthant.sources.tables import read_record, write_record
+from orthant.sources.tables import read_record, write_record, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,12 +46,16 @@ class DominanceIndex:
 
     Only the queries move: each pass sends them to the stored slabs, and reads just the slabs that
     are asked about. ``cells`` has the totals of the grid, unless no group spans several slabs.
+    ``above`` has the points beyond each of ``n_above`` cells, summed up in advance. It is left out
+    where it would outgrow the data, and each batch then sums up the cells that it asks about.
     """
 
     question: Question
     orders: dict[str, Slabs]
     stored: dict[str, DataFrame]
     cells: DataFrame | None
+    above: DataFrame | None
+    n_above: int
 
     @classmethod
     def build(
@@ -80,7 +86,10 @@ class DominanceIndex:
             for column, slabs in orders.items()
         }
         cells = None if record.whole_groups else spark.read.parquet(f"{folder}/cells")
-        return cls(Question(axes, json.loads(record.by), [_POINTS]), orders, stored, cells)
+        n_above = record.asDict().get("n_above", 0)
+        above = spark.read.parquet(f"{folder}/above") if n_above else None
+        question = Question(axes, json.loads(record.by), [_POINTS])
+        return cls(question, orders, stored, cells, above, n_above)
 
     def count(self, queries: DataFrame, name: str = "greater_count") -> DataFrame:
         """``dominance_count`` of ``queries`` against the indexed data."""
@@ -110,9 +119,12 @@ class DominanceIndex:
             return answered
 
         key = [*question.by, *cell]
-        asked_cells = checkpoint(located.select(*key).distinct())
-        higher = self._count_in(asked_cells, strictly(cell), self.cells, _POINTS.found)
-        return question.merge_found(join_lookup(answered, higher, key, sample_from=located))
+        above, at_most = self.above, self.n_above
+        if above is None:
+            asked_cells, at_most = checkpoint_counted(located.select(*key).distinct())
+            above = self._count_in(asked_cells, strictly(cell), self.cells, _POINTS.found)
+        joined = join_lookup(answered, above, key, at_most=at_most, sample_from=located)
+        return question.merge_found(joined)
 
     def _answer_crowd(self, located: DataFrame) -> DataFrame:
         """``_answer`` for queries that overload a slab: each location asks only once."""
@@ -146,9 +158,11 @@ def _write_index(folder: str, data: DataFrame, question: Question) -> None:
     located = layout.locate(spots.withColumnRenamed("n_points", _POINTS.value))
     for column, slabs in layout.orders.items():
         write_bucketed(located, f"{folder}/by{column}", column, _buckets(slabs))
+    n_above = 0
     if not layout.whole_groups:
         cells = located.groupBy(*by, *layout.cell).agg(_POINTS.aggregated(_POINTS.value))
-        cells.write.parquet(f"{folder}/cells")
+        cells = write_table(cells, f"{folder}/cells")
+        n_above = _write_above(f"{folder}/above", cells, question, layout)
     # The layout goes last, as it marks the index as finished.
     write_record(
         data.sparkSession,
@@ -159,9 +173,33 @@ def _write_index(folder: str, data: DataFrame, question: Question) -> None:
         cell=layout.cell,
         slabs=[slabs.to_bytes() for slabs in layout.orders.values()],
         whole_groups=layout.whole_groups,
+        n_above=n_above,
     )
 
 
+def _write_above(path: str, cells: DataFrame, question: Question, layout: Layout) -> int:
+    """Store what is ``found`` above each cell, empty ones too, and return how many there are.
+
+    Nothing is stored if there are more such cells than locations.
+    """
+    by, cell = question.by, layout.cell
+    # A query lies at most one slab below the data of its group, and finds nothing from the top one.
+    lower_slabs = [F.sequence(F.min(c) - 1, F.max(c) - 1).alias(c) for c in cell]
+    grid = cells.groupBy(*by).agg(*lower_slabs)
+    n_cells = grid.agg(F.sum(math.prod(F.size(c).cast("double") for c in cell))).first()[0]
+    if n_cells > layout.n_rows:
+        return 0
+    for column in cell:
+        grid = grid.withColumn(column, F.explode(column))
+        if column == cell[0] and n_cells > settings.task_rows(cells.sparkSession):
+            grid = grid.repartition(slab_count(cells.sparkSession, int(n_cells)))
+    both = union_all([grid.withColumn("_asks", F.lit(True)), cells])
+    # A group has no more filled cells than it has cells here.
+    solved = solve(both, question.across_slabs(cell), 2 * int(n_cells)).where("_asks")
+    solved.select(*by, *cell, F.col(_POINTS.total).alias(_POINTS.found)).write.parquet(path)
+    return int(n_cells)
+
+
 def _pass_over(queries: DataFrame, stored: DataFrame, column: str, question: Question) -> DataFrame:
     """Answer ``question`` for the queries of each slab against the stored rows of that slab."""
     schema = question.answer_schema(queries, stored)

@@ -1,12 +1,23 @@
 """The stored index gives the counts of the definition, and its data never moves."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from orthant import Axis
 from orthant.jobs import index as index_module
 from orthant.jobs.index import DominanceIndex
 from tests.brute_force import greater_count
-from tests.support import all_shapes, bag, cloud, clouds_table, plan_of, points_table, size_limits
+from tests.support import (
+    INT_MIN,
+    all_shapes,
+    bag,
+    cloud,
+    clouds_table,
+    plan_of,
+    points_table,
+    size_limits,
+)
 
 XY, XYZ = ["x", "y"], ["x", "y", "z"]
 
@@ -57,6 +68,21 @@ def test_only_the_queries_are_shuffled_and_only_their_slabs_read(spark, tmp_path
     assert plan.count("Arguments: hashpartitioning") == 2
 
 
+@pytest.mark.parametrize(("n_axes", "in_advance"), [(2, True), (3, False)])
+def test_the_grid_is_summed_up_once_unless_that_outgrows_the_data(
+    spark, tmp_path, monkeypatch, n_axes, in_advance
+):
+    points = cloud("rising", 400, n_axes)
+    queries = cloud("extremes", 40, n_axes, seed=1) + points[:10] + [(INT_MIN,) * n_axes]
+    with size_limits(spark, 40, 10_000):
+        index = DominanceIndex.build(str(tmp_path), points_table(spark, points), XYZ[:n_axes])
+    counting = Mock(wraps=index_module.dominance_count)
+    monkeypatch.setattr(index_module, "dominance_count", counting)
+    counted = index.count(points_table(spark, queries))
+    assert bag(counted) == bag((*q, greater_count(q, points)) for q in queries)
+    assert (index.above is not None, counting.called) == (in_advance, not in_advance)
+
+
 def test_an_index_is_built_once_and_an_unfinished_one_is_ignored(spark, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise RuntimeError("stopped")
