@@ -1,11 +1,14 @@
 """Bringing together the documents that share a PartEnum signature.
 
 Nearly all signatures are unique. They travel packed, about eight bytes each once compressed, and
-only the shared ones ever become rows.
+only the shared ones ever become rows. Where there are so many shards that a task has next to nothing
+for each, signatures take two hops, first to a range of shards, so that the packs stay full.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,10 @@ from orthant.llm.shingles import ShingleSets
 
 # Within a shard, half of a signature will do: a collision only adds a candidate.
 _POSTING = {"signature": np.uint32, "doc": np.int64, "plan": np.int32}
-_PACKED = "shard long, " + ", ".join(f"{name} binary" for name in _POSTING)
+_RELAYED_POSTING = {"target": np.uint32, **_POSTING}
 _PACK_POSTINGS = 1_500_000
+# With more shards, a packed row would hold fewer than about twenty postings.
+_MAX_DIRECT_SHARDS = 1 << 16
 # A signature that would fill a task on its own is expected this often in the sample.
 _SIGHTINGS = 64
 # Bounds a broadcast. Any further hot signatures only make their shards larger.
@@ -40,13 +45,10 @@ def shared_buckets(texts: DataFrame, n_shingles: int, similarity: Similarity) ->
     n_postings = n_shingles * similarity.signatures_per_shingle()
     n_shards = max(4 * n_partitions, math.ceil(n_postings / task_rows))
     hot = share(spark, _hot_signatures(texts, similarity, task_rows))
-    postings = (
-        texts.mapInArrow(lambda rows: _pack(rows, similarity, n_shards, *hot.value), _PACKED)
-        .groupBy("shard")
-        .applyInArrow(
-            lambda shard: _shared_postings(shard, *hot.value),
-            "doc long, plan int, bucket long, frequency long",
-        )
+    packs = _pack(texts, lambda rows: _postings(rows, similarity, n_shards, *hot.value), n_shards)
+    postings = packs.groupBy("shard").applyInArrow(
+        lambda shard: _shared_postings(shard, *hot.value),
+        "doc long, plan int, bucket long, frequency long",
     )
     most_frequent = Window.partitionBy("doc", "plan").orderBy(F.desc("frequency"), "bucket")
     return (
@@ -83,14 +85,14 @@ def _hot_signatures(
     return hot["signature"].to_numpy().astype(np.uint32), hot["frequency"].to_numpy()
 
 
-def _pack(
+def _postings(
     batches: Iterator[pa.RecordBatch],
     similarity: Similarity,
     n_shards: int,
     hot: np.ndarray,
     estimates: np.ndarray,
-) -> Iterator[pa.RecordBatch]:
-    """The postings of some texts, in a few rows per shard. A hot signature goes to all shards."""
+) -> Iterator[list[np.ndarray]]:
+    """The shards and postings of some texts, many at a time. A hot signature goes to all shards."""
     pending, n_pending = [], 0
     for chunk in text_chunks(batches):
         found = similarity.signatures(ShingleSets.of(chunk["text"], similarity.n_words))
@@ -102,13 +104,51 @@ def _pack(
         pending.append((shard, signature, doc, found.plan))
         n_pending += len(shard)
         if n_pending >= _PACK_POSTINGS:
-            yield _by_shard(*map(np.concatenate, zip(*pending)))
+            yield list(map(np.concatenate, zip(*pending)))
             pending, n_pending = [], 0
     if n_pending:
-        yield _by_shard(*map(np.concatenate, zip(*pending)))
+        yield list(map(np.concatenate, zip(*pending)))
 
 
-def _by_shard(shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def _pack(texts: DataFrame, postings_of: Callable, n_shards: int) -> DataFrame:
+    """Rows that each hold many postings of one ``shard``."""
+
+    def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return starmap(partial(_by_shard, _POSTING), postings_of(batches))
+
+    if n_shards <= _MAX_DIRECT_SHARDS:
+        return texts.mapInArrow(to_shards, _packed_schema(_POSTING))
+
+    span = math.isqrt(n_shards)
+
+    def to_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, *posting in postings_of(batches):
+            yield _by_shard(_RELAYED_POSTING, shard // span, shard.astype(np.uint32), *posting)
+
+    def relay(packs: pa.Table) -> pa.Table:
+        return pa.table(_by_shard(_POSTING, *_unpack(packs, _RELAYED_POSTING)))
+
+    # A range is cut into as many lanes as it has shards, so a lane is about as large as a shard.
+    # Unlike the contents of a pack, its source partition is the same on a retry.
+    return (
+        texts.mapInArrow(to_ranges, _packed_schema(_RELAYED_POSTING))
+        .withColumn("lane", F.spark_partition_id() % span)
+        .groupBy("shard", "lane")
+        .applyInArrow(relay, _packed_schema(_POSTING))
+    )
+
+
+def _packed_schema(fields: Mapping[str, type]) -> str:
+    return "shard long, " + ", ".join(f"{name} binary" for name in fields)
+
+
+def _unpack(packs: pa.Table, fields: Mapping[str, type]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(packs[name].to_pylist()), kind) for name, kind in fields.items()]
+
+
+def _by_shard(
+    fields: Mapping[str, type], shard: np.ndarray, *columns: np.ndarray
+) -> pa.RecordBatch:
     order = np.argsort(shard, kind="stable")
     bounds = equal_runs(shard[order])
     packed = [shard[order[bounds[:-1]]].astype(np.int64)]
@@ -116,7 +156,7 @@ def _by_shard(shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         offsets = (bounds * values.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
         packed.append(pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers))
-    return pa.record_batch(packed, ["shard", *_POSTING])
+    return pa.record_batch(packed, ["shard", *fields])
 
 
 def _shared_postings(shard: pa.Table, hot: np.ndarray, estimates: np.ndarray) -> pa.Table:
@@ -125,9 +165,7 @@ def _shared_postings(shard: pa.Table, hot: np.ndarray, estimates: np.ndarray) ->
     A bucket is named after its documents, so the many signatures that the same ones share make a
     single bucket. A hot signature is seen only in part here, and is its own name.
     """
-    signature, doc, plan = (
-        np.frombuffer(b"".join(shard[name].to_pylist()), kind) for name, kind in _POSTING.items()
-    )
+    signature, doc, plan = _unpack(shard, _POSTING)
     # Sorting the places along with the signatures is much faster than ``argsort``.
     order = np.sort(signature.astype(np.int64) << 32 | np.arange(len(doc))).astype(np.uint32)
     signature, doc, plan = signature[order], doc[order], plan[order]

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orthant.llm import signature_buckets
 from orthant.llm.arrays import bounds_of
 from orthant.llm.components import connected_components
 from orthant.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
@@ -16,7 +17,7 @@ from orthant.llm.partenum import Similarity
 from orthant.llm.shingles import ShingleSets
 from orthant.llm.signature_buckets import shared_buckets
 from tests.llm.support import prose, table, with_clashes, words
-from tests.support import bag, size_limits
+from tests.support import bag, plan_of, size_limits
 
 
 def shingles_of(text, n=5):
@@ -97,6 +98,20 @@ def test_a_shared_passage_alone_makes_few_candidates(spark):
     assert buckets.count() < 20
 
 
+def test_signatures_that_take_two_hops_end_in_the_same_buckets(spark, monkeypatch, capsys):
+    texts = table(spark, corpus(), "doc long, text string").repartition(7, "doc")
+
+    def buckets_and_hops():
+        buckets = shared_buckets(texts, 50_000, Similarity(Fraction(4, 5), 5))
+        n_hops = plan_of(buckets, capsys).count(") FlatMapGroupsInArrow")
+        return {row.doc: set(row.buckets) for row in buckets.collect()}, n_hops
+
+    direct, n_hops = buckets_and_hops()
+    assert len(direct) > 200 and n_hops == 1
+    monkeypatch.setattr(signature_buckets, "_MAX_DIRECT_SHARDS", 4)
+    assert buckets_and_hops() == (direct, 2)
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(0)
     links = list(itertools.pairwise(rng.sample(range(100), 100)))
