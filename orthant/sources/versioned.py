@@ -56,6 +56,7 @@ class AppendTable:
         self.path = path
         self.schema = schema.toNullable()
         self.partition_by = partition_by
+        self._known_commits: list[_Commit] = []
 
     def commit(self, label: str, compute: Callable[[], DataFrame]) -> bool:
         """Store the result of ``compute``, unless ``label`` is known. Returns whether it did."""
@@ -89,7 +90,15 @@ class AppendTable:
         return True
 
     def _commits(self) -> list[_Commit]:
-        markers = filesystem.matching(self.spark, self.path, "commit=*/_SUCCESS")
+        """Finished commits never change and are numbered in turn, so only new ones are read."""
+        commits = self._known_commits or self._finished("*")
+        while commits and (following := self._finished(f"{commits[-1].number + 1:09d}.*")):
+            commits = commits + following
+        self._known_commits = commits
+        return commits
+
+    def _finished(self, pattern: str) -> list[_Commit]:
+        markers = filesystem.matching(self.spark, self.path, f"commit={pattern}/_SUCCESS")
         return [_Commit.parse(marker.partition("/")[0]) for marker in markers]
 
     def _folders(self, commits: list[_Commit]) -> list[str]:

@@ -12,6 +12,7 @@ from orthant import location_counts
 from orthant.jobs import answering, csv_counts
 from orthant.jobs.stores import CountStore, PointStore
 from orthant.operators.changes import update_counts
+from orthant.sources import filesystem
 from orthant.sources.tables import SCHEMAS
 from orthant.sources.versioned import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
 from tests.brute_force import greater_count
@@ -63,6 +64,27 @@ def test_a_commit_takes_effect_whole_and_once(spark, tmp_path, open_table, expec
     assert bag(reopened.read()) == bag(expected)
 
 
+def test_a_table_sees_new_commits_without_reading_the_old_ones_again(spark, tmp_path, monkeypatch):
+    row = spark.range(1)
+    writer, reader = (AppendTable(spark, str(tmp_path), row.schema) for _ in range(2))
+    for label in "ab":
+        writer.commit(label, lambda: row)
+    assert reader.labels() == list("ab")
+    for label in "cd":
+        writer.commit(label, lambda: row)
+
+    markers, matching = [], filesystem.matching
+
+    def match_and_note(*arguments):
+        markers.extend(found := matching(*arguments))
+        return found
+
+    monkeypatch.setattr(filesystem, "matching", match_and_note)
+    assert reader.labels() == list("abcd")
+    assert reader.read().count() == 4
+    assert len(markers) == 2
+
+
 def test_small_upserts_leave_a_large_table_alone_until_they_add_up(spark, tmp_path):
     def batch(n_keys):
         return spark.range(0, n_keys, 1, 1).selectExpr("1 AS n", "md5(string(id)) AS part")
