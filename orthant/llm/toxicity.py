@@ -33,8 +33,6 @@ _PRIOR_STRENGTH = 6.0
 _NEUTRAL_LOG_ODDS = 1.3
 _MAX_WORD_PROBABILITY = 0.97
 _COST_PER_WORD = 0.05
-# Bounds the broadcast model to 32 MB.
-_MAX_FEATURES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -114,6 +112,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
+    max_features: int = 2_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -124,6 +123,8 @@ def fit_toxicity(
     an example count once. Without examples, every text gets a score near zero.
 
     :param max_examples: the most labels of each class to learn from, chosen by a hash of the id.
+    :param max_features: the most words and stems that the model knows, the most frequent first.
+        Each adds 16 bytes to its broadcast, and a word that is left out is scored by its stems.
     """
     labels = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
     labels = labels.where("id IS NOT NULL AND label IN (0, 1)")
@@ -132,7 +133,8 @@ def fit_toxicity(
     texts = docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     examples = _examples(texts, labels, n_labels, max_examples)
     n_examples = _class_sizes(examples)
-    lexicon = _count_words(examples, (n_examples[_TOXIC] + 1) / (n_examples.sum() + 2))
+    toxic_share = (n_examples[_TOXIC] + 1) / (n_examples.sum() + 2)
+    lexicon = _count_words(examples, toxic_share, max_features)
     class_weights = n_labels / np.maximum(n_examples, 1)
     return _calibrate(examples, lexicon, class_weights / max(class_weights.mean(), 1))
 
@@ -196,7 +198,7 @@ def _features(vocabulary: list[bytes]) -> np.ndarray:
     return np.stack([*stems, hash_all(lowered)]).view(np.int64)
 
 
-def _count_words(examples: DataFrame, toxic_share: float) -> Lexicon:
+def _count_words(examples: DataFrame, toxic_share: float, max_features: int) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = Words.split(chunk["text"], ALPHANUMERIC)
@@ -217,7 +219,7 @@ def _count_words(examples: DataFrame, toxic_share: float) -> Lexicon:
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((F.col("hash") != 0) & (seen > 1))
         .orderBy(seen.desc(), "hash")
-        .limit(_MAX_FEATURES)
+        .limit(max_features)
         .toArrow()
         .sort_by("hash")
     )

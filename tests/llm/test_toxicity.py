@@ -45,6 +45,13 @@ def model(spark):
     return fit_toxicity(docs, with_clashes(table(spark, labels, LABELS), "text label"))
 
 
+def test_a_small_model_keeps_the_most_frequent_words(spark):
+    docs = table(spark, [(0, "aa bb cc"), (1, "aa bb cc dd"), (2, "aa bb"), (3, "aa")])
+    labels = table(spark, [(0, 1), (1, 0), (2, 0), (3, 0)], LABELS)
+    lexicon = fit_toxicity(docs, labels, max_features=2).lexicon
+    assert sorted(lexicon.counts.tolist()) == [[2, 1], [3, 1]]
+
+
 def test_passages_are_located_and_odd_texts_are_clean(spark, model):
     rng = random.Random(1)
     texts = [
