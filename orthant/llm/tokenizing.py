@@ -44,6 +44,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the bounds of each text's. Null is empty."""
         ids, bounds = self._from_words(texts) if self._by_word else self._from_texts(texts)
+        # Remembered words keep moving to larger arrays, and Arrow would hold on to the old ones.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _from_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
