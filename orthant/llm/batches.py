@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orthant.session import ARROW_BATCH_BYTES
+
 # Kernels need some tens of bytes per byte of text. A longer text forms a chunk of its own.
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 128
+_BATCH_BYTES = 7 * CHUNK_BYTES
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python a few chunks at a time, then give the session its own limit back.
+
+    The JVM and the worker each hold a batch more than once, all of it outside the heap.
+    """
+    before = spark.conf.get(ARROW_BATCH_BYTES, None)
+    spark.conf.set(ARROW_BATCH_BYTES, str(_BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(ARROW_BATCH_BYTES)
+        else:
+            spark.conf.set(ARROW_BATCH_BYTES, before)
 
 
 def text_chunks(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthant import settings
-from orthant.llm.batches import annotate
+from orthant.llm.batches import annotate, small_batches
 from orthant.llm.columns import column, text_or_empty
 from orthant.llm.components import connected_components
 from orthant.llm.partenum import Similarity
@@ -56,19 +56,9 @@ def near_duplicate_groups(
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     similarity = Similarity(Fraction(threshold).limit_denominator(10_000), shingle_words)
     texts = docs.select(column(id_col).cast("long"), text_or_empty(text_col)).toDF("doc", "text")
-    summary = checkpoint(_summarise(texts, shingle_words))
-    linkable = summary.where("doc IS NOT NULL AND n_shingles > 0")
-    originals = checkpoint(linkable.groupBy(*_FINGERPRINT).agg(F.min("doc").alias("parent")))
-    classes = checkpoint(linkable.join(originals, _FINGERPRINT).drop("low", "high"))
-    copies, sizes = classes.where("doc != parent"), classes.where("doc = parent")
-    represented = copies.select("doc")
-    if _has_repeats(summary, "doc"):
-        texts, represented = texts.distinct(), represented.subtract(sizes.select("doc"))
-        sizes = sizes.distinct().groupBy("doc").agg(F.sum("n_shingles").alias("n_shingles"))
-
-    texts = join_lookup(texts.where("doc IS NOT NULL"), represented, ["doc"], "anti")
-    links = _spanning_links(texts, sizes, similarity).union(copies.select("doc", "parent"))
-    components = connected_components(links)
+    with small_batches(docs.sparkSession):
+        summary = checkpoint(_summarise(texts, shingle_words))
+        components = connected_components(_links(texts, summary, similarity))
     return summary.join(components, F.col("doc") == F.col("node"), "left").selectExpr(
         "doc AS doc_id", "n_shingles", "coalesce(parent, doc) AS component_id"
     )
@@ -109,6 +99,21 @@ def _has_repeats(rows: DataFrame, key: str) -> bool:
     return rows.agg(F.count(key) > F.count_distinct(key)).first()[0]
 
 
+def _links(texts: DataFrame, summary: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from each copy to its representative, and those that connect the representatives."""
+    linkable = summary.where("doc IS NOT NULL AND n_shingles > 0")
+    originals = checkpoint(linkable.groupBy(*_FINGERPRINT).agg(F.min("doc").alias("parent")))
+    classes = checkpoint(linkable.join(originals, _FINGERPRINT).drop("low", "high"))
+    copies, sizes = classes.where("doc != parent"), classes.where("doc = parent")
+    represented = copies.select("doc")
+    if _has_repeats(summary, "doc"):
+        texts, represented = texts.distinct(), represented.subtract(sizes.select("doc"))
+        sizes = sizes.distinct().groupBy("doc").agg(F.sum("n_shingles").alias("n_shingles"))
+
+    texts = join_lookup(texts.where("doc IS NOT NULL"), represented, ["doc"], "anti")
+    return _spanning_links(texts, sizes, similarity).union(copies.select("doc", "parent"))
+
+
 def _spanning_links(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links between distinct ``texts`` to connect every two that are similar."""
     spark = texts.sparkSession

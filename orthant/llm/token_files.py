@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orthant.llm import task_files
 from orthant.llm.arrays import equal_runs
-from orthant.llm.batches import share, text_chunks
+from orthant.llm.batches import share, small_batches, text_chunks
 from orthant.llm.columns import column, text_or_empty
 from orthant.llm.planes import BIT_PLANES, BYTE_PLANES, PlaneReader, PlaneWriter
 from orthant.llm.prefix_sums import with_totals_before
@@ -76,7 +76,8 @@ def write_tokens(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     places = ordered.mapInArrow(write, f"doc_id {id_type}, file string, offset long, n_tokens long")
-    places = write_table(places, f"{folder}/documents")
+    with small_batches(docs.sparkSession):
+        places = write_table(places, f"{folder}/documents")
     files = places.groupBy("file").agg(F.sum("n_tokens").alias("n_ids"))
     write_table(with_totals_before(files, ["file"], {"first": F.col("n_ids")}), f"{folder}/files")
 
