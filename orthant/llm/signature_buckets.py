@@ -24,7 +24,9 @@ from orthant.llm.shingles import ShingleSets
 # Within a shard, half of a signature will do: a collision only adds a candidate.
 _POSTING = {"signature": np.uint32, "doc": np.int64, "plan": np.int32}
 _RELAYED_POSTING = {"target": np.uint32, **_POSTING}
-_PACK_POSTINGS = 1_500_000
+# A task gathers postings until it has a full pack for each shard, or until it holds the maximum.
+_FULL_PACK = 4000
+_MAX_PENDING = 1_500_000
 # With more shards, a packed row would hold fewer than about twenty postings.
 _MAX_DIRECT_SHARDS = 1 << 16
 # A signature that would fill a task on its own is expected this often in the sample.
@@ -103,7 +105,7 @@ def _postings(
         shard = (route % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
         pending.append((shard, signature, doc, found.plan))
         n_pending += len(shard)
-        if n_pending >= _PACK_POSTINGS:
+        if n_pending >= min(_FULL_PACK * n_shards, _MAX_PENDING):
             yield list(map(np.concatenate, zip(*pending)))
             pending, n_pending = [], 0
     if n_pending:
