@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orthant.llm.arrays import equal_runs, owners
@@ -19,22 +19,28 @@ from orthant.plans.workspace import checkpoint
 
 _SKETCH_BITS_PER_SHINGLE = 4
 _OVERLAP_ONE_IN = 8
+# Smaller blocks send a text to more tiles, so a block shrinks to no less than this share.
+_SMALLEST_BLOCK = 1 / 16
 
 
 class Neighbourhoods:
     """Sets of documents, each around a ``pivot`` component, that hold all open candidate pairs.
 
     :param members: the columns ``pivot``, ``doc``, its ``component`` and its ``weight``.
-    :param block_weight: a neighbourhood is cut into blocks of about this weight.
+    :param block_weight: a neighbourhood is cut into blocks of about this weight, or into smaller
+        ones where that would leave shuffle partitions without work.
     """
 
     def __init__(self, members: DataFrame, block_weight: int):
         inside = F.col("component") == F.col("pivot")
         self.members = checkpoint(members.withColumn("inside", inside))
-        self._block_weight = block_weight
         inner, outer = (F.sum(F.when(side, F.col("weight"))) for side in (inside, ~inside))
         extents = self.members.groupBy("pivot").agg(inner.alias("inner"), outer.alias("outer"))
-        self._extents = checkpoint(extents)
+        size = Observation()
+        total = F.zeroifnull(F.sum(F.col("inner") + F.col("outer"))).alias("weight")
+        self._extents = checkpoint(extents.observe(size, total))
+        fair_share = size.get["weight"] / _n_partitions(members)
+        self._block_weight = min(block_weight, max(fair_share, _SMALLEST_BLOCK * block_weight))
         n_inner, n_outer = self._n_blocks("inner"), self._n_blocks("outer")
         sent = F.col("outer") * 1.0 * (n_outer + n_inner - 1) + F.col("inner") * 1.0 * n_outer
         self.complete_weight = self._extents.agg(F.sum(sent)).first()[0] or 0
@@ -86,9 +92,7 @@ def link_tiles(
 
     :param n_blocks: about how many full blocks the tiles would fill. Small ones share a call.
     """
-    spark = tiles.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_calls = max(math.ceil(n_blocks), 4 * n_partitions)
+    n_calls = max(math.ceil(n_blocks), 4 * _n_partitions(tiles))
     return (
         tiles.join(texts, "doc")
         .withColumn("call", F.pmod("tile", F.lit(n_calls)))
@@ -97,6 +101,10 @@ def link_tiles(
     )
 
 
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _link(rows: pa.Table, similarity: Similarity) -> pa.Table:
     rows = rows.sort_by("tile")
     chunks = text_chunks(rows.to_batches())

@@ -1,6 +1,6 @@
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -16,8 +16,9 @@ from orthant.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from orthant.llm.partenum import Similarity
 from orthant.llm.shingles import ShingleSets
 from orthant.llm.signature_buckets import shared_buckets
+from orthant.llm.tiles import Neighbourhoods
 from tests.llm.support import prose, table, with_clashes, words
-from tests.support import bag, plan_of, size_limits
+from tests.support import bag, configured, plan_of, size_limits
 
 
 def shingles_of(text, n=5):
@@ -112,6 +113,18 @@ def test_signatures_that_take_two_hops_end_in_the_same_buckets(spark, monkeypatc
     assert buckets_and_hops() == (direct, 2)
 
 
+def test_one_neighbourhood_is_spread_over_idle_partitions_and_keeps_every_pair(spark):
+    members = spark.range(400).selectExpr("0L pivot", "id doc", "id component", "10L weight")
+    with configured(spark, {"spark.sql.shuffle.partitions": 10}):
+        placed = Neighbourhoods(members, block_weight=4000).complete_tiles().collect()
+    tiles = defaultdict(list)
+    for row in placed:
+        tiles[row.tile].append(row.doc)
+    assert max(map(len, tiles.values())) < 120
+    met = {pair for docs in tiles.values() for pair in itertools.combinations(sorted(docs), 2)}
+    assert met == set(itertools.combinations(range(400), 2))
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(0)
     links = list(itertools.pairwise(rng.sample(range(100), 100)))
