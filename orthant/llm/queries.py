@@ -97,7 +97,7 @@ WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the patterns' matches, and all spans."""
+    """Each document's secrets: counts and a digest of whole pattern matches, and all spans."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
 
     def listed(spans: Column) -> Column:
@@ -108,7 +108,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
 
     matches = F.filter("secrets", lambda span: span.kind != TAGGED)
-    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+    return scan_secrets(docs, fit_secret_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind).alias(f"n_{pattern.kind}") for pattern in PATTERNS),
         F.sha2(listed(matches), 256).alias("base_sha256"),

@@ -87,7 +87,9 @@ def fit_secret_tagger(
     return crf.fit_chain(token_features(words), tags, words.bounds, N_ROWS)
 
 
-def scan_secrets(docs: DataFrame, tagger: crf.ChainModel, *, text_col: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: crf.ChainModel, *, whole_matches: bool = False, text_col: str = "text"
+) -> DataFrame:
     """Add each text's ``secrets``, with their ``kind``, ``start`` and exclusive ``end``.
 
     Each of ``PATTERNS`` gives its leftmost matches that do not overlap. The tagger adds spans of
@@ -96,19 +98,24 @@ def scan_secrets(docs: DataFrame, tagger: crf.ChainModel, *, text_col: str = "te
 
     Null and empty texts have none, and long ones are read whole. Every row comes back once with its
     other columns; one called ``secrets`` is replaced. Nothing is shuffled.
+
+    :param whole_matches: whether a span is all that its pattern matched, so that an assignment
+        starts at its name. Otherwise it is just the value, which is the part to redact.
     """
     shared = share(docs.sparkSession, tagger)
     return annotate(
         docs,
         [F.make_valid_utf8(text_or_empty(text_col))],
-        lambda texts: [find_secrets(texts, shared.value)],
+        lambda texts: [find_secrets(texts, shared.value, whole_matches=whole_matches)],
         "secrets array<struct<kind: string, start: long, end: long>>",
     )
 
 
-def find_secrets(texts: pa.Array, tagger: crf.ChainModel) -> list[list[Span]]:
+def find_secrets(
+    texts: pa.Array, tagger: crf.ChainModel, *, whole_matches: bool = False
+) -> list[list[Span]]:
     """The ordered spans of each text."""
-    found = _pattern_spans(texts)
+    found = _pattern_spans(texts, whole_matches=whole_matches)
     words = Words.split(texts, ALPHANUMERIC)
     tags = tagger.decode(tagger.emissions(token_features(words)), words.bounds)
     for text, start, end in words.character_spans(*crf.tagged_runs(tags, words.bounds)):
@@ -116,13 +123,14 @@ def find_secrets(texts: pa.Array, tagger: crf.ChainModel) -> list[list[Span]]:
     return [_in_order(spans) for spans in found]
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
+def _pattern_spans(texts: pa.Array, *, whole_matches: bool = False) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     for kind, regex, min_length, screen in PATTERNS:
         for number in pc.indices_nonzero(pc.match_substring_regex(texts, screen)).to_pylist():
             for match in re.finditer(regex, texts[number].as_py(), re.ASCII):
                 if len(match[match.lastindex]) >= min_length:
-                    found[number].append(Span(kind, *match.span(match.lastindex)))
+                    group = 0 if whole_matches else match.lastindex
+                    found[number].append(Span(kind, *match.span(group)))
     return found
 
 

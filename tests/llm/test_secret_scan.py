@@ -97,8 +97,31 @@ def test_odd_rows(spark, tagger):
 def test_the_query_digests_the_matches(spark, tmp_path):
     docs = table(spark, [(1, f"{ACCESS} token={HEX}"), (2, None)])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    spans = "access:0:20,assign:27:51,hex:27:51"
+    spans = "access:0:20,assign:21:51,hex:27:51"
     assert sorted(document_secrets(spark, str(tmp_path)).collect()) == [
         (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
+
+
+def test_the_query_gives_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    expected = {
+        f'😀 é "API_Key" : "{HEX}"': "assign:5:41,hex:17:41",
+        f"my_secret='{ACCESS}'": "assign:3:31,access:11:31",
+        f"{HEX}apikey=abcdef": "hex:0:25,assign:24:37",
+        "password = abcde passwd=abcdef": "assign:17:30",
+        "token=token =abcdefg": "",
+    }
+    table(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(document_secrets(spark, str(tmp_path)).collect())
+    for row, spans in zip(rows, expected.values(), strict=True):
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("crf")) == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert row[1:4] == tuple(map(spans.count, ("assign", "access", "hex")))
+
+
+def test_whole_matches_widen_assignments_and_keep_what_the_tagger_adds(spark, tagger):
+    text = f"token={HEX} kaé ti Authorization: Bearer {KEY} mu na"
+    (row,) = scan_secrets(table(spark, [(1, text)]), tagger, whole_matches=True).collect()
+    found = [(kind, text[start:end]) for kind, start, end in row.secrets]
+    assert found == [("assign", f"token={HEX}"), ("hex", HEX), ("crf", KEY)]
