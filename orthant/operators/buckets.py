@@ -30,12 +30,19 @@ def range_buckets(rows: DataFrame, orders: Mapping[str, Order]) -> DataFrame:
 
     # Partitions that were sized for the ranked rows would be far too few for their expansion.
     n_keys = 2 * n_rows * n_levels ** len(orders) // 2 ** len(orders)
-    rows = rows.repartition(slab_count(rows.sparkSession, n_keys), f"rank{next(iter(orders))}")
+    n_parts = slab_count(rows.sparkSession, n_keys)
+    # The rows lie in the last order and stay in it. Consecutive ranks share most of their buckets,
+    # which makes the keys cheaper to encode and smaller to store.
+    place = F.col(f"rank{list(orders)[-1]}") / max(n_rows, 1)
+    rows = rows.repartitionById(n_parts, (place * n_parts).cast("int"))
     for i, suffix in enumerate(orders):
         rank, level = F.col(f"rank{suffix}"), F.col(f"level{suffix}")
-        role = F.when(F.getbit(rank, level) == 1, DATA).otherwise(QUERY)
         rows = rows.withColumn(
             f"level{suffix}", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1)))
         ).withColumn(f"bucket{suffix}", F.call_function("shiftright", rank, level + 1))
-        rows = rows.where(F.col("role") == role) if i else rows.withColumn("role", role)
+        if i == 0:
+            first_bit = F.getbit(rank, level)
+            rows = rows.withColumn("role", F.when(first_bit == 1, DATA).otherwise(QUERY))
+        else:
+            rows = rows.where(F.getbit(rank, level) == first_bit)
     return rows

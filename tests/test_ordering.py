@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from orthant import Axis, global_rank, running_total
 from orthant.operators.buckets import range_buckets
 from orthant.operators.ordering import dense_rank_axes, mean_rank_axes
-from tests.support import bag, cloud, configured, plan_of, points_table
+from tests.support import (
+    INT_MAX,
+    INT_MIN,
+    bag,
+    cloud,
+    configured,
+    plan_of,
+    points_table,
+    size_limits,
+)
 
 _KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -69,3 +78,30 @@ def test_range_keys_meet_once_for_each_pair_that_ranks_higher(spark, orders, n):
     assert bag(asking.join(counted, key).select("lower", "higher")) == bag(
         (q[0], d[0]) for q in points for d in points if all(d[i] > q[i] for i in range(len(orders)))
     )
+
+
+def test_range_keys_are_made_from_even_runs_of_consecutive_ranks(spark):
+    rows = spark.range(1000).selectExpr("id AS x", "hash(id) AS y")
+    with size_limits(spark, task_rows=2500, broadcast_rows=2):
+        keyed = range_buckets(rows, {"_a": ["x"], "_b": ["y"]})
+    tasks = keyed.groupBy(F.spark_partition_id()).agg(F.collect_set("rank_b").alias("ranks"))
+    runs = sorted(sorted(task.ranks) for task in tasks.collect())
+    assert [rank for run in runs for rank in run] == list(range(1000))
+    assert len(runs) == 20
+    assert max(map(len, runs)) <= 51
+
+
+@pytest.mark.parametrize(
+    "points", [[], [(None, 1), (2, None), (3, 3), (3, 3), (INT_MIN, INT_MAX)]], ids=["empty", "odd"]
+)
+def test_rows_with_nulls_and_copies_get_range_keys_like_any_other(spark, points):
+    keyed = range_buckets(points_table(spark, points, 2), {"_a": ["x"], "_b": ["y"]}).collect()
+    ranked = {(row.x, row.y, row.rank_a, row.rank_b) for row in keyed}
+    assert bag(row[:2] for row in ranked) == bag(points)
+    assert bag(keyed) == bag(
+        (x, y, a, b, i, a >> (i + 1), "QD"[a >> i & 1], j, b >> (j + 1))
+        for x, y, a, b in ranked
+        for i in range(3)
+        for j in range(3)
+        if a >> i & 1 == b >> j & 1
+    )
