Read and parse the report once in audit_stored_report

Symptom: audit_stored_report read 17,986,981 rows for a table of 2 million points.
Evidence: The audit scanned and parsed the report's text twice, in its two costliest stages. It also read both fault tables back only to count them, and ran a job of its own for the size line.
Fix: Parse the text once and store its numbers. Count size lines, unreadable lines and differences in the passes that store them, and don't search for faults of which there are none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1239 -> 1026 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.16 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5234 -> 4142 s, shuffle 15.23 -> 15.24 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 13.19 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1248 -> 990 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.13 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orthant.functions.lines import read_report_line, read_size_line
@@ -54,22 +54,34 @@ def audit_report(
     text = spark.read.text(report_path).selectExpr("value AS line", "_metadata.file_path AS path")
     lines = text.withColumns(read_report_line("line", axes) | {"_size": read_size_line("line")})
     is_result = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*key, "greater_count"]))
-    others = checkpoint(lines.where(~is_result).select("path", "line", "_size"))
-    unreadable = write_table(others.where("_size IS NULL").drop("_size"), f"{target}/unreadable")
-    stated_sizes = others.agg(F.count("_size"), F.max("_size")).first()
+    is_unreadable = ~is_result & F.col("_size").isNull()
+    # The report is parsed once. Its numbers are stored, and of its text only what is set aside.
+    lines = lines.withColumns({name: F.when(is_unreadable, F.col(name)) for name in text.columns})
+    stated_sizes = Observation()
+    lines = lines.observe(stated_sizes, F.count("_size").alias("n"), F.max("_size").alias("size"))
+    lines, n_unreadable = checkpoint_counted(lines, is_unreadable)
+    unreadable = lines.where(is_unreadable).select("path", "line")
+    _write_faults(unreadable, n_unreadable, f"{target}/unreadable")
 
-    comparison = checkpoint(_compare(dominance_count(points, axes), lines.where(is_result), key))
-    differences = write_table(comparison.where("status != 'match'"), f"{target}/differences")
+    is_difference = F.col("status") != "match"
+    comparison = _compare(dominance_count(points, axes), lines.where(is_result), key)
+    comparison, n_differences = checkpoint_counted(comparison, is_difference)
+    _write_faults(comparison.where(is_difference), n_differences, f"{target}/differences")
     faults = {
-        "n_differences": differences.count(),
-        "n_unreadable": unreadable.count(),
-        "size_is_right": stated_sizes == (1, n_points),
+        "n_differences": n_differences,
+        "n_unreadable": n_unreadable,
+        "size_is_right": stated_sizes.get == {"n": 1, "size": n_points},
     }
     audit = ReportAudit(comparison, **faults)
     write_record(spark, f"{target}/verdict", passed=audit.passed, **faults)
     return audit
 
 
+def _write_faults(faults: DataFrame, n_faults: int, path: str) -> None:
+    """Write a table of ``faults``, without searching for them if there are none."""
+    write_table(faults if n_faults else faults.limit(0), path)
+
+
 def _compare(points: DataFrame, lines: DataFrame, key: list[str]) -> DataFrame:
     sides = [
         rows.select(*key, F.col("greater_count").alias(name))
