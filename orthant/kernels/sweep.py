Halve the shuffle of neighbour_count

Symptom: neighbour_count wrote and read 299 MB of shuffle for 0.03 GB of points.
Evidence: Each point and the four corners of its square, 9,860,130 rows, went whole through both passes (147 and 151 MB). The first carried a slab number that follows from the coordinates, the second the corners' x and totals that nothing uses.
Fix: When one table is counted against another, shuffle only what the next pass needs. Later slab numbers are added after the first shuffle, and counted rows that no later pass can tell apart are merged, or dropped if they cancel out. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1210 -> 942 s, shuffle 2.89 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 6042 -> 4809 s, shuffle 16.60 -> 7.99 GB, spill 6.71 -> 4.32 GB, read 5.52 -> 5.52 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1077 -> 849 s, shuffle 2.59 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -54,7 +54,7 @@ def dominator_columns(
     amounts = [_encode(table[name], kind) for name, kind in folds]
     totals = fold(amounts)
     for (values, how), total in zip(amounts, totals):
-        if how is np.add and np.abs(values.astype(float)).sum() >= 2**62:
+        if _may_overflow(values, how):
             # The upper halves of the values can't overflow, and lack only the lower ones' carries.
             carries = (total >> 32) - fold([Amounts(values >> 32, np.add)])[0]
             if ((carries < 0) | (carries > len(values))).any():
@@ -65,6 +65,30 @@ def dominator_columns(
     ]
 
 
+def merge_rows(table: pa.Table, keys: Sequence[str], folds: Sequence[tuple[str, str]]) -> pa.Table:
+    """Fewer rows with the same totals per ``keys``, and with no other columns than those.
+
+    Rows that agree on ``keys`` become one, or none if they add nothing to any of ``folds``. They
+    stay apart where a sum might exceed 64 bits.
+    """
+    amounts = {name: _encode(table[name], kind) for name, kind in folds}
+    if not table.num_rows or any(_may_overflow(*amount) for amount in amounts.values()):
+        return table.select([*keys, *amounts])
+    codes = lexicographic([dense_ranks(table[name]) for name in keys])
+    _, first, group = np.unique(codes, return_index=True, return_inverse=True)
+    merged, matters = table.select(keys).take(first), np.zeros(len(first), bool)
+    for name, amount in amounts.items():
+        totals = np.zeros(len(first), np.int64)
+        amount.fold.at(totals, group, amount.values)
+        merged = merged.append_column(name, _decode(table[name], amount, totals))
+        matters |= totals != 0
+    return merged.filter(matters)
+
+
+def _may_overflow(values: np.ndarray, fold: np.ufunc) -> bool:
+    return fold is np.add and np.abs(values.astype(float)).sum() >= 2**62
+
+
 def _encode(column: pa.ChunkedArray, kind: str) -> Amounts:
     """Sums work on the values; the minimum or maximum of any type is a maximum of ranks."""
     if kind == "sum":

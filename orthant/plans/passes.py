@@ -24,19 +24,24 @@ from orthant.plans.layout import Layout, RankLayout, choose_layout
 from orthant.plans.question import Question
 from orthant.plans.ranking import with_ranks
 from orthant.plans.slabs import slabs_needed
+from orthant.plans.stacked import stacked_passes
 from orthant.plans.tasks import map_groups
 from orthant.plans.workspace import checkpoint, checkpoint_counted
 
 logger = logging.getLogger(__name__)
 
 
-def solve(points: DataFrame, question: Question, n_rows: int) -> DataFrame:
-    """Add the dominators of each of the ``n_rows`` ``points`` to its ``total`` columns."""
+def solve(points: DataFrame, question: Question, n_rows: int, asks: str | None = None) -> DataFrame:
+    """Add the dominators of each of the ``n_rows`` ``points`` to its ``total`` columns.
+
+    :param asks: a column that is null in the rows that need no answer. These may be left out.
+    """
     layout = choose_layout(points, question.axes, question.by, n_rows)
     logger.debug("%d rows in %s slabs", n_rows, [s.count for s in layout.orders.values()])
     if isinstance(layout, RankLayout):
         return _solve_by_rank(points, question, layout)
-    return _run_passes(points, points.selectExpr(*map(quoted, question.columns)), question, layout)
+    without_payload = points.selectExpr(*map(quoted, question.columns))
+    return _run_passes(points, without_payload, question, layout, asks)
 
 
 def _solve_by_rank(points: DataFrame, question: Question, layout: RankLayout) -> DataFrame:
@@ -51,7 +56,11 @@ def _solve_by_rank(points: DataFrame, question: Question, layout: RankLayout) ->
 
 
 def _run_passes(
-    points: DataFrame, without_payload: DataFrame, question: Question, layout: Layout
+    points: DataFrame,
+    without_payload: DataFrame,
+    question: Question,
+    layout: Layout,
+    asks: str | None = None,
 ) -> DataFrame:
     cell = layout.cell
     located = layout.locate(points)
@@ -60,9 +69,12 @@ def _run_passes(
     if not layout.slabs_fit_task:
         return _run_nested_passes(located, question, layout)
 
-    spread = located.where(~layout.is_crowded())
-    for i, column in enumerate(cell):
-        spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i), column)
+    if asks is None:
+        spread = located.where(~layout.is_crowded())
+        for i, column in enumerate(cell):
+            spread = _sweep(layout.gather(spread, column), question.inside_slab(cell, i), column)
+    else:
+        spread = stacked_passes(points, question, layout, asks)
     # Locating the key columns again is cheaper than storing whole rows with their slab numbers.
     grid = _grid_totals(layout.locate(without_payload), question, layout)
     sample = KeySample.of(without_payload, layout.n_rows)

@@ -16,6 +16,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -175,16 +176,19 @@ def with_slabs(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     if all(slabs.count == 1 for slabs in orders.values()):
         return rows.withColumns(dict.fromkeys(orders, F.lit(0)))
 
-    def locate(table: pa.Table) -> pa.Table:
-        for name, numbers in zip(orders, slab_numbers(table, list(orders.values()))):
-            table = table.append_column(name, pa.array(numbers, pa.int32()))
-        return table
-
+    locate = partial(append_slabs, orders=orders)
     schema = T.StructType([*rows.schema, *[T.StructField(n, T.IntegerType()) for n in orders]])
     n_cuts = sum(slabs.count for slabs in orders.values())
     return map_tables(rows, locate, schema, chunk_rows=max(CHUNK_ROWS, 2 * n_cuts))
 
 
+def append_slabs(table: pa.Table, orders: Mapping[str, Slabs]) -> pa.Table:
+    """``with_slabs`` for rows that a task holds already."""
+    for name, numbers in zip(orders, slab_numbers(table, list(orders.values()))):
+        table = table.append_column(name, pa.array(numbers, pa.int32()))
+    return table
+
+
 def crowded_rows(rows: DataFrame, orders: Mapping[str, Slabs]) -> DataFrame:
     """``with_slabs`` for just the rows in crowded slabs."""
     column, slabs = next(iter(orders.items()))

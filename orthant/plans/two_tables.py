@@ -41,7 +41,7 @@ def solve_against(
         sides = both.where("_asks"), both.where("_asks IS NULL").select(*question.columns)
         solved = question.merge_found(send(*sides, question, chunk_rows))
     else:
-        solved = solve(both, question, n_rows).where("_asks")
+        solved = solve(both, question, n_rows, asks="_asks").where("_asks")
     own_types = {name: F.col(name).cast(asking.schema[name].dataType) for name in question.location}
     return solved.withColumns(own_types)
 
